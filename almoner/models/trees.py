@@ -1,0 +1,110 @@
+"""MLlib's forests and boosted trees, adapted to features with gaps and to more than two classes."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almoner.features.assembly import FEATURES
+from almoner.features.stage import Setting, Stage
+from almoner.functions.arrays import array_sum, position_of_max
+from almoner.operators.bounded import small_frame
+from almoner.session import concurrently, work_folder
+
+# MLlib takes no gaps. Below every real value, a gap is something that a tree can split off.
+GAP = -1e30
+
+_VECTOR = "_vector"
+
+
+class TreeInput(Stage, Transformer):
+    """Adds the features as the vector that MLlib reads."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_VECTOR, array_to_vector(F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(GAP)))))
+
+
+class TreeOutput(Stage, Transformer):
+    """Replaces MLlib's vectors by ``probabilities`` and the likeliest class, the lowest one in a tie."""
+
+    sources = Setting("one probability vector, or one per class of that class against the rest; none for regression", [])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        vectors = [vector_to_array(F.col(name)) for name in self["sources"]]
+        if not vectors:
+            return df.drop(_VECTOR)
+        return (
+            df.withColumn("_scores", vectors[0] if len(vectors) == 1 else F.array(*(vector[1] for vector in vectors)))
+            .withColumn("probabilities", F.transform("_scores", lambda score: score / array_sum(F.col("_scores"))))
+            .withColumn("prediction", position_of_max(F.col("probabilities")))
+            .drop(_VECTOR, "_scores", *self["sources"])
+        )
+
+
+def _voting_into(column: str, learner: GBTClassifier | RandomForestClassifier) -> Estimator:
+    return learner.setFeaturesCol(_VECTOR).setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
+
+
+def _classifier(learner: GBTClassifier | RandomForestClassifier) -> Pipeline:
+    return Pipeline(stages=[TreeInput(), _voting_into("_votes", learner), TreeOutput(sources=["_votes"])])
+
+
+def boosted_regressor(**settings: object) -> Pipeline:
+    """Gradient-boosted regression trees with the settings of ``GBTRegressor``."""
+    return Pipeline(stages=[TreeInput(), GBTRegressor(featuresCol=_VECTOR, **settings), TreeOutput()])
+
+
+def boosted_classifier(**settings: object) -> Pipeline:
+    """Gradient-boosted trees for labels 0 and 1, with the settings of ``GBTClassifier``."""
+    return _classifier(GBTClassifier(**settings))
+
+
+def random_forest(**settings: object) -> Pipeline:
+    """A forest with the settings of ``RandomForestClassifier``, by default as deep as MLlib allows."""
+    # Remembering each row's node spares shipping the whole growing forest to the tasks for every level.
+    defaults = {"maxDepth": 30, "cacheNodeIds": True}
+    return _classifier(RandomForestClassifier(**(defaults | settings)))
+
+
+class BoostedMulticlass(Stage, Estimator):
+    """Boosted trees with logarithmic loss for each class against the rest, trained side by side.
+
+    Unlike PySpark's ``OneVsRest``, the resulting model scores without calling Python for each row.
+    """
+
+    classes = Setting("the number of classes")
+    trees = Setting("the settings of each class's GBTClassifier", {})
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        examples = TreeInput().transform(df)
+
+        def against_rest(level: int) -> GBTClassificationModel:
+            learner = _voting_into(f"_votes_{level}", GBTClassifier(**self["trees"]))
+            return learner.fit(examples.withColumn("label", (F.col("label") == level).cast("double")))
+
+        models = concurrently(df.sparkSession, against_rest, range(self["classes"]))
+        return PipelineModel([TreeInput(), *models, TreeOutput(sources=[model.getProbabilityCol() for model in models])])
+
+
+def gain_shares(spark: SparkSession, model: PipelineModel, names: Sequence[str]) -> DataFrame:
+    """Each ``feature`` with its ``importance``: its share of the gain of all splits in the model's boosted trees.
+
+    MLlib's importances are normalised per ensemble and cannot be added up, so the nodes are read as a table.
+    """
+
+    def save(ensemble: GBTClassificationModel | GBTRegressionModel) -> str:
+        folder = work_folder(spark, "trees")
+        ensemble.save(folder)
+        return f"{folder}/data"
+
+    ensembles = [stage for stage in model.stages if isinstance(stage, (GBTClassificationModel, GBTRegressionModel))]
+    splits = spark.read.parquet(*concurrently(spark, save, ensembles)).select("nodeData.*").where(F.col("leftChild") >= 0)
+    node_weight = F.col("impurityStats")[0]
+    gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * node_weight)).collect())
+    total = sum(gains.values()) or 1.0
+    shares = ((name, gains.get(position, 0.0) / total) for position, name in enumerate(names))
+    return small_frame(spark, shares, "feature string, importance double")
