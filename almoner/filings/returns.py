@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner.filings.fields import (
     BALANCE,
@@ -27,8 +28,9 @@ from almoner.filings.fields import (
 from almoner.functions.lookups import switch
 from almoner.functions.numbers import add_nullable, whole_number
 from almoner.functions.text import empty_to_null, extract_token
+from almoner.session import materialize, session_setting
 from almoner.sources.sheets import read_sheet
-from almoner.sources.xml import element, parse_xml, xml_schema
+from almoner.sources.xml import element, element_text, parse_xml, xml_schema
 
 REJECTED, UNSUPPORTED, HEADER_ONLY, FULL = "rejected", "unsupported", "header_only", "full"
 STATUSES = (REJECTED, UNSUPPORTED, HEADER_ONLY, FULL)
@@ -50,12 +52,12 @@ def _absent_sections(form: str) -> Column:
     return empty_to_null(F.concat_ws(",", *absent))
 
 
-def _value(field: Field) -> Column:
+def _value(field: Field, schema: StructType) -> Column:
     if isinstance(field.path, str):
-        text = F.when(F.col("supported"), element(field.path))
+        text = F.when(F.col("supported"), element_text(schema, field.path))
     else:
-        text = switch(F.col("filed_form"), {form: element(path) for form, path in field.path.items()})
-    return field.read(text.cast("string")).alias(field.name)
+        text = switch(F.col("filed_form"), {form: element_text(schema, path) for form, path in field.path.items()})
+    return field.read(text).alias(field.name)
 
 
 def parse_returns(documents: DataFrame, fields: Sequence[Field] = (), officers: bool = False) -> DataFrame:
@@ -95,7 +97,7 @@ def parse_returns(documents: DataFrame, fields: Sequence[Field] = (), officers:
         status.alias("status"),
         form.alias("form"),
         F.when(~F.col("well_formed"), "xml").otherwise(F.col("absent")).alias("failed_sections"),
-        *map(_value, fields),
+        *(_value(field, schema) for field in fields),
         *([F.flatten(F.array_compact(element(OFFICER))).alias("officers")] if officers else ()),
     )
 
@@ -140,9 +142,11 @@ def field_values(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
         F.struct(F.lit(field.name).alias("field_name"), F.col(column.name).alias("value"))
         for field, column in zip(fields, numbered)
     )
-    return (
-        parse_returns(documents, numbered)
-        .where(has_status(*USABLE))
-        .select(*(name for name in documents.columns if name != "xml_text"), F.inline(F.array(*entries)))
-        .where(F.col("value").isNotNull())
-    )
+    # from_xml tells upper from lower case only as far as the session does, at the time of parsing.
+    with session_setting(documents.sparkSession, "spark.sql.caseSensitive", "true"):
+        return materialize(
+            parse_returns(documents, numbered)
+            .where(has_status(*USABLE))
+            .select(*(name for name in documents.columns if name != "xml_text"), F.inline(F.array(*entries)))
+            .where(F.col("value").isNotNull())
+        )

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from almoner.functions.lookups import constant
 
 
+def evaluate_once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, computing the costly expression once however often it is used."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def take_while(items: Column, keep: Callable[[Column], Column]) -> Column:
     """The leading run of items that pass ``keep``; an unknown answer ends the run like a false one."""
     passes = F.transform(items, lambda item: F.coalesce(keep(item), F.lit(False)))

@@ -8,16 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+from almoner.functions.arrays import evaluate_once
+
 OBJECT = "map<string,variant>"
 _END_OF_TEXT = "end-of-json-text"
 
 
 def parse_object(text: Column) -> Column:
     """The members of the one JSON object that the text holds; null for any other text."""
+
+    def sole_object(values: Column) -> Column:
+        return F.when(F.try_variant_get(values, "$[1]", "string") == _END_OF_TEXT, F.try_variant_get(values, "$[0]", OBJECT))
+
     # The parser stops after the first value. Reaching a marker placed behind it proves that nothing else follows.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
-    is_single_value = F.try_variant_get(marked, "$[1]", "string") == _END_OF_TEXT
-    return F.when(is_single_value, F.try_variant_get(marked, "$[0]", OBJECT))
+    return evaluate_once(marked, sole_object)
 
 
 def member(members: Column, key: str) -> Column:

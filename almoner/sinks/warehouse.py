@@ -43,16 +43,17 @@ class Warehouse:
         """A Parquet table, which comes into being with its first write."""
         return StoredTable(self.spark, f"{self.path}/tables/{name}")
 
+    def exported(self, name: str, run_time: datetime | None = None) -> StoredTable:
+        """A CSV export. With a ``run_time``, its minute is part of the name, as befits an audit copy."""
+        stamped = name if run_time is None else f"{name}_{minute_stamp(run_time)}"
+        return StoredTable(self.spark, f"{self.path}/exports/{stamped}", "csv", CSV_OPTIONS)
+
     def export(
         self, rows: DataFrame, name: str, run_time: datetime | None = None, partition_by: Sequence[str] = ()
     ) -> StoredTable:
-        """Write rows as UTF-8 CSV with a header, superseding an earlier export of the same name.
-
-        With a ``run_time``, its minute becomes part of the name, as befits an audit copy.
-        """
-        stamped = name if run_time is None else f"{name}_{minute_stamp(run_time)}"
-        export = StoredTable(self.spark, f"{self.path}/exports/{stamped}", "csv", CSV_OPTIONS)
-        log.info("exported %s to %s", stamped, export.replace(rows, partition_by))
+        """Write rows as UTF-8 CSV with a header, superseding an earlier export of the same name and minute."""
+        export = self.exported(name, run_time)
+        log.info("exported %s to %s", name, export.replace(rows, partition_by))
         return export
 
     def report(self, rows: DataFrame, name: str, label: str = SNAPSHOT) -> None:

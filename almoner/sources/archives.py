@@ -38,6 +38,7 @@ _LOCAL_HEADER = "<4s22xHH"
 _LOCAL_HEADER_BYTES = struct.calcsize(_LOCAL_HEADER)
 _LOCAL_SIGNATURE = b"PK\x03\x04"
 _ENCRYPTED = 0x1
+_SMALL_FILE_BYTES = 128
 
 _LISTED = (
     "archive_name string, filing_year int, member_name string, error string, size_bytes bigint, "
@@ -63,7 +64,12 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _open_location(location: str) -> BinaryIO:
     file_system, path = FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@"))
-    return file_system.open_input_file(path)
+    file = file_system.open_input_file(path)
+    if file.size() > _SMALL_FILE_BYTES:
+        return file
+    # In a tiny archive zipfile looks before the start, which only Python's own files tolerate.
+    with file:
+        return io.BytesIO(file.read())
 
 
 def _read_packed(archive: BinaryIO, offset: int, size: int) -> bytes | None:

@@ -1,31 +1,34 @@
 """XML text parsed once, by Spark, into a struct that holds only the elements asked for."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_CORRUPT = "_corrupt_record"
+_CORRUPT, _OWN_TEXT = "_corrupt_record", "_VALUE"
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "ignoreNamespace": "true"}
 
 _ENDS_WITH_ITS_ROOT = r"(?s)^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>(?>.*?</\1\s*>)\s*\z"
 _PROLOG = r"(?s)^\uFEFF?(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
 
 
-def xml_schema(values: Iterable[str], sections: Iterable[str] = (), repeated: Collection[str] = ()) -> StructType:
+def xml_schema(values: Collection[str], sections: Collection[str] = (), repeated: Collection[str] = ()) -> StructType:
     """The schema for slash-separated paths below the root; a last step ``_name`` is an attribute.
 
     ``values`` are read as text. ``sections`` are only tested for presence. Elements at a
     ``repeated`` path become arrays.
     """
     tree: dict = {}
-    for path in [*values, *(f"{section}/_VALUE" for section in sections)]:
+    for path in [*values, *sections]:
         node = tree
         for step in path.split("/"):
             node = node.setdefault(step, {})
 
     def data_type(node: dict, path: str) -> DataType:
+        if path in sections or (node and path in values):
+            node = node | {_OWN_TEXT: {}}
         fields = [StructField(step, data_type(child, f"{path}/{step}".lstrip("/"))) for step, child in node.items()]
         single = StructType(fields) if fields else StringType()
         return ArrayType(single) if path in repeated else single
@@ -40,8 +43,8 @@ def _nothing_follows_root(text: Column) -> Column:
     must then hold one element and no text.
     """
     wrapped = F.concat(F.lit("<whole-document>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</whole-document>"))
-    top = F.from_xml(wrapped, f"xs_any array<string>, _VALUE string, {_CORRUPT} string", _OPTIONS)
-    is_one_element = top[_CORRUPT].isNull() & top["_VALUE"].isNull() & F.array_size(top["xs_any"]).eqNullSafe(1)
+    top = F.from_xml(wrapped, f"xs_any array<string>, {_OWN_TEXT} string, {_CORRUPT} string", _OPTIONS)
+    is_one_element = top[_CORRUPT].isNull() & top[_OWN_TEXT].isNull() & F.array_size(top["xs_any"]).eqNullSafe(1)
     return F.when(text.rlike(_ENDS_WITH_ITS_ROOT), True).otherwise(is_one_element)
 
 
@@ -59,3 +62,9 @@ def parse_xml(df: DataFrame, text: str, schema: StructType) -> DataFrame:
 def element(path: str, parent: str = "doc") -> Column:
     """The parsed element at a slash-separated path; null when it is absent."""
     return F.col(".".join([parent, *(f"`{step}`" for step in path.split("/"))]))
+
+
+def element_text(schema: StructType, path: str) -> Column:
+    """The trimmed text directly inside an element that the schema has among its ``values``."""
+    data_type = reduce(lambda parent, step: parent[step].dataType, path.split("/"), schema)
+    return element(f"{path}/{_OWN_TEXT}" if isinstance(data_type, StructType) else path)
