@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.features.encoders import distinct_levels
 from almoner.features.stage import Setting, Stage
+from almoner.functions.arrays import one_hot
 from almoner.functions.lookups import constant, named
 from almoner.operators.bounded import collect_bounded
 
@@ -54,14 +55,10 @@ class FeatureModel(Stage, Model):
     indicators = Setting("for each categorical column, the levels that have an indicator", {})
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        def indicators(name: str, levels: list[str]) -> Column:
-            value = named(name).cast("string")
-            return F.transform(constant(levels, "array<string>"), lambda level: level.eqNullSafe(value).cast("double"))
-
         numbers = F.array(*(named(name).cast("double") for name in self["numeric"]))
-        values = F.concat(numbers, *(indicators(name, levels) for name, levels in self["indicators"].items()))
+        indicators = (one_hot(named(name).cast("string"), levels) for name, levels in self["indicators"].items())
         names = [f"{name}_{level}" for name, levels in self["indicators"].items() for level in levels]
-        return with_features(df, values, [*self["numeric"], *names])
+        return with_features(df, F.concat(numbers, *indicators), [*self["numeric"], *names])
 
 
 class FeatureAssembler(Stage, Estimator):
@@ -75,8 +72,9 @@ class FeatureAssembler(Stage, Estimator):
     def _fit(self, df: DataFrame) -> FeatureModel:
         levels = {name: list(self["levels"].get(name, ())) for name in self["categorical"]}
         unknown = [name for name in levels if name not in self["levels"]]
-        found = collect_bounded(distinct_levels(df, unknown), MAX_INDICATORS, "levels to encode densely") if unknown else []
-        for row in sorted(found, key=lambda row: (row.number or 0.0, row.level)):
-            levels[row.column_name].append(row.level)
-        skipped = 1 if self["dropFirst"] else 0
-        return FeatureModel(numeric=self["numeric"], indicators={name: known[skipped:] for name, known in levels.items()})
+        if unknown:
+            found = collect_bounded(distinct_levels(df, unknown), MAX_INDICATORS, "levels to encode densely")
+            for row in sorted(found, key=lambda row: (row.number or 0.0, row.level)):
+                levels[row.column_name].append(row.level)
+        indicators = {name: known[1:] if self["dropFirst"] else known for name, known in levels.items()}
+        return FeatureModel(numeric=self["numeric"], indicators=indicators)

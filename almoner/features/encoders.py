@@ -10,10 +10,12 @@ from almoner.features.lookup import LookupModel
 from almoner.features.stage import Setting, Stage
 from almoner.functions.lookups import constant, named
 from almoner.functions.numbers import band
+from almoner.functions.text import has_text
 from almoner.operators.columns import numeric_columns, rewrite
 from almoner.operators.quantiles import exact_quantiles
 from almoner.operators.ranking import number_rows
-from almoner.operators.rows import cells
+from almoner.operators.rows import cells, column_name
+from almoner.session import materialize
 
 LEVEL_ORDER = ("column_no", "number", "level")
 
@@ -23,18 +25,9 @@ def distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Sorting by ``LEVEL_ORDER`` keeps the columns as given, numbers by value and text by code point.
     """
-    name, level = F.col("column_name"), F.col("value")
-    return (
-        cells(df, columns, "string")
-        .dropna()
-        .distinct()
-        .select(
-            name,
-            F.array_position(constant(columns, "array<string>"), name).alias("column_no"),
-            F.when(name.isin(numeric_columns(df)), level.try_cast("double")).alias("number"),
-            level.alias("level"),
-        )
-    )
+    levels = cells(df, columns, "string").dropna().distinct()
+    number = F.when(F.col("column_name").isin(numeric_columns(df)), F.col("level").try_cast("double"))
+    return levels.select("column_no", column_name(columns), F.col("value").alias("level")).withColumn("number", number)
 
 
 def _spell_nulls(df: DataFrame, columns: Sequence[str], word: str | None) -> DataFrame:
@@ -74,7 +67,9 @@ class SparseIndicatorModel(LookupModel):
 
     def names(self) -> DataFrame:
         """Every ``indicator`` number with its ``name``, ``<column>_<level>``."""
-        return self.table.select(F.col("value").alias("indicator"), F.concat_ws("_", "column_name", "level").alias("name"))
+        return self.table.select(
+            F.col("value").alias("indicator"), F.concat_ws("_", "column_name", "level").alias("name")
+        )
 
     def _transform(self, df: DataFrame) -> DataFrame:
         numbers = {f"_indicator_{n}": name for n, name in enumerate(self["columns"])}
@@ -85,9 +80,14 @@ class SparseIndicatorEncoder(Stage, Estimator):
     """Gives every level of every column an indicator, numbered by column and then by level."""
 
     columns = Setting("the columns to encode")
+    skipBlank = Setting("whether empty and white-space text goes without an indicator", False)
 
     def _fit(self, df: DataFrame) -> SparseIndicatorModel:
-        numbered, width = number_rows(distinct_levels(df, self["columns"]), LEVEL_ORDER, "position")
+        levels = distinct_levels(df, self["columns"])
+        if self["skipBlank"]:
+            # Storing the levels first keeps the test from being pushed down to every cell.
+            levels = materialize(levels).where(has_text(F.col("level")))
+        numbered, width = number_rows(levels, LEVEL_ORDER, "position")
         table = numbered.select("column_name", "level", F.col("position").cast("int").alias("value"))
         return SparseIndicatorModel.of(table, columns=self["columns"], width=width)
 
@@ -97,16 +97,15 @@ def nonzero_features(df: DataFrame, keys: Sequence[str], numeric: Sequence[str],
 
     Only the first levels are learned, so a column may have any number of them.
     """
-    first_levels = df.agg(*(F.min(named(name)) for name in text)).first() if text else ()
-
-    def feature(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("feature"), value.cast("double").alias("value"))
-
-    numbers = [feature(F.lit(name), named(name)) for name in numeric]
-    indicators = [
-        feature(F.concat(F.lit(f"{name}_"), named(name)), named(name) != first) for name, first in zip(text, first_levels)
-    ]
-    return df.select(*keys, F.inline(F.array(*numbers, *indicators))).where(F.col("value") != 0)
+    first_levels = df.agg(F.array(*(F.min(named(name)) for name in text))).first()[0]
+    value = F.col("value")
+    numbers = cells(df, numeric, "double", keep=keys).where(value != 0).select(*keys, column_name(numeric), value)
+    indicators = (
+        cells(df, text, keep=keys)
+        .where(value != constant(first_levels, "array<string>")[F.col("column_no")])
+        .select(*keys, F.concat_ws("_", column_name(text), value), F.lit(1.0))
+    )
+    return numbers.union(indicators).toDF(*keys, "feature", "value")
 
 
 class Binner(Stage, Model):
@@ -120,7 +119,9 @@ class Binner(Stage, Model):
 
     def band(self, labels: Sequence) -> Column:
         """The entry of ``labels`` for the band that holds the value; null outside the edges."""
-        return band(named(self["column"]), self["edges"], labels, self["includeLowest"]) if self["edges"] else F.lit(None)
+        if not self["edges"]:
+            return F.lit(None)
+        return band(named(self["column"]), self["edges"], labels, self["includeLowest"])
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self["output"], self.band(self["labels"]).cast("string"))
@@ -137,4 +138,6 @@ class QuantileBinner(Stage, Estimator):
         bands = len(self["labels"])
         quantiles = exact_quantiles(df, self["column"], [n / bands for n in range(bands + 1)])
         edges = sorted(row.quantile for row in quantiles.collect())
-        return Binner(column=self["column"], output=self["output"], edges=edges, labels=self["labels"], includeLowest=True)
+        return Binner(
+            column=self["column"], output=self["output"], edges=edges, labels=self["labels"], includeLowest=True
+        )

@@ -74,7 +74,9 @@ class WhitenedPCA(Stage, Estimator):
         shares = variances / variances.sum()
         needed = np.searchsorted(np.cumsum(shares), self["variance"], side="right") + 1
         kept = min(needed, np.count_nonzero(shares > _NEGLIGIBLE))
-        whitened = [(directions[n] * _dominant_sign(directions[n]) / np.sqrt(variances[n])).tolist() for n in range(kept)]
+        whitened = [
+            (directions[n] * _dominant_sign(directions[n]) / np.sqrt(variances[n])).tolist() for n in range(kept)
+        ]
         return LinearProjection(centre=mean.tolist(), directions=whitened, varianceShares=shares[:kept].tolist())
 
 
@@ -93,7 +95,9 @@ class LinearDiscriminant(Stage, Estimator):
         inverse = np.linalg.pinv(pooled / np.outer(scale, scale), rcond=_NEGLIGIBLE, hermitian=True)
         direction = inverse @ ((means[1] - means[0]) / scale) / scale
         direction /= np.sqrt(direction @ pooled @ direction) or 1.0
-        return LinearProjection(centre=np.average(means, axis=0, weights=counts).tolist(), directions=[direction.tolist()])
+        return LinearProjection(
+            centre=np.average(means, axis=0, weights=counts).tolist(), directions=[direction.tolist()]
+        )
 
 
 def _gaussian_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -119,7 +123,8 @@ class KernelProjection(Stage, Model):
 
         @F.arrow_udf("array<double>")
         def scores(features: pa.Array) -> pa.Array:
-            return as_arrays(_gaussian_kernel(as_matrix(features, landmarks.shape[1]), landmarks, gamma) @ weights - offset)
+            rows = as_matrix(features, landmarks.shape[1])
+            return as_arrays(_gaussian_kernel(rows, landmarks, gamma) @ weights - offset)
 
         return df.withColumn("scores", scores(FEATURES))
 
@@ -152,4 +157,6 @@ class KernelPCA(Stage, Estimator):
         _, mean, scatter = _moments(df, lambda rows: _gaussian_kernel(rows, landmarks, gamma))
         weights = basis @ np.linalg.eigh(basis.T @ scatter @ basis).eigenvectors[:, -1]
         weights *= _dominant_sign((similarities - mean) @ weights)
-        return KernelProjection(gamma=gamma, landmarks=landmarks.tolist(), weights=weights.tolist(), offset=float(mean @ weights))
+        return KernelProjection(
+            gamma=gamma, landmarks=landmarks.tolist(), weights=weights.tolist(), offset=float(mean @ weights)
+        )

@@ -88,8 +88,9 @@ class FileStore:
 
     def read(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
         """See ``DocumentStore.read``."""
-        files = spread(_of_years(self.files, years), "file_path").withColumn("member_name", base_name(F.col("file_path")))
-        return keep_listed(files, _document_names(wanted), ["member_name"]).select(
+        files = spread(_of_years(self.files, years), "file_path")
+        named = files.withColumn("member_name", base_name(F.col("file_path")))
+        return keep_listed(named, _document_names(wanted), ["member_name"]).select(
             F.col("file_path").alias("source"),
             "filing_year",
             object_id_of(F.col("member_name")).alias("object_id"),
@@ -125,7 +126,8 @@ def resolve_documents(matched: DataFrame, store: DocumentStore, year: int) -> Da
     """For each object id that the year's index rows want: ``found_in`` and the ``source``, if there is one."""
     wanted = _of_years(matched, [year]).select("object_id").dropna().distinct()
     chosen = choose_documents(store.read(wanted, delivery_years([year])).drop("xml_text"), [year])
-    return wanted.join(chosen, "object_id", "left").fillna({"found_in": MISSING}).select("object_id", "found_in", "source")
+    resolved = wanted.join(chosen, "object_id", "left").fillna({"found_in": MISSING})
+    return resolved.select("object_id", "found_in", "source")
 
 
 def unheld_returns(matched: DataFrame, stores: Sequence[DocumentStore]) -> DataFrame:

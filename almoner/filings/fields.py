@@ -34,6 +34,10 @@ class Field:
     path: str | Mapping[str, str]
     read: Callable[[Column], Column] = empty_to_null
 
+    def all_paths(self) -> list[str]:
+        """Every path at which the field may stand."""
+        return [self.path] if isinstance(self.path, str) else list(self.path.values())
+
 
 def proper_name(text: Column) -> Column:
     """A name or place in title case; null when empty."""

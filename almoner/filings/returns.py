@@ -35,7 +35,6 @@ from almoner.sources.xml import element, element_text, parse_xml, xml_schema
 REJECTED, UNSUPPORTED, HEADER_ONLY, FULL = "rejected", "unsupported", "header_only", "full"
 STATUSES = (REJECTED, UNSUPPORTED, HEADER_ONLY, FULL)
 USABLE = (HEADER_ONLY, FULL)
-OFFICER_COLUMNS = ("officer_no", "person", "title", *PAY_KEYS)
 
 _VERSION = "_returnVersion"
 _OFFICER_PATHS = [f"{OFFICER}/{key}" for key in (PERSON_NAME, BUSINESS_NAME, OFFICER_TITLE, *PAY_KEYS.values())]
@@ -68,7 +67,7 @@ def parse_returns(documents: DataFrame, fields: Sequence[Field] = (), officers:
     section, else full. Malformed and unsupported documents have null in every field. With
     ``officers``, the unread officer elements are added as an array.
     """
-    paths = [path for field in fields for path in ([field.path] if isinstance(field.path, str) else field.path.values())]
+    paths = [path for field in fields for path in field.all_paths()]
     schema = xml_schema(
         values=[_VERSION, *paths, *(_OFFICER_PATHS if officers else ())],
         sections=[*SCHEDULES.values(), *_SECTION_PATHS],

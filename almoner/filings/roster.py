@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant
 from almoner.functions.text import normalize_id
-from almoner.operators.joins import broadcast_if_small
+from almoner.operators.joins import fits_broadcast, join_side, lookup_side
 from almoner.operators.ranking import latest_per_key
 from almoner.session import materialize
 from almoner.sources.delimited import read_by_position
@@ -33,6 +34,19 @@ INDEX_TYPES = {
 log = logging.getLogger(__name__)
 
 
+def applicant_tax_ids(organizations: DataFrame, applications: DataFrame) -> DataFrame:
+    """The distinct tax ids per applying ``org_id``: cleaned to nine digits in ``ein``, or else as ``invalid_ein``."""
+    applicants = applications.select(F.col("org_id").alias("id")).distinct()
+    cleaned = normalize_id(F.col("ein"), EIN_DIGITS)
+    return (
+        organizations.where(F.col("ein").isNotNull())
+        .join(applicants, "id", "left_semi")
+        .select(F.trim("id"), cleaned, F.when(cleaned.isNull(), F.col("ein")))
+        .toDF("org_id", "ein", "invalid_ein")
+        .distinct()
+    )
+
+
 @dataclass
 class Roster:
     """``rows`` holds the ``size`` distinct pairs of ``org_id`` and ``ein``; ``invalid`` tax ids were left out."""
@@ -42,31 +56,25 @@ class Roster:
     invalid: int
 
     @classmethod
-    def build(cls, organizations: DataFrame, applications: DataFrame) -> "Roster":
-        """The organisations that applied for a grant, with their hand-typed tax ids cleaned to nine digits."""
-        applicants = applications.select(F.col("org_id").alias("id")).distinct()
-        ein = normalize_id(F.col("ein"), EIN_DIGITS)
-        pairs = materialize(
-            organizations.where(F.col("ein").isNotNull())
-            .join(applicants, "id", "left_semi")
-            .select(F.trim("id").alias("org_id"), ein.alias("ein"), F.when(ein.isNull(), F.col("ein")).alias("typo"))
-            .distinct()
-        )
-        size, invalid = pairs.agg(F.count("ein"), F.count("typo")).first()
+    def build(cls, organizations: DataFrame, applications: DataFrame) -> Self:
+        """The organisations that applied for a grant and have a valid tax id."""
+        tax_ids = materialize(applicant_tax_ids(organizations, applications))
+        size, invalid = tax_ids.agg(F.count("ein"), F.count("invalid_ein")).first()
         log.info("the roster has %d organisations; %d tax ids were dropped as invalid", size, invalid)
-        return cls(pairs.where(F.col("ein").isNotNull()).drop("typo"), size, invalid)
+        return cls(tax_ids.select("org_id", "ein").dropna(), size, invalid)
 
     @cached_property
-    def _join_side(self) -> DataFrame:
-        return broadcast_if_small(self.rows)
+    def is_small(self) -> bool:
+        """Whether the roster can be broadcast; measured once, however often it is joined."""
+        return fits_broadcast(self.rows)
 
     def match(self, by_ein: DataFrame) -> DataFrame:
         """Each row once for every organisation with exactly its ``ein``, whose ``org_id`` is added."""
-        return by_ein.join(self._join_side, "ein").select(*by_ein.columns, "org_id")
+        return by_ein.join(join_side(self.rows, self.is_small), "ein").select(*by_ein.columns, "org_id")
 
     def monitored(self, by_ein: DataFrame) -> DataFrame:
         """The rows whose ``ein`` is on the roster, unchanged."""
-        return by_ein.join(self._join_side, "ein", "left_semi")
+        return by_ein.join(join_side(self.rows, self.is_small), "ein", "left_semi")
 
 
 def read_index_files(spark: SparkSession, files: Files) -> DataFrame:
@@ -76,25 +84,24 @@ def read_index_files(spark: SparkSession, files: Files) -> DataFrame:
 
 
 def latest_per_period(matched: DataFrame) -> DataFrame:
-    """The latest return per filing year, organisation and tax period, and the number of ``candidates`` it beat or equals."""
+    """The latest return per filing year, organisation and tax period, and how many ``candidates`` there were."""
     keys, rank = ["filing_year", "org_id", "tax_period"], ["return_id", "object_id"]
     return latest_per_key(matched.select(*keys, *rank), keys, rank, {"candidates": F.count("*")})
 
 
 def filing_coverage(roster: Roster, index: DataFrame, years: Sequence[int]) -> DataFrame:
     """What every organisation filed in every one of the years, with zeros for the silent ones."""
-    filed = materialize(
-        roster.monitored(index.where(F.col("filing_year").isin(*years)))
-        .groupBy("ein", "filing_year")
-        .agg(
-            F.count("*").alias("index_rows"),
-            F.count_distinct("object_id").alias("documents"),
-            F.max("tax_period").alias("last_tax_period"),
-        )
+    entries = index.where(F.col("filing_year").isin(*years))
+    # Only a broadcast narrows the index for free; a shuffle by tax id would gather a hot one in one task.
+    narrowed = roster.monitored(entries) if roster.is_small else entries
+    filed = narrowed.groupBy("ein", "filing_year").agg(
+        F.count("*").alias("index_rows"),
+        F.count_distinct("object_id").alias("documents"),
+        F.max("tax_period").alias("last_tax_period"),
     )
     expected = roster.rows.withColumn("filing_year", F.explode(constant(list(years), "array<int>")))
     return (
-        expected.join(broadcast_if_small(filed), ["ein", "filing_year"], "left")
+        expected.join(lookup_side(filed), ["ein", "filing_year"], "left")
         .fillna(0, ["index_rows", "documents"])
         .select("org_id", *filed.columns)
     )

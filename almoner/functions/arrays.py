@@ -20,6 +20,15 @@ def take_while(items: Column, keep: Callable[[Column], Column]) -> Column:
     return F.slice(items, 1, first_failure.cast("int") - 1)
 
 
+def one_hot(text: Column, levels: Sequence[str]) -> Column:
+    """One double per level: 1 for the text's own and 0 for the others, so all 0 for null or unlisted text."""
+    # A window slides over a strip of zeros with a single 1; unlike a lambda per level, this compiles.
+    width = len(levels)
+    strip = constant([0] * (width - 1) + [1] + [0] * width, "array<double>")
+    position = F.coalesce(F.array_position(constant(levels, "array<string>"), text).cast("int"), F.lit(0))
+    return F.slice(strip, width + 1 - position, width)
+
+
 def position_of_max(values: Column) -> Column:
     """The position, from 0, of the largest value; the first one wins a tie."""
     return F.array_position(values, F.array_max(values)).cast("int") - 1

@@ -18,7 +18,8 @@ def parse_object(text: Column) -> Column:
     """The members of the one JSON object that the text holds; null for any other text."""
 
     def sole_object(values: Column) -> Column:
-        return F.when(F.try_variant_get(values, "$[1]", "string") == _END_OF_TEXT, F.try_variant_get(values, "$[0]", OBJECT))
+        is_sole_value = F.try_variant_get(values, "$[1]", "string") == _END_OF_TEXT
+        return F.when(is_sole_value, F.try_variant_get(values, "$[0]", OBJECT))
 
     # The parser stops after the first value. Reaching a marker placed behind it proves that nothing else follows.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))

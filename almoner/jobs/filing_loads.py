@@ -92,7 +92,12 @@ def _pending_years(warehouse: Warehouse, table: str, years: Sequence[int]) -> li
 
 
 def load_xml_years(
-    warehouse: Warehouse, roster: Roster, index: DataFrame, store: DocumentStore, years: Sequence[int], run_time: datetime
+    warehouse: Warehouse,
+    roster: Roster,
+    index: DataFrame,
+    store: DocumentStore,
+    years: Sequence[int],
+    run_time: datetime,
 ) -> dict[int, Counts]:
     """Add the years that ``xml_filings`` lacks, each all or nothing, and return their counts per stage.
 
@@ -107,7 +112,7 @@ def load_xml_years(
         returns = staged.of_year(year)
         counts[year] = dict(returns.counts().collect())
         warehouse.report(returns.unreadable, f"{XML_FILINGS}_unreadable", _label(year))
-        warehouse.report(returns.skipped(), f"{XML_FILINGS}_skipped", _label(year))
+        warehouse.report(returns.unloaded(), f"{XML_FILINGS}_skipped", _label(year))
         commit_marked(returns.offered(), target, quarantine, _label(year))
         log.info("filing year %d from XML: %s", year, counts[year])
     return counts
@@ -120,7 +125,7 @@ def report_failed_answers(warehouse: Warehouse, documents: DataFrame, year: int)
 
 
 def load_api_year(warehouse: Warehouse, inputs: FilingInputs, year: int, run_time: datetime) -> Counts:
-    """Add a year to ``api_filings``, all or nothing, keep an audit CSV and return the counts; a loaded year is skipped."""
+    """Add a year that ``api_filings`` lacks, all or nothing, keep an audit CSV and return the counts."""
     if not _pending_years(warehouse, API_FILINGS, [year]):
         return {}
     layout = inputs.layout()
@@ -135,8 +140,10 @@ def load_api_year(warehouse: Warehouse, inputs: FilingInputs, year: int, run_tim
     return counts
 
 
-def load_filings(root: str, environment: str, source: str, year: int, inputs: FilingInputs, run_time: datetime) -> DataFrame:
-    """Load one filing year from ``xml`` or ``api`` into the ``test`` or ``prod`` warehouse and return the target table."""
+def load_filings(
+    root: str, environment: str, source: str, year: int, inputs: FilingInputs, run_time: datetime
+) -> DataFrame:
+    """Load one year from ``xml`` or ``api`` into the ``test`` or ``prod`` warehouse and return the target table."""
     warehouse = Warehouse(inputs.spark, root, environment)
     if source.lower() == "xml":
         load_xml_years(warehouse, inputs.roster, inputs.index(year), inputs.archives(), [year], run_time)
@@ -156,5 +163,6 @@ def merge_amendments(warehouse: Warehouse, loaded: DataFrame, year: int) -> None
     """Merge one filing year of loaded returns into ``current_filings``; those without a period are quarantined."""
     returns = loaded.where(F.col("filing_year") == year).select(*CURRENT_COLUMNS)
     dated, undated = split_by(returns, F.col("tax_period").isNotNull())
-    warehouse.report(undated.withColumn("reason", F.lit("no_tax_period")), f"{CURRENT_FILINGS}_quarantine", _label(year))
+    set_aside = undated.withColumn("reason", F.lit("no_tax_period"))
+    warehouse.report(set_aside, f"{CURRENT_FILINGS}_quarantine", _label(year))
     current_filings(warehouse).merge(dated)

@@ -15,7 +15,7 @@ from almoner.models.metrics import ACCURACY, CORRECT
 from almoner.models.validation import Search, cross_validate, grid_search
 from almoner.operators.columns import apply_layout
 from almoner.operators.rows import split_by_origin
-from almoner.operators.splits import FIT, assign_folds, holdout_split, with_role
+from almoner.operators.splits import FIT, HOLDOUT, assign_folds, holdout_split, with_role
 from almoner.recipes.passengers import (
     KEY,
     NETWORK_FEATURES,
@@ -45,7 +45,8 @@ def fit_on_train(passengers: DataFrame, stages: Sequence[Estimator | Transformer
 
 def labelled_inputs(passengers: DataFrame, stages: Sequence[Estimator | Transformer]) -> DataFrame:
     """The key, ``survived`` and ``features`` of the labelled passengers."""
-    return fit_on_train(passengers, stages).transform(passengers.where(is_labelled())).select(*KEY, "survived", FEATURES)
+    prepared = fit_on_train(passengers, stages).transform(passengers.where(is_labelled()))
+    return prepared.select(*KEY, "survived", FEATURES)
 
 
 def fit_survival(passengers: DataFrame, learner: Estimator) -> PipelineModel:
@@ -82,6 +83,13 @@ def score_with_holdout(inputs: DataFrame, learner: Estimator) -> DataFrame:
     return learner.fit(training_set(with_role(with_roles, FIT), KEY, F.col("survived"))).transform(with_roles)
 
 
+def score_network_holdout(passengers: DataFrame, learner: Estimator) -> DataFrame:
+    """The holdout tenth with its ``label`` and the predictions of a network scaled and fitted on the other rows."""
+    inputs = labelled_inputs(passengers, network_feature_stages())
+    scored = score_with_holdout(inputs, Pipeline(stages=[Standardizer(), learner]))
+    return with_role(scored, HOLDOUT).withColumn("label", F.col("survived"))
+
+
 def _folded(inputs: DataFrame, folds: int, stratify: str | None = None) -> DataFrame:
     return training_set(assign_folds(inputs, KEY, folds, stratify=stratify), KEY, F.col("survived"), keep=["fold"])
 
@@ -96,7 +104,8 @@ def _scaled_fit_rows(passengers: DataFrame, features: list[str]) -> DataFrame:
 def validate_trees(passengers: DataFrame, learner: Estimator, folds: int = VALIDATION_FOLDS) -> DataFrame:
     """A tree model's accuracy per fold. Trees cope with gaps and scales, so fares stay unfilled and flags unscaled."""
     stages = [*tree_feature_stages(impute_fare=False), Standardizer(only=["age", "fare", "has_family"])]
-    return cross_validate(learner, _folded(labelled_inputs(passengers, stages), folds), folds, [CORRECT, ACCURACY], ACCURACY)
+    inputs = labelled_inputs(passengers, stages)
+    return cross_validate(learner, _folded(inputs, folds), folds, [CORRECT, ACCURACY], ACCURACY)
 
 
 def validate_network(passengers: DataFrame, learner: Estimator, folds: int = VALIDATION_FOLDS) -> DataFrame:
@@ -105,7 +114,9 @@ def validate_network(passengers: DataFrame, learner: Estimator, folds: int = VAL
     return cross_validate(learner, _folded(inputs, folds), folds, [CORRECT, ACCURACY], ACCURACY)
 
 
-def tune_network(passengers: DataFrame, grid: Mapping[str, Sequence] = NETWORK_GRID, folds: int = SEARCH_FOLDS) -> Search:
+def tune_network(
+    passengers: DataFrame, grid: Mapping[str, Sequence] = NETWORK_GRID, folds: int = SEARCH_FOLDS
+) -> Search:
     """Search the network's training settings on folds of equal label mix, and refit the most accurate."""
     examples = _folded(_scaled_fit_rows(passengers, NETWORK_FEATURES), folds, stratify="survived")
     search = grid_search(network_model, grid, examples, folds, ACCURACY)

@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.features.assembly import FEATURES, feature_names
 from almoner.features.stage import Setting, Stage
-from almoner.functions.arrays import array_sum
+from almoner.functions.arrays import array_sum, evaluate_once
 from almoner.functions.lookups import constant
 from almoner.functions.numbers import flag
 from almoner.operators.quantiles import exact_quantiles
@@ -53,8 +53,12 @@ class AdaBoostModel(Stage, Model):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         stumps = constant(self["stumps"], "array<struct<feature:int,threshold:double,low:double,high:double>>")
-        votes = F.transform(
-            stumps, lambda s: F.when(F.col(FEATURES)[s["feature"]] > s["threshold"], s["high"]).otherwise(s["low"])
+
+        def vote(features: Column, stump: Column) -> Column:
+            return F.when(features[stump["feature"]] > stump["threshold"], stump["high"]).otherwise(stump["low"])
+
+        votes = evaluate_once(
+            F.col(FEATURES), lambda features: F.transform(stumps, lambda stump: vote(features, stump))
         )
         total = array_sum(F.transform(stumps, lambda stump: F.abs(stump["low"])))
         margin = F.coalesce(F.try_divide(array_sum(votes), total), F.lit(0.0))
@@ -92,7 +96,9 @@ class AdaBoost(Stage, Estimator):
                 break
             say = self["learningRate"] * math.log((1 - stump.error) / stump.error) if stump.error else 1.0
             threshold = cuts[stump.feature][stump.cut] if stump.cut < len(cuts[stump.feature]) else sys.float_info.max
-            stumps.append({"feature": stump.feature, "threshold": threshold, "low": say * stump.low, "high": say * stump.high})
+            stumps.append(
+                {"feature": stump.feature, "threshold": threshold, "low": say * stump.low, "high": say * stump.high}
+            )
             if not stump.error:
                 break
             votes[stump.feature] += say * np.where(np.arange(votes.shape[1]) > stump.cut, stump.high, stump.low)

@@ -25,13 +25,16 @@ class TreeInput(Stage, Transformer):
     """Adds the features as the vector that MLlib reads."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(_VECTOR, array_to_vector(F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(GAP)))))
+        filled = F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(GAP)))
+        return df.withColumn(_VECTOR, array_to_vector(filled))
 
 
 class TreeOutput(Stage, Transformer):
     """Replaces MLlib's vectors by ``probabilities`` and the likeliest class, the lowest one in a tie."""
 
-    sources = Setting("one probability vector, or one per class of that class against the rest; none for regression", [])
+    sources = Setting(
+        "one probability vector, or one per class of that class against the rest; none for regression", []
+    )
 
     def _transform(self, df: DataFrame) -> DataFrame:
         vectors = [vector_to_array(F.col(name)) for name in self["sources"]]
@@ -87,7 +90,8 @@ class BoostedMulticlass(Stage, Estimator):
             return learner.fit(examples.withColumn("label", (F.col("label") == level).cast("double")))
 
         models = concurrently(df.sparkSession, against_rest, range(self["classes"]))
-        return PipelineModel([TreeInput(), *models, TreeOutput(sources=[model.getProbabilityCol() for model in models])])
+        output = TreeOutput(sources=[model.getProbabilityCol() for model in models])
+        return PipelineModel([TreeInput(), *models, output])
 
 
 def gain_shares(spark: SparkSession, model: PipelineModel, names: Sequence[str]) -> DataFrame:
@@ -102,7 +106,8 @@ def gain_shares(spark: SparkSession, model: PipelineModel, names: Sequence[str])
         return f"{folder}/data"
 
     ensembles = [stage for stage in model.stages if isinstance(stage, (GBTClassificationModel, GBTRegressionModel))]
-    splits = spark.read.parquet(*concurrently(spark, save, ensembles)).select("nodeData.*").where(F.col("leftChild") >= 0)
+    nodes = spark.read.parquet(*concurrently(spark, save, ensembles)).select("nodeData.*")
+    splits = nodes.where(F.col("leftChild") >= 0)
     node_weight = F.col("impurityStats")[0]
     gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * node_weight)).collect())
     total = sum(gains.values()) or 1.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from almoner.functions.lookups import named
 from almoner.operators.partitions import as_matrix
 from almoner.operators.ranking import first_n
-from almoner.operators.rows import cells
+from almoner.operators.rows import cells, column_name
 
 # A spread this small beside the sum of squares is rounding noise: the column is constant.
 _CONSTANT = 1e-12
@@ -64,6 +64,6 @@ def top_correlated(df: DataFrame, target: str, columns: Sequence[str], n: int) -
     spread = F.sqrt(F.regr_sxx("_target", "value") * F.regr_syy("_target", "value"))
     r = _clamped(F.try_divide(F.regr_sxy("_target", "value"), spread))
     is_target = F.col("column_name") == target
-    correlated = paired.groupBy("column_name").agg(r.alias("r")).dropna(subset=["r"])
+    correlated = paired.groupBy("column_no").agg(r.alias("r")).select(column_name(columns), "r").dropna()
     correlated = correlated.withColumn("r", F.when(is_target, 1.0).otherwise(F.col("r")))
     return first_n(correlated, [is_target.desc(), F.desc("r"), "column_name"], n)

@@ -25,16 +25,24 @@ def measured_bytes(df: DataFrame) -> int:
     return rows * len(payloads) * _CELL_OVERHEAD + sum(size or 0 for size in payloads)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure an already stored join side, and broadcast it only if it is small.
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the session allows broadcasts and these already stored rows measure small enough for one."""
+    allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and measured_bytes(stored) <= BROADCAST_BYTES
+
+
+def join_side(stored: DataFrame, is_small: bool) -> DataFrame:
+    """Stored rows as the smaller side of a join.
 
-    A broadcast spares the large side its shuffle, hot keys included. Beyond the limit both sides
-    are shuffled; as this one is a plain scan, adaptive execution can then split the hot keys.
+    A broadcast spares the large side its shuffle, hot keys included. Otherwise both sides are
+    shuffled; as this one is a plain scan, adaptive execution can then split the hot keys.
     """
-    allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and measured_bytes(stored) <= BROADCAST_BYTES:
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """``join_side`` according to the measured size."""
+    return join_side(stored, fits_broadcast(stored))
 
 
 def lookup_side(df: DataFrame) -> DataFrame:

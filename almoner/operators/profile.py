@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from almoner.functions.lookups import named
 from almoner.operators.bounded import small_frame
 from almoner.operators.columns import numeric_columns, project, rewrite, text_columns
-from almoner.operators.rows import cells
+from almoner.operators.rows import cells, column_name
 
 # A sketch of 2^16 registers has a standard error of about 0.4%.
 _SKETCH_BITS = 16
 
 
-def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def missing_counts(df: DataFrame) -> DataFrame:
     """One row per column with its number of ``missing`` values and their ``share`` of all rows."""
-    filled = (F.struct(F.lit(name).alias("column_name"), F.count(named(name)).alias("filled")) for name in columns)
+    filled = (F.struct(F.lit(name).alias("column_name"), F.count(named(name)).alias("filled")) for name in df.columns)
     counts = df.agg(F.count("*").alias("rows"), F.array(*filled).alias("columns")).select("rows", F.inline("columns"))
     missing = F.col("rows") - F.col("filled")
     return counts.select("column_name", missing.alias("missing"), F.try_divide(missing, "rows").alias("share"))
@@ -24,7 +24,7 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def drop_sparse_columns(df: DataFrame, max_missing: int, protected: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The table without its columns of more than ``max_missing`` nulls, and a report on every column tested."""
-    counts = missing_counts(df, [name for name in df.columns if name not in protected]).collect()
+    counts = missing_counts(df.drop(*protected)).collect()
     report = [(row.column_name, row.missing, row.missing <= max_missing) for row in counts]
     dense = project(df, drop=[name for name, _, kept in report if not kept])
     return dense, small_frame(df.sparkSession, report, "column_name string, missing bigint, kept boolean")
@@ -38,9 +38,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     comparable = rewrite(df, numeric_columns(df), lambda column: column + 0)
     counts = (
         cells(comparable, df.columns, "string")
-        .groupBy("column_name", "value")
+        .groupBy("column_no", "value")
         .count()
-        .groupBy("column_name")
+        .groupBy(column_name(df.columns))
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("non_null"),
@@ -56,8 +56,9 @@ def level_counts(df: DataFrame, columns: Sequence[str], subsets: Mapping[str, Co
     marked = df.withColumns(dict(subsets))
     return (
         cells(marked, columns, "string", keep=list(subsets))
-        .groupBy("column_name", F.col("value").alias("level"))
+        .groupBy("column_no", "value")
         .agg(*(F.count_if(name).alias(name) for name in subsets))
+        .select(column_name(columns), F.col("value").alias("level"), *subsets)
     )
 
 

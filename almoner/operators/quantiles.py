@@ -1,4 +1,4 @@
-"""Exact quantiles for groups of any size.
+"""Quantiles for groups of any size, exact or estimated.
 
 Spark's own ``median`` and ``percentile`` gather all distinct values of a group in one buffer. Here
 equal values are counted on the map side, and the counts are ranked in parallel.
@@ -6,13 +6,13 @@ equal values are counted on the map side, and the counts are ranked in parallel.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant, named
 from almoner.operators.bounded import small_frame
 from almoner.operators.ranking import running_total
-from almoner.operators.rows import cells
+from almoner.operators.rows import cells, column_name
 
 
 def exact_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -21,10 +21,10 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], b
     Quantile p lies at position p(n-1) of the sorted values and is interpolated linearly. Groups
     without any value give no rows.
     """
+    counts = df.where(named(value).isNotNull()).groupBy(*by, named(value).cast("double").alias("value")).count()
     # Wrapped in a struct, a key with null parts is an ordinary group and so is having no key at all.
     group = F.struct(*by, F.lit(0).alias("_all")).alias("group")
-    counts = df.where(named(value).isNotNull()).groupBy(group, named(value).cast("double").alias("value")).count()
-    ranked = running_total(counts, "group", "value", "count")
+    ranked = running_total(counts.select(group, "value", "count"), "group", "value", "count")
 
     position = F.col("probability") * (F.col("total") - 1)
     first, last = F.col("running") - F.col("count"), F.col("running") - 1
@@ -46,8 +46,8 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], b
 
 def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``non_null`` count and exact ``median`` per group and ``column_name`` that has any value."""
-    found = exact_quantiles(cells(df, columns, "double", keep=by), "value", [0.5], by=[*by, "column_name"])
-    return found.select(*by, "column_name", "non_null", F.col("quantile").alias("median"))
+    found = exact_quantiles(cells(df, columns, "double", keep=by), "value", [0.5], by=[*by, "column_no"])
+    return found.select(*by, column_name(columns), "non_null", F.col("quantile").alias("median"))
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,3 +78,11 @@ def approximate_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1
         for name in columns
     )
     return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
+def approximate_whole_quantiles(column: str, probabilities: Sequence[float], sketch_size: int = 4096) -> Column:
+    """An aggregate that picks values of a whole-number column whose ranks are within about 0.1% of those asked for.
+
+    Unlike ``percentile_approx``, a KLL sketch does not go through doubles, which would round long amounts.
+    """
+    return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(column, sketch_size), F.lit(list(probabilities)))

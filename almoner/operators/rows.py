@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.lookups import named
+from almoner.functions.lookups import constant, named
 from almoner.functions.text import has_text
-from almoner.operators.columns import text_columns
+from almoner.operators.columns import numeric_columns, text_columns
 
 
 def split_by(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
@@ -24,7 +24,8 @@ def exclude_rows(df: DataFrame, key: str, excluded: Sequence = (), required: Seq
 
 def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which all these text columns, or arrays of text, are null, empty or white space."""
-    return df.where(has_text(F.concat_ws("", *columns)))
+    # Nearly always the first column settles it, and the others need not be looked at.
+    return df.where(has_text(F.concat_ws("", columns[0])) | has_text(F.concat_ws("", *columns)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,23 +43,26 @@ def split_by_origin(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_by(df, F.col("origin") == "train")
 
 
-def cells(df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per cell, nulls included, so that one shuffle serves all columns."""
-    aligned = df.select(*keep, *(named(name).cast(data_type).alias(f"_{n}") for n, name in enumerate(columns)))
-    values = [F.col(f"_{n}").alias(name) for n, name in enumerate(columns)]
-    return aligned.unpivot(list(keep), values, "column_name", "value")
+def cells(df: DataFrame, columns: Sequence[str], data_type: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``column_no`` and ``value`` per cell, nulls included, so that one shuffle serves all columns.
 
+    Columns are numbered, since grouping by a number is much cheaper; ``column_name`` gives the names back.
+    """
+    values = [named(name).cast(data_type) if data_type else named(name) for name in columns]
+    return df.select(*keep, F.posexplode(F.array(*values)).alias("column_no", "value"))
 
-def to_long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+
+def column_name(columns: Sequence[str]) -> Column:
+    """The name behind the ``column_no`` of ``cells``."""
+    return constant(columns, "array<string>")[F.col("column_no")].alias("column_name")
+
+
+def to_long(df: DataFrame, keys: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
     """One row per filled cell, with numbers in ``number_value`` and text in ``text_value``."""
-    text = set(text_columns(df))
-    no_number, no_text = F.lit(None).cast("int"), F.lit(None).cast("string")
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (no_number if name in text else named(name)).alias("number_value"),
-            (named(name) if name in text else no_text).alias("text_value"),
-        )
-        for name in columns
-    ]
-    return df.select(*keys, F.inline(F.array(*entries))).dropna(how="all", subset=["number_value", "text_value"])
+    kinds = {"number_value": numeric_columns(df, [*keys, *exclude]), "text_value": text_columns(df, [*keys, *exclude])}
+    return union_all(
+        cells(df, columns, keep=keys)
+        .select(*keys, column_name(columns), F.col("value").alias(kind))
+        .dropna(subset=[kind])
+        for kind, columns in kinds.items()
+    )

@@ -34,7 +34,9 @@ def with_role(df: DataFrame, role: str) -> DataFrame:
     return df.where(F.col("role") == role)
 
 
-def assign_folds(df: DataFrame, key: Sequence[str], folds: int, seed: int = 1, stratify: str | None = None) -> DataFrame:
+def assign_folds(
+    df: DataFrame, key: Sequence[str], folds: int, seed: int = 1, stratify: str | None = None
+) -> DataFrame:
     """Add ``fold`` by dealing the shuffled rows out in turn, so that the first folds get the odd rows.
 
     With ``stratify``, the rows of each value of that column are also shared out evenly.

@@ -18,7 +18,8 @@ _ANSWERS = f"""
 _LEVELS = "['Low', 'Medium', 'High', 'Very High']"
 
 WEIGHTED_ANSWERS = f"""
-    SELECT row_id, grntid, if(statuscd = 'AWARDED', 'train', 'test') AS split, list_position({_LEVELS}, risklevel) - 1 AS risk_level,
+    SELECT row_id, grntid, if(statuscd = 'AWARDED', 'train', 'test') AS split,
+        list_position({_LEVELS}, risklevel) - 1 AS risk_level,
         list(
             CASE
                 WHEN answer = 'Yes' THEN 1 WHEN answer = 'No' THEN -0.1
@@ -45,11 +46,13 @@ ACTIVE_INDICATORS = f"""
     GROUP BY row_id
 """
 
+_SMOOTHED_COUNTS = ", ".join(f"count(*) FILTER (split = 'train' AND risk_level = {n}) OVER alike + 1" for n in range(4))
+
 _BASELINE = f"""
     SELECT split, risk_level, list_position(counts, list_max(counts)) - 1 AS predicted_level,
         counts[risk_level + 1] / list_sum(counts) AS probability
     FROM (
-        SELECT *, [{", ".join(f"count(*) FILTER (split = 'train' AND risk_level = {n}) OVER alike + 1" for n in range(4))}] AS counts
+        SELECT *, [{_SMOOTHED_COUNTS}] AS counts
         FROM (SELECT *, len([factor FOR factor IN factors IF factor > 0]) AS warnings FROM ({WEIGHTED_ANSWERS}))
         WHERE risk_level IS NOT NULL
         WINDOW alike AS (PARTITION BY warnings)

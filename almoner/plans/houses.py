@@ -22,14 +22,10 @@ def _houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "houses")
 
 
-def _attributes(houses: DataFrame) -> list[str]:
-    return [name for name in houses.columns if name not in recipe.NOT_FEATURES]
-
-
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty columns with the most gaps, over train and test houses together."""
-    houses = _houses(spark, data_dir)
-    gaps = profile.missing_counts(houses, _attributes(houses)).toDF("column_name", "total", "percent")
+    attributes = _houses(spark, data_dir).drop(*recipe.NOT_FEATURES)
+    gaps = profile.missing_counts(attributes).toDF("column_name", "total", "percent")
     return first_n(gaps, [F.desc("total"), "column_name"], 20)
 
 
@@ -87,8 +83,7 @@ def exclude_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def houses_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per filled cell of the houses."""
-    houses = _houses(spark, data_dir)
-    return to_long(houses, recipe.KEY, _attributes(houses))
+    return to_long(_houses(spark, data_dir), recipe.KEY, exclude=recipe.NOT_FEATURES)
 
 
 def fill_house_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ CATEGORY_LEVELS = f"""
 CORRELATION_MATRIX = correlations("houses", "id")
 
 TOP_CORRELATED = f"""
-    SELECT row_number() OVER (ORDER BY column_a <> 'saleprice', r DESC, column_a)::INT AS place, column_a AS column_name, r
+    SELECT row_number() OVER (ORDER BY column_a <> 'saleprice', r DESC, column_a)::INT AS place,
+        column_a AS column_name, r
     FROM ({CORRELATION_MATRIX}) WHERE column_b = 'saleprice' AND r IS NOT NULL QUALIFY place <= 10
 """
 
@@ -73,11 +74,14 @@ HOUSES_WITHOUT_OUTLIERS = """
 """
 
 FILLED_CELLS = f"""
-    SELECT kept AS id, column_name, if(is_text, NULL, try_cast(value AS INT)) AS number_value, if(is_text, value, NULL) AS text_value
+    SELECT kept AS id, column_name, if(is_text, NULL, try_cast(value AS INT)) AS number_value,
+        if(is_text, value, NULL) AS text_value
     FROM ({cells("houses", "id")}) WHERE {_ATTRIBUTES} AND value IS NOT NULL
 """
 
-_FILLED = f"SELECT * REPLACE ({', '.join(f'coalesce({c}, {default!r}) AS {c}' for c, default in DEFAULTS.items())}) FROM houses"
+_FILLED = f"""
+    SELECT * REPLACE ({", ".join(f"coalesce({c}, {default!r}) AS {c}" for c, default in DEFAULTS.items())}) FROM houses
+"""
 
 FILLED_DEFAULTS = f"SELECT id, COLUMNS(lambda name: name IN {tuple(DEFAULTS)}) FROM ({_FILLED})"
 
@@ -123,19 +127,19 @@ NONZERO_FEATURES = f"""
     FROM features WHERE value <> 0
 """
 
-_TEXT_COLUMNS = (
+_TEXT = (
     "neighborhood street alley lotshape utilities landslope condition1 condition2 masvnrtype exterqual extercond "
     "bsmtqual bsmtcond bsmtexposure bsmtfintype1 bsmtfintype2 heatingqc centralair electrical kitchenqual functional "
     "fireplacequ garagetype garagefinish garagequal garagecond paveddrive poolqc fence miscfeature salecondition"
 )
 
-LABEL_CODES = f"""
-    SELECT id, {", ".join(f"(dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1)::INT AS {c}" for c in _TEXT_COLUMNS.split())}
-    FROM houses
-"""
+_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1)::INT AS {c}" for c in _TEXT.split())
+
+LABEL_CODES = f"SELECT id, {_CODES} FROM houses"
 
 BASELINE_ERRORS = """
-    SELECT yrsold, count(*) AS houses, avg(error * error) AS mse, sqrt(mse) AS rmse, avg(abs(error)) AS mae, -mse AS score
+    SELECT yrsold, count(*) AS houses, avg(error * error) AS mse, sqrt(mse) AS rmse,
+        avg(abs(error)) AS mae, -mse AS score
     FROM (
         SELECT yrsold, avg(ln(saleprice)) OVER (PARTITION BY neighborhood) - ln(saleprice) AS error
         FROM houses WHERE origin = 'train' AND saleprice > 0

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from almoner.filings.current import current_returns, risk_summary, supplement
 from almoner.filings.documents import delivery_years, object_id_of, resolve_documents, unheld_returns
 from almoner.filings.listings import archive_links, unheld_archives
-from almoner.filings.roster import filing_coverage, latest_per_period, read_index_files
+from almoner.filings.roster import applicant_tax_ids, filing_coverage, latest_per_period, read_index_files
 from almoner.filings.service import OK, PERIOD_KEYS, recent_entries, record_value
 from almoner.filings.staging import StagedReturns, stage_api_filings
 from almoner.jobs.archive_ingest import MANIFEST, ingest_archives
@@ -57,6 +57,12 @@ def build_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return FilingInputs(spark, data_dir).roster.rows
 
 
+def invalid_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants that go unmonitored because their tax id is mistyped, with what was typed."""
+    tables = (read_table(spark, data_dir, name) for name in ("organizations", "applications"))
+    return applicant_tax_ids(*tables).select("org_id", "invalid_ein").dropna()
+
+
 def read_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered index files, with identifiers kept as text."""
     return read_index_files(spark, read_inbox(spark, data_dir, "index"))
@@ -93,9 +99,13 @@ def extract_wanted_members(spark: SparkSession, data_dir: str) -> DataFrame:
     members = materialize(_archive_members(FilingInputs(spark, data_dir)))
     warehouse = Warehouse.scratch(spark)
     warehouse.report(archive_summary(members), "archive_members")
-    warehouse.report(members.select("archive_name", "member_name", "error").dropna(subset=["error"]), "unreadable_members")
+    unreadable = members.where(F.col("error").isNotNull())
+    warehouse.report(unreadable.select("archive_name", "member_name", "error"), "unreadable_members")
     return members.where(F.col("text").isNotNull()).select(
-        "archive_name", object_id_of(F.col("member_name")).alias("object_id"), "size_bytes", F.col("text").alias("xml_text")
+        "archive_name",
+        object_id_of(F.col("member_name")).alias("object_id"),
+        "size_bytes",
+        F.col("text").alias("xml_text"),
     )
 
 
@@ -107,7 +117,8 @@ def archive_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that supplies each wanted return, falling back to the previous year's."""
     inputs = FilingInputs(spark, data_dir)
-    return resolve_documents(_matched(inputs), inputs.archives(), FILING_YEAR).withColumnRenamed("source", "archive_name")
+    resolved = resolve_documents(_matched(inputs), inputs.archives(), FILING_YEAR)
+    return resolved.withColumnRenamed("source", "archive_name")
 
 
 def missing_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +142,11 @@ def reconcile_filing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged_year(FilingInputs(spark, data_dir)).counts()
 
 
+def unloaded_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matched index row that the XML load leaves out, with the reason and the sections or column at fault."""
+    return _staged_year(FilingInputs(spark, data_dir)).unloaded()
+
+
 def backfill_xml_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three years of single XML files in two runs; the second finds two years done and adds only the last."""
     inputs, warehouse = FilingInputs(spark, data_dir), Warehouse.scratch(spark)

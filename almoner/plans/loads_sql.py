@@ -1,11 +1,18 @@
 """The results of the roster and service queries in ``loads``, stated in DuckDB's SQL."""
 
 ROSTER = """
-    SELECT DISTINCT trim(id, ' ') AS org_id, lpad(ltrim(ein, '0'), greatest(9, length(ltrim(ein, '0')))::INT, '0') AS ein
+    SELECT DISTINCT trim(id, ' ') AS org_id,
+        lpad(ltrim(ein, '0'), greatest(9, length(ltrim(ein, '0')))::INT, '0') AS ein
     FROM organizations
     WHERE id IN (SELECT org_id FROM applications) AND regexp_full_match(organizations.ein, '0*[1-9][0-9]*')
 """
 
+INVALID_TAX_IDS = """
+    SELECT DISTINCT trim(id, ' ') AS org_id, ein AS invalid_ein
+    FROM organizations
+    WHERE id IN (SELECT org_id FROM applications) AND NOT regexp_full_match(ein, '0*[1-9][0-9]*')
+"""
+
 MATCHED_INDEX = f"SELECT filing_index.*, org_id FROM filing_index JOIN ({ROSTER}) USING (ein)"
 
 LATEST_PER_PERIOD = f"""
@@ -43,7 +50,8 @@ _ANSWERS = f"""
 """
 
 ANSWER_OUTCOMES = f"""
-    SELECT ein, http_status, outcome, if(outcome = 'ok', json_array_length(document, '$.filings_with_data'), 0)::INT AS filings
+    SELECT ein, http_status, outcome,
+        if(outcome = 'ok', json_array_length(document, '$.filings_with_data'), 0)::INT AS filings
     FROM ({_ANSWERS})
 """
 
@@ -53,7 +61,8 @@ def recent_entries(answers: str) -> str:
     return f"""
         SELECT * FROM (
             SELECT *, unnest(entries) AS entry, (generate_subscripts(entries, 1) - 1)::INT AS list_position
-            FROM (SELECT *, json_extract(document, '$.filings_with_data[*]') AS entries FROM ({answers}) WHERE outcome = 'ok')
+            FROM (SELECT *, json_extract(document, '$.filings_with_data[*]') AS entries FROM ({answers}))
+            WHERE outcome = 'ok'
         )
         QUALIFY bool_and(coalesce({scalar("json_extract(entry, '$.tax_prd_yr')", "BIGINT")} >= 2020, false))
             OVER (PARTITION BY ein ORDER BY list_position)
@@ -63,7 +72,8 @@ def recent_entries(answers: str) -> str:
 def scalar(value: str, sql_type: str) -> str:
     """A JSON value as text or as an integer, if that is its own type."""
     json_types = "'VARCHAR'" if sql_type == "VARCHAR" else "'BIGINT', 'UBIGINT'"
-    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN try_cast(json_extract_string({value}, '$') AS {sql_type}) END"
+    converted = f"try_cast(json_extract_string({value}, '$') AS {sql_type})"
+    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN {converted} END"
 
 
 def _merged(key: str, sql_type: str) -> str:
@@ -93,7 +103,8 @@ LOADED_API_FILINGS = f"""
     WITH layout AS (
         SELECT formtype, map(list(field_name), list(json_key)) AS keys
         FROM (
-            SELECT field_name, unnest([0, 1, 2]) AS formtype, unnest([columns990, columns990ez, columns990pf]) AS json_key
+            SELECT field_name, unnest([0, 1, 2]) AS formtype,
+                unnest([columns990, columns990ez, columns990pf]) AS json_key
             FROM config_sheets WHERE sheet = 'api_filings'
         )
         WHERE json_key NOT IN ('careofname', 'address') AND (formtype = 0 OR json_key NOT IN ('city', 'state'))
@@ -108,6 +119,6 @@ LOADED_API_FILINGS = f"""
     )
     SELECT *, TIMESTAMP '2024-09-30' AS create_dt
     FROM harmonized
-    WHERE greatest(0, length(org_id), length(ein), length(name), length(city), length(state), length(zip_code), length(updated)) <= 100
+    WHERE list_max([length(text) FOR text IN [org_id, ein, name, city, state, zip_code, updated]]) <= 100
         AND greatest(0, {", ".join(f"abs({name})" for name in _AMOUNTS.split())}) < 1_000_000_000_000
 """

@@ -1,5 +1,7 @@
 """Queries that prepare the passengers and model their survival."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from almoner.features.scaling import RowNormalizer, Standardizer
 from almoner.functions.lookups import constant
 from almoner.jobs import survival
 from almoner.models.adaboost import AdaBoost
+from almoner.models.metrics import confusion_matrix
 from almoner.operators import quantiles, splits
 from almoner.operators.bounded import small_frame
+from almoner.operators.columns import numeric_columns
+from almoner.operators.correlation import correlation_matrix
+from almoner.operators.partitions import spread
 from almoner.operators.profile import group_counts
-from almoner.operators.rows import split_by_origin
+from almoner.operators.rows import split_by_origin, stack_tables
 from almoner.recipes import passengers as recipe
 from almoner.session import materialize, work_folder
 from almoner.sinks.warehouse import Warehouse
@@ -37,12 +43,13 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _train(spark, data_dir)
-    return survival.fit_on_train(train, recipe.network_feature_stages()).transform(train).select("passengerid", FEATURES)
+    inputs = survival.fit_on_train(train, recipe.network_feature_stages()).transform(train)
+    return inputs.select("passengerid", FEATURES)
 
 
 def _complete_tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _train(spark, data_dir)
-    inputs = survival.fit_on_train(train, recipe.tree_feature_stages()).transform(train)
+    inputs = survival.fit_on_train(train, recipe.tree_feature_stages()).transform(spread(train, *recipe.KEY))
     return materialize(inputs.select("passengerid", "survived", FEATURES)).where(is_complete())
 
 
@@ -51,6 +58,23 @@ def read_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_by_header(spark, read_inbox(spark, data_dir, "passengers"), recipe.FILE_SCHEMA)
 
 
+def infer_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same files read without a schema, each column typed by its values."""
+    return read_by_header(spark, read_inbox(spark, data_dir, "passengers"))
+
+
+def stack_passenger_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, test and newly delivered passengers in one table, each row marked with its ``origin``."""
+    train, test = split_by_origin(_passengers(spark, data_dir))
+    return stack_tables({"train": train, "test": test, "delivered": read_passenger_csv(spark, data_dir)})
+
+
+def survival_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations between survival, the numeric columns and the candidate indicators of the train rows."""
+    flagged = _train(spark, data_dir).withColumns(recipe.candidate_flags())
+    return correlation_matrix(flagged, numeric_columns(flagged, recipe.KEY))
+
+
 def group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median age and fare of each class of train passengers."""
     medians = quantiles.group_medians(_train(spark, data_dir), ["pclass"], ["age", "fare"])
@@ -110,7 +134,9 @@ def pca_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
     projection = WhitenedPCA(variance=0.99).fit(inputs)
     scores = projection.transform(inputs).select("passengerid", F.posexplode("scores").alias("position", "score"))
     share = constant(projection["varianceShares"], "array<double>")[F.col("position")]
-    return scores.select("passengerid", (F.col("position") + 1).alias("component"), "score", share.alias("variance_share"))
+    return scores.select(
+        "passengerid", (F.col("position") + 1).alias("component"), "score", share.alias("variance_share")
+    )
 
 
 def lda_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +199,19 @@ def cross_validate_survival_network(spark: SparkSession, data_dir: str) -> DataF
     return survival.validate_network(_passengers(spark, data_dir), recipe.network_model())
 
 
+def survival_network_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True against predicted survival on the holdout tenth, for the network fitted on the other rows."""
+    scored = survival.score_network_holdout(_passengers(spark, data_dir), recipe.network_model())
+    return confusion_matrix(scored, classes=2).toDF("survived", "predicted", "passengers")
+
+
 def tune_survival_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated accuracy of twelve training settings for the network, with the best one marked."""
     search = survival.tune_network(_passengers(spark, data_dir))
+    settings_of = itemgetter("optimizer", "epochs", "batch_size")
     rows = (
-        (tried["optimizer"], tried["epochs"], tried["batch_size"], survival.SEARCH_FOLDS, search.rows, mean, n == search.best)
-        for n, (tried, mean) in enumerate(zip(search.candidates, search.means))
+        (*settings_of(candidate), survival.SEARCH_FOLDS, search.rows, mean, n == search.best)
+        for n, (candidate, mean) in enumerate(zip(search.candidates, search.means))
     )
     settings = "optimizer string, epochs int, batch_size int"
     return small_frame(spark, rows, f"{settings}, folds int, scored_rows bigint, mean_accuracy double, is_best boolean")

@@ -1,5 +1,7 @@
 """The results of the queries in ``passengers`` that train no model, stated in DuckDB's SQL."""
 
+from almoner.plans.houses_sql import correlations
+
 _TRAIN = "(FROM passengers WHERE origin = 'train')"
 
 _TITLE = r"nullif(regexp_extract(name, '([A-Za-z]+)\.', 1), '')"
@@ -16,7 +18,7 @@ _FOLDED_TITLE = f"""
 _NAME_FLAGS = "if(contains(name, 'Mrs'), 1, 0) AS is_married_fem, if(contains(name, 'Master'), 1, 0) AS is_kid"
 
 _COMMONEST_PORT = f"""
-    (SELECT embarked FROM {_TRAIN} WHERE embarked IS NOT NULL GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)
+    (SELECT embarked FROM {_TRAIN} GROUP BY embarked ORDER BY count(embarked) DESC, embarked LIMIT 1)
 """
 
 _SEX_CODE = f"list_position((SELECT list(DISTINCT sex ORDER BY sex) FROM {_TRAIN} WHERE sex IS NOT NULL), sex) - 1"
@@ -39,6 +41,8 @@ CANDIDATE_FLAGS = """
     FROM passengers
 """
 
+SURVIVAL_CORRELATIONS = correlations(f"passengers JOIN ({CANDIDATE_FLAGS}) USING (passengerid)", "passengerid")
+
 FARE_QUARTILES = f"""
     SELECT passengerid, fare, ['Low', 'Med', 'MedHigh', 'High'][band] AS fare_bin, edges[band + 1] AS upper_edge
     FROM (
@@ -74,7 +78,8 @@ BOOSTING_FEATURES = f"""
     indicators AS (
         FROM (SELECT DISTINCT category, level FROM categories WHERE origin = 'train' AND category <> 'age_range')
         WHERE level IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY category ORDER BY if(category = 'pclass', try_cast(level AS INT), 0), level) > 1
+        QUALIFY row_number()
+            OVER (PARTITION BY category ORDER BY if(category = 'pclass', try_cast(level AS INT), 0), level) > 1
         UNION ALL SELECT 'age_range', unnest(['Child', 'Adult', 'Elderly'])
     ),
     features AS (
@@ -86,7 +91,8 @@ BOOSTING_FEATURES = f"""
         FROM categories JOIN indicators USING (category)
     ),
     scales AS (
-        SELECT feature, avg(value) AS mean, stddev_pop(value) AS deviation FROM features WHERE origin = 'train' GROUP BY feature
+        SELECT feature, avg(value) AS mean, stddev_pop(value) AS deviation
+        FROM features WHERE origin = 'train' GROUP BY feature
     )
     SELECT passengerid, feature, value, (value - mean) / if(deviation = 0, 1, deviation) AS scaled
     FROM features LEFT JOIN scales USING (feature)
@@ -95,21 +101,24 @@ BOOSTING_FEATURES = f"""
 NETWORK_FEATURES = f"""
     WITH flagged AS (
         SELECT * REPLACE (CASE pclass WHEN 1 THEN 3 WHEN 3 THEN 1 ELSE pclass END AS pclass), {_NAME_FLAGS},
-            if(pclass = 3, 1, 0) AS is_firstclass, if(sibsp > 2, 1, 0) AS has_siblings, if(parch > 1, 1, 0) AS has_parent,
-            if(is_kid = 1, 9, NULL) AS boy_default, coalesce(embarked, {_COMMONEST_PORT}) AS port
+            if(pclass = 3, 1, 0) AS is_firstclass, if(sibsp > 2, 1, 0) AS has_siblings,
+            if(parch > 1, 1, 0) AS has_parent, if(is_kid = 1, 9, NULL) AS boy_default,
+            coalesce(embarked, {_COMMONEST_PORT}) AS port
         FROM {_TRAIN}
     ),
     filled AS (
         SELECT * REPLACE (
             coalesce(pclass, boy_default) AS pclass, if(age < 1, 3, coalesce(age, boy_default)) AS age,
-            coalesce(sibsp, boy_default) AS sibsp, coalesce(parch, boy_default) AS parch, coalesce(fare, boy_default) AS fare
+            coalesce(sibsp, boy_default) AS sibsp, coalesce(parch, boy_default) AS parch,
+            coalesce(fare, boy_default) AS fare
         )
         FROM flagged
     )
     SELECT passengerid, COLUMNS(* EXCLUDE (passengerid))::DOUBLE
     FROM (
-        SELECT passengerid, if(port = 'Q', 1, 0) AS embarked_q, if(port = 'S', 1, 0) AS embarked_s, pclass, {_SEX_CODE} AS sex,
-            coalesce(age, median(age) OVER ()) AS age, sibsp, parch, coalesce(fare, median(fare) OVER ()) AS fare,
+        SELECT passengerid, if(port = 'Q', 1, 0) AS embarked_q, if(port = 'S', 1, 0) AS embarked_s, pclass,
+            {_SEX_CODE} AS sex, coalesce(age, median(age) OVER ()) AS age, sibsp, parch,
+            coalesce(fare, median(fare) OVER ()) AS fare,
             is_married_fem, is_firstclass, is_kid, has_siblings, has_parent
         FROM filled
     )

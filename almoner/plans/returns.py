@@ -18,12 +18,14 @@ from almoner.filings.returns import (
     read_field_map,
 )
 from almoner.operators.profile import approximate_distinct, value_ranges
+from almoner.operators.quantiles import approximate_whole_quantiles
 from almoner.operators.ranking import first_n
 from almoner.session import materialize
 from almoner.sinks.warehouse import Warehouse
 from almoner.sources.tables import read_table
 
 TOP_FILINGS = 20
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def approximate_revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFra
     """Revenue quartiles per form and tax year, estimated in bounded memory."""
     returns = _full_returns(spark, data_dir, pick("tax_year", "total_rev")).dropna(subset=["tax_year", "total_rev"])
     groups = returns.groupBy("form", "tax_year").agg(
-        F.count("*").alias("filings"), F.percentile_approx("total_rev", [0.25, 0.5, 0.75]).alias("quartiles")
+        F.count("*").alias("filings"), approximate_whole_quantiles("total_rev", QUARTILES).alias("quartiles")
     )
     return groups.select("form", "tax_year", "filings", *(F.col("quartiles")[n].alias(f"q{n + 1}") for n in range(3)))
 

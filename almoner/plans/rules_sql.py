@@ -17,7 +17,8 @@ def _added_rules(table: str, year: int, run_date: str) -> str:
                 {year + 1} AS monitoring_fiscal_year, DATE '{run_date}' AS creation_dt, DATE '{run_date}' AS mod_dt
             )
             FROM {table}
-            WHERE monitoring_fiscal_year = {year} AND NOT EXISTS (FROM {table} WHERE monitoring_fiscal_year = {year + 1})
+            WHERE monitoring_fiscal_year = {year}
+                AND NOT EXISTS (FROM {table} WHERE monitoring_fiscal_year = {year + 1})
         )
         WHERE {_OUTCOME} = 'loaded'
     """
@@ -41,6 +42,13 @@ def _run(number: int, year: int, run_date: str) -> str:
     """
 
 
+YEAR_SUMMARY = """
+    SELECT monitoring_fiscal_year, count(*) AS rules, max(risk_factor_id) AS last_id,
+        last(factor_cd ORDER BY risk_factor_id) AS last_factor_cd,
+        count(*) FILTER (creation_dt < make_date(monitoring_fiscal_year - 1, 10, 1)) AS created_ahead
+    FROM risk_factors GROUP BY monitoring_fiscal_year
+"""
+
 ROLLED_FORWARD_RULES = _added_rules("risk_factors", 2024, "2024-09-30")
 
 ROLLOVER_RUNS = f"""

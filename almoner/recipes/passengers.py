@@ -111,7 +111,8 @@ class NetworkAttributes(Stage, Transformer):
     """
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        flagged = df.withColumn("pclass", recode(F.col("pclass"), CLASS_SWAP)).withColumns(name_flags() | candidate_flags())
+        swapped = df.withColumn("pclass", recode(F.col("pclass"), CLASS_SWAP))
+        flagged = swapped.withColumns(name_flags() | candidate_flags())
         defaults = dict.fromkeys(("pclass", "age", "sibsp", "parch", "fare"), BOY_DEFAULT)
         filled = fill_constants(flagged, defaults, where=F.col("is_kid") == 1)
         return overwrite_where(filled, "age", F.col("age") < 1, INFANT_AGE)

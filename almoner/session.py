@@ -2,15 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-CONCURRENT_JOBS = 10
-
 # Results never depend on these settings; they only make large or skewed runs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,9 +59,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def concurrently[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark work side by side, so that one's many short jobs fill the gaps between the other's."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
+    """``work`` on every item, side by side, so that one's many short Spark jobs fill the gaps between another's."""
+    with ThreadPoolExecutor(at_once or len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

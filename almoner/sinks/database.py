@@ -31,11 +31,12 @@ class Database:
 
         With ``split_on``, an integer column of the result, ranges of it are fetched in parallel.
         """
+        ranges = {}
         if split_on is not None:
             low, high = self._read(f'SELECT MIN("{split_on}") lo, MAX("{split_on}") hi FROM ({query}) whole').first()
             if low is not None:
-                return self._read(query, partitionColumn=split_on, lowerBound=int(low), upperBound=int(high)).toDF(*names)
-        return self._read(query).toDF(*names)
+                ranges = {"partitionColumn": split_on, "lowerBound": int(low), "upperBound": int(high)}
+        return self._read(query, **ranges).toDF(*names)
 
     def execute(self, statement: str) -> int:
         """Run one statement as one transaction and return the number of rows that it changed."""
@@ -50,25 +51,33 @@ class Database:
         """Create an empty table with a frame's columns; fails if the table exists."""
         like.limit(0).write.format("jdbc").options(**self._options(table)).save()
 
-    def append(self, rows: DataFrame, table: str) -> int:
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """The name and row count of a new table that the tasks have filled in parallel; it is dropped afterwards."""
+        staging = f"staging_{uuid.uuid4().hex[:20]}"
+        self.create_table(staging, rows)
+        try:
+            rows.write.format("jdbc").options(**self._options(staging)).mode("append").save()
+            yield staging, self._read(f"SELECT COUNT(*) n FROM {staging}").first()[0]
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def append(self, rows: DataFrame, table: str, attempts: int = 3) -> int:
         """Insert all rows by column name, or none, and return their number.
 
         Tasks commit one by one, so they fill a staging table that one statement then moves. A task
-        that was lost after its commit and ran again would double rows; the count check stops that load.
+        that is lost just after its commit runs again and doubles its rows; the count shows that, and
+        the staging starts afresh.
         """
         stored_names = {name.lower(): name for name in self._read(f"SELECT * FROM {table}").columns}
         sources = ", ".join(f'"{name}"' for name in rows.columns)
         targets = ", ".join(f'"{stored_names.get(name.lower(), name)}"' for name in rows.columns)
-        staging = f"staging_{uuid.uuid4().hex[:20]}"
-        self.create_table(staging, rows)
-        try:
-            rows.write.format("jdbc").options(**self._options(staging)).mode("append").save()
-            staged, offered = self._read(f"SELECT COUNT(*) n FROM {staging}").first()[0], rows.count()
-            if staged != offered:
-                raise RuntimeError(f"{staged} rows were staged for {offered}; {table} is unchanged")
-            return self.execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
-        finally:
-            self.execute(f"DROP TABLE {staging}")
+        offered = rows.count()
+        for _ in range(attempts):
+            with self._staged(rows) as (staging, staged):
+                if staged == offered:
+                    return self.execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
+        raise RuntimeError(f"no attempt staged exactly the {offered} offered rows; {table} is unchanged")
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from almoner.session import work_folder
 from almoner.sinks.stored import SNAPSHOT, StoredTable
 
 ENVIRONMENTS = ("test", "prod")
+_LOGGED_EXAMPLES = 3
 
 # Keeps quotes, backslashes, line breaks and outer spaces intact, both when writing and when reading back.
 CSV_OPTIONS = {
@@ -57,5 +58,8 @@ class Warehouse:
         return export
 
     def report(self, rows: DataFrame, name: str, label: str = SNAPSHOT) -> None:
-        """Keep rows that need someone's attention in a table and log where; a log file could not hold them all."""
-        log.info("reported %s in %s", name, self.table(name).put(rows, label))
+        """Keep all rows that need someone's attention in a table, and log their number and a few examples."""
+        folder = self.table(name).put(rows, label)
+        if log.isEnabledFor(logging.INFO):
+            stored = self.spark.read.parquet(folder)
+            log.info("%s has %d rows in %s, such as %s", name, stored.count(), folder, stored.take(_LOGGED_EXAMPLES))

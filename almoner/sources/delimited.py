@@ -64,7 +64,12 @@ def infer_schema(text: DataFrame, columns: Sequence[str], missing: Sequence[str]
     def generality(name: str) -> Column:
         value = named(name)
         is_whole = value.rlike(WHOLE_NUMBER) & whole_number(value).isNotNull()
-        return F.max(F.when(value.isNull() | value.isin(*missing), None).when(is_whole, 0).when(value.rlike(REAL_NUMBER), 1).otherwise(2))
+        return F.max(
+            F.when(value.isNull() | value.isin(*missing), None)
+            .when(is_whole, 0)
+            .when(value.rlike(REAL_NUMBER), 1)
+            .otherwise(2)
+        )
 
     types = {0: LongType(), 1: DoubleType(), 2: StringType(), None: StringType()}
     found = text.agg(*map(generality, columns)).first() if columns else ()
@@ -119,7 +124,9 @@ def read_by_header(
     return text.select("file_path", *(_typed(named(f.name), f.dataType, missing).alias(f.name) for f in struct))
 
 
-def read_train_test(spark: SparkSession, train: Files, test: Files | None = None, schema: str | None = None) -> DataFrame:
+def read_train_test(
+    spark: SparkSession, train: Files, test: Files | None = None, schema: str | None = None
+) -> DataFrame:
     """Train and test files stacked into one table with an ``origin``. Test files are typed like the train files."""
     parts = {"train": read_by_header(spark, train, schema).drop("file_path")}
     if test is not None:

@@ -90,4 +90,5 @@ def extract_links(pages: DataFrame, page: str, pattern: str) -> DataFrame:
     unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2"))
     others = [name for name in pages.columns if name != page]
     decoded = pages.select(*others, decode_entities(unquoted).alias("hrefs"))
-    return decoded.select(*others, F.posexplode(F.filter("hrefs", lambda href: href.rlike(pattern))).alias("link_no", "href"))
+    kept = F.filter("hrefs", lambda href: href.rlike(pattern))
+    return decoded.select(*others, F.posexplode(kept).alias("link_no", "href"))

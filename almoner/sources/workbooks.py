@@ -10,7 +10,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -24,10 +24,21 @@ from almoner.sources.tables import Files, read_folder
 BLOCK_ROWS = 128
 
 _ROOT_TAG = re.compile(r"<!--.*?-->|<([\w:]+)[^>]*>", re.DOTALL)
-_ROW_EDGE = re.compile(r"<(?:!--.*?-->|!\[CDATA\[.*?]]>|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL)
+_ROW_EDGE = re.compile(
+    r"<(?:!--.*?-->|!\[CDATA\[.*?]]>|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL
+)
 _ROW_NUMBER = re.compile(r"""\sr\s*=\s*["'](\d+)""")
 _STORED_DIGITS = re.compile(r"v>(\d+)<")
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, RuntimeError, EOFError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    expat.ExpatError,
+    SyntaxError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+    EOFError,
+)
 
 _BLOCKS = "file_path string, error string, row_numbers array<int>, xml string, strings string"
 _ROWS = "file_path string, sheet_row int, cells array<string>, error string"
@@ -93,13 +104,12 @@ def _cut_into_blocks(file: dict) -> Iterator[dict]:
         yield file | {"row_numbers": numbers, "xml": xml, "strings": json.dumps(needed)}
 
 
-def read_workbooks(spark: SparkSession, files: Files, columns: str, header_rows: int = 1) -> DataFrame:
-    """One row per sheet row below the header: ``file_path``, ``sheet_row`` and the selected ``cells``.
+def read_workbooks(spark: SparkSession, files: Files, columns: Sequence[int], header_rows: int = 1) -> DataFrame:
+    """One row per sheet row below the header: ``file_path``, ``sheet_row`` and the numbered columns' ``cells``.
 
     Every cell is text, numbers as their stored digits, and an absent cell is null. A file that is no
     readable workbook gives a single row with an ``error``.
     """
-    selected = column_numbers(columns)
     numbers_by_letters = {}
 
     def read_row(row: ElementTree.Element, strings: dict[str, str]) -> list[str | None]:
@@ -115,7 +125,7 @@ def read_workbooks(spark: SparkSession, files: Files, columns: str, header_rows:
             else:
                 stored = cell.findtext(f"{namespace}v")
                 values[column] = strings.get(stored) if kind == "s" else stored
-        return [values.get(column) for column in selected]
+        return [values.get(column) for column in columns]
 
     def read_block(block: dict) -> Iterator[dict]:
         if block["error"] is not None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _CORRUPT, _OWN_TEXT = "_corrupt_record", "_VALUE"
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "ignoreNamespace": "true"}
 
-_ENDS_WITH_ITS_ROOT = r"(?s)^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>(?>.*?</\1\s*>)\s*\z"
+_ENDS_WITH_ITS_ROOT = r"^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>[^/]*+(?:/(?!\1>)[^/]*+)*+/\1>\s*\z"
 _PROLOG = r"(?s)^\uFEFF?(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
 
 

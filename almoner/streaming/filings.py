@@ -74,7 +74,11 @@ def count_landed_filings(files: DataFrame, warehouse: Warehouse) -> DataStreamWr
     counts = (
         parse_returns(files)
         .groupBy(F.col("landed_at").cast("date").alias("landed_day"), "status")
-        .agg(F.count("*").alias("files"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
+        )
     )
     return _merge_batches(counts, filing_counts(warehouse), "update")
 

@@ -87,7 +87,9 @@ def read_return(xml_text):
         **_header(root),
         **{field.name: number(text_at(root, field.path.get(form))) for field in fields.FINANCIALS},
         **{field.name: ticks.get(text_at(root, field.path.get(form))) for field in fields.GOVERNANCE + fields.AUDIT},
-        "officers": [_officer(*found) for found in enumerate(root.findall("IRS990ScheduleJ/SkdJRltdOrgOffcrTrstKyEmpl"))],
+        "officers": [
+            _officer(*found) for found in enumerate(root.findall("IRS990ScheduleJ/SkdJRltdOrgOffcrTrstKyEmpl"))
+        ],
     }
 
 

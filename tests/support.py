@@ -37,7 +37,9 @@ def run_sql(data_dir, query):
 
 def _sort_key(value):
     if isinstance(value, dict):
-        return [_sort_key(value[name]) for name in sorted(value, key=lambda name: (isinstance(value[name], float), name))]
+        return [
+            _sort_key(value[name]) for name in sorted(value, key=lambda name: (isinstance(value[name], float), name))
+        ]
     return repr(round(value, 6) + 0.0 if isinstance(value, float) else None if isinstance(value, list) else value)
 
 

@@ -52,8 +52,8 @@ def test_damage_is_reported_and_spoils_nothing_else(spark, deliver):
         "page.zip": b"<html>Service unavailable</html>",
         "empty.zip": zipped([]),
     }
-    summary = archive_summary(unpack_all(deliver(files))).collect()
-    assert {row.archive_name: (row.readable, row.members, row.unreadable_members, row.documents) for row in summary} == {
+    found = archive_summary(unpack_all(deliver(files))).collect()
+    assert {row.archive_name: (row.readable, row.members, row.unreadable_members, row.documents) for row in found} == {
         "checksum.zip": (True, 2, 1, 1),
         "header.zip": (True, 2, 1, 1),
         "method.zip": (True, 1, 1, 0),

@@ -32,7 +32,11 @@ def numbered(spark, rows, schema):
 def test_median_averages_the_middle_and_mode_takes_the_smallest(spark):
     rows = [(1, "b", None), (2, "a", None), (3, "b", None), (4, "a", None), *[(None, None, None)] * 3]
     df = numbered(spark, rows, "age int, port string, void double")
-    filled = Pipeline(stages=[MedianImputer(columns=["age", "void"]), ModeImputer(columns=["port", "void"])]).fit(df).transform(df)
+    filled = (
+        Pipeline(stages=[MedianImputer(columns=["age", "void"]), ModeImputer(columns=["port", "void"])])
+        .fit(df)
+        .transform(df)
+    )
     assert filled.where("id = 4").first() == (4, 2.5, "a", None)
     assert MedianImputer(columns=["void"], fallback=0.0).fit(df)["values"] == {"void": 0.0}
 
@@ -41,7 +45,11 @@ def test_lookups_learn_on_train_only_and_survive_saving(spark, tmp_path, lookup_
     schema = "pclass int, age double, word string"
     train = numbered(spark, [(10, 1.0, "b"), (10, 2.0, "B"), (9, 7.0, "é"), (None, 50.0, None)], schema)
     test = numbered(spark, [(10, None, "é"), (9, 3.0, "B"), (8, None, "unseen"), (None, None, None)], schema)
-    stages = [GroupMedianImputer(column="age", by="pclass"), LabelEncoder(columns=["pclass"]), LabelEncoder(columns=["word"], nullAs="nan")]
+    stages = [
+        GroupMedianImputer(column="age", by="pclass"),
+        LabelEncoder(columns=["pclass"]),
+        LabelEncoder(columns=["word"], nullAs="nan"),
+    ]
     Pipeline(stages=stages).fit(train).save(str(tmp_path / "model"))
     encoded = PipelineModel.load(str(tmp_path / "model")).transform(test)
     assert ("Join" in plan_of(encoded)) == (lookup_style == "join")
@@ -49,7 +57,9 @@ def test_lookups_learn_on_train_only_and_survive_saving(spark, tmp_path, lookup_
 
 
 def test_sparse_indicators_are_numbered_by_column_then_level(spark, lookup_style):
-    model = SparseIndicatorEncoder(columns=["z", "a"]).fit(numbered(spark, [("Yes", "x"), ("No", None)], "z string, a string"))
+    model = SparseIndicatorEncoder(columns=["z", "a"]).fit(
+        numbered(spark, [("Yes", "x"), ("No", None)], "z string, a string")
+    )
     assert sorted(model.names().collect()) == [(0, "z_No"), (1, "z_Yes"), (2, "a_x")] and model["width"] == 3
     encoded = model.transform(numbered(spark, [("Yes", "x"), ("yes", None)], "z string, a string"))
     assert in_id_order(encoded, "active") == [[1, 2], []]
@@ -65,8 +75,12 @@ def test_a_column_of_unique_values_is_label_encoded_without_leaving_the_cluster(
 def test_dense_indicators_drop_the_first_level_and_ignore_unseen_ones(spark, monkeypatch):
     schema = "age double, pclass int, port string, band string"
     train = numbered(spark, [(1.0, 10, "C", "x"), (2.0, 9, "c.", "x"), (3.0, 9, "c", "x")], schema)
-    assembler = FeatureAssembler(numeric=["age"], categorical=["pclass", "port", "band"], levels={"band": ["Low", "High"]})
-    encoded = assembler.fit(train).transform(numbered(spark, [(None, 10, "c", "High"), (5.0, None, "X", "Low")], schema))
+    assembler = FeatureAssembler(
+        numeric=["age"], categorical=["pclass", "port", "band"], levels={"band": ["Low", "High"]}
+    )
+    encoded = assembler.fit(train).transform(
+        numbered(spark, [(None, 10, "c", "High"), (5.0, None, "X", "Low")], schema)
+    )
     assert feature_names(encoded) == ["age", "pclass_10", "port_c", "port_c.", "band_High"]
     assert in_id_order(encoded, "features") == [[None, 1, 1, 0, 1], [5, 0, 0, 0, 0]]
     assert FeatureAssembler(categorical=["pclass"], dropFirst=False).fit(train)["indicators"] == {"pclass": ["9", "10"]}
@@ -91,13 +105,16 @@ def test_standardizing_uses_the_population_deviation_and_skips_gaps(spark):
 
 def test_rows_get_unit_length_and_zero_rows_stay(spark):
     normalized = RowNormalizer().transform(feature_frame(spark, [[3, None, -4], [0, None, 0]]))
-    assert (in_id_order(normalized, "features"), in_id_order(normalized, "norm")) == ([[0.6, 0, -0.8], [0, 0, 0]], [5, 0])
+    assert in_id_order(normalized, "features") == [[0.6, 0, -0.8], [0, 0, 0]]
+    assert in_id_order(normalized, "norm") == [5, 0]
 
 
 @pytest.fixture(scope="module")
 def train_matrix(data_dir):
     """The complete train rows' features by passenger id, according to DuckDB, and their labels."""
-    labels = {row["passengerid"]: row["survived"] for row in table_records(data_dir, "passengers") if row["origin"] == "train"}
+    labels = {
+        row["passengerid"]: row["survived"] for row in table_records(data_dir, "passengers") if row["origin"] == "train"
+    }
     features = run_sql(data_dir, passengers_sql.BOOSTING_FEATURES).to_pandas()
     matrix = features.pivot(index="passengerid", columns="feature", values="value").loc[sorted(labels)].dropna()
     return matrix, matrix.index.map(labels)
@@ -130,7 +147,9 @@ def test_constant_and_dependent_features_change_no_discriminant_score(spark):
     base = rng.normal(size=(60, 2)) + labels[:, None]
     padded = np.column_stack([base, np.full(60, 0.1), base @ [1e3, -2] + 1e6])
     frames = (feature_frame(spark, matrix, labels) for matrix in (base, padded))
-    np.testing.assert_allclose(*(in_id_order(LinearDiscriminant().fit(df).transform(df), "scores") for df in frames), atol=1e-7)
+    np.testing.assert_allclose(
+        *(in_id_order(LinearDiscriminant().fit(df).transform(df), "scores") for df in frames), atol=1e-7
+    )
 
 
 @pytest.mark.parametrize("learner", [WhitenedPCA, LinearDiscriminant, KernelPCA])
@@ -173,4 +192,5 @@ def test_estimated_medians_are_values_from_the_middle(spark, data_dir):
     for estimate in estimates:
         values = np.array([value for row in table if (value := row[estimate["column_name"]]) is not None])
         assert estimate["non_null"] == len(values) and estimate["median"] in values
-        assert max((values < estimate["median"]).sum(), (values > estimate["median"]).sum()) <= np.ceil(0.501 * len(values))
+        below, above = (values < estimate["median"]).sum(), (values > estimate["median"]).sum()
+        assert max(below, above) <= np.ceil(0.501 * len(values))

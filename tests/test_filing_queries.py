@@ -45,7 +45,9 @@ def test_headers(spark, data_dir):
 
 
 def test_financials(spark, data_dir):
-    assert_same_rows(returns.filing_financials(spark, data_dir), only(full(data_dir), *FILE, "form", *plain.AMOUNT_NAMES))
+    assert_same_rows(
+        returns.filing_financials(spark, data_dir), only(full(data_dir), *FILE, "form", *plain.AMOUNT_NAMES)
+    )
 
 
 def test_every_mapped_path_occurs_in_the_returns(data_dir):
@@ -112,7 +114,9 @@ def test_top_revenues(spark, data_dir):
 
 
 def test_revenue_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    groups = grouped((row for row in full(data_dir) if None not in (row["total_rev"], row["tax_year"])), "form", "tax_year")
+    groups = grouped(
+        (row for row in full(data_dir) if None not in (row["total_rev"], row["tax_year"])), "form", "tax_year"
+    )
     estimates = records(returns.approximate_revenue_quartiles(spark, data_dir))
     assert len(estimates) == len(groups)
     for estimate in estimates:
@@ -182,7 +186,12 @@ def test_pending_archives(spark, data_dir):
 def wanted_members(data_dir):
     wanted = {row["object_id"] for row in plain.matched(data_dir, [2021])}
     return [
-        {"archive_name": archive["archive_name"], "object_id": key, "size_bytes": len(content), "xml_text": content.decode()}
+        {
+            "archive_name": archive["archive_name"],
+            "object_id": key,
+            "size_bytes": len(content),
+            "xml_text": content.decode(),
+        }
         for archive in plain.archives(data_dir)
         for key, content in (archive["documents"] or {}).items()
         if key in wanted
@@ -197,7 +206,11 @@ def test_archive_member_counts(spark, data_dir):
     wanted, expected = grouped(wanted_members(data_dir), "archive_name"), []
     for archive in plain.archives(data_dir):
         sizes = [member["size_bytes"] for member in wanted[archive["archive_name"],]]
-        opened = {"readable": archive["documents"] is not None, "members": len(archive["names"]), "unreadable_members": 0}
+        opened = {
+            "readable": archive["documents"] is not None,
+            "members": len(archive["names"]),
+            "unreadable_members": 0,
+        }
         taken = {"wanted_members": len(sizes), "documents": len(sizes), "xml_bytes": sum(sizes)}
         expected.append(only([archive], "archive_name", "filing_year")[0] | opened | taken)
     assert_same_rows(loads.archive_member_counts(spark, data_dir), expected)
@@ -215,7 +228,9 @@ def test_missing_filings(spark, data_dir):
     held = {object_id for _, object_id in copies}
     missing = [row for row in plain.matched(data_dir, range(2017, 2100)) if plain.find(copies, row)[0] == "missing"]
     shown = only(missing, "filing_year", "org_id", "ein", "return_id", "tax_period", "object_id")
-    assert_same_rows(loads.missing_filings(spark, data_dir), [row | {"held_other_year": row["object_id"] in held} for row in shown])
+    assert_same_rows(
+        loads.missing_filings(spark, data_dir), [row | {"held_other_year": row["object_id"] in held} for row in shown]
+    )
 
 
 def test_xml_load(spark, data_dir):
@@ -230,7 +245,11 @@ def test_reconciliation_accounts_for_every_matched_row(spark, data_dir):
     statuses = Counter("missing" if text is None else plain.read_return(text)["status"] for _, _, text in places)
     loaded = len(plain.loaded(data_dir, copies, [2021]))
     applicants = {row["org_id"] for row in table_records(data_dir, "applications")}
-    typed = {(row["id"].strip(" "), row["ein"]) for row in table_records(data_dir, "organizations") if row["id"] in applicants}
+    typed = {
+        (row["id"].strip(" "), row["ein"])
+        for row in table_records(data_dir, "organizations")
+        if row["id"] in applicants
+    }
     assert dict(loads.reconcile_filing_load(spark, data_dir).collect()) == {
         "roster": run_sql(data_dir, loads_sql.ROSTER).num_rows,
         "bad_ein": sum(ein is not None and not (ein.isdigit() and int(ein)) for _, ein in typed),
@@ -242,6 +261,13 @@ def test_reconciliation_accounts_for_every_matched_row(spark, data_dir):
     }
 
 
+def test_every_matched_row_is_either_loaded_or_explained(spark, data_dir):
+    ids, explained = ("org_id", "return_id", "object_id"), records(loads.unloaded_filings(spark, data_dir))
+    stored = plain.loaded(data_dir, plain.archived_copies(data_dir), [2021])
+    assert_same_rows(only(explained + stored, *ids), only(plain.matched(data_dir, [2021]), *ids))
+    assert all((row["reason"] == "missing") == (row["source"] is None) == (row["detail"] is None) for row in explained)
+
+
 def backfilled(data_dir):
     return plain.loaded(data_dir, plain.single_copies(data_dir), SINGLE_FILE_YEARS)
 
@@ -287,7 +313,9 @@ def test_risk_summary(spark, data_dir):
 
 def test_supplement(spark, data_dir):
     xml = plain.current(plain.with_status(plain.loaded(data_dir, plain.archived_copies(data_dir), [2021]), "full"))
-    listed = run_sql(data_dir, f"FROM ({loads_sql.LOADED_API_FILINGS}) ORDER BY list_position DESC, ein DESC").to_pylist()
+    listed = run_sql(
+        data_dir, f"FROM ({loads_sql.LOADED_API_FILINGS}) ORDER BY list_position DESC, ein DESC"
+    ).to_pylist()
     api = {(row["org_id"], row["tax_period"]): row for row in listed if row["tax_period"] is not None}
     expected = []
     for key in xml.keys() | api.keys():
@@ -323,7 +351,13 @@ def test_streamed_counts(spark, data_dir):
     for row in plain.single_files(data_dir):
         times[row["landed_at"].date(), row["status"]].append(row["landed_at"])
     expected = [
-        {"landed_day": day, "status": status, "files": len(landed), "first_landed": min(landed), "last_landed": max(landed)}
+        {
+            "landed_day": day,
+            "status": status,
+            "files": len(landed),
+            "first_landed": min(landed),
+            "last_landed": max(landed),
+        }
         for (day, status), landed in times.items()
     ]
     assert_same_rows(streams.stream_filing_counts(spark, data_dir), expected)

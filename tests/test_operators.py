@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators import columns, correlation, joins, partitions, profile, quantiles, ranking, rows, splits
 from almoner.operators.bounded import TooManyRows, collect_bounded, small_frame
+from almoner.session import session_setting
 from tests.support import assert_same_rows, plan_of, records
 
 
@@ -33,7 +34,11 @@ def test_harmonize_nulls_lacking_targets_and_drops_unknown_kinds(spark):
 
 
 def test_filling_and_overwriting_under_a_condition(spark):
-    df = small_frame(spark, [(1, None, None), (0, None, ""), (None, float("nan"), None), (1, 0.5, "x")], "kid int, age double, port string")
+    df = small_frame(
+        spark,
+        [(1, None, None), (0, None, ""), (None, float("nan"), None), (1, 0.5, "x")],
+        "kid int, age double, port string",
+    )
     filled = columns.fill_constants(columns.nan_to_null(df), {"age": 9, "port": 9}, where=F.col("kid") == 1)
     raised = columns.overwrite_where(filled, "age", F.col("age") < 1, 3.0)
     assert tuples(raised) == [(0, None, ""), (1, 3.0, "x"), (1, 9.0, "9"), (None, None, None)]
@@ -41,7 +46,10 @@ def test_filling_and_overwriting_under_a_condition(spark):
 
 def test_split_by_sends_unknowns_to_the_second_side(spark):
     df = small_frame(spark, [["AWARDED"], ["OPEN"], [None]], "status string")
-    assert [tuples(side) for side in rows.split_by(df, F.col("status") == "AWARDED")] == [[("AWARDED",)], [("OPEN",), (None,)]]
+    assert [tuples(side) for side in rows.split_by(df, F.col("status") == "AWARDED")] == [
+        [("AWARDED",)],
+        [("OPEN",), (None,)],
+    ]
 
 
 def test_excluding_rows(spark):
@@ -59,7 +67,7 @@ def test_stacking_aligns_by_name_and_can_be_undone(spark):
 
 def test_long_form_keeps_zeros_and_empty_text(spark):
     df = small_frame(spark, [(1, 0, ""), (2, None, None)], "id int, area int, alley string")
-    assert tuples(rows.to_long(df, ["id"], ["area", "alley"])) == [(1, "alley", None, ""), (1, "area", 0, None)]
+    assert tuples(rows.to_long(df, ["id"])) == [(1, "alley", None, ""), (1, "area", 0, None)]
 
 
 def test_collect_bounded_fails_rather_than_truncate(spark):
@@ -79,6 +87,22 @@ def test_joins_broadcast_only_below_the_measured_limit(spark, monkeypatch, limit
     assert tuples(joins.attach_columns(df, other, ["key"])) == [("a", [1]), ("a", [1]), ("b", None), (None, [2])]
 
 
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
+    df = spark.range(300_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+    ):
+        joined = df.join(joins.lookup_side(df.groupBy("key").count()), "key", "left").agg(
+            F.max("payload"), F.sum("count")
+        )
+        joined.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_latest_per_key_ranks_null_lowest_and_keeps_null_keys(spark):
     values = [("a", None, "z"), ("a", 1, "x"), ("a", 1, "y"), (None, None, None), (None, None, None)]
     df = small_frame(spark, values, "key string, rank int, tie string")
@@ -96,7 +120,9 @@ def test_first_n_is_cut_down_before_the_shuffle(spark):
 
 
 def test_row_numbers_have_no_gaps_across_ranges(spark):
-    numbered, count = ranking.number_rows(spark.range(5000, numPartitions=3).select(F.xxhash64("id").alias("key")), ["key"], "n")
+    numbered, count = ranking.number_rows(
+        spark.range(5000, numPartitions=3).select(F.xxhash64("id").alias("key")), ["key"], "n"
+    )
     assert numbered.rdd.getNumPartitions() > 1
     assert [n for _, n in sorted(numbered.collect())] == list(range(count)) and count == 5000
     assert ranking.number_rows(spark.range(0), ["id"], "n")[1] == 0
@@ -140,8 +166,11 @@ def test_medians_keep_columns_and_groups_without_values(spark):
 def test_profiles_take_text_as_it_is(spark):
     df = small_frame(spark, [("a", 0.0), ("A", -0.0), ("", None), (None, None)], "word string, number double")
     assert tuples(profile.profile_columns(df)) == [("number", "numeric", 4, 2, 1), ("word", "categorical", 4, 3, 3)]
-    assert tuples(profile.profile_columns(df.limit(0))) == [("number", "numeric", 0, 0, 0), ("word", "categorical", 0, 0, 0)]
-    assert tuples(profile.missing_counts(df, df.columns)) == [("number", 2, 0.5), ("word", 1, 0.25)]
+    assert tuples(profile.profile_columns(df.limit(0))) == [
+        ("number", "numeric", 0, 0, 0),
+        ("word", "categorical", 0, 0, 0),
+    ]
+    assert tuples(profile.missing_counts(df)) == [("number", 2, 0.5), ("word", 1, 0.25)]
     assert df.agg(profile.approximate_distinct(F.col("word"))).first()[0] == 3
     dense, report = profile.drop_sparse_columns(df, max_missing=1)
     assert dense.columns == ["word"] and tuples(report) == [("number", 2, False), ("word", 1, True)]
@@ -149,7 +178,9 @@ def test_profiles_take_text_as_it_is(spark):
 
 def test_correlations_agree_with_pandas(spark):
     rng = np.random.default_rng(0)
-    frame = pd.DataFrame({"far": 1e9 + rng.integers(0, 5, 300), "constant": 0.1, "void": np.nan, "noise": rng.normal(size=300)})
+    frame = pd.DataFrame(
+        {"far": 1e9 + rng.integers(0, 5, 300), "constant": 0.1, "void": np.nan, "noise": rng.normal(size=300)}
+    )
     frame["falling"] = np.where(rng.random(300) < 0.3, np.nan, 1e9 - frame["far"] + frame["noise"])
     frame["only_at_one_level"] = frame["noise"].where(frame["far"] == 1e9 + 3)
     frame["single"] = frame["noise"].where(frame.index == 0)
@@ -157,8 +188,12 @@ def test_correlations_agree_with_pandas(spark):
     r, pairs = (frame - frame.min()).corr().replace(np.nan, None), frame.notna().T.astype(int) @ frame.notna()
     expected = [{"column_a": a, "column_b": b, "pairs": int(pairs[a][b]), "r": r[a][b]} for a in names for b in names]
     assert_same_rows(correlation.correlation_matrix(df, names), expected)
-    top = [{"place": n, "column_name": name, "r": r["far"][name]} for n, name in enumerate(["far", "noise", "falling"], 1)]
-    assert [row | {"r": pytest.approx(row["r"], abs=1e-6)} for row in top] == records(correlation.top_correlated(df, "far", names, 9))
+    top = [
+        {"place": n, "column_name": name, "r": r["far"][name]} for n, name in enumerate(["far", "noise", "falling"], 1)
+    ]
+    assert [row | {"r": pytest.approx(row["r"], abs=1e-6)} for row in top] == records(
+        correlation.top_correlated(df, "far", names, 9)
+    )
 
 
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):

@@ -21,6 +21,7 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = {
     loads.build_roster: loads_sql.ROSTER,
+    loads.invalid_tax_ids: loads_sql.INVALID_TAX_IDS,
     loads.match_index_to_roster: loads_sql.MATCHED_INDEX,
     loads.latest_filing_per_period: loads_sql.LATEST_PER_PERIOD,
     loads.roster_filing_coverage: loads_sql.FILING_COVERAGE,
@@ -28,6 +29,7 @@ QUERIES = {
     loads.recent_api_filings: loads_sql.RECENT_API_FILINGS,
     loads.load_api_filings: loads_sql.LOADED_API_FILINGS,
     streams.stream_api_refresh: streams_sql.REFRESHED_API_FILINGS,
+    rules.rule_year_summary: rules_sql.YEAR_SUMMARY,
     rules.roll_forward_risk_factors: rules_sql.ROLLED_FORWARD_RULES,
     rules.roll_forward_repeated_runs: rules_sql.ROLLOVER_RUNS,
     rules.export_rules_csv: rules_sql.RULES_AS_TEXT,
@@ -49,6 +51,7 @@ QUERIES = {
     houses.house_features: houses_sql.NONZERO_FEATURES,
     houses.label_encode_houses: houses_sql.LABEL_CODES,
     houses.regression_metrics: houses_sql.BASELINE_ERRORS,
+    passengers.survival_correlations: passengers_sql.SURVIVAL_CORRELATIONS,
     passengers.group_medians: passengers_sql.CLASS_MEDIANS,
     passengers.title_counts: passengers_sql.TITLE_COUNTS,
     passengers.passenger_flags: passengers_sql.CANDIDATE_FLAGS,

@@ -16,7 +16,9 @@ def fake_session(master, folder):
 
 
 def test_the_clusters_own_folder_is_used():
-    assert work_folder(fake_session("yarn", "hdfs://cluster/shared/"), "job").startswith("hdfs://cluster/shared/almoner/job-")
+    assert work_folder(fake_session("yarn", "hdfs://cluster/shared/"), "job").startswith(
+        "hdfs://cluster/shared/almoner/job-"
+    )
 
 
 def test_a_cluster_never_gets_a_machine_local_folder():

@@ -3,9 +3,11 @@
 import csv
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, VarcharType
 
@@ -22,12 +24,15 @@ def ids(df):
 
 def failing_halfway(spark):
     """Rows whose last partition raises an error while the others are written."""
-    return spark.range(100, 108, numPartitions=4).select(F.when(F.col("id") < 107, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(100, 108, numPartitions=4).select(
+        F.when(F.col("id") < 107, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
 
 
 def test_a_label_is_appended_once_and_can_be_superseded(spark, warehouse):
     table = warehouse.table("numbers")
-    assert [table.append(spark.range(n, n + 1), label) for n, label in enumerate(["a", "a-1", "a"])] == [True, True, False]
+    added = [table.append(spark.range(n, n + 1), label) for n, label in enumerate(["a", "a-1", "a"])]
+    assert added == [True, True, False]
     before = table.read()
     table.put(spark.range(7, 8), "a")
     assert (ids(before), ids(table.read())) == ([0, 1], [1, 7])
@@ -41,7 +46,9 @@ def test_a_table_can_be_rewritten_from_itself(spark, warehouse):
     assert ids(table.read()) == [10, 11]
 
 
-@pytest.mark.parametrize("write", [lambda table, rows: table.append(rows, "second"), lambda table, rows: table.replace(rows)])
+@pytest.mark.parametrize(
+    "write", [lambda table, rows: table.append(rows, "second"), lambda table, rows: table.replace(rows)]
+)
 def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, warehouse, write):
     table = warehouse.table("numbers")
     table.append(spark.range(1), "first")
@@ -66,7 +73,11 @@ def test_rows_are_bound_by_column_name(spark, warehouse):
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 2, 1, 0, 1)])
 def test_merges_commute_repeat_and_survive_compaction(spark, warehouse, order):
-    batches = [[("a", 1, "old"), ("b", None, "unranked")], [("a", 3, None)], [("a", 2, "late"), ("b", 1, "new"), ("c", 1, "only")]]
+    batches = [
+        [("a", 1, "old"), ("b", None, "unranked")],
+        [("a", 3, None)],
+        [("a", 2, "late"), ("b", 1, "new"), ("c", 1, "only")],
+    ]
     table = KeyedTable(warehouse.table("current"), ["key"], ["rank"], max_parts=3)
     for n in order:
         table.merge(small_frame(spark, batches[n], "key string, rank int, value string"))
@@ -82,7 +93,21 @@ def test_environments_are_kept_apart(spark, tmp_path):
 
 
 def test_csv_export_keeps_awkward_text_and_supersedes_its_own_stamp(spark, warehouse):
-    texts = ['say "hi", then', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", " outer ", "\t", "NA", "Ünï 😀", "#1", '"', '""']
+    texts = [
+        'say "hi", then',
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "dos\r\nline",
+        "mac\rline",
+        " outer ",
+        "\t",
+        "NA",
+        "Ünï 😀",
+        "#1",
+        '"',
+        '""',
+    ]
     run_time = datetime(2024, 9, 30, 8, 5)
     warehouse.export(small_frame(spark, [("stale", 0)], "text string, id int"), "rules", run_time)
     export = warehouse.export(small_frame(spark, zip(texts, range(99)), "text string, id int"), "rules", run_time)
@@ -116,7 +141,8 @@ def test_every_row_ends_in_the_target_or_the_quarantine(spark, warehouse):
 def test_a_database_load_is_one_commit(spark):
     with embedded_database(spark) as database:
         database.execute("CREATE TABLE rules (note CLOB, id BIGINT PRIMARY KEY)")
-        assert database.append(small_frame(spark, [(1, ""), (2, None), (9, "é" * 40_000)], "id bigint, note string"), "rules") == 3
+        notes = small_frame(spark, [(1, ""), (2, None), (9, "é" * 40_000)], "id bigint, note string")
+        assert database.append(notes, "rules") == 3
         with pytest.raises(Exception, match="duplicate key"):
             database.append(spark.range(3, 10), "rules")
         with pytest.raises(Exception, match="lost"):
@@ -128,3 +154,19 @@ def test_a_database_load_is_one_commit(spark):
         assert database.read_query("SELECT id FROM rules WHERE id < 0", ["key"], split_on="ID").isEmpty()
         tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
         assert ids(database.read_query(tables, ["name"])) == ["RULES"]
+
+
+def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, monkeypatch):
+    save, calls = DataFrameWriter.save, count()
+
+    def save_first_rows_twice(writer):
+        # The first save creates the staging table and the second fills it.
+        for _ in range(2 if next(calls) == 1 else 1):
+            save(writer)
+
+    with embedded_database(spark) as database:
+        database.create_table("numbers", like=spark.range(0))
+        monkeypatch.setattr(DataFrameWriter, "save", save_first_rows_twice)
+        assert database.append(spark.range(3), "numbers") == 3
+        assert next(calls) == 4
+        assert ids(database.read_query("SELECT * FROM numbers", ["id"])) == [0, 1, 2]
