@@ -60,23 +60,22 @@ class ArchiveStore:
     archives: DataFrame
     decompressors: Decompressors = field(default_factory=lambda: DECOMPRESSORS)
 
+    def _marked(self, wanted: DataFrame, years: Collection[int] | None) -> DataFrame:
+        return mark_wanted(list_members(_of_years(self.archives, years)), _document_names(wanted))
+
     def members(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
         """All members of the years' archives, of which only the wanted documents are unpacked."""
-        listed = list_members(_of_years(self.archives, years))
-        return unpack(mark_wanted(listed, _document_names(wanted)), self.decompressors)
+        return unpack(self._marked(wanted, years), self.decompressors)
 
     def read(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
         """See ``DocumentStore.read``."""
-        return (
-            self.members(wanted, years)
-            .where(F.col("wanted") | F.col("error").isNotNull())
-            .select(
-                F.col("archive_name").alias("source"),
-                "filing_year",
-                F.when(F.col("wanted"), object_id_of(F.col("member_name"))).alias("object_id"),
-                F.col("text").alias("xml_text"),
-                "error",
-            )
+        relevant = self._marked(wanted, years).where(F.col("wanted") | F.col("error").isNotNull())
+        return unpack(relevant, self.decompressors).select(
+            F.col("archive_name").alias("source"),
+            "filing_year",
+            F.when(F.col("wanted"), object_id_of(F.col("member_name"))).alias("object_id"),
+            F.col("text").alias("xml_text"),
+            "error",
         )
 
 

@@ -100,9 +100,9 @@ def recent_entries(documents: DataFrame, year: int) -> DataFrame:
     return documents.where(F.col("outcome") == OK).select("ein", "organization", unfolded)
 
 
-def record_value(key: str, data_type: DataType) -> Column:
+def record_value(key: str, data_type: DataType, entry: Column | str = "entry") -> Column:
     """A key of the record that merges an entry into its organisation; null when absent or of another type."""
-    return as_scalar(merged_member(F.col("organization"), F.col("entry"), key), data_type)
+    return as_scalar(merged_member("organization", entry, key), data_type)
 
 
 def read_layout(config: DataFrame, sheet: str = "api_filings") -> Layout:

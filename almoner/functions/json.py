@@ -26,12 +26,12 @@ def parse_object(text: Column) -> Column:
     return evaluate_once(marked, sole_object)
 
 
-def member(members: Column, key: str) -> Column:
+def member(members: Column | str, key: str) -> Column:
     """One member of an object; SQL null when the key is absent."""
     return F.try_element_at(members, F.lit(key))
 
 
-def merged_member(left: Column, right: Column, key: str) -> Column:
+def merged_member(left: Column | str, right: Column | str, key: str) -> Column:
     """One member of two merged objects: the right one wins a clash, even with a JSON null."""
     return F.coalesce(member(right, key), member(left, key))
 

@@ -64,27 +64,28 @@ def recent_entries(answers: str) -> str:
             FROM (SELECT *, json_extract(document, '$.filings_with_data[*]') AS entries FROM ({answers}))
             WHERE outcome = 'ok'
         )
-        QUALIFY bool_and(coalesce({scalar("json_extract(entry, '$.tax_prd_yr')", "BIGINT")} >= 2020, false))
+        QUALIFY bool_and(coalesce({_scalar("json_extract(entry, '$.tax_prd_yr')", "BIGINT")} >= 2020, false))
             OVER (PARTITION BY ein ORDER BY list_position)
     """
 
 
-def scalar(value: str, sql_type: str) -> str:
+def _scalar(value: str, sql_type: str) -> str:
     """A JSON value as text or as an integer, if that is its own type."""
     json_types = "'VARCHAR'" if sql_type == "VARCHAR" else "'BIGINT', 'UBIGINT'"
     converted = f"try_cast(json_extract_string({value}, '$') AS {sql_type})"
     return f"CASE WHEN json_type({value}) IN ({json_types}) THEN {converted} END"
 
 
-def _merged(key: str, sql_type: str) -> str:
+def merged(key: str, sql_type: str) -> str:
+    """The entry's value for a key or, if it lacks the key, the organisation's."""
     source = f"if(json_exists(entry, '$.' || {key}), entry, json_extract(document, '$.organization'))"
-    return scalar(f"json_extract({source}, '$.' || {key})", sql_type)
+    return _scalar(f"json_extract({source}, '$.' || {key})", sql_type)
 
 
 RECENT_API_FILINGS = f"""
-    SELECT org_id, ein, list_position, {_merged("'name'", "VARCHAR")} AS name, {_merged("'tax_prd'", "INT")} AS tax_prd,
-        {_merged("'tax_prd_yr'", "INT")} AS tax_prd_yr, {_merged("'formtype'", "INT")} AS formtype,
-        {_merged("'updated'", "VARCHAR")} AS updated
+    SELECT org_id, ein, list_position, {merged("'name'", "VARCHAR")} AS name, {merged("'tax_prd'", "INT")} AS tax_prd,
+        {merged("'tax_prd_yr'", "INT")} AS tax_prd_yr, {merged("'formtype'", "INT")} AS formtype,
+        {merged("'updated'", "VARCHAR")} AS updated
     FROM ({recent_entries(_ANSWERS)}) JOIN ({ROSTER}) USING (ein)
 """
 
@@ -112,8 +113,8 @@ LOADED_API_FILINGS = f"""
     ),
     harmonized AS (
         SELECT org_id, ein, list_position,
-            {", ".join(_merged(f"keys['{name}']", sql_type) + f" AS {name}" for name, sql_type in _TARGETS.items())}
-        FROM (SELECT *, {_merged("'formtype'", "INT")} AS formtype FROM ({recent_entries(_ANSWERS)}))
+            {", ".join(merged(f"keys['{name}']", sql_type) + f" AS {name}" for name, sql_type in _TARGETS.items())}
+        FROM (SELECT *, {merged("'formtype'", "INT")} AS formtype FROM ({recent_entries(_ANSWERS)}))
         JOIN ({ROSTER}) USING (ein)
         JOIN layout USING (formtype)
     )

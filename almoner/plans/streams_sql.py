@@ -1,6 +1,6 @@
 """The result of the service refresh in ``streams``, stated in DuckDB's SQL."""
 
-from almoner.plans.loads_sql import DOCUMENT, OUTCOME, recent_entries, scalar
+from almoner.plans.loads_sql import DOCUMENT, OUTCOME, merged, recent_entries
 
 _LATEST_GOOD_ANSWERS = rf"""
     SELECT * FROM (
@@ -13,9 +13,7 @@ _LATEST_GOOD_ANSWERS = rf"""
 """
 
 REFRESHED_API_FILINGS = f"""
-    SELECT ein, list_position, fetched_at,
-        {scalar("json_extract(entry, '$.tax_prd')", "INT")} AS tax_prd,
-        {scalar("json_extract(entry, '$.tax_prd_yr')", "INT")} AS tax_prd_yr,
-        {scalar("json_extract(entry, '$.formtype')", "INT")} AS formtype
+    SELECT ein, list_position, fetched_at, {merged("'tax_prd'", "INT")} AS tax_prd,
+        {merged("'tax_prd_yr'", "INT")} AS tax_prd_yr, {merged("'formtype'", "INT")} AS formtype
     FROM ({recent_entries(_LATEST_GOOD_ANSWERS)})
 """

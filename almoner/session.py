@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these settings; they only make large or skewed runs cheaper.
+# No job needs these settings; they make large, wide or skewed runs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

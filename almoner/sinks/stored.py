@@ -7,7 +7,7 @@ disturbed by a writer, and a job may rewrite the very table it reads. One writer
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ _PART_NAME = re.compile(rf"(\d+)-({_LABEL})-[0-9a-f]+")
 
 
 class Part(NamedTuple):
-    """One finished write."""
+    """The folder of one write."""
 
     number: int
     label: str
@@ -39,39 +39,48 @@ class StoredTable:
     format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
 
-    def history(self) -> list[Part]:
-        """All finished writes, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        folders = (marker.getPath().getParent().toString() for marker in markers)
-        names = ((folder, _PART_NAME.fullmatch(folder.rpartition("/")[2])) for folder in folders)
-        return sorted(Part(int(name[1]), name[2], folder) for folder, name in names if name)
+    def _glob(self, pattern: str) -> list:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+    def _attempts(self, label: str = "*") -> list[Part]:
+        """The writes that were begun, newest first, from a single listing."""
+        names = (status.getPath().getName() for status in self._glob(f"{self.path}/*-{label}-*"))
+        matches = filter(None, map(_PART_NAME.fullmatch, names))
+        return sorted((Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in matches), reverse=True)
+
+    def _finished(self, label: str = "*") -> Iterator[Part]:
+        """The writes that finished, newest first. Markers are looked up only as far as the caller reads."""
+        return (part for part in self._attempts(label) if self._glob(f"{part.path}/_SUCCESS"))
+
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self.options).load([part.path for part in parts])
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now: the latest of each label, from the latest snapshot on."""
         current: dict[str, Part] = {}
-        for part in self.history():
+        for part in self._finished():
+            current.setdefault(part.label, part)
             if part.label == SNAPSHOT:
-                current.clear()
-            current[part.label] = part
-        return list(current.values())
+                break
+        return sorted(current.values())
 
     def has(self, label: str) -> bool:
         """Whether a write under this label ever finished."""
-        return any(part.label == label for part in self.history())
+        return any(part.label == label for part in self._finished(label))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        paths = [part.path for part in self.parts()]
-        if not paths:
+        parts = self.parts()
+        if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self.spark.read.format(self.format).options(**self.options).load(paths)
+        return self._load(parts)
 
     def put(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
         """Store rows under a label, in place of any that it had, and return their folder."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, dots, hyphens and underscores: {label!r}")
-        number = max((part.number for part in self.history()), default=0) + 1
+        number = max((part.number for part in self._attempts()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.format).options(**self.options).partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
@@ -95,10 +104,10 @@ class StoredTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind rows to the table's columns by name and cast them to its types; a new table takes them as they are."""
-        parts = self.parts()
-        if not parts:
+        newest = next(self._finished(), None)
+        if newest is None:
             return rows
-        schema = self.spark.read.format(self.format).options(**self.options).load(parts[-1].path).schema
+        schema = self._load([newest]).schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
         return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))

@@ -11,11 +11,9 @@ from almoner.filings.documents import with_object_id
 from almoner.filings.fields import pick
 from almoner.filings.returns import FULL, USABLE, has_status, parse_returns
 from almoner.filings.roster import Roster
-from almoner.filings.service import OK, PERIOD_KEYS, ein_of, parse_answers, recent_run
-from almoner.functions.json import as_scalar, member
+from almoner.filings.service import OK, PERIOD_KEYS, ein_of, parse_answers, recent_run, record_value
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import split_by
-from almoner.session import materialize
 from almoner.sinks.stored import KeyedTable
 from almoner.sinks.warehouse import Warehouse
 from almoner.streaming.runner import store_batches
@@ -37,9 +35,12 @@ def load_landed_filings(files: DataFrame, roster: Roster, warehouse: Warehouse)
     columns = ("file_path", "org_id", "object_id", "ein", "status", "name", "fiscal_year", *_FIGURES, "landed_at")
 
     def store(batch: DataFrame, label: str) -> None:
-        usable, unusable = split_by(materialize(batch), has_status(*USABLE))
-        quarantine.append(unusable.select("file_path", "landed_at", "status", "failed_sections"), label)
-        target.append(roster.match(usable).select(*columns), label)
+        usable, unusable = split_by(batch.persist(), has_status(*USABLE))
+        try:
+            quarantine.append(unusable.select("file_path", "landed_at", "status", "failed_sections"), label)
+            target.append(roster.match(usable).select(*columns), label)
+        finally:
+            batch.unpersist()
 
     returns = parse_returns(with_object_id(files), pick("ein", "name", "fiscal_year", *_FIGURES))
     return store_batches(returns, store, f"{target.path}/_progress")
@@ -92,7 +93,7 @@ def refresh_api_filings(responses: DataFrame, warehouse: Warehouse, year: int) -
     answers = parse_answers(responses.withColumn("ein", ein_of(F.col("url"))).dropna(subset=["ein"]))
     filings = F.transform(
         recent_run(year),
-        lambda entry: F.struct(*(as_scalar(member(entry, key), kind).alias(key) for key, kind in PERIOD_KEYS.items())),
+        lambda entry: F.struct(*(record_value(key, kind, entry).alias(key) for key, kind in PERIOD_KEYS.items())),
     )
     good = answers.where(F.col("outcome") == OK).select("ein", "fetched_at", filings.alias("filings"))
     return _merge_batches(good, _latest_answers(warehouse), "append")
