@@ -11,7 +11,6 @@ from almoner.functions.arrays import take_while
 from almoner.functions.json import as_object, as_objects, as_scalar, member, merged_member, parse_object
 from almoner.functions.text import extract_token
 from almoner.operators.columns import harmonize
-from almoner.operators.partitions import redistribute
 from almoner.session import session_setting
 from almoner.sources.sheets import read_sheet
 from almoner.sources.web import AnswerSource
@@ -83,7 +82,7 @@ def fetch_documents(by_ein: DataFrame, source: AnswerSource, service_url: str =
     """Ask once for each distinct ``ein`` and parse the answers."""
     url = F.concat(F.lit(service_url), "ein", F.lit(".json"))
     answers = source(by_ein.select("ein").distinct().withColumn("url", url))
-    return parse_answers(redistribute(answers, "url").drop("url"))
+    return parse_answers(answers.drop("url"))
 
 
 def recent_run(year: int) -> Column:

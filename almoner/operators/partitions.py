@@ -24,10 +24,11 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def redistribute(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Deal out the pieces of files of very unequal size, so that no task works through a large file alone."""
-    spark = pieces.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return pieces.repartition(tasks, *keys)
+    """Deal out the pieces of files of very unequal size, so that no task works through a large file alone.
+
+    Adaptive execution chooses the number of tasks from the bytes that actually arrive.
+    """
+    return pieces.hint("rebalance", *keys)
 
 
 def expand_rows(df: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:

@@ -62,4 +62,6 @@ class Warehouse:
         folder = self.table(name).put(rows, label)
         if log.isEnabledFor(logging.INFO):
             stored = self.spark.read.parquet(folder)
-            log.info("%s has %d rows in %s, such as %s", name, stored.count(), folder, stored.take(_LOGGED_EXAMPLES))
+            log.info("%s has %d rows in %s", name, stored.count(), folder)
+            for example in stored.take(_LOGGED_EXAMPLES):
+                log.info("%s: %s", name, example.asDict())
