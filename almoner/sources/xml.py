@@ -12,6 +12,7 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "ignore
 
 _ENDS_WITH_ITS_ROOT = r"^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>[^/]*+(?:/(?!\1>)[^/]*+)*+/\1>\s*\z"
 _PROLOG = r"(?s)^\uFEFF?(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
+_MARKUP = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 
 def xml_schema(values: Collection[str], sections: Collection[str] = (), repeated: Collection[str] = ()) -> StructType:
@@ -48,11 +49,15 @@ def _nothing_follows_root(text: Column) -> Column:
     return F.when(text.rlike(_ENDS_WITH_ITS_ROOT), True).otherwise(is_one_element)
 
 
+def _has_stray_cdata_end(text: Column) -> Column:
+    """Whether ``]]>`` stands in plain text, which XML forbids and ``from_xml`` lets pass."""
+    return F.when(text.contains("]]>"), F.regexp_replace(text, _MARKUP, " ").contains("]]>")).otherwise(False)
+
+
 def parse_xml(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``doc``, the parsed ``text`` column, and ``well_formed``. No document, however broken, fails the job."""
-    parsed = F.struct(
-        F.from_xml(text, schema, _OPTIONS).alias("doc"), _nothing_follows_root(F.col(text)).alias("well_formed")
-    )
+    is_sound = _nothing_follows_root(F.col(text)) & ~_has_stray_cdata_end(F.col(text))
+    parsed = F.struct(F.from_xml(text, schema, _OPTIONS).alias("doc"), is_sound.alias("well_formed"))
     # Catalyst pushes no filter below a generator; below a projection it would copy the parse into each one.
     once = df.select("*", F.inline(F.array(parsed)))
     is_parsed = F.col("doc").isNotNull() & F.col("doc")[_CORRUPT].isNull()
