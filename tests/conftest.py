@@ -17,9 +17,6 @@ def spark():
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Every job allocates at least one block and page, by default megabytes each.
-        "spark.broadcast.blockSize": "256k",
-        "spark.buffer.pageSize": "2m",
         # Keeps several ranges and tasks in play on tiny inputs, as on large ones.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # Far from UTC, so that any accidental use of the zone shows.
