@@ -12,9 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +20,7 @@ from pyspark.sql.types import StructType
 from almoner.functions.text import base_name, extract_token
 from almoner.operators.joins import lookup_side
 from almoner.operators.partitions import expand_rows, redistribute
-from almoner.sources.tables import read_folder
+from almoner.sources.tables import file_system_of, read_folder
 
 Decompressors = Mapping[int, Callable[[bytes], bytes]]
 
@@ -63,7 +61,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_location(location: str) -> BinaryIO:
-    file_system, path = FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@"))
+    file_system, path = file_system_of(location)
     file = file_system.open_input_file(path)
     if file.size() > _SMALL_FILE_BYTES:
         return file

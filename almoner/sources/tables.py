@@ -1,5 +1,9 @@
 """Input tables and delivered files."""
 
+import os
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +36,10 @@ def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def file_system_of(location: str) -> tuple[FileSystem, str]:
+    """The file system and path through which a task reaches a location as Spark spells it."""
+    if ":/" not in location:
+        return LocalFileSystem(), os.path.abspath(location)
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@"))
