@@ -28,7 +28,6 @@ from almoner.filings.fields import (
 from almoner.functions.lookups import switch
 from almoner.functions.numbers import add_nullable, whole_number
 from almoner.functions.text import empty_to_null, extract_token
-from almoner.session import materialize, session_setting
 from almoner.sources.sheets import read_sheet
 from almoner.sources.xml import element, element_text, parse_xml, xml_schema
 
@@ -69,7 +68,7 @@ def parse_returns(documents: DataFrame, fields: Sequence[Field] = (), officers:
     """
     paths = [path for field in fields for path in field.all_paths()]
     schema = xml_schema(
-        values=[_VERSION, *paths, *(_OFFICER_PATHS if officers else ())],
+        values=[_VERSION, *(_OFFICER_PATHS if officers else ()), *paths],
         sections=[*SCHEDULES.values(), *_SECTION_PATHS],
         repeated={PAY_SCHEDULE, OFFICER} if officers else (),
     )
@@ -141,11 +140,9 @@ def field_values(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
         F.struct(F.lit(field.name).alias("field_name"), F.col(column.name).alias("value"))
         for field, column in zip(fields, numbered)
     )
-    # from_xml tells upper from lower case only as far as the session does, at the time of parsing.
-    with session_setting(documents.sparkSession, "spark.sql.caseSensitive", "true"):
-        return materialize(
-            parse_returns(documents, numbered)
-            .where(has_status(*USABLE))
-            .select(*(name for name in documents.columns if name != "xml_text"), F.inline(F.array(*entries)))
-            .where(F.col("value").isNotNull())
-        )
+    return (
+        parse_returns(documents, numbered)
+        .where(has_status(*USABLE))
+        .select(*(name for name in documents.columns if name != "xml_text"), F.inline(F.array(*entries)))
+        .where(F.col("value").isNotNull())
+    )

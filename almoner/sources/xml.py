@@ -1,7 +1,7 @@
 """XML text parsed once, by Spark, into a struct that holds only the elements asked for."""
 
-from collections.abc import Collection
-from functools import reduce
+import re
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,27 @@ _ENDS_WITH_ITS_ROOT = r"^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>[^
 _PROLOG = r"(?s)^\uFEFF?(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
 _MARKUP = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 
+_CDATA = r"(?s:<!\[CDATA\[.*?]]>)"
+_PREFIX = r"(?:[^\s/>=:<]++:)?+"
+_ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+# What stands before and after a name. A tag's further attributes are found by going on from the last match.
+_AROUND_ELEMENT = (rf"</?+{_PREFIX}", r"[\s/>]")
+_AROUND_ATTRIBUTE = (
+    rf"(?:<[^\s/>!?]++|\G{_ATTRIBUTE_VALUE})(?>\s++[^\s/>=]++{_ATTRIBUTE_VALUE})*?\s++{_PREFIX}",
+    r"\s*=",
+)
+
+
+def _field_names(names: Iterable[str]) -> dict[str, str]:
+    """Field names that differ by more than case: a name's second spelling is written twice, its third thrice."""
+    spellings: dict[str, list[str]] = {}
+    for name in dict.fromkeys(names):
+        spellings.setdefault(name.lower(), []).append(name)
+    return {name: name + name.removeprefix("_") * n for group in spellings.values() for n, name in enumerate(group)}
+
 
 def xml_schema(values: Collection[str], sections: Collection[str] = (), repeated: Collection[str] = ()) -> StructType:
-    """The schema for slash-separated paths below the root; a last step ``_name`` is an attribute.
+    """The schema for case-sensitive, slash-separated paths below the root; a last step ``_name`` is an attribute.
 
     ``values`` are read as text. ``sections`` are only tested for presence. Elements at a
     ``repeated`` path become arrays.
@@ -26,17 +44,44 @@ def xml_schema(values: Collection[str], sections: Collection[str] = (), repeated
         node = tree
         for step in path.split("/"):
             node = node.setdefault(step, {})
+    field_names = _field_names(step for path in [*sections, *values] for step in path.split("/"))
 
     def data_type(node: dict, path: str) -> DataType:
         if path in sections or (node and path in values):
             node = node | {_OWN_TEXT: {}}
-        fields = [StructField(step, data_type(child, f"{path}/{step}".lstrip("/"))) for step, child in node.items()]
+        types = {step: data_type(child, f"{path}/{step}".lstrip("/")) for step, child in node.items()}
+        fields = [StructField(field_names.get(step, step), types[step], metadata={"step": step}) for step in types]
         single = StructType(fields) if fields else StringType()
         return ArrayType(single) if path in repeated else single
 
     return data_type(tree | {_CORRUPT: {}}, "")
 
 
+def _named_fields(data_type: DataType) -> Iterator[StructField]:
+    single = data_type.elementType if isinstance(data_type, ArrayType) else data_type
+    for field in single if isinstance(single, StructType) else ():
+        if field.name not in (_CORRUPT, _OWN_TEXT):
+            yield from (field, *_named_fields(field.dataType))
+
+
+def _with_exact_names(text: Column, schema: StructType) -> Column:
+    """Rename what differs from a wanted name only by case, which ``from_xml`` ignores in a default session."""
+
+    def repeat(text: Column, around: tuple[str, str], name: str, times: int) -> Column:
+        return F.regexp_replace(text, f"({_CDATA})|({around[0]})({name})(?={around[1]})", "$1$2" + "$3" * times)
+
+    field_names = {field.metadata["step"]: field.name for field in _named_fields(schema)}
+    for around, mark in ((_AROUND_ELEMENT, ""), (_AROUND_ATTRIBUTE, "_")):
+        steps = [step for step in field_names if step.startswith("_") == bool(mark) and step != mark]
+        copies = {step.removeprefix(mark): field_names[step].count(step.removeprefix(mark)) for step in steps}
+        if copies:
+            wanted = "|".join(map(re.escape, copies))
+            text = repeat(text, around, f"(?!(?:{wanted}){around[1]})(?iu:{wanted})", max(copies.values()) + 1)
+        for name, times in copies.items():
+            text = repeat(text, around, re.escape(name), times) if times > 1 else text
+    return text
+
+
 def _nothing_follows_root(text: Column) -> Column:
     """``from_xml`` stops at the end of the root, so what comes after needs a test of its own.
 
@@ -57,7 +102,8 @@ def _has_stray_cdata_end(text: Column) -> Column:
 def parse_xml(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``doc``, the parsed ``text`` column, and ``well_formed``. No document, however broken, fails the job."""
     is_sound = _nothing_follows_root(F.col(text)) & ~_has_stray_cdata_end(F.col(text))
-    parsed = F.struct(F.from_xml(text, schema, _OPTIONS).alias("doc"), is_sound.alias("well_formed"))
+    document = F.from_xml(_with_exact_names(F.col(text), schema), schema, _OPTIONS)
+    parsed = F.struct(document.alias("doc"), is_sound.alias("well_formed"))
     # Catalyst pushes no filter below a generator; below a projection it would copy the parse into each one.
     once = df.select("*", F.inline(F.array(parsed)))
     is_parsed = F.col("doc").isNotNull() & F.col("doc")[_CORRUPT].isNull()
@@ -65,11 +111,14 @@ def parse_xml(df: DataFrame, text: str, schema: StructType) -> DataFrame:
 
 
 def element(path: str, parent: str = "doc") -> Column:
-    """The parsed element at a slash-separated path; null when it is absent."""
+    """The parsed element at a slash-separated path of field names; null when it is absent."""
     return F.col(".".join([parent, *(f"`{step}`" for step in path.split("/"))]))
 
 
 def element_text(schema: StructType, path: str) -> Column:
     """The trimmed text directly inside an element that the schema has among its ``values``."""
-    data_type = reduce(lambda parent, step: parent[step].dataType, path.split("/"), schema)
-    return element(f"{path}/{_OWN_TEXT}" if isinstance(data_type, StructType) else path)
+    data_type, names = schema, []
+    for step in path.split("/"):
+        [field] = (field for field in data_type if field.metadata["step"] == step)
+        data_type, names = field.dataType, [*names, field.name]
+    return element("/".join([*names, _OWN_TEXT] if isinstance(data_type, StructType) else names))
