@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from almoner.features.stage import Setting, Stage
 from almoner.functions.lookups import constant, named
-from almoner.operators.joins import broadcast_if_small
+from almoner.operators.joins import join_evenly
 
 # A map literal is searched entry by entry, so longer ones lose to a join.
 INLINE_LEVELS = 200
@@ -23,13 +23,28 @@ class _TableWriter(DefaultParamsWriter):
 
 
 class _TableReader(DefaultParamsReader):
-    def load(self, path: str) -> "LookupModel":
+    def load(self, path: str) -> "TableModel":
         model = super().load(path)
         model.table = self.sparkSession.read.parquet(f"{path}/table")
         return model
 
 
-class LookupModel(Stage, Model):
+class TableModel(Stage, Model):
+    """A model that keeps part of its state in a ``table``, which is saved and loaded with it."""
+
+    table: DataFrame | None = None
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer that saves the table beside the settings."""
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader for what ``write`` saved."""
+        return _TableReader(cls)
+
+
+class LookupModel(TableModel):
     """A model whose ``table`` gives a ``value`` to every ``column_name`` and ``level``, the latter as text.
 
     A column with few levels is looked up in a literal, which needs no join. One with more is joined
@@ -38,7 +53,6 @@ class LookupModel(Stage, Model):
 
     inline = Setting("the entries of the columns that have few levels")
     joined = Setting("the columns that have many levels")
-    table: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, **settings: object) -> Self:
@@ -61,18 +75,9 @@ class LookupModel(Stage, Model):
             if source in self["joined"]:
                 key, value = f"_level_{n}", f"_value_{n}"
                 entries = self.table.where(F.col("column_name") == source).select("level", "value").toDF(key, value)
-                df = df.join(broadcast_if_small(entries), level == F.col(key), "left")
+                df = join_evenly(df.withColumn(key, level), entries, [key], "left")
                 found[output] = F.col(value)
                 helpers += [key, value]
             else:
                 found[output] = F.try_element_at(constant(self["inline"].get(source, {}), map_type), level)
         return df.withColumns(found).drop(*helpers)
-
-    def write(self) -> DefaultParamsWriter:
-        """A writer that saves the table beside the settings."""
-        return _TableWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        """A reader for what ``write`` saved."""
-        return _TableReader(cls)

@@ -9,9 +9,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.functions.lookups import constant
+from almoner.functions.lookups import constant, named
 from almoner.functions.text import normalize_id
-from almoner.operators.joins import fits_broadcast, join_side, lookup_side
+from almoner.operators.joins import fits_broadcast, join_evenly, lookup_side
 from almoner.operators.ranking import latest_per_key
 from almoner.session import materialize
 from almoner.sources.delimited import read_by_position
@@ -70,11 +70,12 @@ class Roster:
 
     def match(self, by_ein: DataFrame) -> DataFrame:
         """Each row once for every organisation with exactly its ``ein``, whose ``org_id`` is added."""
-        return by_ein.join(join_side(self.rows, self.is_small), "ein").select(*by_ein.columns, "org_id")
+        matched = join_evenly(by_ein, self.rows, ["ein"], "inner", self.is_small)
+        return matched.select(*map(named, by_ein.columns), "org_id")
 
     def monitored(self, by_ein: DataFrame) -> DataFrame:
         """The rows whose ``ein`` is on the roster, unchanged."""
-        return by_ein.join(join_side(self.rows, self.is_small), "ein", "left_semi")
+        return join_evenly(by_ein, self.rows, ["ein"], "left_semi", self.is_small)
 
 
 def read_index_files(spark: SparkSession, files: Files) -> DataFrame:

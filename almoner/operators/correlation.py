@@ -1,10 +1,11 @@
 """Pearson correlations between columns that have gaps."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import named
@@ -12,50 +13,83 @@ from almoner.operators.partitions import as_matrix
 from almoner.operators.ranking import first_n
 from almoner.operators.rows import cells, column_name
 
-# A spread this small beside the sum of squares is rounding noise: the column is constant.
-_CONSTANT = 1e-12
-_SUMS = ("pairs", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+# A spread this small beside the sum of squares it was taken from has lost too many digits.
+_IMPRECISE = 1e-4
+_MOMENTS = ("pairs", "origin_a", "origin_b", "mean_a", "mean_b", "spread_aa", "spread_bb", "spread_ab")
 
 
 def _clamped(r: Column) -> Column:
     return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
+def _batch_moments(matrix: np.ndarray) -> np.ndarray:
+    """For columns a and b, over the rows that have both: the count, a's origin, mean and spread, and the co-spread.
+
+    A mean is measured from its origin, a value near it, so that it keeps all its digits. Matrix products
+    about the columns' medians serve nearly all pairs; those whose mean lies far off are taken one by one.
+    """
+    present = ~np.isnan(matrix)
+    medians = np.array([np.median(column[held]) if held.any() else 0.0 for column, held in zip(matrix.T, present.T)])
+    values, mask = np.where(present, matrix - medians, 0.0), present.astype(np.float64)
+    counts, sums, squares = mask.T @ mask, values.T @ mask, np.square(values).T @ mask
+    origins, means = np.repeat(medians[:, None], len(medians), axis=1), sums / np.maximum(counts, 1)
+    spreads, joint = squares - sums * means, values.T @ values - sums * means.T
+    for a, b in zip(*np.nonzero(spreads < _IMPRECISE * squares)):
+        pair = matrix[present[:, a] & present[:, b]][:, [a, b]]
+        # Measured from one of its own values, a constant column has a spread of exactly 0.
+        moved = pair - pair[0]
+        centred = moved - moved.mean(axis=0)
+        origins[a, b], means[a, b] = pair[0, 0], moved[:, 0].mean()
+        spreads[a, b], joint[a, b] = centred[:, 0] @ centred
+        joint[b, a] = joint[a, b]
+    return np.array([counts, origins, means, spreads, joint])
+
+
+def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    counts, origins = left[0] + right[0], np.where(left[0] > 0, left[1], right[1])
+    gap, share = right[1] - origins + right[2] - left[2], right[0] / np.maximum(counts, 1)
+    spreads = left[3:] + right[3:] + left[0] * share * gap * [gap, gap.T]
+    return np.array([counts, origins, left[2] + gap * share, *spreads])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: ``pairs`` rows have both, and ``r`` is their correlation on those.
 
-    ``r`` is null where either column is constant. Each task reduces its rows to a few sums per pair
-    with matrix products. Values are centred first, so that the sums lose no precision.
+    ``r`` is null where either column is constant on those rows. Each task reduces its rows to a few
+    moments per pair, taken about the pair's own means, so no value outside the pair can blur them.
     """
     width = len(columns)
-    means = np.array([mean or 0.0 for mean in df.agg(*(F.avg(named(c).cast("double")) for c in columns)).first()])
-
-    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(_SUMS), width, width))
-        for batch in batches:
-            centred = as_matrix(batch["values"], width) - means
-            present = ~np.isnan(centred)
-            values, mask = np.where(present, centred, 0.0), present.astype(np.float64)
-            sums, squares = values.T @ mask, np.square(values).T @ mask
-            totals += [mask.T @ mask, sums, sums.T, squares, squares.T, values.T @ values]
+
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_batch_moments(as_matrix(batch["values"], width)) for batch in batches)
+        counts, origins, means, spreads, joint = reduce(_merged, parts, np.zeros((5, width, width)))
+        moments = zip(_MOMENTS, (counts, origins, origins.T, means, means.T, spreads, spreads.T, joint))
         names = {"column_a": np.repeat(columns, width), "column_b": np.tile(columns, width)}
-        yield pa.record_batch(names | {name: total.ravel() for name, total in zip(_SUMS, totals)})
+        yield pa.record_batch(names | {name: moment.ravel() for name, moment in moments})
 
-    totals = (
-        df.select(F.array(*(named(name).cast("double") for name in columns)).alias("values"))
-        .mapInArrow(pair_sums, "column_a string, column_b string, " + ", ".join(f"{name} double" for name in _SUMS))
-        .groupBy("column_a", "column_b")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-    )
+    schema = "column_a string, column_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    values = df.select(F.array(*(named(name).cast("double") for name in columns)).alias("values"))
+    pair, count = Window.partitionBy("column_a", "column_b"), F.col("pairs")
+    overall = {x: F.try_divide(F.sum(count * F.col(f"mean_{x}")).over(pair), F.sum(count).over(pair)) for x in "ab"}
+    parts = values.mapInArrow(task_moments, schema)
+    for x in "ab":
+        origin, mean = F.col(f"origin_{x}"), F.col(f"mean_{x}")
+        parts = parts.withColumn(f"mean_{x}", origin - F.max_by(origin, count).over(pair) + mean)
+        parts = parts.withColumn(x, mean - overall[x])
+
+    def spread(x: str, y: str) -> Column:
+        return F.sum(F.col(f"spread_{x}{y}") + count * F.col(x) * F.col(y))
 
-    def comoment(x: str, y: str) -> Column:
-        return F.col(f"sum_{x}{y}") - F.try_divide(F.col(f"sum_{x}") * F.col(f"sum_{y}"), "pairs")
+    def varies(x: str) -> Column:
+        mean = F.when(count > 0, F.col(f"mean_{x}"))
+        return (F.max(f"spread_{x}{x}") > 0) | (F.min(mean) < F.max(mean))
 
-    both_vary = (comoment("a", "a") > _CONSTANT * F.col("sum_aa")) & (comoment("b", "b") > _CONSTANT * F.col("sum_bb"))
     r = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(
-        _clamped(F.try_divide(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b"))))
+        _clamped(F.try_divide(spread("a", "b"), F.sqrt(spread("a", "a") * spread("b", "b"))))
     )
-    return totals.select("column_a", "column_b", F.col("pairs").cast("bigint"), F.when(both_vary, r).alias("r"))
+    measured = F.sum(count).cast("bigint").alias("pairs"), F.when(varies("a") & varies("b"), r).alias("r")
+    return parts.groupBy("column_a", "column_b").agg(*measured)
 
 
 def top_correlated(df: DataFrame, target: str, columns: Sequence[str], n: int) -> DataFrame:

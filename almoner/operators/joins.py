@@ -1,16 +1,20 @@
 """Joins of a large table with a derived one whose size Catalyst cannot know in advance."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, StructField
 
 from almoner.functions.lookups import named
 from almoner.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 _CELL_OVERHEAD = 16
+# A Bloom filter of this many 64-bit words lets about one row in a hundred through at ten million keys.
+FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_KEY = 4
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -50,9 +54,58 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(df))
 
 
+def _salted_join(df: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join in which a key with more than half a partition's rows, null included, is dealt over several."""
+    shares = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(df.groupBy(F.xxhash64(*keys).alias("_key")).count())
+    rows_per_share = (counts.agg(F.sum("count")).first()[0] or 0) // shares + 1
+    # Fewer than ``shares`` keys can hold more than a share each.
+    hot = counts.where(F.col("count") > rows_per_share)
+    hot = F.broadcast(hot.select("_key", F.ceil(4 * F.col("count") / rows_per_share).alias("_salts")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.xxhash64(*keys) == F.col("_key"), "left").drop("_key").fillna({"_salts": 1})
+
+    plain = [named(field.name) for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
+    dealt = with_salts(df).withColumn("_salts", F.pmod(F.xxhash64(F.lit(0), *plain), F.col("_salts")))
+    repeated = with_salts(stored).withColumn("_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salts"], how).drop("_salts")
+
+
+def join_evenly(
+    df: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", is_small: bool | None = None
+) -> DataFrame:
+    """An inner or left join with stored rows, on keys of the same types, that no hot key can clog.
+
+    The stored rows are broadcast if they measure small. Otherwise the keys of ``df`` are counted
+    first and the hot ones salted, whatever the session's adaptive settings are.
+    """
+    is_small = fits_broadcast(stored) if is_small is None else is_small
+    if is_small or df.isStreaming:
+        return df.join(join_side(stored, is_small), list(keys), how)
+    return _salted_join(df, stored, keys, how)
+
+
+def mark_likely(df: DataFrame, listed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true for every row whose key is listed and for few others, without shuffling ``df``.
+
+    It is a Bloom filter, broadcast as a table of at most ``FILTER_WORDS`` rows however long the list.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    places = (F.hash(F.lit(number), *keys) for number in range(_FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    likely = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return df.join(words, word == F.col("_word"), "left").withColumn(name, likely).drop("_word", "_bits")
+
+
 def keep_listed(df: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``listed``, however often."""
-    return df.join(lookup_side(listed.select(*keys).distinct()), list(keys), "left_semi")
+    """The rows whose key occurs in ``listed``, however often. Even a long list shuffles few rows but those."""
+    stored = materialize(listed.select(*keys).distinct())
+    is_small = fits_broadcast(stored)
+    likely = df if is_small else mark_likely(df, stored, keys, "_likely").where("_likely").drop("_likely")
+    return likely.join(join_side(stored, is_small), list(keys), "left_semi")
 
 
 def drop_listed(df: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,12 +57,12 @@ def column_name(columns: Sequence[str]) -> Column:
     return constant(columns, "array<string>")[F.col("column_no")].alias("column_name")
 
 
-def to_long(df: DataFrame, keys: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
-    """One row per filled cell, with numbers in ``number_value`` and text in ``text_value``."""
+def to_long(df: DataFrame, keys: Sequence[str], exclude: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
+    """One row per filled cell, or per cell, with numbers in ``number_value`` and text in ``text_value``."""
     kinds = {"number_value": numeric_columns(df, [*keys, *exclude]), "text_value": text_columns(df, [*keys, *exclude])}
     return union_all(
         cells(df, columns, keep=keys)
         .select(*keys, column_name(columns), F.col("value").alias(kind))
-        .dropna(subset=[kind])
+        .where(F.col(kind).isNotNull() | F.lit(keep_nulls))
         for kind, columns in kinds.items()
     )

@@ -59,6 +59,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize`` but as Parquet, so that the planner knows its true size and can skip columns."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
     """``work`` on every item, side by side, so that one's many short Spark jobs fill the gaps between another's."""
     with ThreadPoolExecutor(at_once or len(items)) as pool:

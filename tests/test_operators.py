@@ -103,6 +103,37 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how, matched", [("inner", 20_000), ("left", 30_000), ("left_semi", 20_000)])
+def test_hot_and_null_keys_are_salted_without_adaptive_execution(spark, monkeypatch, how, matched):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    df = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = joins.join_evenly(df, spark.range(30_000).toDF("key"), ["key"], how)
+        per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key", "id"] and sum(per_task) == matched and max(per_task) < 7000
+
+
+def test_unwanted_documents_are_dropped_before_any_shuffle_when_the_list_is_long(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 32)
+    files = spark.read.parquet(f"{data_dir}/filing_files.parquet")
+    wanted = small_frame(spark, files.select("file_path").take(100), "file_path string")
+    kept = joins.keep_listed(files, wanted, ["file_path"])
+    plan = plan_of(kept)
+    assert plan.index("Exchange hashpartitioning(file_path") < plan.index("_bits") < plan.index("FileScan")
+    assert kept.count() == 100 <= joins.mark_likely(files, wanted, ["file_path"], "hit").where("hit").count() < 120
+
+
+def test_an_outlier_outside_a_pair_does_not_blur_its_correlation(spark):
+    pairs = np.random.default_rng(0).multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 1000)
+    values = [*((a, b, 0.1) for a, b in pairs.tolist()), *[(2147483647.0, None, 1e12)] * 2000]
+    df = small_frame(spark, values, "a double, b double, c double").repartition(3)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"):
+        found = {row[:2]: row[2:] for row in correlation.correlation_matrix(df, df.columns).collect()}
+    assert found["a", "b"] == pytest.approx((1000, np.corrcoef(pairs.T)[0, 1]), rel=1e-12)
+    assert found["b", "c"] == found["c", "b"] == (1000, None)
+
+
 def test_latest_per_key_ranks_null_lowest_and_keeps_null_keys(spark):
     values = [("a", None, "z"), ("a", 1, "x"), ("a", 1, "y"), (None, None, None), (None, None, None)]
     df = small_frame(spark, values, "key string, rank int, tie string")
