@@ -1,22 +1,25 @@
 """Comma-separated files with a header line, one record per line and quotes doubled inside quoted fields."""
 
-import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FractionalType, LongType, StringType, StructField, StructType
 
-from almoner.functions.lookups import named, switch
+from almoner.functions.lookups import constant, named
 from almoner.functions.numbers import REAL_NUMBER, WHOLE_NUMBER, real_number, whole_number
 from almoner.operators.bounded import collect_bounded
+from almoner.operators.joins import join_evenly
 from almoner.operators.partitions import redistribute
 from almoner.operators.rows import stack_tables
+from almoner.session import materialize
 from almoner.sources.tables import Files
 
-DIALECT = {"escape": '"'}
 MISSING = ("", "NA")
-MAX_DISTINCT_HEADERS = 1_000
+# Without a schema every header name becomes a column, and a table cannot usefully be wider than this.
+MAX_INFERRED_COLUMNS = 10_000
+
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 
 
 def _decoded(content: Column, encoding: str) -> Column:
@@ -25,32 +28,48 @@ def _decoded(content: Column, encoding: str) -> Column:
     return F.decode(content.cast("binary"), encoding)
 
 
+def _split_fields(line: Column) -> Column:
+    """All fields of a line, however many. One whose quotes do not enclose it is kept as written."""
+
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(is_quoted, inside).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquoted)
+
+
+def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's bytes as ``value``, the ``split`` of its file that holds it, and its ``order`` there."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    split, order = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
+    return lines.select("_metadata.file_path", split, order, "value")
+
+
 def _headers(spark: SparkSession, files: Files, encoding: str) -> DataFrame:
-    """``file_path`` and ``header``, the first line, of every file that has one."""
+    """``file_path`` and the lower-case ``names`` in the first line of every file."""
     if isinstance(files, DataFrame):
-        lines = files.select("file_path", F.col("file_bytes").alias("text"))
+        starts = files.select("file_path", F.col("file_bytes").alias("text"))
     else:
-        lines = (
-            spark.read.text(files, recursiveFileLookup=True)
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "line").alias("text"))
-        )
-    header = F.regexp_extract(_decoded(F.col("text"), encoding), r"^\uFEFF?([^\r\n]*)", 1)
-    return lines.select("file_path", header.alias("header"))
+        first_splits = _folder_lines(spark, files).where(F.col("split") == 0)
+        starts = first_splits.groupBy("file_path").agg(F.min_by("value", "order").alias("text"))
+    header = F.regexp_extract(_decoded(F.col("text"), encoding), r"^\uFEFF?([^\n]*?)\r?(?:\n|\z)", 1)
+    return starts.select("file_path", _split_fields(F.lower(header)).alias("names"))
 
 
-def _records(spark: SparkSession, files: Files, width: int, encoding: str) -> DataFrame:
-    """``file_path`` and the first ``width`` fields, ``_0`` onwards, of every non-empty line below the header."""
-    schema = ", ".join(f"_{position} string" for position in range(width))
-    if not isinstance(files, DataFrame):
-        records = spark.read.csv(files, schema, header=True, encoding=encoding, recursiveFileLookup=True, **DIALECT)
-        return records.select("_metadata.file_path", "*")
-    numbered = F.posexplode(F.split(_decoded(F.col("file_bytes"), encoding), r"\r?\n")).alias("line_no", "line")
-    lines = files.select("file_path", numbered).where((F.col("line_no") > 0) & (F.col("line") != ""))
-    fields = F.from_csv("line", schema, DIALECT).alias("fields")
-    return redistribute(lines, "file_path", "line_no").select("file_path", fields).select("file_path", "fields.*")
+def _records(spark: SparkSession, files: Files, encoding: str) -> DataFrame:
+    """``file_path`` and the ``fields`` of every non-empty line but a file's first. Only LF or CRLF ends a line."""
+    if isinstance(files, DataFrame):
+        numbered = F.posexplode(F.split(_decoded(F.col("file_bytes"), encoding), "\n")).alias("line_no", "line")
+        lines = redistribute(files.select("file_path", numbered).where(F.col("line_no") > 0), "file_path", "line_no")
+    else:
+        place = F.row_number().over(Window.partitionBy("file_path", "split").orderBy("order"))
+        lines = _folder_lines(spark, files).withColumn("place", place).where("split > 0 OR place > 1")
+        lines = lines.withColumn("line", _decoded(F.col("value"), encoding))
+    line = F.regexp_replace("line", r"\r\z", "")
+    # The generator keeps the split from being repeated for every column.
+    fields = F.explode(F.array(_split_fields(line))).alias("fields")
+    return lines.where(~F.col("line").isin("", "\r")).select("file_path", F.xxhash64("line").alias("line_hash"), fields)
 
 
 def _typed(text: Column, data_type: DataType, missing: Sequence[str]) -> Column:
@@ -83,9 +102,17 @@ def read_by_position(
 
     Further fields are dropped. Lacking fields and values that do not fit their type are null.
     """
-    fields = StructType.fromDDL(schema).fields
-    typed = (_typed(F.col(f"_{n}"), field.dataType, missing).alias(field.name) for n, field in enumerate(fields))
-    return _records(spark, files, len(fields), encoding).select("file_path", *typed)
+    declared = enumerate(StructType.fromDDL(schema))
+    typed = (_typed(F.get("fields", n), field.dataType, missing).alias(field.name) for n, field in declared)
+    return _records(spark, files, encoding).select("file_path", *typed)
+
+
+def _all_names(headers: DataFrame) -> list[str]:
+    """Every name that any header has, those of the widest header first."""
+    places = headers.select(-F.array_size("names"), F.posexplode("names")).toDF("narrowness", "place", "name")
+    firsts = places.where("name != ''").groupBy("name").agg(F.min(F.struct("narrowness", "place")).alias("first"))
+    found = collect_bounded(firsts, MAX_INFERRED_COLUMNS, "column names; give a schema to choose among them")
+    return [row.name for row in sorted(found, key=lambda row: (row.first, row.name))]
 
 
 def read_by_header(
@@ -100,26 +127,13 @@ def read_by_header(
     Files may order their columns differently or lack some. Without a schema, all columns are read
     and typed by ``infer_schema``, at the price of another pass.
     """
-    headers = _headers(spark, files, encoding)
-    spellings = collect_bounded(headers.select("header").distinct(), MAX_DISTINCT_HEADERS, "different header lines")
-    layouts = {row.header: next(csv.reader([row.header.lower()])) for row in sorted(spellings) if row.header}
+    headers = materialize(_headers(spark, files, encoding))
     struct = StructType.fromDDL(schema) if schema else None
-    widest_first = sorted(layouts.values(), key=len, reverse=True) or [[]]
-    names = struct.names if struct else list(dict.fromkeys(name for layout in widest_first for name in layout))
-
-    def position_in(layout: list[str], name: str) -> Column:
-        return F.col(f"_{layout.index(name)}") if name in layout else F.lit(None).cast("string")
-
-    records = _records(spark, files, max(len(widest_first[0]), 1), encoding)
-    if all(layout == widest_first[0] for layout in widest_first):
-        fields = {name: position_in(widest_first[0], name) for name in names}
-    else:
-        records = records.join(headers, "file_path")
-        fields = {
-            name: switch(F.col("header"), {header: position_in(layout, name) for header, layout in layouts.items()})
-            for name in names
-        }
-    text = records.select("file_path", *(field.alias(name) for name, field in fields.items()))
+    names = struct.names if struct else _all_names(headers)
+    places = F.transform(constant(names, "array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = headers.select("file_path", places.alias("places"))
+    records = join_evenly(_records(spark, files, encoding), layouts, ["file_path"])
+    text = records.select("file_path", *(F.get("fields", F.col("places")[n]).alias(x) for n, x in enumerate(names)))
     struct = struct or infer_schema(text, names, missing)
     return text.select("file_path", *(_typed(named(f.name), f.dataType, missing).alias(f.name) for f in struct))
 
