@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import base_name, id_from_path
-from almoner.operators.joins import keep_listed, lookup_side
+from almoner.operators.joins import join_evenly, keep_listed
 from almoner.operators.partitions import spread
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import union_all
+from almoner.session import materialize
 from almoner.sources.archives import DECOMPRESSORS, Decompressors, list_members, mark_wanted, unpack
 
 SUFFIX = "_public.xml"
@@ -45,11 +46,12 @@ def _of_years(deliveries: DataFrame, years: Collection[int] | None) -> DataFrame
 class DocumentStore(Protocol):
     """A place that holds documents by delivery year."""
 
-    def read(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """Every copy, delivered in the years, of the documents whose ``object_id`` occurs in ``wanted``.
 
         The columns are ``source``, ``filing_year``, ``object_id``, ``xml_text`` and ``error``. A row
-        with an ``error`` is no document but reports something that could not be read.
+        with an ``error`` is no document but reports something that could not be read. Unless
+        ``with_text``, documents are only checked and ``xml_text`` is null.
         """
 
 
@@ -63,14 +65,14 @@ class ArchiveStore:
     def _marked(self, wanted: DataFrame, years: Collection[int] | None) -> DataFrame:
         return mark_wanted(list_members(_of_years(self.archives, years)), _document_names(wanted))
 
-    def members(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    def members(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """All members of the years' archives, of which only the wanted documents are unpacked."""
-        return unpack(self._marked(wanted, years), self.decompressors)
+        return unpack(self._marked(wanted, years), self.decompressors, with_text)
 
-    def read(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """See ``DocumentStore.read``."""
         relevant = self._marked(wanted, years).where(F.col("wanted") | F.col("error").isNotNull())
-        return unpack(relevant, self.decompressors).select(
+        return unpack(relevant, self.decompressors, with_text).select(
             F.col("archive_name").alias("source"),
             "filing_year",
             F.when(F.col("wanted"), object_id_of(F.col("member_name"))).alias("object_id"),
@@ -85,7 +87,7 @@ class FileStore:
 
     files: DataFrame
 
-    def read(self, wanted: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """See ``DocumentStore.read``."""
         files = spread(_of_years(self.files, years), "file_path")
         named = files.withColumn("member_name", base_name(F.col("file_path")))
@@ -93,7 +95,7 @@ class FileStore:
             F.col("file_path").alias("source"),
             "filing_year",
             object_id_of(F.col("member_name")).alias("object_id"),
-            "xml_text",
+            F.when(F.lit(with_text), F.col("xml_text")).alias("xml_text"),
             F.lit(None).cast("string").alias("error"),
         )
 
@@ -124,18 +126,18 @@ def choose_documents(copies: DataFrame, years: Collection[int]) -> DataFrame:
 def resolve_documents(matched: DataFrame, store: DocumentStore, year: int) -> DataFrame:
     """For each object id that the year's index rows want: ``found_in`` and the ``source``, if there is one."""
     wanted = _of_years(matched, [year]).select("object_id").dropna().distinct()
-    chosen = choose_documents(store.read(wanted, delivery_years([year])).drop("xml_text"), [year])
+    chosen = choose_documents(store.read(wanted, delivery_years([year]), with_text=False).drop("xml_text"), [year])
     resolved = wanted.join(chosen, "object_id", "left").fillna({"found_in": MISSING})
     return resolved.select("object_id", "found_in", "source")
 
 
 def unheld_returns(matched: DataFrame, stores: Sequence[DocumentStore]) -> DataFrame:
     """The index rows whose document no store holds for their year or the one before, with ``held_other_year``."""
-    copies = union_all(store.read(matched) for store in stores).where(F.col("error").isNull())
+    copies = union_all(store.read(matched, with_text=False) for store in stores).where(F.col("error").isNull())
     held = copies.groupBy("object_id").agg(F.collect_set("filing_year").alias("held_years"))
     in_reach = F.arrays_overlap("held_years", F.array("filing_year", F.col("filing_year") - 1))
     return (
-        matched.join(lookup_side(held), "object_id", "left")
+        join_evenly(matched, materialize(held), ["object_id"], "left")
         .where(~in_reach.eqNullSafe(True))
         .select(*matched.columns, F.col("held_years").isNotNull().alias("held_other_year"))
     )

@@ -6,16 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.filings.documents import is_document, object_id_of
-from almoner.operators.joins import drop_listed
+from almoner.operators.joins import drop_listed, keep_listed
 from almoner.session import materialize
 from almoner.sinks.warehouse import Warehouse
 from almoner.sources.archives import archive_summary, list_members, unpack
 
-DOCUMENTS, MANIFEST = "archive_documents", "archive_manifest"
+MEMBERS, MANIFEST = "archive_members", "archive_manifest"
+# Up to this many new names are handed to the scan one by one, and beyond that as a range.
+_PUSHED_NAMES = 1_000
 
 log = logging.getLogger(__name__)
 
 
+def unseen_archives(archives: DataFrame, seen: DataFrame) -> DataFrame:
+    """The archives whose name is not in ``seen``. Names are compared first, so the scan can skip old bytes."""
+    name = F.col("archive_name")
+    new = materialize(drop_listed(archives.select(name), seen, ["archive_name"]))
+    some = [row.archive_name for row in new.take(_PUSHED_NAMES + 1)]
+    if len(some) <= _PUSHED_NAMES:
+        return archives.where(name.isin(some))
+    within = name.between(*new.agg(F.min(name), F.max(name)).first())
+    return keep_listed(archives.where(within), new, ["archive_name"])
+
+
 def ingest_archives(warehouse: Warehouse, archives: DataFrame) -> int:
     """Store the documents of the archives that the manifest lacks, enter those archives, and return the run's number.
 
@@ -24,16 +37,21 @@ def ingest_archives(warehouse: Warehouse, archives: DataFrame) -> int:
     """
     manifest = warehouse.table(MANIFEST)
     run_no = len(manifest.parts()) + 1
-    unseen = archives if run_no == 1 else drop_listed(archives, manifest.read(), ["archive_name"])
-    members = materialize(unpack(list_members(unseen).withColumn("wanted", is_document(F.col("member_name")))))
-    documents = members.where(F.col("text").isNotNull()).select(
+    unseen = archives if run_no == 1 else unseen_archives(archives, manifest.read())
+    members = unpack(list_members(unseen).withColumn("wanted", is_document(F.col("member_name"))))
+    written = warehouse.spark.read.parquet(warehouse.table(MEMBERS).put(members, f"run-{run_no}"))
+    entered = manifest.put(archive_summary(written).withColumn("run_no", F.lit(run_no)), f"run-{run_no}")
+    log.info("run %d entered its archives in %s", run_no, entered)
+    return run_no
+
+
+def ingested_documents(warehouse: Warehouse) -> DataFrame:
+    """The documents of all ingested archives, in the columns that a ``FileStore`` takes."""
+    documents = warehouse.table(MEMBERS).read().where(F.col("text").isNotNull())
+    return documents.select(
         F.concat_ws("/", "archive_name", "member_name").alias("file_path"),
         "filing_year",
         "archive_name",
         object_id_of(F.col("member_name")).alias("object_id"),
         F.col("text").alias("xml_text"),
     )
-    warehouse.table(DOCUMENTS).put(documents, f"run-{run_no}")
-    entered = manifest.put(archive_summary(members).withColumn("run_no", F.lit(run_no)), f"run-{run_no}")
-    log.info("run %d entered its archives in %s", run_no, entered)
-    return run_no

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.text import base_name, extract_token
-from almoner.operators.joins import lookup_side
+from almoner.operators.joins import fits_broadcast, join_side, mark_likely
 from almoner.operators.partitions import expand_rows, redistribute
+from almoner.session import materialize
 from almoner.sources.tables import file_system_of, read_folder
 
 Decompressors = Mapping[int, Callable[[bytes], bytes]]
@@ -37,10 +38,12 @@ _LOCAL_HEADER_BYTES = struct.calcsize(_LOCAL_HEADER)
 _LOCAL_SIGNATURE = b"PK\x03\x04"
 _ENCRYPTED = 0x1
 _SMALL_FILE_BYTES = 128
+# Members are dealt out in runs, so that a task does not open their archive again for each.
+_RUN_MEMBERS = 16
 
 _LISTED = (
     "archive_name string, filing_year int, member_name string, error string, size_bytes bigint, "
-    "method int, checksum bigint, packed binary, file_path string, offset bigint, packed_bytes bigint"
+    "method int, checksum bigint, packed binary, file_path string, offset bigint, packed_bytes bigint, run int"
 )
 _UNPACKED = (
     "archive_name string, filing_year int, member_name string, wanted boolean, size_bytes bigint, "
@@ -91,7 +94,7 @@ def _list_members(row: dict) -> Iterator[dict]:
             return
         if not members:
             yield row
-        for name, member in members.items():
+        for number, (name, member) in enumerate(members.items()):
             offset, size = member.header_offset, member.compress_size
             yield row | {
                 "member_name": name,
@@ -102,15 +105,13 @@ def _list_members(row: dict) -> Iterator[dict]:
                 "packed": None if content is None else _read_packed(archive, offset, size),
                 "offset": offset,
                 "packed_bytes": size,
+                "run": number // _RUN_MEMBERS,
             }
 
 
-def _inflate(member: dict, decompressors: Decompressors) -> dict:
+def _inflate(member: dict, decompressors: Decompressors, with_text: bool) -> dict:
     """The member's ``text`` and size, or the ``error`` that says why it has none."""
     packed = member["packed"]
-    if member["file_path"] is not None:
-        with _open_location(member["file_path"]) as archive:
-            packed = _read_packed(archive, member["offset"], member["packed_bytes"])
     if packed is None:
         return {"error": "unreadable member: not where the directory says"}
     if member["method"] not in decompressors:
@@ -121,7 +122,7 @@ def _inflate(member: dict, decompressors: Decompressors) -> dict:
         return {"error": f"unreadable member: {error}"}
     if zlib.crc32(content) != member["checksum"]:
         return {"error": "unreadable member: wrong checksum"}
-    return {"text": content.decode("utf-8", "replace"), "size_bytes": len(content)}
+    return {"text": content.decode("utf-8", "replace") if with_text else None, "size_bytes": len(content)}
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -136,26 +137,41 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 
 def mark_wanted(members: DataFrame, names: DataFrame) -> DataFrame:
-    """Set ``wanted`` on the members whose ``member_name`` occurs in ``names``."""
-    marks = lookup_side(names.select("member_name").distinct().withColumn("wanted", F.lit(True)))
-    return members.join(marks, "member_name", "left")
+    """Set ``wanted`` on the members whose ``member_name`` occurs in ``names``; few others' bytes are shuffled."""
+    marks = materialize(names.select("member_name").distinct().withColumn("wanted", F.lit(True)))
+    is_small = fits_broadcast(marks)
+    if not is_small:
+        likely = mark_likely(members, marks, ["member_name"], "likely")
+        members = likely.withColumn("packed", F.when(F.col("likely"), F.col("packed"))).drop("likely")
+    return members.join(join_side(marks, is_small), "member_name", "left")
 
 
-def unpack(members: DataFrame, decompressors: Decompressors = DECOMPRESSORS) -> DataFrame:
+def unpack(members: DataFrame, decompressors: Decompressors = DECOMPRESSORS, with_text: bool = True) -> DataFrame:
     """Give each listed member that is ``wanted`` its ``text``, decoded as UTF-8, or an ``error``.
 
-    All other rows stay, without content, so that one pass also yields the reports.
+    All other rows stay, without content, so that one pass also yields the reports. Where only
+    those matter, ``with_text=False`` checks the members just the same and returns no text.
     """
     schema = StructType.fromDDL(_UNPACKED)
     wanted = F.col("wanted").eqNullSafe(True)
     slim = members.withColumns({"wanted": wanted, "packed": F.when(wanted, F.col("packed"))})
+    opened: dict[str, BinaryIO] = {}
+
+    def archive_at(location: str) -> BinaryIO:
+        if location not in opened:
+            while opened:
+                opened.popitem()[1].close()
+            opened[location] = _open_location(location)
+        return opened[location]
 
     def inflate(member: dict) -> list[dict]:
         if member["wanted"] and member["error"] is None:
-            member |= _inflate(member, decompressors)
+            if (location := member["file_path"]) is not None:
+                member["packed"] = _read_packed(archive_at(location), member["offset"], member["packed_bytes"])
+            member |= _inflate(member, decompressors, with_text)
         return [member]
 
-    return expand_rows(redistribute(slim, "archive_name", "member_name"), inflate, schema)
+    return expand_rows(redistribute(slim, "archive_name", "run"), inflate, schema)
 
 
 def archive_summary(unpacked: DataFrame) -> DataFrame:
