@@ -1,27 +1,43 @@
 """Reading from and loading into a relational database over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, VarcharType
+
+from almoner.sinks.quarantine import Limits
+from almoner.sinks.stored import StoredTable
+
+# The table in which a load enters its label, in the same transaction as its rows.
+LEDGER = "almoner_loads"
+_JDBC_TEXT_TYPES, _JDBC_DECIMAL_TYPES = ("CHAR", "VARCHAR", "NCHAR", "NVARCHAR"), ("DECIMAL", "NUMERIC")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its connection properties, and the number of connections that the server can spare."""
+    """A JDBC URL, its connection properties, and the number of connections that the server can spare.
+
+    Where text widths are declared in bytes or UTF-16 units, ``units_per_character`` says how many to allow for one.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    units_per_character: int = 1
 
     def _options(self, table: str) -> dict[str, object]:
         sizes = {"numPartitions": self.connections, "fetchsize": self.batch_rows, "batchsize": self.batch_rows}
-        return {**sizes, **self.properties, "url": self.url, "dbtable": table}
+        return {**sizes, "preferTimestampNTZ": True, **self.properties, "url": self.url, "dbtable": table}
 
     def _read(self, query: str, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options(f"({query}) answer"), **options).load()
@@ -38,14 +54,59 @@ class Database:
                 ranges = {"partitionColumn": split_on, "lowerBound": int(low), "upperBound": int(high)}
         return self._read(query, **ranges).toDF(*names)
 
-    def execute(self, statement: str) -> int:
-        """Run one statement as one transaction and return the number of rows that it changed."""
+    def read_table(self, table: str) -> DataFrame:
+        """A table under lower-case column names, fetched in ranges of its first integer column if it has one."""
+        columns = self._read(f"SELECT * FROM {table}").dtypes
+        split_on = next((name for name, kind in columns if kind in ("bigint", "int")), None)
+        return self.read_query(f"SELECT * FROM {table}", [name.lower() for name, _ in columns], split_on)
+
+    def _connect(self) -> closing:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            return connection.createStatement().executeLargeUpdate(statement)
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def execute(self, *statements: str) -> int:
+        """Run statements as one transaction and return the number of rows that the first one changed."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
+                connection.commit()
+            finally:
+                connection.rollback()
+        return changed[0]
+
+    def limits(self, table: str) -> Limits:
+        """The declared width of each of a table's text and decimal columns that has one, by lower-case name."""
+        limits = {}
+        with self._connect() as connection:
+            columns = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            for number in range(1, columns.getColumnCount() + 1):
+                name, width = columns.getColumnName(number).lower(), columns.getPrecision(number)
+                kind = self.spark._jvm.java.sql.JDBCType.valueOf(columns.getColumnType(number)).getName()
+                if kind in _JDBC_TEXT_TYPES and width > 0:
+                    limits[name] = VarcharType(width // self.units_per_character)
+                elif kind in _JDBC_DECIMAL_TYPES and 0 < width <= 38:
+                    limits[name] = DecimalType(width, columns.getScale(number))
+        return limits
+
+    def _ledger(self) -> str:
+        with self._connect() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT * FROM {LEDGER} WHERE 1 = 0")
+            except Py4JJavaError:
+                columns = "target_table VARCHAR(200) NOT NULL, load_label VARCHAR(200) NOT NULL"
+                self.execute(f"CREATE TABLE {LEDGER} ({columns}, PRIMARY KEY (target_table, load_label))")
+        return LEDGER
+
+    def has_loaded(self, table: str, label: str) -> bool:
+        """Whether rows were appended to a table under this label."""
+        entry = f"target_table = {_quoted(table)} AND load_label = {_quoted(label)}"
+        query = f"SELECT * FROM {self._ledger()} WHERE {entry}"
+        with self._connect() as connection:
+            return connection.createStatement().executeQuery(query).next()
 
     def create_table(self, table: str, like: DataFrame) -> None:
         """Create an empty table with a frame's columns; fails if the table exists."""
@@ -62,24 +123,63 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def append(self, rows: DataFrame, table: str, attempts: int = 3) -> int:
+    def append(self, rows: DataFrame, table: str, label: str | None = None, attempts: int = 3) -> int:
         """Insert all rows by column name, or none, and return their number.
 
         Tasks commit one by one, so they fill a staging table that one statement then moves. A task
         that is lost just after its commit runs again and doubles its rows; the count shows that, and
-        the staging starts afresh.
+        the staging starts afresh. With a ``label``, a second load under it is refused.
         """
         stored_names = {name.lower(): name for name in self._read(f"SELECT * FROM {table}").columns}
         sources = ", ".join(f'"{name}"' for name in rows.columns)
         targets = ", ".join(f'"{stored_names.get(name.lower(), name)}"' for name in rows.columns)
         offered = rows.count()
+        entries = [f"INSERT INTO {self._ledger()} VALUES ({_quoted(table)}, {_quoted(label)})"] if label else []
         for _ in range(attempts):
             with self._staged(rows) as (staging, staged):
                 if staged == offered:
-                    return self.execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
+                    return self.execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}", *entries)
         raise RuntimeError(f"no attempt staged exactly the {offered} offered rows; {table} is unchanged")
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of a database that jobs use like a ``StoredTable``. What they attach to a load goes to ``reports``."""
+
+    database: Database
+    path: str
+    reports: StoredTable
+
+    def read(self) -> DataFrame:
+        """All rows, with column names in lower case."""
+        return self.database.read_table(self.path)
+
+    def has(self, label: str) -> bool:
+        """Whether a load under this label was committed."""
+        return self.database.has_loaded(self.path, label)
+
+    def limits(self) -> Limits:
+        """The widths in the table's own definition."""
+        return self.database.limits(self.path)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are, since the database binds them by name and converts them."""
+        return rows
+
+    def attached(self, name: str, counts: Callable[[str], bool] = bool) -> DataFrame:
+        """See ``StoredTable.attached``; what a load left without being committed is passed over."""
+        return self.reports.attached(name, lambda label: counts(label) and self.has(label))
+
+    def put(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame] | None = None) -> str:
+        """Append rows in one commit. Rows in a database cannot be told apart by load, so a label is used once."""
+        if self.has(label):
+            raise ValueError(f"{self.path} already has the load {label}, and a database table is only appended to")
+        if attachments:
+            self.reports.put(rows.limit(0), label, attachments)
+        self.database.append(rows, self.path, label)
+        return self.path
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway in-memory Derby database with no server and no port.
@@ -91,7 +191,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, units_per_character=2)
     finally:
         # Derby confirms a drop by throwing.
         with suppress(Py4JJavaError):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
+from almoner.functions.lookups import named
 from almoner.session import materialize
 from almoner.sinks.stored import StoredTable
 
@@ -32,10 +33,12 @@ def mark_oversize(rows: DataFrame, limits: Limits) -> DataFrame:
     Text is measured in code points, and a number after rounding to the column's scale. Null always fits.
     """
     long_text = (
-        F.when(F.length(name) > limit.length, name) for name, limit in limits.items() if isinstance(limit, VarcharType)
+        F.when(F.length(named(name)) > limit.length, name)
+        for name, limit in limits.items()
+        if isinstance(limit, VarcharType)
     )
     large_numbers = (
-        F.when(F.col(name).isNotNull() & F.col(name).try_cast(limit).isNull(), name)
+        F.when(named(name).isNotNull() & named(name).try_cast(limit).isNull(), name)
         for name, limit in limits.items()
         if isinstance(limit, DecimalType)
     )

@@ -7,8 +7,8 @@ disturbed by a writer, and a job may rewrite the very table it reads. One writer
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,9 @@ from almoner.operators.bounded import small_frame
 from almoner.operators.ranking import latest_per_key
 
 SNAPSHOT = "snapshot"
+# Readers of a part pass over a folder whose name begins with an underscore.
+_ATTACHED = "_attached"
 _LABEL = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(\d+)-({_LABEL})-[0-9a-f]+")
 
 
 class Part(NamedTuple):
@@ -36,25 +37,23 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    format: str = "parquet"
-    options: Mapping[str, object] = field(default_factory=dict)
 
-    def _glob(self, pattern: str) -> list:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+    def _listed(self, label: str = "*", holding: str = "") -> list[Part]:
+        """The folders of a label that hold an entry of some name, newest first, from a single listing."""
+        jvm, entry = self.spark._jvm, holding and f"/{holding}"
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-{label}-*{entry}")
+        statuses = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        # As the one text "{first,second}", the paths leave the JVM in one call rather than several each.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        found = re.findall(rf"/((\d+)-({_LABEL})-[0-9a-f]+){re.escape(entry)}[,}}]", listing)
+        return sorted((Part(int(number), label, f"{self.path}/{name}") for name, number, label in found), reverse=True)
 
-    def _attempts(self, label: str = "*") -> list[Part]:
-        """The writes that were begun, newest first, from a single listing."""
-        names = (status.getPath().getName() for status in self._glob(f"{self.path}/*-{label}-*"))
-        matches = filter(None, map(_PART_NAME.fullmatch, names))
-        return sorted((Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in matches), reverse=True)
-
-    def _finished(self, label: str = "*") -> Iterator[Part]:
-        """The writes that finished, newest first. Markers are looked up only as far as the caller reads."""
-        return (part for part in self._attempts(label) if self._glob(f"{part.path}/_SUCCESS"))
+    def _finished(self, label: str = "*") -> list[Part]:
+        return self._listed(label, "_SUCCESS")
 
     def _load(self, parts: Sequence[Part]) -> DataFrame:
-        return self.spark.read.format(self.format).options(**self.options).load([part.path for part in parts])
+        return self.spark.read.parquet(*(part.path for part in parts))
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now: the latest of each label, from the latest snapshot on."""
@@ -76,16 +75,32 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return self._load(parts)
 
-    def put(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
-        """Store rows under a label, in place of any that it had, and return their folder."""
+    def attached(self, name: str, counts: Callable[[str], bool] = bool) -> DataFrame:
+        """The rows that were stored under this name beside the current parts, or those whose label ``counts``."""
+        current = {part for part in self.parts() if counts(part.label)}
+        entry = f"{_ATTACHED}/{name}"
+        folders = [f"{part.path}/{entry}" for part in self._listed("*", entry) if part in current]
+        if not folders:
+            raise FileNotFoundError(f"no {name} has been stored in {self.path}")
+        return self.spark.read.parquet(*folders)
+
+    def put(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame] | None = None) -> str:
+        """Store rows under a label, in place of any that it had, and return their folder.
+
+        ``attachments``, such as a quarantine, share that folder, so they appear with the rows or not at all.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, dots, hyphens and underscores: {label!r}")
-        number = max((part.number for part in self._attempts()), default=0) + 1
+        number = max((part.number for part in self._listed()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.format).options(**self.options).partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        for name, attached in (attachments or {}).items():
+            attached.write.parquet(f"{folder}/{_ATTACHED}/{name}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="append")
         return folder
 
+    def limits(self) -> None:
+        """Files put no limit on the width of a value."""
+
     def create(self, schema: StructType) -> None:
         """Fix the columns of a table that has no rows yet; an existing table is left as it is."""
         if not self.parts():
@@ -98,16 +113,20 @@ class StoredTable:
         self.put(self.conform(rows), label)
         return True
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table and return their folder."""
-        return self.put(rows, SNAPSHOT, partition_by)
+        return self.put(rows, SNAPSHOT)
+
+    def compact(self) -> None:
+        """Fold the rows of many small parts into one. Their labels still count as stored; their attachments lapse."""
+        self.replace(self.read().hint("rebalance"))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind rows to the table's columns by name and cast them to its types; a new table takes them as they are."""
-        newest = next(self._finished(), None)
-        if newest is None:
+        newest = self._finished()[:1]
+        if not newest:
             return rows
-        schema = self._load([newest]).schema
+        schema = self._load(newest).schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
         return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))

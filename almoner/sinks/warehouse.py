@@ -1,67 +1,85 @@
 """Where the jobs of one environment keep their tables, exports and reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.dates import minute_stamp
 from almoner.session import work_folder
+from almoner.sinks.database import Database, DatabaseTable
+from almoner.sinks.exports import Export
 from almoner.sinks.stored import SNAPSHOT, StoredTable
 
 ENVIRONMENTS = ("test", "prod")
 _LOGGED_EXAMPLES = 3
 
-# Keeps quotes, backslashes, line breaks and outer spaces intact, both when writing and when reading back.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+Table = StoredTable | DatabaseTable
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The folder ``<root>/<environment>``, so that a test run can never touch production tables."""
+    """The folder ``<root>/<environment>``, so that a test run can never touch production tables.
 
-    def __init__(self, spark: SparkSession, root: str, environment: str):
+    The tables named in ``database_tables`` are kept in the ``database`` instead, under the names given there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        environment: str,
+        database: Database | None = None,
+        database_tables: Mapping[str, str] | None = None,
+    ):
+        if database_tables and database is None:
+            raise ValueError("tables in a database need its connection settings")
         if environment.lower() not in ENVIRONMENTS:
             raise ValueError(f"the environment must be one of {ENVIRONMENTS}, not {environment!r}")
-        self.spark = spark
+        self.spark, self.database, self.database_tables = spark, database, database_tables or {}
         self.path = f"{root}/{environment.lower()}"
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(
+        cls, spark: SparkSession, database: Database | None = None, database_tables: Mapping[str, str] | None = None
+    ) -> "Warehouse":
         """An empty test warehouse in the cluster's shared folder."""
-        return cls(spark, work_folder(spark, "warehouse"), "test")
+        return cls(spark, work_folder(spark, "warehouse"), "test", database, database_tables)
 
-    def table(self, name: str) -> StoredTable:
-        """A Parquet table, which comes into being with its first write."""
-        return StoredTable(self.spark, f"{self.path}/tables/{name}")
+    def table(self, name: str) -> Table:
+        """A table of the database, or else a Parquet table, which comes into being with its first write."""
+        stored = StoredTable(self.spark, f"{self.path}/tables/{name}")
+        if name not in self.database_tables:
+            return stored
+        reports = StoredTable(self.spark, f"{stored.path}_reports")
+        return DatabaseTable(self.database, self.database_tables[name], reports)
 
-    def exported(self, name: str, run_time: datetime | None = None) -> StoredTable:
+    def exported(self, name: str, run_time: datetime | None = None) -> Export:
         """A CSV export. With a ``run_time``, its minute is part of the name, as befits an audit copy."""
         stamped = name if run_time is None else f"{name}_{minute_stamp(run_time)}"
-        return StoredTable(self.spark, f"{self.path}/exports/{stamped}", "csv", CSV_OPTIONS)
+        return Export(self.spark, f"{self.path}/exports/{stamped}", f"{self.path}/export_history/{stamped}")
 
     def export(
         self, rows: DataFrame, name: str, run_time: datetime | None = None, partition_by: Sequence[str] = ()
-    ) -> StoredTable:
-        """Write rows as UTF-8 CSV with a header, superseding an earlier export of the same name and minute."""
+    ) -> Export:
+        """Write rows as CSV, in place of an earlier export of the same name and minute."""
         export = self.exported(name, run_time)
-        log.info("exported %s to %s", name, export.replace(rows, partition_by))
+        export.write(rows, partition_by)
+        log.info("exported %s to %s", name, export.path)
         return export
 
     def report(self, rows: DataFrame, name: str, label: str = SNAPSHOT) -> None:
         """Keep all rows that need someone's attention in a table, and log their number and a few examples."""
         folder = self.table(name).put(rows, label)
-        if log.isEnabledFor(logging.INFO):
-            stored = self.spark.read.parquet(folder)
-            log.info("%s has %d rows in %s", name, stored.count(), folder)
-            for example in stored.take(_LOGGED_EXAMPLES):
-                log.info("%s: %s", name, example.asDict())
+        log_examples(lambda: self.spark.read.parquet(folder), f"{name} in {folder}")
+
+
+def log_examples(read: Callable[[], DataFrame], title: str) -> None:
+    """Log the number of rows and a few of them; they are read only if that would be shown."""
+    if log.isEnabledFor(logging.INFO):
+        rows = read()
+        log.info("%s has %d rows", title, rows.count())
+        for example in rows.take(_LOGGED_EXAMPLES):
+            log.info("for example: %s", example.asDict())

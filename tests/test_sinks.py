@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -114,14 +115,44 @@ def test_csv_export_keeps_awkward_text_and_supersedes_its_own_stamp(spark, wareh
     assert export.path.endswith("rules_09_30_2024_08_05")
     assert ids(export.read()) == sorted(texts)
 
-    [part] = export.parts()
+    [superseded] = Path(export.history).iterdir()
+    assert ids(spark.read.csv(str(superseded), header=True)) == ["stale"]
     written = []
-    for path in Path(part.path.removeprefix("file:")).glob("*.csv"):
+    for path in Path(export.path).rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             written += [row["text"] for row in csv.DictReader(file)]
     assert sorted(written) == sorted(texts)
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, warehouse):
+    export = warehouse.export(spark.range(1), "numbers")
+    with pytest.raises(Exception, match="lost"):
+        warehouse.export(failing_halfway(spark), "numbers")
+    assert ids(spark.read.csv(export.path, header=True, recursiveFileLookup=True)) == ["0"]
+
+
+def test_attachments_change_only_together_with_their_rows(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.put(spark.range(1), "year", {"aside": spark.range(10, 11)})
+    with pytest.raises(Exception, match="lost"):
+        table.put(failing_halfway(spark), "year", {"aside": spark.range(20, 21)})
+    assert (ids(table.read()), ids(table.attached("aside"))) == ([0], [10])
+    table.put(spark.range(3, 4), "year", {"aside": spark.range(30, 31)})
+    assert (ids(table.read()), ids(table.attached("aside"))) == ([3], [30])
+
+
+def test_many_parts_cost_no_more_calls_than_one_and_can_be_folded(spark, warehouse):
+    table, client, calls = warehouse.table("numbers"), spark.sparkContext._gateway._gateway_client, []
+    for number in range(12):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+            table.parts()
+        calls.append(sum(call.args[0].startswith("c\n") for call in sent.call_args_list))
+    assert calls[-1] == calls[0] > 0
+    table.compact()
+    assert len(table.parts()) == 1 and ids(table.read()) == list(range(12)) and table.has("batch-3")
+
+
 def test_every_row_ends_in_the_target_or_the_quarantine(spark, warehouse):
     values = [("😀😀😀", "999.994"), ("abc", "999.995"), ("abc ", "-999.995"), (None, None), ("", "-0.005")]
     rows = ((n, text, amount and Decimal(amount)) for n, (text, amount) in enumerate(values))
@@ -156,6 +187,19 @@ def test_a_database_load_is_one_commit(spark):
         assert ids(database.read_query(tables, ["name"])) == ["RULES"]
 
 
+def test_a_database_table_states_its_widths_and_commits_its_label_with_its_rows(spark, tmp_path):
+    with embedded_database(spark) as database:
+        database.execute("CREATE TABLE own (id BIGINT PRIMARY KEY, note VARCHAR(6), amount DECIMAL(5, 2), essay CLOB)")
+        table = Warehouse(spark, str(tmp_path), "test", database, {"numbers": "own"}).table("numbers")
+        assert table.limits() == {"note": VarcharType(3), "amount": DecimalType(5, 2)}
+        table.put(spark.range(2), "first", {"aside": spark.range(10, 11)})
+        with pytest.raises(Exception, match="duplicate key"):
+            table.put(spark.range(1, 5), "second", {"aside": spark.range(20, 21)})
+        with pytest.raises(ValueError, match="already"):
+            table.put(spark.range(7, 8), "first")
+        assert (ids(table.read()), ids(table.attached("aside")), table.has("second")) == ([0, 1], [10], False)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, monkeypatch):
     save, calls = DataFrameWriter.save, count()
 
