@@ -11,18 +11,19 @@ from pyspark.sql.types import DataType, IntegralType
 from almoner.functions.arrays import evaluate_once
 
 OBJECT = "map<string,variant>"
-_END_OF_TEXT = "end-of-json-text"
 
 
 def parse_object(text: Column) -> Column:
     """The members of the one JSON object that the text holds; null for any other text."""
+    # The parser stops after the first value. Reaching a marker placed behind it proves that nothing else
+    # follows, and no text can forge the marker, as that is its own digest.
+    marker = F.sha2(text, 256)
 
     def sole_object(values: Column) -> Column:
-        is_sole_value = F.try_variant_get(values, "$[1]", "string") == _END_OF_TEXT
+        is_sole_value = F.try_variant_get(values, "$[1]", "string") == marker
         return F.when(is_sole_value, F.try_variant_get(values, "$[0]", OBJECT))
 
-    # The parser stops after the first value. Reaching a marker placed behind it proves that nothing else follows.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
     return evaluate_once(marked, sole_object)
 
 

@@ -1,9 +1,10 @@
 """Answers of web services, recorded or live, and the links in HTML pages."""
 
 import html
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from http.client import HTTPException
 
 import pandas as pd
@@ -19,7 +20,11 @@ from almoner.session import materialize
 # Takes a table with a distinct ``url`` per row and adds ``http_status`` and ``body``, both null without an answer.
 AnswerSource = Callable[[DataFrame], DataFrame]
 # Asks for one URL and returns the status and the body.
-Transport = Callable[[str], tuple[int | None, str | None]]
+Transport = Callable[[str], tuple[int | None, str | bytes | None]]
+
+RETRY_PAUSES = (1.0, 4.0)
+# No answer, too many requests, and service unavailable.
+_TRY_LATER = (None, 429, 503)
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -47,35 +52,61 @@ def recorded_answers(responses: DataFrame) -> AnswerSource:
     return answer
 
 
-def http_get(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
-    """The default transport: one plain GET."""
+def http_download(url: str, timeout: float = 30.0) -> tuple[int, bytes | None]:
+    """One plain GET, for a file."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", "replace")
+            return response.status, response.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
 
 
-def live_answers(transport: Transport = http_get, connections: int = 8) -> AnswerSource:
+def http_get(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
+    """One plain GET, for a text."""
+    status, body = http_download(url, timeout)
+    return status, None if body is None else body.decode("utf-8", "replace")
+
+
+def live_answers(
+    transport: Transport = http_get,
+    connections: int = 8,
+    pauses: Sequence[float] = RETRY_PAUSES,
+    body_type: str = "string",
+) -> AnswerSource:
     """Ask the service itself, from at most ``connections`` tasks at a time.
 
+    After a timeout or a status that means "later", a request is repeated once per pause in seconds.
     The answers are stored as they come, so later steps and lost executors do not ask again.
     """
 
     def ask(request: dict) -> list[dict]:
-        try:
-            status, body = transport(request["url"])
-        except (OSError, HTTPException):
-            status, body = None, None
+        for pause in (0, *pauses):
+            time.sleep(pause)
+            try:
+                status, body = transport(request["url"])
+            except (OSError, HTTPException):
+                status, body = None, None
+            if status not in _TRY_LATER:
+                break
         return [request | {"http_status": status, "body": body}]
 
     def answer(requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL("http_status int, body string")])
+        schema = StructType([*requests.schema, *StructType.fromDDL(f"http_status int, body {body_type}")])
         return materialize(expand_rows(requests.repartition(connections, "url"), ask, schema))
 
     return answer
 
 
+def recorded_files(files: DataFrame) -> AnswerSource:
+    """Serve a table with one row per ``url`` and its bytes as ``body``; any other URL gets no answer."""
+
+    def answer(requests: DataFrame) -> DataFrame:
+        served = keep_listed(files.select("url", F.lit(200).alias("http_status"), "body"), requests, ["url"])
+        return requests.join(served, "url", "left")
+
+    return answer
+
+
 def extract_links(pages: DataFrame, page: str, pattern: str) -> DataFrame:
     """Replace the HTML column ``page`` by one row per anchor whose decoded ``href`` matches the pattern.
 
@@ -84,11 +115,14 @@ def extract_links(pages: DataFrame, page: str, pattern: str) -> DataFrame:
 
     @F.pandas_udf("array<string>")
     def decode_entities(targets: pd.Series) -> pd.Series:
-        return targets.map(lambda hrefs: [html.unescape(href) for href in hrefs], na_action="ignore")
+        return targets.map(lambda hrefs: [href and html.unescape(href) for href in hrefs], na_action="ignore")
 
     written = F.array_remove(F.regexp_extract_all(page, F.lit(_ANCHOR_TARGET), 2), "")
     unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2"))
     others = [name for name in pages.columns if name != page]
-    decoded = pages.select(*others, decode_entities(unquoted).alias("hrefs"))
-    kept = F.filter("hrefs", lambda href: href.rlike(pattern))
+    found = pages.select(*others, F.explode(F.array(unquoted)).alias("hrefs"))
+    with_entities = F.transform("hrefs", lambda href: F.when(href.contains("&"), href))
+    decoded = found.withColumn("decoded", decode_entities(with_entities))
+    hrefs = F.zip_with("decoded", "hrefs", lambda changed, href: F.coalesce(changed, href))
+    kept = F.filter(hrefs, lambda href: href.rlike(pattern))
     return decoded.select(*others, F.posexplode(kept).alias("link_no", "href"))
