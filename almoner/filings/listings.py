@@ -26,9 +26,13 @@ def archive_links(responses: DataFrame, listing_url: str = LISTING_URL, archive_
     )
 
 
-def unheld_archives(links: DataFrame, held: DataFrame) -> DataFrame:
-    """One row per linked ``archive_name`` that ``held`` lacks, with its smallest link and its number of ``links``."""
-    published = links.groupBy("archive_name").agg(
+def published_archives(links: DataFrame) -> DataFrame:
+    """One row per linked ``archive_name``, with its smallest link and its number of ``links``."""
+    return links.groupBy("archive_name").agg(
         F.min("href").alias("href"), F.min_by("filing_year", "href").alias("filing_year"), F.count("*").alias("links")
     )
-    return drop_listed(published, held, ["archive_name"])
+
+
+def unheld_archives(links: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``published_archives`` that ``held`` lacks."""
+    return drop_listed(published_archives(links), held, ["archive_name"])

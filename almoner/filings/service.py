@@ -16,7 +16,7 @@ from almoner.sources.sheets import read_sheet
 from almoner.sources.web import AnswerSource
 
 SERVICE_URL = "https://api.filings.example/organizations/"
-OK = "ok"
+OK, NO_FILINGS = "ok", "no_filings"
 
 # By the service's form type (0 is the full form, 1 the short one, 2 a foundation's): the layout
 # column that names its keys, and the keys that stand there only as placeholders for "no such field".
@@ -29,7 +29,7 @@ PLACEHOLDERS = {
 
 PERIOD_KEYS = {"tax_prd": IntegerType(), "tax_prd_yr": IntegerType(), "formtype": IntegerType()}
 
-# The one layout that all three form types are brought into.
+# The fields that all three form types are brought into, unless the caller declares its own.
 TARGET_TYPES = {
     "name": StringType(),
     "city": StringType(),
@@ -51,8 +51,8 @@ TARGET_TYPES = {
     "tot_fundraising_exp": LongType(),
 }
 
-# By form type, the JSON key of each target field that the form has.
-Layout = Mapping[int, Mapping[str, str]]
+# By form type, the JSON key of each field in the sheet; None where the form lacks the field.
+Layout = Mapping[int, Mapping[str, str | None]]
 
 
 def ein_of(url: Column, service_url: str = SERVICE_URL) -> Column:
@@ -72,7 +72,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .when(F.col("http_status") != 200, "http_error")
         .when(document.isNull(), "bad_body")
         .when(F.array_size("entries") > 0, OK)
-        .otherwise("no_filings")
+        .otherwise(NO_FILINGS)
     )
     organization = as_object(member(document, "organization"))
     return parts.withColumns({"organization": organization, "outcome": outcome}).drop("body", "document")
@@ -108,19 +108,24 @@ def read_layout(config: DataFrame, sheet: str = "api_filings") -> Layout:
     """The layout kept in a configuration sheet, without its placeholders."""
     lines = read_sheet(config, sheet)
     return {
-        form: {line.field_name: line[column] for line in lines if line[column] not in (None, *PLACEHOLDERS[form])}
+        form: {line.field_name: None if line[column] in PLACEHOLDERS[form] else line[column] for line in lines}
         for form, column in LAYOUT_COLUMNS.items()
     }
 
 
-def harmonize_entries(entries: DataFrame, layout: Layout) -> DataFrame:
-    """The entries of the layout's form types, all with the fields of ``TARGET_TYPES``."""
+def layout_fields(layout: Layout) -> list[str]:
+    """The names of a layout's fields, in the order of its sheet."""
+    return list(dict.fromkeys(name for keys in layout.values() for name in keys))
 
-    def target(keys: Mapping[str, str], name: str, data_type: DataType) -> Column:
-        return record_value(keys[name], data_type) if name in keys else F.lit(None).cast(data_type)
+
+def harmonize_entries(entries: DataFrame, layout: Layout, types: Mapping[str, DataType] = TARGET_TYPES) -> DataFrame:
+    """The entries of the layout's form types, all with the fields in ``types``."""
+
+    def target(keys: Mapping[str, str | None], name: str, data_type: DataType) -> Column:
+        return record_value(keys[name], data_type) if keys.get(name) else F.lit(None).cast(data_type)
 
     expressions = {
-        form: {name: target(keys, name, data_type) for name, data_type in TARGET_TYPES.items()}
+        form: {name: target(keys, name, data_type) for name, data_type in types.items()}
         for form, keys in layout.items()
     }
     typed = entries.withColumn("formtype", record_value("formtype", IntegerType()))

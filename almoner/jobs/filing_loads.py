@@ -1,10 +1,11 @@
 """Loading filing years into the warehouse, from XML returns or from the JSON service."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from almoner.filings.current import AMENDMENT_RANK, CURRENT_COLUMNS, PERIOD_KEY
 from almoner.filings.documents import ArchiveStore, DocumentStore, FileStore
 from almoner.filings.roster import Roster, read_index_files
-from almoner.filings.service import OK, SERVICE_URL, Layout, fetch_documents, read_layout
-from almoner.filings.staging import StagedReturns, stage_api_filings
+from almoner.filings.service import NO_FILINGS, OK, SERVICE_URL, Layout, fetch_documents, read_layout
+from almoner.filings.staging import FieldWidths, StagedReturns, stage_api_filings
+from almoner.operators.joins import drop_listed
 from almoner.operators.rows import split_by
 from almoner.session import materialize
-from almoner.sinks.quarantine import commit_marked
+from almoner.sinks.quarantine import fitting
 from almoner.sinks.stored import KeyedTable
-from almoner.sinks.warehouse import Warehouse
+from almoner.sinks.warehouse import Table, Warehouse, log_examples
 from almoner.sources.archives import read_archive_folder
 from almoner.sources.tables import Files, read_table
 from almoner.sources.web import AnswerSource, recorded_answers
@@ -34,7 +36,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class FilingInputs:
-    """What the loads read: the tables in ``data_dir``, unless files or a live service take their place."""
+    """What the loads read: the tables in ``data_dir``, unless ``tables``, files or a live service replace them."""
 
     spark: SparkSession
     data_dir: str
@@ -42,10 +44,11 @@ class FilingInputs:
     archive_folder: str | None = None
     service: AnswerSource | None = None
     service_url: str = SERVICE_URL
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        """One table of the data folder."""
-        return read_table(self.spark, self.data_dir, name)
+        """One input table."""
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def roster(self) -> Roster:
@@ -72,23 +75,34 @@ class FilingInputs:
         """The configured layout of the service's filings."""
         return read_layout(self.table("config_sheets"))
 
-    def service_documents(self) -> DataFrame:
-        """The service's parsed answer for every tax id on the roster."""
+    def service_documents(self, settled: DataFrame | None = None) -> DataFrame:
+        """The service's parsed answer for every tax id on the roster, except the ``settled`` ones."""
+        wanted = self.roster.rows if settled is None else drop_listed(self.roster.rows, settled, ["ein"])
         source = self.service or recorded_answers(self.table("web_responses"))
-        return fetch_documents(self.roster.rows, source, self.service_url)
+        return fetch_documents(wanted, source, self.service_url)
 
 
 def _label(year: int) -> str:
     return f"filing_year-{year}"
 
 
-def _pending_years(warehouse: Warehouse, table: str, years: Sequence[int]) -> list[int]:
+def _check_years(years: Sequence[int]) -> None:
     if any(year < FIRST_FILING_YEAR for year in years):
         raise ValueError(f"filing years start at {FIRST_FILING_YEAR}, not {min(years)}")
-    loaded = [year for year in years if warehouse.table(table).has(_label(year))]
-    if loaded:
-        log.info("%s already has the filing years %s", table, loaded)
-    return sorted(set(years) - set(loaded))
+
+
+def _commit(target: Table, marked: DataFrame, label: str, **reports: DataFrame) -> None:
+    """Store the rows that fit together with the ``quarantine`` of the others and the reports, all or nothing."""
+    quarantine = marked.where(F.col("reason").isNotNull())
+    target.put(target.conform(fitting(marked)), label, {"quarantine": quarantine, **reports})
+
+
+def _with_first_dates(marked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each row that is already stored, and has not changed, its stored ``create_dt``."""
+    content = F.struct(*stored.drop("create_dt").columns).alias("content")
+    first_dates = stored.groupBy(content).agg(F.min("create_dt").alias("first_dt"))
+    dated = marked.select("*", content).join(first_dates, "content", "left")
+    return dated.withColumn("create_dt", F.coalesce("first_dt", "create_dt")).select(*marked.columns)
 
 
 def load_xml_years(
@@ -98,23 +112,32 @@ def load_xml_years(
     store: DocumentStore,
     years: Sequence[int],
     run_time: datetime,
+    refresh: bool = False,
 ) -> dict[int, Counts]:
     """Add the years that ``xml_filings`` lacks, each all or nothing, and return their counts per stage.
 
-    Skipped returns, unreadable archives and oversize rows go to tables of their own and fail nothing.
+    With ``refresh``, a year that is there is replaced by what a first load would now give, except that
+    unchanged rows keep their ``create_dt``. Oversize rows, skipped returns and unreadable archives fail
+    nothing; they are attached to the year as ``quarantine``, ``skipped`` and ``unreadable``.
     """
-    pending = _pending_years(warehouse, XML_FILINGS, years)
+    _check_years(years)
+    target = warehouse.table(XML_FILINGS)
+    loaded = {year for year in years if target.has(_label(year))}
+    if loaded:
+        log.info("%s already has the filing years %s", XML_FILINGS, sorted(loaded))
+    pending = sorted(set(years) if refresh else set(years) - loaded)
     if not pending:
         return {}
-    staged, counts = StagedReturns.build(roster, index, store, pending, run_time), {}
-    target, quarantine = warehouse.table(XML_FILINGS), warehouse.table(f"{XML_FILINGS}_quarantine")
+    staged, counts = StagedReturns.build(roster, index, store, pending, run_time, target.limits()), {}
     for year in pending:
         returns = staged.of_year(year)
-        counts[year] = dict(returns.counts().collect())
-        warehouse.report(returns.unreadable, f"{XML_FILINGS}_unreadable", _label(year))
-        warehouse.report(returns.unloaded(), f"{XML_FILINGS}_skipped", _label(year))
-        commit_marked(returns.offered(), target, quarantine, _label(year))
+        counts[year], offered = dict(returns.counts().collect()), returns.offered()
+        if year in loaded:
+            offered = materialize(_with_first_dates(offered, target.read().where(F.col("filing_year") == year)))
+        _commit(target, offered, _label(year), skipped=returns.unloaded(), unreadable=returns.unreadable)
         log.info("filing year %d from XML: %s", year, counts[year])
+    log_examples(staged.unloaded, "the list of skipped returns")
+    log_examples(lambda: staged.unreadable, "the list of unreadable archives and members")
     return counts
 
 
@@ -124,32 +147,54 @@ def report_failed_answers(warehouse: Warehouse, documents: DataFrame, year: int)
     warehouse.report(failed, f"{API_FILINGS}_skipped", _label(year))
 
 
-def load_api_year(warehouse: Warehouse, inputs: FilingInputs, year: int, run_time: datetime) -> Counts:
-    """Add a year that ``api_filings`` lacks, all or nothing, keep an audit CSV and return the counts."""
-    if not _pending_years(warehouse, API_FILINGS, [year]):
-        return {}
-    layout = inputs.layout()
-    documents = materialize(inputs.service_documents())
-    marked = materialize(stage_api_filings(inputs.roster, documents, layout, year, run_time))
+def load_api_year(
+    warehouse: Warehouse, inputs: FilingInputs, year: int, run_time: datetime, fields: FieldWidths | None = None
+) -> Counts:
+    """Add a year's filings of the tax ids that no earlier run has settled to ``api_filings``, and return the counts.
+
+    A readable answer settles a tax id for good, whether or not it lists filings; after any other, the
+    next run asks again. So an outage blocks nothing and a repeated run adds nothing. A run's rows are
+    stored all or nothing with its ``answers`` and ``quarantine`` attached, and copied to an audit CSV.
+    """
+    _check_years([year])
+    target, layout, settles = warehouse.table(API_FILINGS), inputs.layout(), F.col("outcome").isin(OK, NO_FILINGS)
+    run_no, settled = next(number for number in count(1) if not target.has(f"{_label(year)}.{number}")), None
+    if run_no > 1:
+        settled = target.attached("answers", lambda label: label.startswith(f"{_label(year)}.")).where(settles)
+
+    documents = materialize(inputs.service_documents(settled))
+    marked = materialize(stage_api_filings(inputs.roster, documents, layout, year, run_time, fields, target.limits()))
+    asked, failed = documents.agg(F.count("*"), F.count_if(~settles)).first()
     found, loaded = marked.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
-    report_failed_answers(warehouse, documents, year)
-    warehouse.export(marked.drop("reason", "oversize_column"), f"{API_FILINGS}_{year}", run_time)
-    commit_marked(marked, warehouse.table(API_FILINGS), warehouse.table(f"{API_FILINGS}_quarantine"), _label(year))
-    counts = {"roster": inputs.roster.size, "found": found, "oversize": found - loaded, "loaded": loaded}
-    log.info("filing year %d from the service: %s", year, counts)
+    if found or run_no == 1:
+        warehouse.export(marked.drop("reason", "oversize_column"), f"{API_FILINGS}_{year}", run_time)
+    answers = documents.select("ein", "http_status", "outcome").withColumns(
+        {"filing_year": F.lit(year), "run_no": F.lit(run_no)}
+    )
+    _commit(target, marked, f"{_label(year)}.{run_no}", answers=answers)
+
+    counts = {"roster": inputs.roster.size, "asked": asked, "failed": failed}
+    counts |= {"found": found, "oversize": found - loaded, "loaded": loaded}
+    log_examples(lambda: answers.where(F.col("outcome") != OK), "the list of answers without filings")
+    log.info("filing year %d from the service, run %d: %s", year, run_no, counts)
     return counts
 
 
 def load_filings(
-    root: str, environment: str, source: str, year: int, inputs: FilingInputs, run_time: datetime
+    warehouse: Warehouse,
+    source: str,
+    year: int,
+    inputs: FilingInputs,
+    run_time: datetime,
+    refresh: bool = False,
+    fields: FieldWidths | None = None,
 ) -> DataFrame:
-    """Load one year from ``xml`` or ``api`` into the ``test`` or ``prod`` warehouse and return the target table."""
-    warehouse = Warehouse(inputs.spark, root, environment)
+    """Load one year from ``xml``, which can ``refresh`` it, or ``api``, which takes ``fields``; return the target."""
     if source.lower() == "xml":
-        load_xml_years(warehouse, inputs.roster, inputs.index(year), inputs.archives(), [year], run_time)
+        load_xml_years(warehouse, inputs.roster, inputs.index(year), inputs.archives(), [year], run_time, refresh)
         return warehouse.table(XML_FILINGS).read()
     if source.lower() == "api":
-        load_api_year(warehouse, inputs, year, run_time)
+        load_api_year(warehouse, inputs, year, run_time, fields)
         return warehouse.table(API_FILINGS).read()
     raise ValueError(f"the source must be one of {SOURCES}, not {source!r}")
 

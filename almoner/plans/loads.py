@@ -1,37 +1,44 @@
 """Queries on the way from the roster to loaded filings."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from almoner.filings.current import current_returns, risk_summary, supplement
-from almoner.filings.documents import delivery_years, object_id_of, resolve_documents, unheld_returns
-from almoner.filings.listings import archive_links, unheld_archives
+from almoner.filings.documents import ArchiveStore, delivery_years, object_id_of, resolve_documents, unheld_returns
+from almoner.filings.listings import ARCHIVE_URL, archive_links, unheld_archives
 from almoner.filings.roster import applicant_tax_ids, filing_coverage, latest_per_period, read_index_files
 from almoner.filings.service import OK, PERIOD_KEYS, recent_entries, record_value
 from almoner.filings.staging import StagedReturns, stage_api_filings
+from almoner.functions.dates import wall_clock
+from almoner.jobs.archive_downloads import ARCHIVES, download_archives
 from almoner.jobs.archive_ingest import MANIFEST, ingest_archives
 from almoner.jobs.filing_loads import (
+    API_FILINGS,
     FIRST_FILING_YEAR,
     XML_FILINGS,
     FilingInputs,
     current_filings,
+    load_api_year,
     load_filings,
     load_xml_years,
     merge_amendments,
     report_failed_answers,
 )
-from almoner.session import materialize, work_folder
+from almoner.operators.joins import keep_listed
+from almoner.session import materialize
 from almoner.sinks.quarantine import fitting
 from almoner.sinks.warehouse import Warehouse
 from almoner.sources.archives import archive_summary
 from almoner.sources.tables import read_inbox, read_table
+from almoner.sources.web import recorded_answers, recorded_files
 
 FILING_YEAR = 2021
 SINGLE_FILE_YEARS = (2017, 2018, 2019)
 RUN_TIME = datetime(2024, 9, 30)
+MID_2021 = datetime(2021, 7, 1)
 
 
 def _matched(inputs: FilingInputs) -> DataFrame:
@@ -47,9 +54,9 @@ def _single_file_returns(inputs: FilingInputs) -> DataFrame:
     return fitting(StagedReturns.build(inputs.roster, index, inputs.files(), SINGLE_FILE_YEARS, RUN_TIME).offered())
 
 
-def _archive_members(inputs: FilingInputs) -> DataFrame:
+def _archive_members(inputs: FilingInputs, with_text: bool = True) -> DataFrame:
     wanted = inputs.roster.monitored(inputs.index(FILING_YEAR))
-    return inputs.archives().members(wanted, delivery_years([FILING_YEAR]))
+    return inputs.archives().members(wanted, delivery_years([FILING_YEAR]), with_text)
 
 
 def build_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +101,18 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return unheld_archives(extract_archive_links(spark, data_dir), read_table(spark, data_dir, "filing_archives"))
 
 
+def download_published_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the year's published archives into a store of those held in mid-2021, and say what became of each."""
+    archives, warehouse = read_table(spark, data_dir, "filing_archives"), Warehouse.scratch(spark)
+    warehouse.table(ARCHIVES).replace(archives.where(F.col("landed_at") < wall_clock(MID_2021)))
+    url = F.concat(F.lit(ARCHIVE_URL), "filing_year", F.lit("/"), "archive_name")
+    source = recorded_files(archives.select(url.alias("url"), F.col("file_bytes").alias("body")))
+    outcomes, _ = download_archives(warehouse, extract_archive_links(spark, data_dir), source, FILING_YEAR, RUN_TIME)
+    files = keep_listed(warehouse.table(ARCHIVES).read(), outcomes, ["archive_name"])
+    size, digest = F.length("file_bytes").cast("long").alias("size_bytes"), F.sha2("file_bytes", 256).alias("digest")
+    return outcomes.join(files.select("archive_name", size, digest), "archive_name", "left")
+
+
 def extract_wanted_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived copy of the documents that the filing year wants; nothing else is unpacked."""
     members = materialize(_archive_members(FilingInputs(spark, data_dir)))
@@ -111,7 +130,7 @@ def extract_wanted_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archive that may serve the filing year: whether it opens, and how much of it is wanted."""
-    return archive_summary(_archive_members(FilingInputs(spark, data_dir)))
+    return archive_summary(_archive_members(FilingInputs(spark, data_dir), with_text=False))
 
 
 def resolve_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +152,19 @@ def missing_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_xml_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a year of zipped XML returns of the monitored organisations and return the stored table."""
-    root, inputs = work_folder(spark, "warehouse"), FilingInputs(spark, data_dir)
-    return load_filings(root, "test", "xml", FILING_YEAR, inputs, RUN_TIME).drop("filing_year")
+    inputs = FilingInputs(spark, data_dir)
+    return load_filings(Warehouse.scratch(spark), "xml", FILING_YEAR, inputs, RUN_TIME).drop("filing_year")
+
+
+def reload_filing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two years from the archives held in mid-2021, then refresh the later one twice, with all archives."""
+    inputs, warehouse = FilingInputs(spark, data_dir), Warehouse.scratch(spark)
+    index, archives = inputs.table("filing_index"), inputs.table("filing_archives")
+    runs = {MID_2021: [FILING_YEAR - 1, FILING_YEAR], RUN_TIME: [FILING_YEAR], RUN_TIME + timedelta(1): [FILING_YEAR]}
+    for run_time, years in runs.items():
+        landed = ArchiveStore(archives.where(F.col("landed_at") < wall_clock(run_time)))
+        load_xml_years(warehouse, inputs.roster, index, landed, years, run_time, refresh=True)
+    return warehouse.table(XML_FILINGS).read()
 
 
 def reconcile_filing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +189,7 @@ def backfill_xml_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after three ingest runs: one in mid-2021, one with all archives, and one that finds nothing new."""
     archives, warehouse = read_table(spark, data_dir, "filing_archives"), Warehouse.scratch(spark)
-    for offered in (archives.where("landed_at < TIMESTAMP_NTZ '2021-07-01'"), archives, archives):
+    for offered in (archives.where(F.col("landed_at") < wall_clock(MID_2021)), archives, archives):
         ingest_archives(warehouse, offered)
     manifest = warehouse.table(MANIFEST).read()
     return manifest.select("archive_name", "filing_year", "run_no", "readable", "documents", "xml_bytes")
@@ -199,8 +229,17 @@ def recent_api_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_api_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the service's recent filings of three form types in one layout and return the stored table."""
-    root, inputs = work_folder(spark, "warehouse"), FilingInputs(spark, data_dir)
-    return load_filings(root, "test", "api", FILING_YEAR, inputs, RUN_TIME)
+    return load_filings(Warehouse.scratch(spark), "api", FILING_YEAR, FilingInputs(spark, data_dir), RUN_TIME)
+
+
+def catch_up_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's filings after three runs, each with the answers known by then, that ask only for what failed."""
+    inputs, warehouse = FilingInputs(spark, data_dir), Warehouse.scratch(spark)
+    responses = inputs.table("web_responses")
+    for run_time in (datetime(2023, 1, 1), datetime(2023, 1, 16), RUN_TIME):
+        inputs.service = recorded_answers(responses.where(F.col("fetched_at") < wall_clock(run_time)))
+        load_api_year(warehouse, inputs, FILING_YEAR, run_time)
+    return warehouse.table(API_FILINGS).read()
 
 
 def supplement_filings_from_api(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ _TARGETS = {
     **dict.fromkeys(_AMOUNTS.split(), "BIGINT"),
 }
 
-LOADED_API_FILINGS = f"""
-    WITH layout AS (
+_HARMONIZED = f"""
+    layout AS (
         SELECT formtype, map(list(field_name), list(json_key)) AS keys
         FROM (
             SELECT field_name, unnest([0, 1, 2]) AS formtype,
@@ -113,13 +113,34 @@ LOADED_API_FILINGS = f"""
     ),
     harmonized AS (
         SELECT org_id, ein, list_position,
-            {", ".join(merged(f"keys['{name}']", sql_type) + f" AS {name}" for name, sql_type in _TARGETS.items())}
-        FROM (SELECT *, {merged("'formtype'", "INT")} AS formtype FROM ({recent_entries(_ANSWERS)}))
+            {", ".join(merged(f"keys['{name}']", sql_type) + f" AS {name}" for name, sql_type in _TARGETS.items())},
+            create_dt
+        FROM (SELECT *, {merged("'formtype'", "INT")} AS formtype FROM ({recent_entries("FROM answers")}))
         JOIN ({ROSTER}) USING (ein)
         JOIN layout USING (formtype)
     )
-    SELECT *, TIMESTAMP '2024-09-30' AS create_dt
+    SELECT *
     FROM harmonized
     WHERE list_max([length(text) FOR text IN [org_id, ein, name, city, state, zip_code, updated]]) <= 100
         AND greatest(0, {", ".join(f"abs({name})" for name in _AMOUNTS.split())}) < 1_000_000_000_000
 """
+
+LOADED_API_FILINGS = f"WITH answers AS (SELECT *, TIMESTAMP '2024-09-30' AS create_dt FROM ({_ANSWERS})), {_HARMONIZED}"
+
+CAUGHT_UP_API_FILINGS = f"""
+    WITH known AS (
+        SELECT ein, create_dt, {DOCUMENT} AS document, {OUTCOME} AS outcome
+        FROM (
+            SELECT DISTINCT ein, unnest(['2023-01-01', '2023-01-16', '2024-09-30'])::TIMESTAMP AS create_dt
+            FROM ({ROSTER})
+        )
+        JOIN web_responses
+            ON url = 'https://api.filings.example/organizations/' || ein || '.json' AND fetched_at < create_dt
+        QUALIFY row_number() OVER (PARTITION BY ein, create_dt ORDER BY fetched_at DESC) = 1
+    ),
+    answers AS (
+        FROM known WHERE outcome IN ('ok', 'no_filings')
+        QUALIFY row_number() OVER (PARTITION BY ein ORDER BY create_dt) = 1
+    ),
+    {_HARMONIZED}
+"""

@@ -28,6 +28,7 @@ QUERIES = {
     loads.fetch_api_documents: loads_sql.ANSWER_OUTCOMES,
     loads.recent_api_filings: loads_sql.RECENT_API_FILINGS,
     loads.load_api_filings: loads_sql.LOADED_API_FILINGS,
+    loads.catch_up_api_load: loads_sql.CAUGHT_UP_API_FILINGS,
     streams.stream_api_refresh: streams_sql.REFRESHED_API_FILINGS,
     rules.rule_year_summary: rules_sql.YEAR_SUMMARY,
     rules.roll_forward_risk_factors: rules_sql.ROLLED_FORWARD_RULES,
