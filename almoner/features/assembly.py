@@ -17,8 +17,8 @@ from almoner.operators.bounded import collect_bounded
 
 FEATURES = "features"
 
-# Beyond this a dense row is mostly zeros; the sparse encoders have no limit.
-MAX_INDICATORS = 20_000
+# A model holds every input's name, and a dense row of this many takes 8 MB. The sparse encoders have no limit.
+MAX_INDICATORS = 1_000_000
 
 
 def with_features(df: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:

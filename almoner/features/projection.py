@@ -4,7 +4,7 @@ Tasks boil their rows down to matrices whose size does not depend on the number
 small eigenproblem on their sum is solved in one place.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +16,23 @@ from almoner.features.assembly import FEATURES, feature_names
 from almoner.features.stage import Setting, Stage
 from almoner.functions.arrays import dot
 from almoner.functions.lookups import constant
-from almoner.operators.partitions import as_arrays, as_matrix, sum_over_partitions
+from almoner.operators.partitions import as_matrix, sum_over_partitions
 
 # Directions with a smaller share of the largest eigenvalue are rounding noise.
 _NEGLIGIBLE = 1e-10
 
 
-def _moments(
-    df: DataFrame, embed: Callable[[np.ndarray], np.ndarray] = np.asarray
-) -> tuple[int, np.ndarray | None, np.ndarray | None]:
-    """The count, mean and scatter matrix of the embedded feature rows, from one pass."""
+def _moments(df: DataFrame) -> tuple[int, np.ndarray | None, np.ndarray | None]:
+    """The count, mean and scatter matrix of the feature rows, from one pass."""
     rows, width = df.select(FEATURES), len(feature_names(df))
     example = rows.first()
     if example is None:
         return 0, None, None
     # Measuring from an actual row keeps the sums small, and those of constant features exactly zero.
-    origin = embed(np.array([example[FEATURES]]))[0]
+    origin = np.array(example[FEATURES])
 
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        shifted = (embed(as_matrix(batch[FEATURES], width)) - origin for batch in batches)
+        shifted = (as_matrix(batch[FEATURES], width) - origin for batch in batches)
         with_ones = (np.column_stack([np.ones(len(block)), block]) for block in shifted)
         return sum(block.T @ block for block in with_ones)
 
@@ -98,65 +96,3 @@ class LinearDiscriminant(Stage, Estimator):
         return LinearProjection(
             centre=np.average(means, axis=0, weights=counts).tolist(), directions=[direction.tolist()]
         )
-
-
-def _gaussian_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    rows, landmarks = rows - landmarks[0], landmarks - landmarks[0]
-    distances = np.square(rows).sum(axis=1)[:, None] - 2 * rows @ landmarks.T + np.square(landmarks).sum(axis=1)
-    # The floor, far below rounding error, keeps products clear of slow subnormal numbers.
-    return np.exp(np.clip(-gamma * distances, -100.0, 0.0))
-
-
-class KernelProjection(Stage, Model):
-    """Adds ``scores`` with one entry: a weighted sum of the row's similarities to the landmarks."""
-
-    gamma = Setting("the kernel is exp(-gamma * squared distance)")
-    landmarks = Setting("the feature rows that span the component", [])
-    weights = Setting("one weight per landmark", [])
-    offset = Setting("what to subtract so that the training rows average zero", 0.0)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        if not self["landmarks"]:
-            return df.withColumn("scores", constant([], "array<double>"))
-        landmarks, weights = np.array(self["landmarks"]), np.array(self["weights"])[:, None]
-        gamma, offset = self["gamma"], self["offset"]
-
-        @F.arrow_udf("array<double>")
-        def scores(features: pa.Array) -> pa.Array:
-            rows = as_matrix(features, landmarks.shape[1])
-            return as_arrays(_gaussian_kernel(rows, landmarks, gamma) @ weights - offset)
-
-        return df.withColumn("scores", scores(FEATURES))
-
-
-class KernelPCA(Stage, Estimator):
-    """Learns the first principal component under a Gaussian kernel without comparing all pairs of rows.
-
-    This is the Nystroem method (Williams and Seeger, 2001): the component is sought in the span of
-    a fixed number of landmark rows, and maximises the variance of all rows. It is exact when there
-    are no more distinct rows than landmarks.
-    """
-
-    gamma = Setting("the kernel is exp(-gamma * squared distance)", 1.0)
-    landmarks = Setting("how many distinct rows span the component", 1024)
-    seed = Setting("decides which rows become landmarks", 0)
-
-    def _fit(self, df: DataFrame) -> KernelProjection:
-        gamma = self["gamma"]
-        # Priority sampling: a row is the likelier to be drawn the more copies it has.
-        priority = F.abs(F.xxhash64(F.lit(self["seed"]), FEATURES).cast("double")) / F.col("count")
-        drawn = df.groupBy(FEATURES).count().orderBy(priority).limit(self["landmarks"]).collect()
-        if len(drawn) < 2:
-            return KernelProjection()
-        landmarks = np.array([row[FEATURES] for row in drawn])
-
-        similarities = _gaussian_kernel(landmarks, landmarks, gamma)
-        values, vectors = np.linalg.eigh(similarities)
-        significant = values > _NEGLIGIBLE * values[-1]
-        basis = vectors[:, significant] / np.sqrt(values[significant])
-        _, mean, scatter = _moments(df, lambda rows: _gaussian_kernel(rows, landmarks, gamma))
-        weights = basis @ np.linalg.eigh(basis.T @ scatter @ basis).eigenvectors[:, -1]
-        weights *= _dominant_sign((similarities - mean) @ weights)
-        return KernelProjection(
-            gamma=gamma, landmarks=landmarks.tolist(), weights=weights.tolist(), offset=float(mean @ weights)
-        )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from almoner.features.assembly import FEATURES, features_as_columns, features_as_rows, is_complete
 from almoner.features.encoders import QuantileBinner
-from almoner.features.projection import KernelPCA, LinearDiscriminant, WhitenedPCA
+from almoner.features.kernel import KernelPCA
+from almoner.features.projection import LinearDiscriminant, WhitenedPCA
 from almoner.features.scaling import RowNormalizer, Standardizer
 from almoner.functions.lookups import constant
 from almoner.jobs import survival
@@ -15,7 +16,7 @@ from almoner.models.adaboost import AdaBoost
 from almoner.models.metrics import confusion_matrix
 from almoner.operators import quantiles, splits
 from almoner.operators.bounded import small_frame
-from almoner.operators.columns import numeric_columns
+from almoner.operators.columns import drop_duplicate_columns, numeric_columns
 from almoner.operators.correlation import correlation_matrix
 from almoner.operators.partitions import spread
 from almoner.operators.profile import group_counts
@@ -110,6 +111,12 @@ def prepare_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*given, "is_married_fem", "is_kid", "has_family", "age_range", "title")
 
 
+def passenger_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's cleaned values, indicators and remaining raw columns; of two of one name, the cleaned stays."""
+    cleaned = prepare_passengers(spark, data_dir).join(passenger_flags(spark, data_dir), "passengerid")
+    return drop_duplicate_columns(cleaned.join(_passengers(spark, data_dir), "passengerid"))
+
+
 def survival_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's inputs, one row per passenger and feature, before and after standardising."""
     passengers = _passengers(spark, data_dir)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from almoner.features import assembly, lookup
+from almoner.features import assembly, kernel, lookup
 from almoner.features.assembly import FeatureAssembler, feature_names, features_as_rows
 from almoner.features.encoders import LabelEncoder, QuantileBinner, SparseIndicatorEncoder
 from almoner.features.imputers import GroupMedianImputer, MedianImputer, ModeImputer
-from almoner.features.projection import KernelPCA, LinearDiscriminant, WhitenedPCA
+from almoner.features.kernel import KernelPCA, KernelProjection
+from almoner.features.projection import LinearDiscriminant, WhitenedPCA
 from almoner.features.scaling import RowNormalizer, Standardizer
 from almoner.jobs.house_prices import model_inputs
 from almoner.operators.bounded import TooManyRows, small_frame
@@ -89,6 +90,12 @@ def test_dense_indicators_drop_the_first_level_and_ignore_unseen_ones(spark, mon
         assembler.fit(train)
 
 
+def test_tens_of_thousands_of_levels_are_encoded(spark):
+    titles = spark.range(20_001).selectExpr("id", "format_string('%05d', id) AS title")
+    encoded = FeatureAssembler(categorical=["title"]).fit(titles).transform(titles.where("id = 20000"))
+    assert encoded.first().features == [0] * 19_999 + [1]
+
+
 def test_equal_quartile_edges_leave_a_band_empty(spark):
     binner = QuantileBinner(column="fare", output="band", labels=list("abcd"))
     train = numbered(spark, zip([1.0, 1.0, 1.0, 3.0, 9.0, None]), "fare double")
@@ -160,24 +167,28 @@ def test_projections_give_no_scores_when_nothing_varies(spark, learner):
 
 
 def exact_kernel_scores(matrix, gamma):
-    kernel = np.exp(-gamma * sum(np.subtract.outer(column, column) ** 2 for column in matrix.T))
-    values, vectors = np.linalg.eigh(kernel - kernel.mean(axis=0) - kernel.mean(axis=1)[:, None] + kernel.mean())
+    gram = np.exp(-gamma * sum(np.subtract.outer(column, column) ** 2 for column in matrix.T))
+    values, vectors = np.linalg.eigh(gram - gram.mean(axis=0) - gram.mean(axis=1)[:, None] + gram.mean())
     scores = vectors[:, -1] * np.sqrt(values[-1])
     return scores * np.sign(scores[np.abs(scores).argmax()])
 
 
-def test_kernel_component_is_exact_when_every_distinct_row_is_a_landmark(spark):
-    matrix = np.repeat(np.random.default_rng(0).normal(size=(40, 3)), [20, *[2] * 39], axis=0)
+@pytest.mark.parametrize("seed", [0, 1])
+def test_kernel_component_is_exact_across_cells_and_blocks_and_after_saving(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(kernel, "BLOCK_ROWS", 16)
+    matrix = np.repeat(np.random.default_rng(0).normal(size=(200, 3)) * [4, 1, 2], [20, *[2] * 199], axis=0)
     df = feature_frame(spark, matrix)
-    found = in_id_order(KernelPCA(gamma=0.5, landmarks=40).fit(df).transform(df), "scores")
+    KernelPCA(gamma=0.5, tolerance=1e-7, seed=seed).fit(df).save(str(tmp_path / "model"))
+    model = KernelProjection.load(str(tmp_path / "model"))
+    found = in_id_order(model.transform(df), "scores")
     np.testing.assert_allclose(np.ravel(found), exact_kernel_scores(matrix, 0.5), atol=1e-7)
+    assert in_id_order(model.transform(feature_frame(spark, [[1e6, 0, 0]])), "scores") == [[-model["offset"]]]
 
 
-def test_passengers_kernel_component_is_close_to_the_exact_one(spark, data_dir, train_matrix):
+def test_passengers_kernel_component_is_the_exact_one(spark, data_dir, train_matrix):
     found = passengers.kernel_pca(spark, data_dir).toPandas().sort_values("passengerid")
     exact = exact_kernel_scores(train_matrix[0].to_numpy(), 5.0)
-    assert np.corrcoef(found["score"], exact)[0, 1] > 0.99
-    assert found["score"].var(ddof=0) == pytest.approx(exact.var(), rel=0.02)
+    np.testing.assert_allclose(found["score"], exact, atol=1e-4)
 
 
 def test_price_model_inputs_are_the_house_features(spark, data_dir):
