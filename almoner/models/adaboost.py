@@ -1,16 +1,16 @@
-"""Discrete AdaBoost (Freund and Schapire, 1997) over one-split trees, as one aggregation per tree.
+"""Discrete AdaBoost (Freund and Schapire, 1997) over one-split trees, trying every value of every feature as a cut.
 
-Features are cut into quantile bins once and equal rows are counted together. A row's weight is a
-function of the votes so far, so it is recomputed by expression and no lineage builds up.
+A feature's values are divided into ranges, only to share the work: the weights are summed up within
+each range, on top of the totals of the ranges before it, and just the winning cut is fetched. A row's
+weight is a function of the votes so far, so it is recomputed by expression and no lineage builds up.
 """
 
 import math
 import sys
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from almoner.features.assembly import FEATURES, feature_names
@@ -21,29 +21,22 @@ from almoner.functions.numbers import flag
 from almoner.operators.quantiles import exact_quantiles
 from almoner.session import materialize
 
-# Every real value lies above this cut and a gap does not, so a tree can split gaps off.
-_GAP_CUT = -sys.float_info.max
+# A gap counts as a value below all others, so a tree can split gaps off.
+_GAP = -sys.float_info.max
+_MIN_RANGES = 16
+_LABELS = (0, 1)
+# A smaller share of all weight is rounding noise.
+_NEGLIGIBLE = 1e-12
 
 
-class _Stump(NamedTuple):
-    """Votes ``low`` (-1 or 1) for a feature's bins up to ``cut`` and ``high`` for the others."""
+def _vote(stumps: list[dict]) -> Column:
+    """The trees' weighted votes for class 1, less those against it."""
+    listed = constant(stumps, "array<struct<feature:int,threshold:double,low:double,high:double>>")
 
-    feature: int
-    cut: int
-    low: int
-    high: int
-    error: float
+    def vote(features: Column, stump: Column) -> Column:
+        return F.when(features[stump["feature"]] > stump["threshold"], stump["high"]).otherwise(stump["low"])
 
-
-def _best_stump(weights: np.ndarray) -> _Stump:
-    """The split of least Gini impurity, given the rows' weight per feature, bin and label."""
-    low = weights.cumsum(axis=1)[:, :-1]
-    high = weights[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
-    impurity = sum(side.prod(axis=2) / np.maximum(side.sum(axis=2), sys.float_info.min) for side in (low, high))
-    feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
-    sides = (low[feature, cut], high[feature, cut])
-    votes = (1 if side[1] > side[0] else -1 for side in sides)
-    return _Stump(int(feature), int(cut), *votes, sum(side.min() for side in sides) / weights[feature].sum())
+    return array_sum(evaluate_once(F.col(FEATURES), lambda row: F.transform(listed, lambda stump: vote(row, stump))))
 
 
 class AdaBoostModel(Stage, Model):
@@ -52,17 +45,49 @@ class AdaBoostModel(Stage, Model):
     stumps = Setting("each tree's feature, threshold, and weighted votes for low and high values", [])
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        stumps = constant(self["stumps"], "array<struct<feature:int,threshold:double,low:double,high:double>>")
-
-        def vote(features: Column, stump: Column) -> Column:
-            return F.when(features[stump["feature"]] > stump["threshold"], stump["high"]).otherwise(stump["low"])
-
-        votes = evaluate_once(
-            F.col(FEATURES), lambda features: F.transform(stumps, lambda stump: vote(features, stump))
-        )
-        total = array_sum(F.transform(stumps, lambda stump: F.abs(stump["low"])))
-        margin = F.coalesce(F.try_divide(array_sum(votes), total), F.lit(0.0))
-        return df.withColumn("margin", margin).withColumn("prediction", flag(F.col("margin") > 0))
+        margin = _vote(self["stumps"]) / (sum(abs(stump["low"]) for stump in self["stumps"]) or 1.0)
+        clamped = F.least(F.greatest(margin, F.lit(-1.0)), F.lit(1.0))
+        return df.withColumn("margin", clamped).withColumn("prediction", flag(F.col("margin") > 0))
+
+
+def _patterns(df: DataFrame, ranges: int) -> DataFrame:
+    """The distinct rows with their ``count``, and for each feature the number of the range that holds its value."""
+    values = df.select(F.posexplode(FEATURES).alias("feature", "value"))
+    edges: list[list[float]] = [[] for _ in feature_names(df)]
+    for row in exact_quantiles(values, "value", [n / ranges for n in range(1, ranges)], ["feature"]).collect():
+        edges[row.feature].append(row.quantile)
+    numbers = F.zip_with(
+        FEATURES,
+        constant(edges, "array<array<double>>"),
+        lambda value, own_edges: F.array_size(F.filter(own_edges, lambda edge: value > edge)),
+    )
+    return materialize(df.groupBy(FEATURES, "label").count().withColumn("ranges", numbers))
+
+
+def _best_cut(patterns: DataFrame, stumps: list[dict], shape: tuple[int, int]) -> Row | None:
+    """The ``feature`` and ``threshold`` of least Gini impurity, with each label's ``low`` and ``high`` weight."""
+    weight = F.col("count") * F.exp((0.5 - F.col("label")) * _vote(stumps))
+    entries = patterns.withColumn("weight", weight).select("*", F.posexplode("ranges").alias("feature", "range"))
+    sums = [F.sum(F.when(F.col("label") == n, F.col("weight")).otherwise(0.0)).alias(f"weight_{n}") for n in _LABELS]
+    totals = np.zeros((*shape, len(_LABELS)))
+    for feature, number, *weights in entries.groupBy("feature", "range").agg(*sums).collect():
+        totals[feature, number] = weights
+
+    feature, number = F.col("feature"), F.col("range")
+    earlier = constant((totals.cumsum(axis=1) - totals).tolist(), "array<array<array<double>>>")[feature][number]
+    overall = constant(totals[0].sum(axis=0).tolist(), "array<double>")
+    threshold = F.coalesce(F.col(FEATURES)[feature], F.lit(_GAP)).alias("threshold")
+    so_far = Window.partitionBy(feature, number).orderBy("threshold")
+    cuts = entries.groupBy(feature, number, threshold).agg(*sums)
+    cuts = cuts.withColumn("low", F.array(*(earlier[n] + F.sum(f"weight_{n}").over(so_far) for n in _LABELS)))
+    cuts = cuts.withColumn("high", F.array(*(F.greatest(overall[n] - F.col("low")[n], F.lit(0.0)) for n in _LABELS)))
+
+    def impurity(side: Column) -> Column:
+        return F.coalesce(F.try_divide(side[0] * side[1], (side[0] + side[1]) * (overall[0] + overall[1])), F.lit(0.0))
+
+    # Rounded, so that equally good cuts are told apart by their place and not by the order of additions.
+    quality = F.rint((impurity(F.col("low")) + impurity(F.col("high"))) / _NEGLIGIBLE)
+    return cuts.orderBy(quality, feature, "threshold").first()
 
 
 class AdaBoost(Stage, Estimator):
@@ -70,48 +95,18 @@ class AdaBoost(Stage, Estimator):
 
     maxTrees = Setting("the largest number of trees", 50)
     learningRate = Setting("the factor on each tree's vote", 1.0)
-    maxBins = Setting("the number of quantiles at which a feature may be split", 64)
-
-    def _cuts(self, df: DataFrame) -> list[list[float]]:
-        values = df.select(F.posexplode(FEATURES).alias("feature", "value"))
-        quantiles = exact_quantiles(values, "value", [n / self["maxBins"] for n in range(self["maxBins"])], ["feature"])
-        cuts = [{_GAP_CUT} for _ in feature_names(df)]
-        for row in quantiles.collect():
-            cuts[row.feature].add(row.quantile)
-        return [sorted(feature_cuts) for feature_cuts in cuts]
 
     def _fit(self, df: DataFrame) -> AdaBoostModel:
-        cuts = self._cuts(df)
-        bins = F.zip_with(
-            FEATURES,
-            constant(cuts, "array<array<double>>"),
-            lambda value, feature_cuts: F.array_size(F.filter(feature_cuts, lambda cut: value > cut)),
-        )
-        patterns = materialize(df.select(bins.alias("bins"), "label").groupBy("bins", "label").count())
-
-        votes, stumps = np.zeros((len(cuts), max(map(len, cuts)) + 1)), []
-        for _ in range(self["maxTrees"]):
-            stump = _best_stump(_bin_weights(patterns, votes))
-            if not stump.error < 0.5:
+        ranges = max(_MIN_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        patterns, stumps = _patterns(df, ranges), []
+        while len(stumps) < self["maxTrees"] and (cut := _best_cut(patterns, stumps, (len(feature_names(df)), ranges))):
+            error = (min(cut.low) + min(cut.high)) / (sum(cut.low) + sum(cut.high))
+            if error >= 0.5 - _NEGLIGIBLE:
                 break
-            say = self["learningRate"] * math.log((1 - stump.error) / stump.error) if stump.error else 1.0
-            threshold = cuts[stump.feature][stump.cut] if stump.cut < len(cuts[stump.feature]) else sys.float_info.max
-            stumps.append(
-                {"feature": stump.feature, "threshold": threshold, "low": say * stump.low, "high": say * stump.high}
-            )
-            if not stump.error:
+            is_perfect = error < _NEGLIGIBLE
+            say = 1.0 if is_perfect else self["learningRate"] * math.log((1 - error) / error)
+            votes = {side: say if cut[side][1] > cut[side][0] else -say for side in ("low", "high")}
+            stumps.append({"feature": cut.feature, "threshold": cut.threshold, **votes})
+            if is_perfect:
                 break
-            votes[stump.feature] += say * np.where(np.arange(votes.shape[1]) > stump.cut, stump.high, stump.low)
         return AdaBoostModel(stumps=stumps)
-
-
-def _bin_weights(patterns: DataFrame, votes: np.ndarray) -> np.ndarray:
-    """The rows' weight per feature, bin and label, given the votes cast so far per feature and bin."""
-    table = constant(votes.tolist(), "array<array<double>>")
-    vote = array_sum(F.transform("bins", lambda bin_no, feature: table[feature][bin_no]))
-    weighted = patterns.withColumn("weight", F.col("count") * F.exp((0.5 - F.col("label")) * vote))
-    entries = weighted.select(F.posexplode("bins").alias("feature", "bin"), "label", "weight")
-    weights = np.zeros((*votes.shape, 2))
-    for feature, bin_no, label, weight in entries.groupBy("feature", "bin", "label").agg(F.sum("weight")).collect():
-        weights[feature, bin_no, int(label)] = weight
-    return weights

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from almoner.features.assembly import FEATURES
 from almoner.session import materialize
 
+# A hash of the key, which puts the rows in a repeatable random order.
+DRAW = "draw"
 MAX_SHARD_ROWS = 250_000
 # About as many rows as a task could work through in the time that it takes to launch one.
 _LAUNCH_COST_ROWS = 500
@@ -20,7 +22,7 @@ def shard_count(rows: int) -> int:
 
 
 def training_set(df: DataFrame, key: Sequence[str], label: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``features``, ``label`` and the kept columns, shuffled into even shards and stored.
+    """``features``, ``label``, ``draw`` and the kept columns, shuffled into even shards and stored.
 
     Shard and position follow from the unique ``key`` alone. Seeded sampling therefore gives the
     same model however the input was stored, and a lost executor costs one read and no recomputation.
@@ -31,6 +33,7 @@ def training_set(df: DataFrame, key: Sequence[str], label: Column, keep: Sequenc
     shuffled = (
         df.select(F.struct(*key).alias("_key"), FEATURES, label.cast("double").alias("label"), *keep)
         .repartition(shard_count(rows), "_key")
-        .sortWithinPartitions(F.xxhash64("_key"), "_key")
+        .withColumn(DRAW, F.xxhash64("_key"))
+        .sortWithinPartitions(DRAW, "_key")
     )
     return materialize(shuffled.drop("_key"))

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from almoner.features.assembly import FEATURES
 from almoner.features.stage import Setting, Stage
 from almoner.functions.arrays import array_sum, position_of_max
+from almoner.models.examples import DRAW
 from almoner.operators.bounded import small_frame
 from almoner.session import concurrently, work_folder
 
 # MLlib takes no gaps. Below every real value, a gap is something that a tree can split off.
 GAP = -1e30
 
+MAX_FOREST_ROWS = 50_000
+
 _VECTOR = "_vector"
 
 
@@ -66,11 +69,28 @@ def boosted_classifier(**settings: object) -> Pipeline:
     return _classifier(GBTClassifier(**settings))
 
 
-def random_forest(**settings: object) -> Pipeline:
-    """A forest with the settings of ``RandomForestClassifier``, by default as deep as MLlib allows."""
+class BoundedFit(Pipeline):
+    """A pipeline that learns from at most ``max_fit_rows`` rows, chosen by their ``draw`` or else their hash."""
+
+    max_fit_rows = MAX_FOREST_ROWS
+
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        draw = F.col(DRAW) if DRAW in examples.columns else F.xxhash64(*examples.columns)
+        lowest = examples.select(draw.alias(DRAW)).orderBy(DRAW).limit(self.max_fit_rows)
+        return super()._fit(examples.where(draw <= lowest.agg(F.max(DRAW)).first()[0]))
+
+
+def random_forest(max_fit_rows: int = MAX_FOREST_ROWS, **settings: object) -> Pipeline:
+    """A forest with the settings of ``RandomForestClassifier``, by default as deep as MLlib allows.
+
+    Such trees grow with the rows they learn from, and the whole forest is held in one process and
+    sent to every scoring task. ``max_fit_rows`` bounds those rows; any number can be scored.
+    """
     # Remembering each row's node spares shipping the whole growing forest to the tasks for every level.
     defaults = {"maxDepth": 30, "cacheNodeIds": True}
-    return _classifier(RandomForestClassifier(**(defaults | settings)))
+    forest = BoundedFit(stages=_classifier(RandomForestClassifier(**(defaults | settings))).getStages())
+    forest.max_fit_rows = max_fit_rows
+    return forest
 
 
 class BoostedMulticlass(Stage, Estimator):

@@ -173,4 +173,5 @@ def forest_model() -> Pipeline:
 
 def network_model(optimizer: str = "adam", epochs: int = 10, batch_size: int = 5) -> NeuralNetwork:
     """The small survival network."""
-    return NeuralNetwork(hidden=[6, 6], classes=2, optimizer=optimizer, epochs=epochs, batchSize=batch_size)
+    training = {"optimizer": optimizer, "epochs": epochs, "batchSize": batch_size, "learningRate": 0.003}
+    return NeuralNetwork(hidden=[6, 6], classes=2, **training)

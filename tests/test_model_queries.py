@@ -223,3 +223,35 @@ def test_model_comparison(spark, data_dir, ensembles):
     }
     assert [row for row in compared if row.is_best] == [max(compared, key=lambda row: row.accuracy)]
     assert all(row.accuracy >= commonest_share(test_levels) + 0.15 for row in compared)
+
+
+def test_risk_scores_are_close_to_the_levels_and_equal_for_equal_answers(spark, data_dir):
+    scored = grants.risk_network_regression(spark, data_dir)
+    weighted = grants.weight_risk_answers(spark, data_dir).where("split = 'test'")
+    rows = scored.join(weighted.select("row_id", "factors"), "row_id")
+    assert rows.count() == weighted.count() == scored.dropna(subset="risk_score").count()
+    assert rows.select("factors", "risk_score").distinct().count() == rows.select("factors").distinct().count()
+    labelled = scored.dropna(subset="risk_level").toPandas()
+    assert np.sqrt(np.mean((labelled.risk_score - labelled.risk_level) ** 2)) <= 0.6 * labelled.risk_level.std(ddof=0)
+
+
+@pytest.mark.parametrize(
+    "build, settings",
+    [
+        (house_recipe.price_model, "maxIter=1250 stepSize=0.05 maxDepth=3 minInstancesPerNode=9 subsamplingRate=0.8"),
+        (house_recipe.price_model, "lossType=squared featureSubsetStrategy=sqrt"),
+        (house_recipe.light_price_model, "lossType=squared maxIter=360 stepSize=0.1 maxDepth=2"),
+        (passenger_recipe.boosted_model, "maxIter=100 maxDepth=5 stepSize=0.1 featureSubsetStrategy=0.3 seed=0"),
+        (passenger_recipe.forest_model, "numTrees=500 impurity=entropy maxDepth=30 seed=0"),
+        (passenger_recipe.network_model, "hidden=[6,6] optimizer=adam epochs=10 batchSize=5"),
+        (grant_recipe.forest_model, "numTrees=200 minInstancesPerNode=1 maxDepth=30 seed=42"),
+        (grant_recipe.boosted_model, "classes=4 trees={'maxIter':40,'maxDepth':3,'stepSize':0.2,'seed':0}"),
+        (grant_recipe.network_model, "hidden=[128,64] classes=4 dropout=0.2 optimizer=adam epochs=100 batchSize=32"),
+        (grant_recipe.score_model, "hidden=[128,64] classes=None dropout=0.2 optimizer=adam epochs=100 batchSize=32"),
+    ],
+)
+def test_the_shipped_models_have_their_documented_size(spark, build, settings):
+    model = build()
+    learner = model.getStages()[1] if model.hasParam("stages") else model
+    expected = dict(setting.split("=") for setting in settings.split())
+    assert {name: str(learner.getOrDefault(name)).replace(" ", "") for name in expected} == expected
