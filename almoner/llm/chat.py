@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import or_empty, record
-from almoner.llm.frames import store
 from almoner.operators.joins import lookup_side
+from almoner.session import store
 
 TURNS_PER_PART = 4096
 

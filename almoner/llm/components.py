@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import record
-from almoner.llm.frames import store, with_group_totals
+from almoner.llm.frames import with_group_totals
+from almoner.session import store
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import ascii_lower, bind, gram_hashes, indices, record, run_at, unpack, words_of
-from almoner.llm.frames import join_documents, store, text_hash
+from almoner.llm.frames import join_documents, text_hash
 from almoner.operators.joins import broadcast_if_small, lookup_side
-from almoner.session import materialize
+from almoner.session import materialize, store
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5

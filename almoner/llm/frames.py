@@ -1,4 +1,4 @@
-"""Stored intermediate tables, and joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant, named
 from almoner.operators.joins import lookup_side
-from almoner.session import work_folder
 
 _SALT = "_salt"
 # Several salts per partition even out the chance that two of a hot key's shares meet in one task.
 _SALTS_PER_PARTITION = 4
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that it outlives any executor and has a known size."""
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> DataFrame:
     """A table of settings, carried inside the plan. ``fields`` is written like ``name: string, size: int``."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{fields}>>")))

@@ -114,10 +114,10 @@ NOTICE_OPENINGS = [
     f"{subject} {verb} under {article}"
     for subject in ("", *(f"This {noun} is" for noun in ("work", "file", "project", "software", "content")))
     for verb in ("licensed", "released", "distributed", "available")
-    for article in ("", "a", "the", "the terms of the")
+    for article in ("", "the", "the terms of the")
 ]
 
-# Word stems that mean the same in a licence, each with the spelling that it is given.
+# Words and stems that mean the same in a licence, each with the spelling that it is given.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
@@ -130,6 +130,7 @@ EQUIVALENT_SPELLINGS = {
     "owner": "holder",
     "programme": "program",
     "recognis": "recogniz",
+    "under a ": "under the ",
     "whilst": "while",
     "wilful": "willful",
 }

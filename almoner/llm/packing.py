@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almoner.llm.frames import shuffle_partitions, store
+from almoner.llm.frames import shuffle_partitions
 from almoner.llm.genetic import Island
 from almoner.llm.tokens import SEQUENCE_TOKENS
+from almoner.session import store
 
 _MEMBER = "pool long, island int, lengths array<int>, packing array<int>, n_bins int"
 

@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
 # A class that begins so describes the page or its topic, not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits already lie beyond Unicode, and thousands are more than ``int`` accepts.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _REMEMBERED_ELEMENTS = 50_000
 
 
@@ -93,10 +95,13 @@ class Outline(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._holder = self._link_depth = self._link_chars = 0
-        self.feed(html)
-        self.close()
+        # The last tag flushes the last text. What is still unfinished then, such as a cut-off comment, is no text.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "<br>")
         self._end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)
+
     def _end_block(self) -> None:
         if self._pending:
             words = "".join(self._pending).split()

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant
-from almoner.llm.frames import store, with_group_totals
+from almoner.llm.frames import with_group_totals
 from almoner.operators.partitions import sum_over_partitions
+from almoner.session import store
 
 BITS = 64
 # Candidate counts are estimated from exact histograms over pieces of at most this many bits.

@@ -15,10 +15,9 @@ from almoner.llm import (
     url_filter,
     warc,
 )
-from almoner.llm.frames import store
 from almoner.llm.tokens import tokenize_pieces
 from almoner.llm.url_filter import UrlRule
-from almoner.session import work_folder
+from almoner.session import store, work_folder
 from almoner.sources.tables import read_table
 
 SHARDS = 64

@@ -10,8 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from almoner.llm.components import component_roots
 from almoner.llm.expressions import ascii_lower, bind, indices, run_at, words_of
-from almoner.llm.frames import join_documents, salted_lookup, spare_name, store, text_hash, with_group_totals
+from almoner.llm.frames import join_documents, salted_lookup, spare_name, text_hash, with_group_totals
 from almoner.llm.pigeonhole import BITS, hamming_links
+from almoner.session import store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almoner.llm.expressions import bind, or_empty, record, url_host
-from almoner.llm.frames import salted_lookup, store, with_group_totals
+from almoner.llm.frames import salted_lookup, with_group_totals
 from almoner.llm.page_outline import Mark, Outline, outliner
 from almoner.operators.joins import fits_broadcast
+from almoner.session import store
 
 # A branch goes if its weighted importance is below this share of that of the page's richest container.
 THRESHOLD = 0.7
@@ -147,11 +148,13 @@ def _subtree_sums(parents: list[int], values: list[float]) -> list[float]:
 def _markup_weights(parents: list[int], marks: list[int], titled: list[bool], worth: list[float]) -> list[float]:
     """Each container's weight by its markup and its ancestors'. An ``article`` outranks the ``main`` around it."""
     below = _subtree_sums(parents, worth)
-    signs = _subtree_sums(parents, [title or mark in (Mark.ARTICLE, Mark.MAIN) for title, mark in zip(titled, marks)])
+    signs = _subtree_sums(parents, [title or mark == Mark.MAIN for title, mark in zip(titled, marks)])
+    articles = _subtree_sums(parents, [mark == Mark.ARTICLE for mark in marks])
     places = [Mark.NONE]
     for node in range(1, len(parents)):
         mark, around = marks[node], places[parents[node]]
-        is_wrapper = mark == Mark.SUSPECT and signs[node] and 2 * below[node] > below[0]
+        holds_page = signs[node] or not signs[0] and articles[node] == articles[0] > 0
+        is_wrapper = mark == Mark.SUSPECT and holds_page and 2 * below[node] > below[0]
         if around == Mark.FURNITURE or mark == Mark.NONE or is_wrapper or mark == Mark.HEADER and around != Mark.NONE:
             places.append(around)
         else:

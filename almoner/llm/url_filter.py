@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import bind, or_empty, record, unpack, url_host, url_path
-from almoner.llm.frames import salted_lookup, store
+from almoner.llm.frames import salted_lookup
+from almoner.session import store
 
 LEVELS = ("site", "domain", "suffix")
 
@@ -28,6 +29,10 @@ SPAM_TERMS = "adult bets betting casino cialis jackpot payday pills porn spam vi
 
 # The share of the variance that lies between the members of a level is kept within these limits.
 _CORRELATION_LIMITS = (0.001, 0.5)
+# In estimating that share, members of at least this many pages weigh alike, so that the largest does not decide.
+_FULL_WEIGHT_PAGES = 20.0
+# The closed-form quantile needs a shape above a ninth; raising a smaller one only makes the bound more cautious.
+_SMALLEST_SHAPE = 0.112
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
     z = NormalDist().inv_cdf(probability)
     if z > 0:
         return 1 - beta_quantile(beta, alpha, 1 - probability)
-    var_a, var_b = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
+    var_a, var_b = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(_SMALLEST_SHAPE)))
     mean_a, mean_b = 1 - var_a, 1 - var_b
     margin = mean_a * mean_a - z * z * var_a
     root = margin / (mean_a * mean_b - z * F.sqrt(var_b * margin + var_a * mean_b * mean_b))
@@ -86,24 +91,25 @@ def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
 
 
 def _prior_strength(members: DataFrame, parent: Sequence[str]) -> float:
-    """How many pages a parent's rate is worth to a member, by the method of moments over all members.
+    """How many pages a parent's rate is worth to a member, by the method of moments over all members (Kleinman).
 
     Members of one parent differ by chance, and beyond that by the correlation that is solved for here.
     """
-    pages, bad, squares = F.col("pages"), F.col("bad"), F.col("squares")
+    pages = F.col("pages")
+    rate, weight = F.col("bad") / pages, F.least(pages, F.lit(_FULL_WEIGHT_PAGES))
+    total = F.sum(weight)
+    mean = F.sum(weight * rate) / total
+
+    def expected_spread(share_of_variance: Column) -> Column:
+        weighted = weight * share_of_variance
+        return mean * (1 - mean) * (F.sum(weighted) - F.sum(weight * weighted) / total)
+
     families = members.groupBy(*parent).agg(
-        F.count("*").alias("members"),
-        F.sum(pages).alias("pages"),
-        F.sum(bad).alias("bad"),
-        F.sum(pages * pages).alias("squares"),
-        F.sum(bad * bad / pages).alias("bad_squares"),
+        (F.sum(weight * rate * rate) - total * mean * mean).alias("spread"),
+        expected_spread(1 / pages).alias("by_chance"),
+        expected_spread(F.lit(1.0)).alias("at_most"),
     )
-    variance = bad / pages * (1 - bad / pages)
-    spread, by_chance, at_most = families.agg(
-        F.sum(F.col("bad_squares") - bad * bad / pages),
-        F.sum(variance * (F.col("members") - 1)),
-        F.sum(variance * (pages - squares / pages)),
-    ).first()
+    spread, by_chance, at_most = families.agg(F.sum("spread"), F.sum("by_chance"), F.sum("at_most")).first()
     lowest, highest = _CORRELATION_LIMITS
     can_tell = at_most is not None and at_most - by_chance > 1e-9
     correlation = (spread - by_chance) / (at_most - by_chance) if can_tell else highest

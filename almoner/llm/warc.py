@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.llm.expressions import or_empty
-from almoner.llm.frames import store, with_group_totals
+from almoner.llm.frames import with_group_totals
 from almoner.llm.warc_format import (
     BLANK_LINE,
     GZIP_MAGIC,
@@ -36,6 +36,7 @@ from almoner.llm.warc_format import (
 )
 from almoner.operators.joins import lookup_side
 from almoner.operators.partitions import expand_rows
+from almoner.session import store
 from almoner.sources.tables import file_system_of
 
 FILE_BYTES = 1 << 30
