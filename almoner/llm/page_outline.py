@@ -25,13 +25,13 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # ARIA roles, and words in a class or id, by which authors mark what is not the article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs byline comment comments consent
+    cookie cookies copyright disclaimer disqus foot footer gdpr header legal login masthead menu meta modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe tags teaser toolbar topbar widget""".split()
 )
-# A class that begins so describes the page or its topic, not the element.
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# Names that describe the page or its topic rather than the element, and those of an article's own header.
+_HARMLESS_NAME = re.compile("(category|has|no|tag|with|without)-|(article|entry|post|story)-header$")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits already lie beyond Unicode, and thousands are more than ``int`` accepts.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -64,7 +64,8 @@ class Container:
 
 def _label_and_mark(tag: str, names: str, role: str) -> tuple[str, Mark]:
     spelled = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split())
-    words = {word for parts in spelled if parts and parts[0] not in _QUALIFIERS for word in parts} & _FURNITURE_WORDS
+    words = {word for parts in spelled if not _HARMLESS_NAME.match("-".join(parts)) for word in parts}
+    words &= _FURNITURE_WORDS
     # Long numbers in a name identify the page rather than its template.
     label = ".".join([tag, *sorted(re.sub("[0-9]{3,}", "", names).split())])
     if role in _FURNITURE_ROLES or tag in _FURNITURE_TAGS - {"header"}:

@@ -1,11 +1,12 @@
 """The main text of web pages, by site style trees (after Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree: containers share a node if their parents do and lay
-their children out alike. Where a node looks and reads the same from page to page, it is template.
+The pages of a host are merged into one tree: containers share a node if they have the same place
+under parents that do. Where a node looks and reads the same from page to page, it is template.
 Its importance is measured by entropy, weighed with what the markup says, which is all there is to
 go by on a host of few pages, and the branches far less important than the article are removed.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from almoner.llm.expressions import bind, or_empty, record, url_host
 from almoner.llm.frames import salted_lookup, with_group_totals
-from almoner.llm.page_outline import Mark, Outline, outliner
+from almoner.llm.page_outline import Container, Outline, outliner
+from almoner.llm.page_pruning import Page
 from almoner.operators.joins import fits_broadcast
 from almoner.session import store
 
@@ -25,13 +27,11 @@ from almoner.session import store
 THRESHOLD = 0.7
 # The more styles a node has, the more they count beside its content: by 1 - ATTENUATION ** styles.
 ATTENUATION = 0.9
-# Weights of a container's importance, by where it stands.
-IN_ARTICLE, UNDECIDED, BESIDE_ARTICLE, FURNITURE = 3.0, 1.0, 0.2, 0.0
 
 _PAGES_AT_ONCE = 256
 _OUTLINE = (
-    "site long, layout long, nodes array<long>, styles array<long>, parents array<int>, marks array<tinyint>, "
-    "titled array<boolean>, holders array<int>, texts array<string>, link_shares array<float>"
+    "site long, layout long, nodes array<long>, styles array<long>, parents array<int>, labels array<string>, "
+    "marks array<tinyint>, titled array<boolean>, holders array<int>, texts array<string>, link_shares array<float>"
 )
 
 
@@ -39,18 +39,24 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
 
 
+def _nodes(host: str, containers: list[Container]) -> list[int]:
+    """The node of each container in its site's tree. One without a class or id is known by its neighbours."""
+    children: list[list[str]] = [[] for _ in containers]
+    for container in containers[1:]:
+        children[container.parent].append(container.label)
+    arrangements = [_hash(" ".join(labels)) for labels in children]
+    nodes, earlier = [_hash(host)], Counter()
+    for container in containers[1:]:
+        place = (nodes[container.parent], container.label, "." in container.label or arrangements[container.parent])
+        nodes.append(_hash(f"{place} {earlier[place]}"))
+        earlier[place] += 1
+    return nodes
+
+
 def _describe(host: str, outline: Outline) -> dict:
-    """A page's outline as arrays, each container named by the ``node`` that it has in its site's tree."""
+    """A page's outline as arrays by container and by block."""
     containers = outline.containers
-    labels: list[list[str]] = [[] for _ in containers]
-    places = [0]
-    for container in containers[1:]:
-        places.append(len(labels[container.parent]))
-        labels[container.parent].append(container.label)
-    arrangements = [_hash(" ".join(children)) for children in labels]
-    nodes = [_hash(host)]
-    for container, place in zip(containers[1:], places[1:]):
-        nodes.append(_hash(f"{nodes[container.parent]} {arrangements[container.parent]} {place}"))
+    nodes = _nodes(host, containers)
     holders, texts, link_shares = zip(*outline.blocks) if outline.blocks else ((), (), ())
     return {
         "site": nodes[0],
@@ -58,6 +64,7 @@ def _describe(host: str, outline: Outline) -> dict:
         "nodes": nodes,
         "styles": [_hash(" ".join(container.style)) for container in containers],
         "parents": [container.parent for container in containers],
+        "labels": [container.label for container in containers],
         "marks": [container.mark for container in containers],
         "titled": [container.has_title for container in containers],
         "holders": holders,
@@ -138,76 +145,6 @@ def site_style_trees(outlines: DataFrame) -> DataFrame:
     return nodes.select("site", "node", "n_pages", "n_styles", *(F.round(v, 6).alias(k) for k, v in scores.items()))
 
 
-def _subtree_sums(parents: list[int], values: list[float]) -> list[float]:
-    sums = list(values)
-    for node in range(len(parents) - 1, 0, -1):
-        sums[parents[node]] += sums[node]
-    return sums
-
-
-def _markup_weights(parents: list[int], marks: list[int], titled: list[bool], worth: list[float]) -> list[float]:
-    """Each container's weight by its markup and its ancestors'. An ``article`` outranks the ``main`` around it."""
-    below = _subtree_sums(parents, worth)
-    signs = _subtree_sums(parents, [title or mark == Mark.MAIN for title, mark in zip(titled, marks)])
-    articles = _subtree_sums(parents, [mark == Mark.ARTICLE for mark in marks])
-    places = [Mark.NONE]
-    for node in range(1, len(parents)):
-        mark, around = marks[node], places[parents[node]]
-        holds_page = signs[node] or not signs[0] and articles[node] == articles[0] > 0
-        is_wrapper = mark == Mark.SUSPECT and holds_page and 2 * below[node] > below[0]
-        if around == Mark.FURNITURE or mark == Mark.NONE or is_wrapper or mark == Mark.HEADER and around != Mark.NONE:
-            places.append(around)
-        else:
-            places.append(Mark.FURNITURE if mark >= Mark.HEADER else Mark.ARTICLE if around == Mark.ARTICLE else mark)
-    declared = next((mark for mark in (Mark.ARTICLE, Mark.MAIN) if mark in places), None)
-    elsewhere = UNDECIDED if declared is None else BESIDE_ARTICLE
-    return [{Mark.FURNITURE: FURNITURE, declared: IN_ARTICLE}.get(place, elsewhere) for place in places]
-
-
-def _around_richest(parents: list[int], titled: list[bool], weights: list[float], spine: list[int]) -> list[float]:
-    """Weights where no markup declares the article: it is the least branch with the richest container and a title."""
-    titles = _subtree_sums(parents, [title and weight > FURNITURE for title, weight in zip(titled, weights)])
-    top = next((node for node in spine if titles[node]), spine[0])
-    inside: list[bool] = []
-    for node, parent in enumerate(parents):
-        inside.append(node == top or node > top and inside[parent])
-    own = [node == spine[0] for node in range(len(parents))]
-    for node in range(spine[0] + 1, len(parents)):
-        own[node] = own[parents[node]]
-    elsewhere = BESIDE_ARTICLE if titles[top] else UNDECIDED
-    return [
-        weight and (IN_ARTICLE if in_richest else UNDECIDED if in_branch else elsewhere)
-        for weight, in_richest, in_branch in zip(weights, own, inside)
-    ]
-
-
-def _main_text(page: dict, threshold: float) -> str:
-    parents, holders, texts = page["parents"], page["holders"], page["texts"]
-    chars, worth = [0] * len(parents), [0.0] * len(parents)
-    for holder, text, link_share in zip(holders, texts, page["link_shares"]):
-        chars[holder] += len(text)
-        worth[holder] += len(text) * (1 - link_share) * page["importances"][holder]
-
-    weights = _markup_weights(parents, page["marks"], page["titled"], worth)
-    richest = max(range(len(parents)), key=lambda node: (weights[node] * worth[node], weights[node] * chars[node]))
-    spine = [richest]
-    while spine[-1]:
-        spine.append(parents[spine[-1]])
-    if weights[richest] != IN_ARTICLE:
-        inferred = _around_richest(parents, page["titled"], weights, spine)
-        weights = [weight if weight == IN_ARTICLE else other for weight, other in zip(weights, inferred)]
-
-    # What each container has above the threshold; a branch whose sum is negative is of low importance.
-    cut = threshold * worth[richest] / max(chars[richest], 1)
-    surplus = [weight and weight * value - cut * size for weight, value, size in zip(weights, worth, chars)]
-    branch_surplus, on_spine = _subtree_sums(parents, surplus), set(spine)
-    stays = [True]
-    for node in range(1, len(parents)):
-        matters = weights[node] > FURNITURE and (node in on_spine or branch_surplus[node] >= 0)
-        stays.append(matters and stays[parents[node]])
-    return "\n".join(text for holder, text in zip(holders, texts) if stays[holder] and surplus[holder] >= 0)
-
-
 def _layout_importances(outlines: DataFrame, trees: DataFrame) -> DataFrame:
     """For each distinct ``layout`` of nodes, their ``importances`` in order. Pages of one template share a row."""
     layouts = outlines.select("layout", "nodes").distinct()
@@ -232,4 +169,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
         scored = outlines.join(F.broadcast(layouts), "layout")
     else:
         scored = salted_lookup(outlines, layouts, ["layout"], ["page_id", "url"])
-    return _map_pages(scored, lambda: lambda page: {"text": _main_text(page, threshold)}, "text string")
+
+    def prune(page: dict) -> dict:
+        return {"text": Page(**page).main_text(threshold)}
+
+    return _map_pages(scored.drop("layout"), lambda: prune, "text string")
