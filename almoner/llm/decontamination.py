@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.expressions import ascii_lower, bind, gram_hashes, indices, record, run_at, unpack, words_of
 from almoner.llm.frames import join_documents, text_hash
-from almoner.operators.joins import broadcast_if_small, lookup_side
+from almoner.operators.joins import join_evenly
 from almoner.session import materialize, store
 
 WINDOW_WORDS = 10
@@ -86,15 +86,11 @@ def _scan(docs: DataFrame, fingerprints: DataFrame, widths: Sequence[int], gram_
 
     keys = ["doc_id", "text_hash", "n_words"]
     runs = docs.select("doc_id", text_hash(), unpack(bind(_words(), fingerprinted)))
-    runs = runs.select(*keys, F.explode_outer("runs").alias("run"))
-    known = (F.col("run.fingerprint") == F.col("fingerprint")) & (F.col("run.width") == F.col("width"))
-    is_hit, stands_for_document = F.col("fingerprint").isNotNull(), F.coalesce(F.col("run.first"), F.lit(0)) == 0
-    return (
-        runs.join(lookup_side(fingerprints), known, "left")
-        .where(is_hit | stands_for_document)
-        .groupBy(*keys)
-        .agg(F.collect_set(F.when(is_hit, F.col("run"))).alias("hits"))
-    )
+    known = materialize(fingerprints.withColumn("is_hit", F.lit(True)))
+    joined = join_evenly(runs.select(*keys, F.inline_outer("runs")), known, ["fingerprint", "width"], "left")
+    hit = F.when(F.col("is_hit"), F.struct("fingerprint", "width", "first", "last"))
+    stands_for_document = F.coalesce("first", F.lit(0)) == 0
+    return joined.where(F.col("is_hit") | stands_for_document).groupBy(*keys).agg(F.collect_set(hit).alias("hits"))
 
 
 def _merged_spans(windows: Column) -> Column:
@@ -130,16 +126,12 @@ def find_contamination(
 
     suspects = scanned.where(F.size("hits") > 0).drop("n_words")
     extended = bind(_words(), lambda words: _extend(words, F.col("hits"), max(widths)))
-    confirmed = (
-        join_documents(docs.select("doc_id", "text"), suspects, "inner")
-        .select(F.struct("doc_id", text_hash()).alias("document"), "text", "hits")
-        .select("document", F.inline(extended))
-        .join(broadcast_if_small(items.select("passage", "item_id")), "passage")
-        .groupBy("document")
-        .agg(
-            _merged_spans(F.collect_set(F.struct("start", "width"))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+    windows = join_documents(docs.select("doc_id", "text"), suspects, "inner")
+    windows = windows.select("doc_id", text_hash(), "text", "hits").select("doc_id", "text_hash", F.inline(extended))
+    matches = join_evenly(windows, items.select("passage", "item_id"), ["passage"])
+    confirmed = matches.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+        _merged_spans(F.collect_set(F.struct("start", "width"))).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     found = scanned.withColumn("document", F.struct("doc_id", "text_hash")).join(confirmed, "document", "left")
     lists = (F.coalesce(F.col(name), F.array()).alias(name) for name in ("spans", "item_ids"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from almoner.llm.expressions import bind, or_empty
 from almoner.llm.frames import literal_frame, text_hash
 from almoner.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, EQUIVALENT_SPELLINGS, LICENSES, NOTICE_OPENINGS
-from almoner.operators.joins import lookup_side
+from almoner.operators.joins import join_evenly
+from almoner.session import materialize
 
 # A line may begin with comment marks. A wrapped sentence that resumes with "copyright notice" is no copyright line.
 _COPYRIGHT_LINE = (
@@ -87,10 +88,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     is_whole, matched = F.col("part") == 0, F.col("license_id").isNotNull()
     strictness = F.coalesce(F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0)), F.lit(99))
     verdict = F.struct(F.col("license_id") != ALL_RIGHTS_RESERVED, strictness, "category")
+    keyed = docs.select("doc_id", text_hash(), "text")
+    hashed_parts = keyed.select("doc_id", "text_hash", F.posexplode(hashed).alias("part", "digest"))
     return (
-        docs.select("doc_id", text_hash(), "text")
-        .select("doc_id", "text_hash", F.posexplode(hashed).alias("part", "digest"))
-        .join(lookup_side(digests), "digest", "left")
+        join_evenly(hashed_parts, materialize(digests), ["digest"], "left")
         .where(is_whole | matched)
         .groupBy("doc_id", "text_hash")
         .agg(
