@@ -97,7 +97,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
         outline = outliner()
         return lambda page: _describe(page["host"], outline(page["html"]))
 
-    html = or_empty(F.col("html"))
+    html = F.make_valid_utf8(or_empty(F.col("html")))
     # A page without a host is a site of its own.
     host = F.coalesce(F.nullif(url_host(F.col("url")), F.lit("")), F.concat(F.lit("/"), F.xxhash64(html)))
     return _map_pages(pages.select("page_id", "url", host.alias("host"), html.alias("html")), prepare, _OUTLINE)
