@@ -6,19 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.features.assembly import FEATURES
+from almoner.features.assembly import FEATURES, feature_names
 from almoner.session import materialize
 
 # A hash of the key, which puts the rows in a repeatable random order.
 DRAW = "draw"
 MAX_SHARD_ROWS = 250_000
+MAX_SHARD_BYTES = 16 << 20
 # About as many rows as a task could work through in the time that it takes to launch one.
 _LAUNCH_COST_ROWS = 500
 
 
-def shard_count(rows: int) -> int:
+def shard_count(rows: int, width: int = 1) -> int:
     """How many tasks should share each pass: the square root balances launching them against their work."""
-    return max(2, round(math.sqrt(rows / _LAUNCH_COST_ROWS)), math.ceil(rows / MAX_SHARD_ROWS))
+    needed = max(rows / MAX_SHARD_ROWS, 8 * rows * width / MAX_SHARD_BYTES)
+    return max(2, round(math.sqrt(rows / _LAUNCH_COST_ROWS)), math.ceil(needed))
 
 
 def training_set(df: DataFrame, key: Sequence[str], label: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +34,7 @@ def training_set(df: DataFrame, key: Sequence[str], label: Column, keep: Sequenc
         raise ValueError("there are no labelled rows to learn from")
     shuffled = (
         df.select(F.struct(*key).alias("_key"), FEATURES, label.cast("double").alias("label"), *keep)
-        .repartition(shard_count(rows), "_key")
+        .repartition(shard_count(rows, len(feature_names(df))), "_key")
         .withColumn(DRAW, F.xxhash64("_key"))
         .sortWithinPartitions(DRAW, "_key")
     )

@@ -66,6 +66,15 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while it is read again and again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
     """``work`` on every item, side by side, so that one's many short Spark jobs fill the gaps between another's."""
     with ThreadPoolExecutor(at_once or len(items)) as pool:

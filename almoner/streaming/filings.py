@@ -14,6 +14,7 @@ from almoner.filings.roster import Roster
 from almoner.filings.service import OK, PERIOD_KEYS, ein_of, parse_answers, recent_run, record_value
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import split_by
+from almoner.session import cached
 from almoner.sinks.stored import KeyedTable
 from almoner.sinks.warehouse import Warehouse
 from almoner.streaming.runner import store_batches
@@ -35,12 +36,10 @@ def load_landed_filings(files: DataFrame, roster: Roster, warehouse: Warehouse)
     columns = ("file_path", "org_id", "object_id", "ein", "status", "name", "fiscal_year", *_FIGURES, "landed_at")
 
     def store(batch: DataFrame, label: str) -> None:
-        usable, unusable = split_by(batch.persist(), has_status(*USABLE))
-        try:
+        usable, unusable = split_by(batch, has_status(*USABLE))
+        with cached(batch):
             quarantine.append(unusable.select("file_path", "landed_at", "status", "failed_sections"), label)
             target.append(roster.match(usable).select(*columns), label)
-        finally:
-            batch.unpersist()
 
     returns = parse_returns(with_object_id(files), pick("ein", "name", "fiscal_year", *_FIGURES))
     return store_batches(returns, store, f"{target.path}/_progress")
