@@ -25,10 +25,13 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # ARIA roles, and words in a class or id, by which authors mark what is not the article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs byline comment comments consent
-    cookie cookies copyright disclaimer disqus foot footer gdpr header legal login masthead menu meta modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags teaser toolbar topbar widget""".split()
+    """ad ads adsense alert aside byline consent copyright cta disclaimer discussion disqus foot gdpr header legal login
+    masthead meta modal navigation notice overlay pager pagination popup promo rail recommended replies reply responses
+    search share sharing side signup social subscribe tags teaser toolbar topbar trending""".split()
+)
+# These also count inside a longer word.
+_FURNITURE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav(bar|$)|newsletter|related|sidebar|sponsor|widget"
 )
 # Names that describe the page or its topic rather than the element, and those of an article's own header.
 _HARMLESS_NAME = re.compile("(category|has|no|tag|with|without)-|(article|entry|post|story)-header$")
@@ -65,7 +68,7 @@ class Container:
 def _label_and_mark(tag: str, names: str, role: str) -> tuple[str, Mark]:
     spelled = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split())
     words = {word for parts in spelled if not _HARMLESS_NAME.match("-".join(parts)) for word in parts}
-    words &= _FURNITURE_WORDS
+    words = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
     # Long numbers in a name identify the page rather than its template.
     label = ".".join([tag, *sorted(re.sub("[0-9]{3,}", "", names).split())])
     if role in _FURNITURE_ROLES or tag in _FURNITURE_TAGS - {"header"}:

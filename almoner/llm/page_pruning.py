@@ -57,16 +57,20 @@ class Page:
         page_headers = self._marked(Mark.HEADER) - in_articles - self._branches(mains)
         return self._branches(self._marked(Mark.FURNITURE) | suspects | nested | page_headers)
 
-    def _afterthoughts(self, spine: list[int]) -> set[int]:
-        """Divisions that follow one with the running text and are of another kind, such as unmarked comments."""
-        blocks = self._own_sums(1 for _ in self.holders)[spine[0]]
-        bodies = {self.parents[node]: node for node in spine[blocks < 2 :] if self.labels[node].startswith("div")}
-        return self._branches(
-            node
-            for node, (parent, label) in enumerate(zip(self.parents, self.labels))
-            if node > bodies.get(parent, node) and label.startswith(("div", "section"))
-            if label != self.labels[bodies[parent]]
-        )
+    def _afterthoughts(self, spine: list[int], chars: list[float]) -> set[int]:
+        """Divisions that follow one with the running text and neither are named nor read like it, such as comments."""
+        blocks, below = self._own_sums(1 for _ in self.holders), self._branch_sums(chars)
+        usual_block = chars[spine[0]] / max(blocks[spine[0]], 1)
+        holding_text = spine if blocks[spine[0]] > 1 else spine[1:]
+        bodies = {self.parents[node]: node for node in holding_text if self.labels[node].startswith("div")}
+
+        def continues(node: int) -> bool:
+            reads_alike = 2 * chars[node] > max(below[node], usual_block * blocks[node])
+            return reads_alike or self.labels[node] == self.labels[bodies[self.parents[node]]] != "div"
+
+        later = (node for node, parent in enumerate(self.parents) if node > bodies.get(parent, node))
+        divisions = (node for node in later if self.labels[node].startswith(("div", "section")))
+        return self._branches(node for node in divisions if not continues(node))
 
     def _weights(self, worth: list[float], chars: list[float]) -> tuple[list[float], list[int]]:
         """Each container's weight, and the spine: the way up from the richest container to the page.
@@ -89,7 +93,7 @@ class Page:
         spine = [max(nodes, key=lambda node: (richness[node], at_first[node] * chars[node]))]
         while spine[-1]:
             spine.append(self.parents[spine[-1]])
-        after = self._afterthoughts(spine)
+        after = self._afterthoughts(spine, chars)
         if spine[0] in declared:
             return weigh(declared - after, set()), spine
         top = next((node for node in spine if titles[node] and not self.labels[node].startswith("section")), 0)
