@@ -1,38 +1,43 @@
 """Near-duplicate documents by SimHash."""
 
+import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from xxhash import xxh64_digest
 
 from almoner.llm.components import component_roots
-from almoner.llm.expressions import ascii_lower, bind, indices, run_at, words_of
+from almoner.llm.expressions import or_empty
 from almoner.llm.frames import join_documents, salted_lookup, spare_name, text_hash, with_group_totals
 from almoner.llm.pigeonhole import BITS, hamming_links
 from almoner.session import store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-_VOTES_AT_ONCE = np.iinfo(np.uint16).max
+HASH_SEED = 42
 
+# A stretch of whole words, short enough for its votes to be counted in 16 bits.
+_STRETCH = re.compile(rb"(?s).{1,100000}\S*")
 
-def _shingle_hashes(words: Column, length: int) -> Column:
-    count = F.greatest(F.size(words) - (length - 1), F.least(F.size(words), F.lit(1)))
-    return F.transform(indices(count), lambda start: F.xxhash64(F.concat_ws(" ", *run_at(words, start, length))))
 
-
-def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
-    """For each list, the number whose bits are those set in more than half of its hashes."""
-    octets, bounds = hashes.values.to_numpy().view(np.uint8).reshape(-1, 8), hashes.offsets.to_numpy()
-    votes = np.zeros((len(hashes), BITS), np.int64)
-    for row, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-        for first in range(start, end, _VOTES_AT_ONCE):
-            bits = np.unpackbits(octets[first : min(first + _VOTES_AT_ONCE, end)])
-            votes[row] += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > np.diff(bounds)[:, None]).view(np.int64)
+def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The signed number whose bits are those set in more than half of the hashes of a UTF-8 text's shingles."""
+    votes, voters, words = np.zeros(BITS, np.int64), 0, []
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
+        hashes = np.frombuffer(b"".join(map(xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8)
+        bits = np.unpackbits(hashes).reshape(-1, BITS)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        voters += len(bits)
+    if words and not voters:
+        return int.from_bytes(xxh64_digest(b" ".join(words), HASH_SEED), signed=True)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -41,14 +46,14 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     Each shingle of the whole text votes with its XXH64, as often as it occurs; ASCII case does not
     count. A text of fewer words is one shingle, and a null or wordless one has fingerprint 0.
     """
-    hashes = bind(words_of(ascii_lower(F.col("text"))), lambda words: _shingle_hashes(words, shingle_words))
-    hashed = docs.select("doc_id", text_hash(), hashes.alias("hashes"))
+    texts = docs.select("doc_id", text_hash(), or_empty(F.col("text")).cast("binary").alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(_majority_bits(batch["hashes"])))
+            prints = pa.array((simhash(text.as_py(), shingle_words) for text in batch["text"]), pa.int64())
+            yield batch.drop_columns("text").append_column("fingerprint", prints)
 
-    return hashed.mapInArrow(vote, StructType([*hashed.schema.fields[:-1], StructField("fingerprint", LongType())]))
+    return texts.mapInArrow(vote, StructType([*texts.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
