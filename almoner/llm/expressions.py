@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is just the space and the five ASCII controls from tab to carriage return.
+SPACED_WORD = r"\S+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

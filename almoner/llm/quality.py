@@ -4,7 +4,7 @@ Texts are read once. Policies, their comparison and the worth of each rule are t
 on the ledger, and changed thresholds need only its measurements. Everything here is Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant
-from almoner.llm.expressions import SPACED_WORD, bind, gram_hashes, indices, or_empty, record, run_at, unpack, words_of
+from almoner.llm.expressions import SPACED_WORD, bind, gram_hashes, or_empty, record, run_at, unpack, words_of
 from almoner.llm.frames import spare_name
 
 PHRASE_WORDS = 5
@@ -79,29 +79,38 @@ def _length_without(text: Column, char_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"{char_class}+", ""))
 
 
+def _twinned(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The values that, once sorted, stand next to one that is the ``same``."""
+
+    def keep(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1)))
+
+    return bind(F.sort_array(values), keep)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a phrase that the text holds more than once.
 
-    Hashes clear most texts; in the others, sorting the phrases themselves puts equal ones side by side.
+    Hashes clear most texts, and most phrases of the others; the rest are compared word for word.
     """
-    n_phrases = F.size(words) - (PHRASE_WORDS - 1)
 
     def phrase_at(start: Column) -> Column:
         return record(phrase=F.concat_ws(" ", *run_at(words, start, PHRASE_WORDS)), start=start)
 
-    def repeated_starts(phrases: Column) -> Column:
-        def has_twin(own: Column, index: Column) -> Column:
-            return own["phrase"].isin(F.get(phrases, index - 1)["phrase"], F.get(phrases, index + 1)["phrase"])
-
-        return F.sort_array(F.filter(phrases, has_twin)["start"])
-
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    in_order = F.sort_array(F.transform(indices(n_phrases), phrase_at))
-    may_repeat = F.size(F.array_distinct(gram_hashes(words, PHRASE_WORDS))) < n_phrases
-    return F.when(may_repeat, bind(bind(in_order, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # With half a hash above each start, plain numbers sort the phrases.
+        tagged = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32).bitwiseOR(start))
+        suspects = _twinned(tagged, lambda own, other: F.shiftright(own.bitwiseXOR(other), 32) == 0)
+        phrases = F.transform(suspects, lambda suspect: phrase_at(suspect.bitwiseAND(2**31 - 1).cast("int")))
+        repeated = _twinned(phrases, lambda own, other: own["phrase"] == other["phrase"])
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, bind(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+    return bind(gram_hashes(words, PHRASE_WORDS), count)
 
 
 def measurements(text: Column, insults: Sequence[str] = INSULTS) -> Column:
