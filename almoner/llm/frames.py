@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Reading tables of texts, and joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant, named
 from almoner.operators.joins import lookup_side
+from almoner.sources.tables import read_table
 
+_SMALL_TABLE_BYTES = 64 << 20
 _SALT = "_salt"
 # Several salts per partition even out the chance that two of a hot key's shares meet in one task.
 _SALTS_PER_PARTITION = 4
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table of texts. A small one in fewer files than there are cores is dealt out, so that all can work."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = table.inputFiles()
+    if not 0 < len(files) < cores:
+        return table
+    size = sum(file["length"] for file in spark.read.format("binaryFile").load(files).select("length").take(cores))
+    return table.repartition(cores) if size <= _SMALL_TABLE_BYTES else table
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> DataFrame:
     """A table of settings, carried inside the plan. ``fields`` is written like ``name: string, size: int``."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{fields}>>")))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from almoner.llm.frames import shuffle_partitions
 from almoner.llm.genetic import Island
-from almoner.llm.tokens import SEQUENCE_TOKENS
+from almoner.llm.tokens import SEQUENCE_TOKENS, tokenize_pieces
 from almoner.session import store
 
 _MEMBER = "pool long, island int, lengths array<int>, packing array<int>, n_bins int"
@@ -111,6 +111,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, search: Se
     return packed.union(alone).select("row.*", "sequence_id", "offset")
 
 
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack documents, with ``ids_crc32`` in place of each piece's ids, so that no token is stored."""
+    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: ``n_tokens``, its ``ids`` end to end, and its ``pieces`` in order, for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))

@@ -15,7 +15,7 @@ from almoner.llm import (
     url_filter,
     warc,
 )
-from almoner.llm.tokens import tokenize_pieces
+from almoner.llm.frames import read_texts
 from almoner.llm.url_filter import UrlRule
 from almoner.session import store, work_folder
 from almoner.sources.tables import read_table
@@ -28,18 +28,6 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
-_SMALL_TABLE_BYTES = 64 << 20
-
-
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table of texts. A small one in fewer files than there are cores is dealt out, so that all can work."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if not 0 < len(files) < cores:
-        return table
-    size = sum(file["length"] for file in spark.read.format("binaryFile").load(files).select("length").take(cores))
-    return table.repartition(cores) if size <= _SMALL_TABLE_BYTES else table
-
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, storing equal payloads once, and list the records as read back."""
@@ -54,14 +42,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    return packing.pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_texts(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, and a checksum of its token ids."""
+    return packing.packing_plan(read_texts(spark, data_dir, "documents"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
