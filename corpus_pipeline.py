@@ -7,7 +7,8 @@ written as Parquet to the shared folder. All but the last return the columns the
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.llm.decontamination import drop_contaminated
-from almoner.llm.plans import packing_plan, read_texts
+from almoner.llm.frames import read_texts
+from almoner.llm.packing import packing_plan
 from almoner.llm.quality import keep_passing
 from almoner.llm.simhash import drop_near_duplicates
 from almoner.session import store
