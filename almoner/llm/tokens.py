@@ -3,8 +3,8 @@
 import json
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +22,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _CACHED_WORD_BYTES = 40
+_WORDS_PER_CALL = 500
 
 # Control characters, the space, and the bytes with which Unicode's other spaces begin in UTF-8.
 _VISIBLE_BYTE = rb"[^\x00-\x20\xc2\xe1\xe2\xe3]"
@@ -83,7 +84,7 @@ class Encoder:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_together(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _encode_together(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of the short words that begin with a single space, which can be strung together for one call."""
         spaced = list(filter(_SHORT_SPACED_WORD.fullmatch, words))
         joined = b"".join(spaced)
@@ -97,10 +98,13 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
         missing = [word for word, ids in zip(words, found) if ids is None]
-        fresh = self._encode_together(missing)
+        fresh = {}
+        for some in batched(missing, _WORDS_PER_CALL):
+            fresh |= self._encode_together(some)
         fresh |= {word: self._ids(word).tobytes() for word in missing if word not in fresh}
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            # Frequent words tend to be met first.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
         self._known.update(entry for entry in fresh.items() if len(entry[0]) <= _CACHED_WORD_BYTES)
         return [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
 
