@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from almoner.filings.current import AMENDMENT_RANK, CURRENT_COLUMNS, PERIOD_KEY
 from almoner.filings.documents import ArchiveStore, DocumentStore, FileStore
 from almoner.filings.roster import Roster, read_index_files
-from almoner.filings.service import NO_FILINGS, OK, SERVICE_URL, Layout, fetch_documents, read_layout
+from almoner.filings.service import (
+    NO_FILINGS,
+    OK,
+    SERVICE_URL,
+    TARGET_TYPES,
+    Layout,
+    fetch_documents,
+    layout_fields,
+    read_layout,
+)
 from almoner.filings.staging import FieldWidths, StagedReturns, stage_api_filings
 from almoner.operators.joins import drop_listed
 from almoner.operators.rows import split_by
@@ -159,6 +168,8 @@ def load_api_year(
     _check_years([year])
     target, layout, settles = warehouse.table(API_FILINGS), inputs.layout(), F.col("outcome").isin(OK, NO_FILINGS)
     run_no, settled = next(number for number in count(1) if not target.has(f"{_label(year)}.{number}")), None
+    if fields is None and (unused := [name for name in layout_fields(layout) if name not in TARGET_TYPES]):
+        log.warning("the sheet's fields %s are loaded only if their widths are declared", unused)
     if run_no > 1:
         settled = target.attached("answers", lambda label: label.startswith(f"{_label(year)}.")).where(settles)
 
