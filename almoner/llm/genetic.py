@@ -95,11 +95,37 @@ class Island:
         dissolved = self._draw(self.capacity - self.loads(packing) + 1, DISSOLVED_BINS)
         return self._repair(np.where(np.isin(packing, dissolved), UNPLACED, packing))
 
+    def _exactly_filled(self) -> np.ndarray:
+        """Full bins, each begun with the longest piece left and closed by one or two; other pieces stay unplaced."""
+        packing, n_bins = np.full(len(self.lengths), UNPLACED), 0
+        left = np.bincount(self.lengths, minlength=self.capacity + 1)
+        by_length, firsts = self._longest_first(packing)[::-1], np.cumsum(left) - left
+
+        def next_length(room: int) -> int:
+            closing = left[: room + 1] * left[room::-1] if room < self.capacity else np.zeros(1)
+            if left[room] or not closing.any():
+                return int(np.flatnonzero(left[: room + 1]).max(initial=0))
+            return int(closing.argmax())
+
+        while left.any():
+            room, members = self.capacity, []
+            while length := next_length(room):
+                left[length] -= 1
+                room -= length
+                members.append(by_length[firsts[length] + left[length]])
+            if not room:
+                packing[members], n_bins = n_bins, n_bins + 1
+        return packing
+
     def founders(self) -> list[np.ndarray]:
-        """Best-fit decreasing, which the result therefore never falls behind, and best fit in random orders."""
+        """Best-fit decreasing and, unless that is provably optimal, random orders and a stock of full bins."""
         empty = np.full(len(self.lengths), UNPLACED)
-        orders = [self._longest_first(empty), *(self.random.permutation(len(empty)) for _ in range(POPULATION - 1))]
-        return [self.best_fit(empty, order) for order in orders]
+        decreasing = self.best_fit(empty, self._longest_first(empty))
+        if decreasing.max() + 1 == self.fewest_bins():
+            return [decreasing]
+        shuffled = [self.best_fit(empty, self.random.permutation(len(empty))) for _ in range(POPULATION - 2)]
+        stocked = self._exactly_filled()
+        return [decreasing, *shuffled, self.best_fit(stocked, self._longest_first(stocked))]
 
     def evolve(self, packings: list[np.ndarray], generations: int) -> list[np.ndarray]:
         """The population, fittest first, after so many children, or as soon as one is provably optimal."""

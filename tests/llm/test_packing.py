@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almoner.llm import plans
-from almoner.llm.genetic import Island
-from almoner.llm.packing import Search, assemble_sequences, pack_pieces
+from almoner.llm.genetic import UNPLACED, Island
+from almoner.llm.packing import Search, assemble_sequences, pack_pieces, packing_plan
 from almoner.llm.tokens import Encoder, tokenize_pieces
 from almoner.operators.bounded import small_frame
 from tests.llm import plain
@@ -50,13 +50,21 @@ def test_encoding_word_by_word_changes_no_id(encoder_and_tokenizer, texts):
 def test_every_move_gives_a_valid_packing(lengths, seed):
     island = Island(np.array(lengths), 20, np.random.default_rng(seed))
     founders = island.founders()
-    child = island.crossover(founders[1], founders[0])
+    shuffled = island.best_fit(np.full(len(lengths), UNPLACED), island.random.permutation(len(lengths)))
+    child = island.crossover(shuffled, founders[0])
     for packing in (*founders, child, island.mutate(child)):
         loads = island.loads(packing)
         assert packing.min() == 0 and loads.sum() == sum(lengths) and 0 < loads.min() <= loads.max() <= 20
     assert island.fewest_bins() <= island.rank(island.evolve(founders, 5)[0])[0] <= island.rank(founders[0])[0]
 
 
+def test_evolution_improves_on_every_founder():
+    island = Island(np.random.default_rng(0).integers(300, 900, 8000), 2048, np.random.default_rng(0))
+    founders = island.founders()
+    best_founder, evolved = min(map(island.rank, founders)), island.rank(island.evolve(founders, 120)[0])
+    assert evolved[0] <= island.fewest_bins() + 1 < best_founder[0]
+
+
 def test_the_search_beats_best_fit_decreasing(spark):
     lengths = triplets(40)
     start = Island(np.array(lengths), 1000, np.random.default_rng(0)).founders()[0].max() + 1
@@ -90,7 +98,7 @@ def test_sequences_give_back_every_piece(spark):
 
 
 def test_empty_table(spark):
-    assert plans.packing_plan(documents(spark, [])).count() == 0
+    assert packing_plan(documents(spark, [])).count() == 0
 
 
 def test_whole_table_reaches_the_lower_bound(spark, data_dir):
