@@ -1,7 +1,8 @@
 """XML text parsed once, by Spark, into a struct that holds only the elements asked for."""
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,11 @@ _ENDS_WITH_ITS_ROOT = r"^\uFEFF?(?:<\?xml[^>]*>)?\s*<([^\s/>!?]++)[^>]*(?<!/)>[^
 _PROLOG = r"(?s)^\uFEFF?(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
 _MARKUP = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 
-_CDATA = r"(?s:<!\[CDATA\[.*?]]>)"
+_CDATA = r"!\[CDATA\[(?s:.*?)]]>"
 _PREFIX = r"(?:[^\s/>=:<]++:)?+"
 _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
-# What stands before and after a name. A tag's further attributes are found by going on from the last match.
-_AROUND_ELEMENT = (rf"</?+{_PREFIX}", r"[\s/>]")
-_AROUND_ATTRIBUTE = (
-    rf"(?:<[^\s/>!?]++|\G{_ATTRIBUTE_VALUE})(?>\s++[^\s/>=]++{_ATTRIBUTE_VALUE})*?\s++{_PREFIX}",
-    r"\s*=",
-)
+# A tag's further attributes are found by going on from the last match.
+_BEFORE_ATTRIBUTE = rf"(?:<[^\s/>!?]++|\G{_ATTRIBUTE_VALUE})(?>\s++[^\s/>=]++{_ATTRIBUTE_VALUE})*?\s++{_PREFIX}"
 
 
 def _field_names(names: Iterable[str]) -> dict[str, str]:
@@ -64,22 +61,42 @@ def _named_fields(data_type: DataType) -> Iterator[StructField]:
             yield from (field, *_named_fields(field.dataType))
 
 
-def _with_exact_names(text: Column, schema: StructType) -> Column:
-    """Rename what differs from a wanted name only by case, which ``from_xml`` ignores in a default session."""
+def _any_of(names: Iterable[str]) -> str:
+    """A pattern for the names that tries only those with the right first letter."""
+    groups = groupby(sorted(names), lambda name: name[0])
+    branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(name[1:]) for name in group)})" for first, group in groups)
+    return f"(?:{'|'.join(branches)})"
+
+
+def _repeat_element_name(text: Column, name: str, times: int) -> Column:
+    return F.regexp_replace(text, rf"<(?:({_CDATA})|(/?+{_PREFIX})({name})(?=[\s/>]))", "<$1$2" + "$3" * times)
 
-    def repeat(text: Column, around: tuple[str, str], name: str, times: int) -> Column:
-        return F.regexp_replace(text, f"({_CDATA})|({around[0]})({name})(?={around[1]})", "$1$2" + "$3" * times)
 
-    field_names = {field.metadata["step"]: field.name for field in _named_fields(schema)}
-    for around, mark in ((_AROUND_ELEMENT, ""), (_AROUND_ATTRIBUTE, "_")):
-        steps = [step for step in field_names if step.startswith("_") == bool(mark) and step != mark]
-        copies = {step.removeprefix(mark): field_names[step].count(step.removeprefix(mark)) for step in steps}
-        if copies:
-            wanted = "|".join(map(re.escape, copies))
-            text = repeat(text, around, f"(?!(?:{wanted}){around[1]})(?iu:{wanted})", max(copies.values()) + 1)
+def _repeat_attribute_name(text: Column, name: str, times: int) -> Column:
+    return F.regexp_replace(text, rf"(<{_CDATA})|({_BEFORE_ATTRIBUTE})({name})(?=\s*=)", "$1$2" + "$3" * times)
+
+
+def _with_exact_names(text: Column, schema: StructType) -> Column:
+    """Rename what differs from a wanted name only by case, which ``from_xml`` ignores in a default session."""
+    elements, attributes = {}, {}
+    for field in _named_fields(schema):
+        name = field.metadata["step"].removeprefix("_")
+        if name:
+            (attributes if field.name.startswith("_") else elements)[name] = field.name.count(name)
+
+    def renamed(text: Column, copies: dict[str, int], repeat: Callable[[Column, str, int], Column]) -> Column:
+        text = repeat(text, rf"(?!{_any_of(copies)}[\s/>=])(?iu:{_any_of(copies)})", max(copies.values()) + 1)
         for name, times in copies.items():
-            text = repeat(text, around, re.escape(name), times) if times > 1 else text
-    return text
+            text = repeat(text, re.escape(name), times) if times > 1 else text
+        return text
+
+    if attributes:
+        # Looking back from each equals sign clears most documents far sooner than reading their tags does.
+        wanted = "|".join(map(re.escape, attributes))
+        is_doubtful = text.rlike(rf"=(?:(?<=\s=)|(?<=(?iu:{wanted})=)(?<!\s(?:{wanted})=))")
+        needs_renaming = is_doubtful | F.lit(max(attributes.values()) > 1)
+        text = F.when(needs_renaming, renamed(text, attributes, _repeat_attribute_name)).otherwise(text)
+    return renamed(text, elements, _repeat_element_name) if elements else text
 
 
 def _nothing_follows_root(text: Column) -> Column:
