@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from almoner.llm import quality
 from almoner.llm.frames import salted_lookup, with_group_totals
+from almoner.llm.packing import assemble_sequences, pack_pieces
+from almoner.llm.sharding import ShardTable, write_shards
+from almoner.llm.style_tree import extract_main_text
+from almoner.llm.tokens import tokenize_pieces
 from almoner.session import session_setting, store
 from almoner.sources.tables import read_table
 from tests.llm import plain
@@ -38,6 +42,15 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir):
         assert store(stage(spark, store(docs.limit(0), "empty"), data_dir), name).count() == 0
 
 
+def test_the_operators_compose_from_pages_to_sharded_sequences(spark, small_data_dir, tmp_path):
+    articles = extract_main_text(read_table(spark, small_data_dir, "pages")).withColumnRenamed("page_id", "doc_id")
+    passing = store(quality.keep_passing(articles), "passing")
+    sequences = assemble_sequences(pack_pieces(tokenize_pieces(passing)))
+    written = write_shards(sequences, str(tmp_path / "sequences"), ShardTable.even(4), key="sequence_id")
+    expected = sum(piece[3] for row in passing.collect() for piece in plain.pieces(row.doc_id, row.text))
+    assert sum(len(row.ids) for row in written.collect()) == 4 * expected > 0
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(8000).selectExpr("id", "CASE WHEN id = 1 THEN NULL WHEN id < 10 THEN id ELSE 0 END AS key")
     table = spark.range(5).selectExpr("id AS key", "IF(id = 0, 7991, 1) AS size")
