@@ -1,15 +1,26 @@
 """Finding licences by the digest of their canonical text, in Spark SQL alone.
 
-A match is exact: a whole document, paragraph or line has to be a known text, apart from what
-``canonical_lines`` removes. A text that merely talks about a licence, or alters it, is not one.
+A match is exact: a whole document, run of paragraphs, paragraph or line has to be a known text, apart
+from what ``canonical_lines`` removes and from the holder's name. A text that merely talks about a
+licence, or alters it, is not one.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import bind, or_empty
 from almoner.llm.frames import literal_frame, text_hash
-from almoner.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, EQUIVALENT_SPELLINGS, LICENSES, NOTICE_OPENINGS
+from almoner.llm.license_catalog import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    EQUIVALENT_SPELLINGS,
+    FIRST_AND_LAST_WORDS,
+    LICENSES,
+    LONG_LICENSE_DIGESTS,
+    NOTICE_OPENINGS,
+)
 from almoner.operators.joins import join_evenly
 from almoner.session import materialize
 
@@ -22,6 +33,15 @@ _COPYRIGHT_LINE = (
 )
 _LIST_MARKER = r"\n[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}[.)]|[a-z]\))(?=[ \t])"
 _RESERVATION = "allrightsreserved"
+# The short licences that disclaim liability in these words let each holder put a name into three places.
+_DISCLAIMER = "innoeventshall"
+_NAMED_HOLDERS = {
+    "(?:neitherthenames?of.{1,160}?may|thenames?of.{1,120}?maynot)beusedtoendorse": "nonamemaybeusedtoendorse",
+    "softwareisprovidedby.{1,120}?asisandany": "softwareisprovidedasisandany",
+    f"{_DISCLAIMER}.{{1,120}}?beliable": f"{_DISCLAIMER}anyonebeliable",
+}
+# In letters and digits; no known licence is longer.
+_LONGEST_LICENSE = 30_000
 
 
 def canonical_lines(text: Column) -> Column:
@@ -37,10 +57,14 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """SHA-256 whatever the line breaks; a reservation of rights counts only where it is all there is."""
+    """SHA-256 whatever the line breaks and the holder; a reservation of rights counts only where it is all there is."""
 
     def hashed(joined: Column) -> Column:
-        return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(F.replace(joined, F.lit(_RESERVATION))), 256)
+        anonymous = joined
+        for place, wording in _NAMED_HOLDERS.items():
+            anonymous = F.regexp_replace(anonymous, place, wording)
+        terms = F.replace(F.when(joined.contains(_DISCLAIMER), anonymous).otherwise(joined), F.lit(_RESERVATION))
+        return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(terms), 256)
 
     return bind(F.replace(lines, F.lit("\n")), hashed)
 
@@ -50,6 +74,21 @@ def canonical_digest(text: Column) -> Column:
     return _digest(canonical_lines(text))
 
 
+def _excerpts(lines: Column) -> Column:
+    """Every stretch from a licence's first words to its last ones, where those end a paragraph."""
+
+    def cut(paragraphs: Column) -> Column:
+        def between(*ends: str) -> Column:
+            first, last = (re.sub("[^a-z0-9]", "", words.lower()) for words in ends)
+            pattern = F.lit(rf"{first}.{{1,{_LONGEST_LICENSE}}}?{last}(?= |\z)")
+            return F.when(paragraphs.contains(first), F.regexp_extract_all(paragraphs, pattern, 0)).otherwise(F.array())
+
+        found = F.concat(*(between(*ends) for ends in FIRST_AND_LAST_WORDS))
+        return F.transform(found, lambda excerpt: F.replace(excerpt, F.lit(" ")))
+
+    return bind(F.replace(F.replace(lines, F.lit("\n\n"), F.lit(" ")), F.lit("\n")), cut)
+
+
 def standard_licenses(spark: SparkSession) -> DataFrame:
     """``license_id``, ``category`` and ``text``: each standard text with and without its title, and each notice."""
     rows = (
@@ -68,21 +107,33 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, rows, fields).select("license_id", "category", F.explode(texts).alias("text"))
 
 
+def _digested(known: DataFrame) -> DataFrame:
+    digest = F.col("digest") if "digest" in known.columns else canonical_digest(F.col("text")).alias("digest")
+    return known.select("license_id", "category", digest)
+
+
+def standard_digests(spark: SparkSession) -> DataFrame:
+    """``license_id``, ``category`` and ``digest`` of the standard texts and notices, and of the long licences."""
+    rows = (dict(zip(("license_id", "category", "digest"), entry)) for entry in LONG_LICENSE_DIGESTS)
+    listed = literal_frame(spark, rows, "license_id: string, category: string, digest: string")
+    return _digested(standard_licenses(spark)).unionByName(listed)
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The ``known`` licences (``license_id``, ``category``, ``text``) that each document is or states.
+    """The ``known`` licences (``license_id``, ``category``, ``digest`` or ``text``) that each document is or states.
 
     Returns ``doc_id``, the whole text's ``canonical_digest``, ``is_license_text`` if that is a known
     one, the sorted ``licenses``, and the most restrictive ``category``, or ``unknown``. "All rights
     reserved" decides the category only where nothing grants any. Null and empty texts match nothing,
     rows equal in id and text give one row, and other columns are ignored.
     """
-    known = standard_licenses(docs.sparkSession) if known is None else known
-    digests = known.select(canonical_digest(F.col("text")).alias("digest"), "license_id", "category")
+    digests = standard_digests(docs.sparkSession) if known is None else _digested(known)
     digests = digests.where(F.col("digest") != _digest(F.lit(""))).dropna(subset="license_id").distinct()
 
     def parts(lines: Column) -> Column:
         # The whole text comes first, and is not hashed again where it is a single paragraph.
-        return F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n")))
+        smaller = _excerpts(lines), F.split(lines, "\n\n"), F.split(lines, "\n")
+        return F.array_distinct(F.concat(F.array(lines), *smaller))
 
     hashed = F.transform(bind(canonical_lines(F.col("text")), parts), _digest)
     is_whole, matched = F.col("part") == 0, F.col("license_id").isNotNull()

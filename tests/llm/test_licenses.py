@@ -1,10 +1,13 @@
 """Licence scans. The copyright holders named here are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from almoner.llm import plans
-from almoner.llm.license_catalog import ALL_RIGHTS_RESERVED, LICENSES, MIT_TEXT
-from almoner.llm.licenses import canonical_digest, scan_licenses, standard_licenses
+from almoner.llm.license_catalog import ALL_RIGHTS_RESERVED, LICENSES, LONG_LICENSE_DIGESTS, MIT_TEXT
+from almoner.llm.licenses import canonical_digest, scan_licenses, standard_digests
 from almoner.operators.bounded import small_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import apply_to, plan_of, table_records
@@ -17,6 +20,15 @@ NOTICES = {
     "All rights reserved.": ALL_RIGHTS_RESERVED,
 }
 
+# The published texts that Debian and its relatives install, and their identifiers.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def scan(spark, texts, known=None):
     return sorted(scan_licenses(documents(spark, enumerate(texts)), known).collect())
@@ -37,10 +49,9 @@ def test_what_does_not_change_a_licence_does_not_change_its_digest(spark):
 
 
 def test_no_digest_names_two_licences(spark):
-    digests = standard_licenses(spark).select("license_id", canonical_digest("text").alias("digest"))
-    digests = digests.distinct().collect()
+    digests = standard_digests(spark).select("license_id", "digest").distinct().collect()
     assert len({row.digest for row in digests}) == len(digests)
-    assert {row.license_id for row in digests} == set(LICENSES)
+    assert {row.license_id for row in digests} == {*LICENSES, *(entry[0] for entry in LONG_LICENSE_DIGESTS)}
 
 
 def test_whole_texts_paragraphs_and_lines_match_but_mentions_do_not(spark):
@@ -61,6 +72,40 @@ def test_whole_texts_paragraphs_and_lines_match_but_mentions_do_not(spark):
         assert row.licenses == (["BSD-3-Clause", ALL_RIGHTS_RESERVED] if licenses is None else licenses)
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system keeps no licence texts")
+def test_published_long_licences_are_known_however_wrapped_and_without_their_appendix(spark):
+    cases = []
+    for name, license_id in SYSTEM_LICENSES.items():
+        text = (SYSTEM_FOLDER / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(variant, license_id) for variant in (text, terms, textwrap.indent(text.upper(), "# "))]
+    for row, (_, license_id) in zip(scan(spark, [text for text, _ in cases]), cases, strict=True):
+        assert row.is_license_text and license_id in row.licenses and row.category != "proprietary"
+
+
+def test_a_holder_may_fill_in_a_name_but_not_change_the_terms(spark):
+    bsd = "Copyright 2001 Example Ltd. All rights reserved.\n" + LICENSES["BSD-3-Clause"][1][0]
+    named = bsd.replace("the copyright holder nor", "Example Ltd nor").replace("THE COPYRIGHT HOLDERS", "EXAMPLE LTD")
+    texts = [named, named.replace("THE COPYRIGHT HOLDER OR", "BO EXAMPLE\nOR"), named.replace("must retain", "may drop")]
+    assert [(row.is_license_text, row.category) for row in scan(spark, texts)] == [
+        (True, "permissive"),
+        (True, "permissive"),
+        (False, "proprietary"),
+    ]
+
+
+def test_licences_of_several_paragraphs_are_found_inside_a_document(spark):
+    header = LICENSES["Apache-2.0"][1][0].replace(" at http", " at\n\n    http").replace("\nUnless", "\n\nUnless")
+    source = textwrap.indent(header, " * ", lambda line: True)
+    cases = {
+        f"/*\n{source} */\npackage example;": ["Apache-2.0"],
+        f"{prose(1, 50)}\n\n{MIT_TEXT}\n{prose(2, 50)}\n\n{header}": ["Apache-2.0", "MIT"],
+        f"{prose(1, 50)}\n\n{MIT_TEXT.replace('and/or sell', 'but not sell')}\nmore": [],
+        "Permission is hereby granted, free of charge. " * 2000: [],
+    }
+    assert [row[2:4] for row in scan(spark, cases)] == [(False, licenses) for licenses in cases.values()]
+
+
 def test_a_callers_catalogue_with_odd_rows(spark):
     rows = [("Own", "internal", "Use it\nin-house only."), ("Own", "internal", "USE IT IN HOUSE ONLY")]
     known = small_frame(spark, [*rows, ("X", "x", None)], "license_id string, category string, text string")
