@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almoner.llm.expressions import or_empty, record
-from almoner.operators.joins import lookup_side
-from almoner.session import store
+from almoner.llm.frames import with_group_totals
+from almoner.operators.joins import broadcast_if_small
+from almoner.operators.ranking import number_rows
+from almoner.session import materialize, store
 
 TURNS_PER_PART = 4096
 
-_BLOCK = ["conv_id", "block"]
+_PART = ["conv_id", "part"]
+_ORDER = ["turn", "role", "digest"]
 # Two independent halves make the rolling hash 128 bits wide.
 _HASH = ["hash_high", "hash_low"]
 
@@ -41,54 +44,55 @@ CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", ("<|im_start|>", "<|
 PLAIN = ChatTemplate("", ": ", "\n\n")
 
 
-def _in_block() -> WindowSpec:
-    ordered = Window.partitionBy(*_BLOCK).orderBy("turn", "role", "digest")
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _in_part() -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _blocked_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with a ``digest`` and a ``block``: 0, or in an overlong conversation a range of turn numbers."""
+def _parted_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with a ``digest`` and a ``part``. All but a conversation's last have ``turns_per_part`` distinct turns.
+
+    Overlong conversations are ranked by many tasks, so neither tied nor missing turn numbers can swell a part.
+    """
     role, text = F.coalesce("role", F.lit("unknown")).alias("role"), or_empty(F.col("text")).alias("text")
     turns = turns.select("conv_id", F.col("turn").cast("long"), role, text).dropna(subset="conv_id")
-    overlong = turns.groupBy("conv_id").agg(F.count("*").alias("n_rows"), F.min("turn").alias("first_turn"))
-    overlong = overlong.where(F.col("n_rows") > turns_per_part).drop("n_rows")
-    block = F.coalesce(F.floor((F.col("turn") - F.col("first_turn")) / turns_per_part), F.lit(0))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
-    blocked = turns.join(lookup_side(overlong), "conv_id", "left")
-    return blocked.withColumns({"block": block, "digest": digest}).drop("first_turn")
-
-
-def _prefix_hashes(blocked: DataFrame) -> DataFrame:
+    turns = turns.withColumns({"digest": digest, "part": F.lit(0)})
+    overlong = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    if overlong.isEmpty():
+        return turns
+    overlong = broadcast_if_small(overlong)
+    ranked, _ = number_rows(turns.join(overlong, "conv_id", "left_semi").distinct(), ["conv_id", *_ORDER], "rank")
+    ranked = with_group_totals(ranked, ["conv_id"], ["rank"], first_rank=F.min("rank"))
+    cut = ranked.withColumn("part", F.floor((F.col("rank") - F.col("first_rank")) / turns_per_part).cast("int"))
+    return turns.join(overlong, "conv_id", "left_anti").unionByName(cut.drop("rank", "first_rank"))
+
+
+def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
     """For every turn, the hash of the conversation up to it, its ``position``, its ``part`` and ``n_turns``.
 
     The hash rolls by XOR over the turns' hashes, each mixed with its position. So it runs within
-    blocks, and only one row per block is carried along a conversation.
+    parts, and only one row per part is carried along a conversation.
     """
-    turns = store(blocked.drop("text").distinct(), "turn-digests")
-    along = Window.partitionBy("conv_id").orderBy("block")
-    sizes = turns.groupBy(*_BLOCK).agg(F.count("*").alias("size"))
-    sizes = sizes.select(
-        *_BLOCK,
-        (F.row_number().over(along) - 1).alias("part"),
-        (F.sum("size").over(along) - F.col("size")).alias("turns_before"),
-        F.sum("size").over(Window.partitionBy("conv_id")).alias("n_turns"),
-    )
-    position = F.col("turns_before") + F.row_number().over(_in_block())
-    numbered = turns.join(sizes, _BLOCK).withColumn("position", position)
+    turns = store(parted.drop("text").distinct(), "turn-digests")
+    position = F.col("part").cast("long") * turns_per_part + F.row_number().over(_in_part())
+    numbered = turns.withColumn("position", position)
     terms = numbered.withColumns({half: F.xxhash64(F.lit(half), "position", "digest") for half in _HASH})
-    totals = terms.groupBy(*_BLOCK).agg(*(F.bit_xor(half).alias(half) for half in _HASH))
+    totals = terms.groupBy(*_PART).agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HASH))
+    conversation = Window.partitionBy("conv_id")
+    along = conversation.orderBy("part")
     carried = (F.bit_xor(half).over(along).bitwiseXOR(F.col(half)).alias(f"{half}_before") for half in _HASH)
-    rolled = (F.bit_xor(half).over(_in_block()).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HASH)
-    return terms.join(totals.select(*_BLOCK, *carried), _BLOCK).select(*_BLOCK, "part", "position", "n_turns", *rolled)
+    parts = totals.select(*_PART, F.sum("size").over(conversation).alias("n_turns"), *carried)
+    rolled = (F.bit_xor(half).over(_in_part()).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HASH)
+    return terms.join(parts, _PART).select(*_PART, "position", "n_turns", *rolled)
 
 
-def _maximal_blocks(prefixes: DataFrame) -> DataFrame:
-    """The blocks of the conversations that nothing extends, taking the smallest id among equal ones."""
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations that nothing extends, taking the smallest id among equal ones."""
     is_last = F.col("position") == F.col("n_turns")
     copies = prefixes.where(is_last).groupBy(*_HASH)
     whole = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     maximal = whole.join(prefixes.where(~is_last).select(*_HASH).distinct(), _HASH, "left_anti")
-    return prefixes.select(*_BLOCK, "part", "n_turns").distinct().join(maximal.drop(*_HASH), "conv_id")
+    return prefixes.select(*_PART, "n_turns").distinct().join(maximal.drop(*_HASH), "conv_id")
 
 
 def format_chats(
@@ -102,26 +106,25 @@ def format_chats(
     Conversations are compared by their roles and texts in order, however their turns are numbered.
     Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, the ``text``, and
     ``loss_spans``: the code points, from ``start`` up to but excluding ``end``, of each text and closing
-    of ``trained_role``. Only a conversation of more than ``turns_per_part`` rows has parts beyond 0.
+    of ``trained_role``. Only a conversation of more than ``turns_per_part`` turns has parts beyond 0.
 
     Repeated rows count once. A null role is ``unknown``, a null text is empty, null turn numbers come
     first, and ties are ordered by role and then by digest. Rows without ``conv_id`` belong to no
     conversation, other columns are ignored, and no rows give no rows.
     """
-    blocked = _blocked_turns(turns, turns_per_part)
-    kept = _maximal_blocks(store(_prefix_hashes(blocked), "prefixes"))
-    # Texts are shuffled here and nowhere else.
-    wanted = blocked.repartition(*_BLOCK).join(kept, _BLOCK).distinct()
+    parted = _parted_turns(turns, turns_per_part)
+    kept = _maximal_parts(store(_prefix_hashes(parted, turns_per_part), "prefixes"))
+    # Unless their conversation is overlong, texts are shuffled here and nowhere else.
+    wanted = parted.repartition(*_PART).join(kept, _PART).distinct()
 
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
-    end = F.sum(F.length("head") + F.length("body")).over(_in_block())
+    end = F.sum(F.length("head") + F.length("body")).over(_in_part())
     span = F.when(F.col("role") == trained_role, record(start=F.col("end") - F.length("body"), end=F.col("end")))
     in_order = F.sort_array(F.collect_list(record(end=F.col("end"), text=F.concat("head", "body"))))
     return (
         wanted.withColumns({"head": head, "body": body})
         .withColumn("end", end)
-        .groupBy(*_BLOCK, "part", "n_turns", "n_copies")
+        .groupBy(*_PART, "n_turns", "n_copies")
         .agg(F.array_join(in_order["text"], "").alias("text"), F.sort_array(F.collect_list(span)).alias("loss_spans"))
-        .drop("block")
     )
