@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant, named
-from almoner.operators.joins import lookup_side
+from almoner.operators.joins import fits_broadcast, join_side, mark_likely
+from almoner.session import materialize
 from almoner.sources.tables import read_table
 
 _SMALL_TABLE_BYTES = 64 << 20
@@ -76,8 +77,18 @@ def text_hash() -> Column:
 
 
 def join_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """Join documents to rows keyed by ``doc_id`` and ``text_hash``; texts stay in place if those measure small."""
+    """An inner, semi or anti join of documents with rows keyed by ``doc_id`` and ``text_hash``.
+
+    Texts stay in place if those rows measure small. Otherwise only the texts that pass a Bloom
+    filter of the keys are shuffled.
+    """
+    keys, stored = ["doc_id", "text_hash"], materialize(listed)
+    is_small = fits_broadcast(stored)
     listed_id, listed_hash = spare_name(docs, "listed_id"), spare_name(docs, "listed_hash")
-    side = lookup_side(listed.withColumnsRenamed({"doc_id": listed_id, "text_hash": listed_hash}))
+    side = join_side(stored.withColumnsRenamed(dict(zip(keys, (listed_id, listed_hash)))), is_small)
     same = F.col("doc_id").eqNullSafe(F.col(listed_id)) & (text_hash() == F.col(listed_hash))
-    return docs.join(side, same, how).drop(listed_id, listed_hash)
+    if is_small:
+        return docs.join(side, same, how).drop(listed_id, listed_hash)
+    marked = mark_likely(docs.select("doc_id", text_hash(), F.struct("*").alias("row")), stored, keys, "likely")
+    joined = marked.where("likely").select("row.*").join(side, same, how).drop(listed_id, listed_hash)
+    return joined.union(marked.where("NOT likely").select("row.*")) if how == "left_anti" else joined

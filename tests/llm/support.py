@@ -42,6 +42,17 @@ def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
+def shuffled_rows(collected, column):
+    """How many rows holding a column were shuffled for a frame that was collected without adaptive execution."""
+    waiting, rows = [collected._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
 @contextmanager
 def without_broadcasts(spark):
     """Plan joins as they are planned for tables too large to broadcast."""

@@ -1,10 +1,11 @@
 """The stages one after the other, and the joins that they share."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from almoner.llm import quality
-from almoner.llm.frames import salted_lookup, with_group_totals
+from almoner.llm.frames import join_documents, salted_lookup, text_hash, with_group_totals
 from almoner.llm.packing import assemble_sequences, pack_pieces
 from almoner.llm.sharding import ShardTable, write_shards
 from almoner.llm.style_tree import extract_main_text
@@ -12,7 +13,7 @@ from almoner.llm.tokens import tokenize_pieces
 from almoner.session import session_setting, store
 from almoner.sources.tables import read_table
 from tests.llm import plain
-from tests.llm.support import documents, prose, unordered, with_clashing_columns, without_broadcasts
+from tests.llm.support import documents, prose, shuffled_rows, unordered, with_clashing_columns, without_broadcasts
 from tests.support import table_records
 
 
@@ -51,6 +52,18 @@ def test_the_operators_compose_from_pages_to_sharded_sequences(spark, small_data
     assert sum(len(row.ids) for row in written.collect()) == 4 * expected > 0
 
 
+@pytest.mark.parametrize("how", ["left_anti", "left_semi", "inner"])
+def test_a_long_list_shuffles_only_the_texts_on_it(spark, how):
+    rows = [(None, None), (None, "listed"), (1, "listed"), (1, "listed"), *((n, f"text {n}") for n in range(500))]
+    docs = store(with_clashing_columns(documents(spark, rows), "row", "likely", "_word", "text_hash"), "docs")
+    is_listed = F.coalesce(F.col("text") == "listed", F.lit(True))
+    expected = docs.where(~is_listed if how == "left_anti" else is_listed)
+    with without_broadcasts(spark), session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = join_documents(docs, docs.where(is_listed).select("doc_id", text_hash()).distinct(), how)
+        assert joined.dtypes == docs.dtypes and unordered(joined.collect()) == unordered(expected.collect())
+    assert shuffled_rows(joined, "text") == 4
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(8000).selectExpr("id", "CASE WHEN id = 1 THEN NULL WHEN id < 10 THEN id ELSE 0 END AS key")
     table = spark.range(5).selectExpr("id AS key", "IF(id = 0, 7991, 1) AS size")
