@@ -8,6 +8,7 @@ go by on a host of few pages, and the branches far less important than the artic
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +21,7 @@ from almoner.llm.expressions import bind, or_empty, record, url_host
 from almoner.llm.frames import salted_lookup, with_group_totals
 from almoner.llm.page_outline import Container, Outline, outliner
 from almoner.llm.page_pruning import Page
-from almoner.operators.joins import fits_broadcast
+from almoner.operators import joins
 from almoner.session import store
 
 # A branch goes if its weighted importance is below this share of that of the page's richest container.
@@ -29,6 +30,8 @@ THRESHOLD = 0.7
 ATTENUATION = 0.9
 
 _PAGES_AT_ONCE = 256
+# What a layout, and each of its nodes, takes in a broadcast.
+_LAYOUT_BYTES, _NODE_BYTES = 48, 8
 _OUTLINE = (
     "site long, layout long, nodes array<long>, styles array<long>, parents array<int>, labels array<string>, "
     "marks array<tinyint>, titled array<boolean>, holders array<int>, texts array<string>, link_shares array<float>"
@@ -146,12 +149,30 @@ def site_style_trees(outlines: DataFrame) -> DataFrame:
 
 
 def _layout_importances(outlines: DataFrame, trees: DataFrame) -> DataFrame:
-    """For each distinct ``layout`` of nodes, their ``importances`` in order. Pages of one template share a row."""
-    layouts = outlines.select("layout", "nodes").distinct()
-    layouts = layouts.select("layout", F.posexplode("nodes").alias("place", "node"))
+    """For each distinct ``layout`` of nodes, the ``n_pages`` that share it and its ``importances`` in order."""
+    layouts = outlines.groupBy("layout", "nodes").agg(F.count("*").alias("n_pages"))
+    layouts = layouts.select("layout", "n_pages", F.posexplode("nodes").alias("place", "node"))
     scored = salted_lookup(layouts, trees.select("node", "importance"), ["node"], ["layout"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "importance")))
-    return scored.groupBy("layout").agg(in_order["importance"].alias("importances"))
+    return scored.groupBy("layout", "n_pages").agg(in_order["importance"].alias("importances"))
+
+
+def _most_used(layouts: DataFrame) -> DataFrame:
+    """The layouts of the most pages, as far as half a broadcast holds them. Sizes are summed per power of two."""
+    magnitude, size = F.floor(F.log2("n_pages")), _LAYOUT_BYTES + _NODE_BYTES * F.size("importances")
+    sizes = sorted(layouts.groupBy(magnitude).agg(F.sum(size)).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [power for (power, _), total in zip(sizes, totals) if 2 * total <= joins.BROADCAST_BYTES]
+    return layouts.where(magnitude.isin(fitting))
+
+
+def attach_importances(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each page its layout's ``importances``. Only pages of layouts too rare for the broadcast are shuffled."""
+    if joins.fits_broadcast(layouts):
+        return outlines.join(F.broadcast(layouts), "layout").drop("n_pages")
+    common = F.broadcast(_most_used(layouts))
+    rare = salted_lookup(outlines.join(common, "layout", "left_anti"), layouts, ["layout"], ["page_id", "url"])
+    return outlines.join(common, "layout").unionByName(rare).drop("n_pages")
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,11 +185,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     outlines = store(outline_pages(pages), "outlines")
     layouts = store(_layout_importances(outlines, site_style_trees(outlines)), "layouts")
-    outlines = outlines.drop("site", "nodes", "styles")
-    if fits_broadcast(layouts):
-        scored = outlines.join(F.broadcast(layouts), "layout")
-    else:
-        scored = salted_lookup(outlines, layouts, ["layout"], ["page_id", "url"])
+    scored = attach_importances(outlines.drop("site", "nodes", "styles"), layouts)
 
     def prune(page: dict) -> dict:
         return {"text": Page(**page).main_text(threshold)}
