@@ -65,14 +65,16 @@ SHOUTING = Rule(4, "shouting", "100 * n_capitals > 40 * word_chars")
 FEW_LETTERS = Rule(5, "few_letters", "100 * n_non_letters > 75 * word_chars")
 ODD_WORD_LENGTH = Rule(6, "odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words")
 ABUSIVE = Rule(7, "abusive", "n_distinct_insults >= 2 AND 100 * n_insults >= n_words")
-RULES = (TOO_SHORT, REPEATED_PHRASES, REPEATED_LINES, SYMBOL_HEAVY, SHOUTING, FEW_LETTERS, ODD_WORD_LENGTH, ABUSIVE)
+STUTTERING = Rule(8, "stuttering", "100 * n_echoes > 40 * n_words")
 
 BASE_POLICY = Policy("v1-base", (TOO_SHORT, REPEATED_PHRASES))
 PROSE_POLICY = Policy(
     "v2-prose", (*BASE_POLICY.rules, REPEATED_LINES, SYMBOL_HEAVY, SHOUTING, FEW_LETTERS, ODD_WORD_LENGTH)
 )
-CURRENT_POLICY = Policy("v3-civil", (*PROSE_POLICY.rules, ABUSIVE))
-POLICIES = (BASE_POLICY, PROSE_POLICY, CURRENT_POLICY)
+CIVIL_POLICY = Policy("v3-civil", (*PROSE_POLICY.rules, ABUSIVE))
+CURRENT_POLICY = Policy("v4-fluent", (*CIVIL_POLICY.rules, STUTTERING))
+POLICIES = (BASE_POLICY, PROSE_POLICY, CIVIL_POLICY, CURRENT_POLICY)
+RULES = tuple(dict.fromkeys(rule for policy in POLICIES for rule in policy.rules))
 
 
 def _length_without(text: Column, char_class: str) -> Column:
@@ -116,7 +118,8 @@ def _repeated_words(words: Column) -> Column:
 def measurements(text: Column, insults: Sequence[str] = INSULTS) -> Column:
     """A struct of all that the rules need to know about a whole text; every count is 0 for a null or empty one.
 
-    Words are parted by ASCII white space, and lines by ``\\n``; only lines with a word count.
+    Words are parted by ASCII white space, and lines by ``\\n``; only lines with a word count. An echo
+    is a word equal to the one before it.
     """
     text = or_empty(text)
 
@@ -135,6 +138,7 @@ def measurements(text: Column, insults: Sequence[str] = INSULTS) -> Column:
             "n_non_letters": _length_without(text, r"[\p{L}\s\p{M}]"),
             "n_insults": F.size(insulting),
             "n_distinct_insults": F.size(F.array_distinct(insulting)),
+            "n_echoes": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return record(**{name: value.cast("long") for name, value in counts.items()})
 

@@ -19,6 +19,7 @@ FAILING = {
     "few_letters": " ".join(map(str, range(1000, 1040))),
     "odd_word_length": " ".join(word * 6 for word in prose(5, 40).split()),
     "abusive": prose(6, 40) + " you Idiot, you moron!",
+    "stuttering": " ".join(f"{word} {word}" for word in prose(9, 20).split()),
 }
 
 
@@ -56,7 +57,7 @@ def test_ablations_equal_applying_the_policy_without_each_rule(ledger):
 
 def test_policies_are_compared_and_thresholds_changed_without_the_texts(ledger):
     changes = quality.compare_policies(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY).drop("words")
-    assert unordered(changes.collect()) == [(False, False, 3), (True, False, 6), (True, True, 2)]
+    assert unordered(changes.collect()) == [(False, False, 3), (True, False, 7), (True, True, 2)]
     stricter = quality.mark_failures(ledger, [replace(quality.TOO_SHORT, fails_when="n_words < 100")])
     assert stricter.where("failure_bits = 0").count() == 1
 
