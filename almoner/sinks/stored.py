@@ -5,6 +5,7 @@ marker there. Nothing is renamed or deleted, so this also holds on object stores
 disturbed by a writer, and a job may rewrite the very table it reads. One writer at a time is assumed.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +22,8 @@ SNAPSHOT = "snapshot"
 # Readers of a part pass over a folder whose name begins with an underscore.
 _ATTACHED = "_attached"
 _LABEL = r"[\w.-]+"
+# The label of a part that holds the rows of all parts from some number on, and how often they have been folded.
+_FOLD = re.compile(r"fold\.(?P<first>\d+)\.(?P<tier>\d+)")
 
 
 class Part(NamedTuple):
@@ -30,6 +33,18 @@ class Part(NamedTuple):
     label: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        fold = _FOLD.fullmatch(self.label)
+        return 0 if self.label == SNAPSHOT else int(fold["first"]) if fold else self.number
+
+    @property
+    def tier(self) -> int:
+        """How often its rows have been folded."""
+        fold = _FOLD.fullmatch(self.label)
+        return int(fold["tier"]) if fold else 0
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -56,12 +71,13 @@ class StoredTable:
         return self.spark.read.parquet(*(part.path for part in parts))
 
     def parts(self) -> list[Part]:
-        """The parts that make up the table now: the latest of each label, from the latest snapshot on."""
+        """The parts that make up the table now: the latest of each label, unless a snapshot or fold stands for it."""
         current: dict[str, Part] = {}
+        covered_from = math.inf
         for part in self._finished():
-            current.setdefault(part.label, part)
-            if part.label == SNAPSHOT:
-                break
+            if part.number < covered_from:
+                current.setdefault(part.label, part)
+                covered_from = part.first
         return sorted(current.values())
 
     def has(self, label: str) -> bool:
@@ -132,6 +148,32 @@ class StoredTable:
         return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """A stored table that is only appended to, in any number of small batches.
+
+    Every ``fan_in`` parts of one tier are folded into one of the next. So both the parts that a
+    reader opens and the times that a row is rewritten grow only with the logarithm of the batches.
+    """
+
+    table: StoredTable
+    fan_in: int = 16
+
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("a fold needs at least two parts")
+
+    def append(self, rows: DataFrame, label: str) -> bool:
+        """Add rows unless this label was stored before, and say whether they were added."""
+        if self.table.has(label):
+            return False
+        # Folding comes first, so the one batch that a restart may offer again is always a current part.
+        while len(due := self.table.parts()[-self.fan_in :]) == self.fan_in and len({part.tier for part in due}) == 1:
+            folded = self.table.spark.read.parquet(*(part.path for part in due))
+            self.table.put(folded.hint("rebalance"), f"fold.{due[0].first}.{due[0].tier + 1}")
+        return self.table.append(rows, label)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table that shows one row per key: the one that ranks highest among all ever merged.

@@ -15,7 +15,7 @@ from almoner.filings.service import OK, PERIOD_KEYS, ein_of, parse_answers, rece
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import split_by
 from almoner.session import cached
-from almoner.sinks.stored import KeyedTable
+from almoner.sinks.stored import BatchTable, KeyedTable
 from almoner.sinks.warehouse import Warehouse
 from almoner.streaming.runner import store_batches
 
@@ -38,8 +38,8 @@ def load_landed_filings(files: DataFrame, roster: Roster, warehouse: Warehouse)
     def store(batch: DataFrame, label: str) -> None:
         usable, unusable = split_by(batch, has_status(*USABLE))
         with cached(batch):
-            quarantine.append(unusable.select("file_path", "landed_at", "status", "failed_sections"), label)
-            target.append(roster.match(usable).select(*columns), label)
+            BatchTable(quarantine).append(unusable.select("file_path", "landed_at", "status", "failed_sections"), label)
+            BatchTable(target).append(roster.match(usable).select(*columns), label)
 
     returns = parse_returns(with_object_id(files), pick("ein", "name", "fiscal_year", *_FIGURES))
     return store_batches(returns, store, f"{target.path}/_progress")
