@@ -1,7 +1,14 @@
-"""What the library's Spark ML stages share: keyword settings, saving and loading."""
+"""What the library's Spark ML stages share: keyword settings, saving, loading and being fitted together."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+
+from almoner.functions.lookups import named
+from almoner.session import concurrently, materialize
 
 
 class Setting(Param):
@@ -25,3 +32,22 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def __getitem__(self, name: str):
         return self.getOrDefault(name)
+
+
+class SideBySide(Estimator):
+    """Stages none of which learns from another's output. They are fitted at once, and then applied in order.
+
+    The input is read a single time, and only the ``columns`` that the stages learn from are stored.
+    """
+
+    def __init__(self, columns: Sequence[str], stages: Sequence[Estimator | Transformer]):
+        super().__init__()
+        self.columns, self.stages = columns, stages
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        narrow = materialize(df.select(*map(named, self.columns)))
+
+        def fitted(stage: Estimator | Transformer) -> Transformer:
+            return stage.fit(narrow) if isinstance(stage, Estimator) else stage
+
+        return PipelineModel(concurrently(df.sparkSession, fitted, self.stages))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from almoner.features.assembly import FeatureAssembler, FeatureModel
 from almoner.features.encoders import Binner, LabelEncoder
 from almoner.features.imputers import GroupMedianImputer, MedianImputer, ModeImputer
-from almoner.features.stage import Stage
+from almoner.features.stage import SideBySide, Stage
 from almoner.functions.lookups import recode
 from almoner.functions.numbers import flag, sum_columns
 from almoner.functions.text import contains_flag, extract_token
@@ -125,10 +125,8 @@ class PortFlags(Stage, Transformer):
         return df.withColumns({f"embarked_{port.lower()}": flag(F.col("embarked") == port) for port in "QS"})
 
 
-def cleaning_stages(impute_fare: bool = True) -> list[Estimator | Transformer]:
-    """Name flags, titles, filled gaps and age bands."""
+def _filling_stages(impute_fare: bool) -> list[Estimator | Transformer]:
     return [
-        TreeAttributes(),
         GroupMedianImputer(column="age", by="pclass"),
         *([MedianImputer(columns=["fare"])] if impute_fare else []),
         ModeImputer(columns=["embarked"]),
@@ -136,29 +134,28 @@ def cleaning_stages(impute_fare: bool = True) -> list[Estimator | Transformer]:
     ]
 
 
+def cleaning_stages(impute_fare: bool = True) -> list[Estimator | Transformer]:
+    """Name flags, titles, filled gaps and age bands."""
+    return [TreeAttributes(), SideBySide(["pclass", "age", "fare", "embarked"], _filling_stages(impute_fare))]
+
+
 def tree_feature_stages(impute_fare: bool = True) -> list[Estimator | Transformer]:
     """The cleaning, and then the unscaled ``features`` of the tree models."""
-    return [
-        *cleaning_stages(impute_fare),
-        LabelEncoder(columns=["sex"]),
-        FeatureAssembler(
-            numeric=["sex", "age", "fare", "is_married_fem", "is_kid", "has_family"],
-            categorical=["pclass", "title", "age_range", "embarked"],
-            levels={"age_range": AGE_RANGES},
-        ),
-    ]
+    assembler = FeatureAssembler(
+        numeric=["sex", "age", "fare", "is_married_fem", "is_kid", "has_family"],
+        categorical=["pclass", "title", "age_range", "embarked"],
+        levels={"age_range": AGE_RANGES},
+    )
+    # Filling in the commonest port adds no level, so the levels can be learned from the unfilled rows.
+    stages = [*_filling_stages(impute_fare), LabelEncoder(columns=["sex"]), assembler]
+    return [TreeAttributes(), SideBySide(["pclass", "age", "fare", "embarked", "sex", "title"], stages)]
 
 
 def network_feature_stages(features: list[str] = NETWORK_FEATURES) -> list[Estimator | Transformer]:
     """The steps to the unscaled ``features`` of the networks."""
-    return [
-        NetworkAttributes(),
-        MedianImputer(columns=["age", "fare"]),
-        ModeImputer(columns=["embarked"]),
-        LabelEncoder(columns=["sex"]),
-        PortFlags(),
-        FeatureModel(numeric=features),
-    ]
+    stages = [MedianImputer(columns=["age", "fare"]), ModeImputer(columns=["embarked"]), LabelEncoder(columns=["sex"])]
+    learned = SideBySide(["age", "fare", "embarked", "sex"], stages)
+    return [NetworkAttributes(), learned, PortFlags(), FeatureModel(numeric=features)]
 
 
 def boosted_model() -> Pipeline:
