@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from almoner.operators import columns, correlation, joins, partitions, profile, quantiles, ranking, rows, splits
 from almoner.operators.bounded import TooManyRows, collect_bounded, small_frame
+from almoner.plans import loads, loads_sql
 from almoner.session import session_setting
-from tests.support import assert_same_rows, plan_of, records
+from tests.support import assert_same_rows, plan_of, records, run_sql
 
 
 def tuples(df):
@@ -113,6 +114,21 @@ def test_hot_and_null_keys_are_salted_without_adaptive_execution(spark, monkeypa
     assert joined.columns == ["key", "id"] and sum(per_task) == matched and max(per_task) < 7000
 
 
+def test_the_federations_tax_id_is_spread_in_the_roster_match_without_skew_settings(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        # Partitions this small would otherwise be merged again.
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        matched = records(loads.match_index_to_roster(spark, data_dir).withColumn("task", F.spark_partition_id()))
+    [(hot, size)] = Counter(row["ein"] for row in matched).most_common(1)
+    shares = Counter((row["ein"], row.pop("task")) for row in matched)
+    assert max(share for (ein, _), share in shares.items() if ein == hot) < size / 4
+    assert_same_rows(matched, run_sql(data_dir, loads_sql.MATCHED_INDEX).to_pylist())
+
+
 def test_unwanted_documents_are_dropped_before_any_shuffle_when_the_list_is_long(spark, data_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "FILTER_WORDS", 32)
