@@ -114,8 +114,8 @@ def format_chats(
     """
     parted = _parted_turns(turns, turns_per_part)
     kept = _maximal_parts(store(_prefix_hashes(parted, turns_per_part), "prefixes"))
-    # Unless their conversation is overlong, texts are shuffled here and nowhere else.
-    wanted = parted.repartition(*_PART).join(kept, _PART).distinct()
+    # Unless their conversation is overlong, texts are shuffled by this join and nowhere else.
+    wanted = parted.join(kept.hint("merge"), _PART).distinct()
 
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
