@@ -38,8 +38,14 @@ def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme that Spark would give it, so that a task does not take it for its own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def file_system_of(location: str) -> tuple[FileSystem, str]:
-    """The file system and path through which a task reaches a location as Spark spells it."""
+    """The file system and path through which a task reaches a ``qualified`` location."""
     if ":/" not in location:
         return LocalFileSystem(), os.path.abspath(location)
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@"))
