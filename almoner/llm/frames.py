@@ -36,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorting_partitions(texts: DataFrame) -> int:
+    """Enough partitions for each to be sorted in memory: two per input split, and no fewer than the session's."""
+    return max(2 * texts.rdd.getNumPartitions(), shuffle_partitions(texts.sparkSession))
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` is called so."""
     taken = {column.lower() for column in df.columns}

@@ -1,136 +1,18 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
-import os
-import re
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, islice
-from pathlib import Path
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from almoner.llm.encoders import ID_TYPE, SharedEncoder, portions, tokenizer_path
 from almoner.llm.expressions import or_empty
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_TYPE = np.dtype("<u4")
-
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_CACHED_WORDS = 400_000
-_CACHED_WORD_BYTES = 40
-_WORDS_PER_CALL = 500
-
-# Control characters, the space, and the bytes with which Unicode's other spaces begin in UTF-8.
-_VISIBLE_BYTE = rb"[^\x00-\x20\xc2\xe1\xe2\xe3]"
-_SHORT_SPACED_WORD = re.compile(rb"(?s) %s.{0,%d}" % (_VISIBLE_BYTE, _CACHED_WORD_BYTES))
-
-
-def _byte_class(pattern: bytes) -> np.ndarray:
-    return np.array([bool(re.match(pattern, bytes([code]))) for code in range(256)])
-
-
-_VISIBLE, _ALPHANUMERIC, _PUNCTUATION = map(_byte_class, (_VISIBLE_BYTE, rb"[0-9A-Za-z]", rb"[!-/:-@\[-`{-~]"))
-
-
-def _encodes_word_by_word(spec: dict) -> bool:
-    """Whether a tokenizer spells out every byte, encoding each match of the byte-level word pattern by itself."""
-    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
-        return False
-    affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-    alters_text = splitter["add_prefix_space"] or spec["normalizer"] or affixes or model.get("dropout")
-    return splitter.get("use_regex", True) and not alters_text and set(ByteLevel.alphabet()) <= set(model["vocab"])
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """True at bytes where the byte-level word pattern is sure to begin a new match, and at the end."""
-    starts = np.ones(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    starts[1:-1] = _ALPHANUMERIC[before] & _PUNCTUATION[after]
-    visible = _VISIBLE[after]
-    line_break = (before == ord("\n")) & visible
-    starts[:-2] |= line_break | (before == ord(" ")) & visible
-    starts[1:-1] |= line_break
-    return starts
-
-
-def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a large string or binary array, and where in them each value starts and the last ends."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-class Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the same ids as encoding whole texts."""
-
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        self._tokenizer = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
-        self._by_word = _encodes_word_by_word(spec)
-        self._added_tokens = [token["content"].encode() for token in spec["added_tokens"]]
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _encode_together(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The ids of the short words that begin with a single space, which can be strung together for one call."""
-        spaced = list(filter(_SHORT_SPACED_WORD.fullmatch, words))
-        joined = b"".join(spaced)
-        if not self._by_word or any(token in joined for token in self._added_tokens):
-            return {}
-        ids = self._ids(joined)
-        counts = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, spaced))), side="right")
-        packed, ends = ids.tobytes(), (counts * ID_TYPE.itemsize).tolist()
-        return {word: packed[start:end] for word, start, end in zip(spaced, [0, *ends], ends)}
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        fresh = {}
-        for some in batched(missing, _WORDS_PER_CALL):
-            fresh |= self._encode_together(some)
-        fresh |= {word: self._ids(word).tobytes() for word in missing if word not in fresh}
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words tend to be met first.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        self._known.update(entry for entry in fresh.items() if len(entry[0]) <= _CACHED_WORD_BYTES)
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where in them each text starts and the last ends."""
-        data, text_bounds = _bytes_and_bounds(texts.cast(pa.large_binary()))
-        starts = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
-        content = data.tobytes()
-        for start, end in zip(text_bounds[:-1].tolist(), text_bounds[1:].tolist()):
-            if any(content.find(token, start, end) >= 0 for token in self._added_tokens):
-                starts[start:end] = False
-        starts[text_bounds] = True
-        word_bounds = np.flatnonzero(starts)
-        buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = _bytes_and_bounds(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
-
-
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with a bounded amount of text, or one longer text."""
-    _, bounds = _bytes_and_bounds(batch["text"].cast(pa.large_binary()))
-    firsts = np.flatnonzero(np.diff(bounds[:-1] // _TEXT_BYTES_AT_ONCE, prepend=-1)).tolist()
-    for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
-        yield batch.slice(first, end - first)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -159,19 +41,11 @@ def tokenize_pieces(
     """
     if max_tokens < 1:
         raise ValueError("a piece must hold at least one token")
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
+    shared = SharedEncoder(docs.sparkSession, tokenizer_path(tokenizer_file, DEFAULT_TOKENIZER))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        # A worker keeps its copy of a broadcast from task to task, and so the words it has already encoded.
-        held = shared.value
-        encoder = held["encoder"] = held.get("encoder") or Encoder(held["definition"])
-        for portion in chain.from_iterable(map(_portions, batches)):
-            ids, bounds = encoder.encode(portion["text"])
-            ended = np.insert(ids, bounds[1:], end_id)
-            yield _cut(portion["doc_id"], ended, bounds + np.arange(len(bounds)), max_tokens)
+        for portion in portions(batches):
+            yield _cut(portion["doc_id"], *shared.get().encode_ended(portion["text"], end_id), max_tokens)
 
     texts = docs.select("doc_id", or_empty(F.col("text")).alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")

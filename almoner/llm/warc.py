@@ -37,7 +37,7 @@ from almoner.llm.warc_format import (
 from almoner.operators.joins import lookup_side
 from almoner.operators.partitions import expand_rows
 from almoner.session import store
-from almoner.sources.tables import file_system_of
+from almoner.sources.tables import file_system_of, qualified
 
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 4 << 20
@@ -124,6 +124,7 @@ def write_warc(
     control characters in a url are percent-encoded. Other columns are ignored; no rows give no files.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    folder = qualified(pages.sparkSession, folder)
     run, suffix = uuid.uuid4().hex[:12], ".warc" if gzip_level is None else ".warc.gz"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:

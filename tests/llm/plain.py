@@ -11,6 +11,7 @@ from functools import cache
 
 import numpy as np
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -95,9 +96,20 @@ def items_digest(item_ids):
     return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
 
 
+def tokenizer_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@cache
+def tokenizer(name="byte_bpe_50k.json", specials_as_text=False):
+    loaded = Tokenizer.from_file(tokenizer_file(name))
+    loaded.encode_special_tokens = specials_as_text
+    return loaded
+
+
 @cache
-def tokenizer(name="byte_bpe_50k.json"):
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+def piece_model():
+    return SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
 
 
 def pieces(doc_id, text, max_tokens=2048):
