@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm import (
+    alignment,
     chat,
     decontamination,
+    infilling,
     licenses,
     packing,
     quality,
     sharding,
     simhash,
     style_tree,
+    token_store,
     url_filter,
     warc,
 )
@@ -98,3 +101,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE_POLICY.keeps(F.col("failure_bits")))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, how usual that is, and a digest of the groups."""
+    aligned = alignment.align_tokens(read_texts(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and give each one's place and checksum as read back."""
+    stored = token_store.write_token_store(read_table(spark, data_dir, "documents"), work_folder(spark, "tokens"))
+    return stored.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and of the text restored from it."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents"), with_output=False)
