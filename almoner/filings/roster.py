@@ -78,10 +78,10 @@ class Roster:
         return join_evenly(by_ein, self.rows, ["ein"], "left_semi", self.is_small)
 
 
-def read_index_files(spark: SparkSession, files: Files) -> DataFrame:
+def read_index_files(spark: SparkSession, files: Files, multi_line: bool = False) -> DataFrame:
     """Index files under the declared schema, whatever their headers say; identifiers stay text."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in INDEX_TYPES.items())
-    return read_by_position(spark, files, schema, INDEX_ENCODING)
+    return read_by_position(spark, files, schema, INDEX_ENCODING, multi_line=multi_line)
 
 
 def latest_per_period(matched: DataFrame) -> DataFrame:

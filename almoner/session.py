@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # No job needs these settings; they make large, wide or skewed runs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -66,6 +66,13 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_measuring(df: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``store``, with aggregates over the rows that are taken during the write and so need no job of their own."""
+    observation = Observation()
+    stored = store(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())), purpose)
+    return stored, observation.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while it is read again and again."""

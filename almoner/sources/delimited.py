@@ -1,18 +1,23 @@
-"""Comma-separated files with a header line, one record per line and quotes doubled inside quoted fields."""
+"""Comma-separated files with a header, and quotes doubled inside quoted fields.
 
-from collections.abc import Sequence
+By default every line is a record, so a stray quote spoils only its own line. With ``multi_line``,
+quoted fields may hold line breaks. Files in a folder are read in splits and no line is shuffled; a
+file that is one cell of a table is cut by one task, and its records are then dealt out.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FractionalType, LongType, StringType, StructField, StructType
 
+from almoner.functions.arrays import evaluate_once
 from almoner.functions.lookups import constant, named
 from almoner.functions.numbers import REAL_NUMBER, WHOLE_NUMBER, real_number, whole_number
 from almoner.operators.bounded import collect_bounded
-from almoner.operators.joins import join_evenly
 from almoner.operators.partitions import redistribute
 from almoner.operators.rows import stack_tables
-from almoner.session import materialize
+from almoner.sources.records import cut_records, split_files, with_header
 from almoner.sources.tables import Files
 
 MISSING = ("", "NA")
@@ -39,40 +44,45 @@ def _split_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquoted)
 
 
-def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's bytes as ``value``, the ``split`` of its file that holds it, and its ``order`` there."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    split, order = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
-    return lines.select("_metadata.file_path", split, order, "value")
+def _header_names(header: Column) -> Column:
+    return _split_fields(F.lower(F.regexp_replace(header, r"^\uFEFF|\r\z", "")))
 
 
-def _headers(spark: SparkSession, files: Files, encoding: str) -> DataFrame:
-    """``file_path`` and the lower-case ``names`` in the first line of every file."""
-    if isinstance(files, DataFrame):
-        starts = files.select("file_path", F.col("file_bytes").alias("text"))
-    else:
-        first_splits = _folder_lines(spark, files).where(F.col("split") == 0)
-        starts = first_splits.groupBy("file_path").agg(F.min_by("value", "order").alias("text"))
-    header = F.regexp_extract(_decoded(F.col("text"), encoding), r"^\uFEFF?([^\n]*?)\r?(?:\n|\z)", 1)
-    return starts.select("file_path", _split_fields(F.lower(header)).alias("names"))
+def _with_names(spark: SparkSession, files: Files, encoding: str, multi_line: bool) -> DataFrame:
+    """The files or their splits, each with the lower-case ``names`` in its file's header."""
+    if isinstance(files, DataFrame) and not multi_line:
+        header = F.substring_index(_decoded(F.col("file_bytes"), encoding), "\n", 1)
+        return files.select("file_path", "file_bytes", _header_names(header).alias("names"))
+    splits = with_header(split_files(spark, files, multi_line), multi_line)
+    return splits.withColumn("names", _header_names(_decoded(F.col("header"), encoding))).drop("header")
 
 
-def _records(spark: SparkSession, files: Files, encoding: str) -> DataFrame:
-    """``file_path`` and the ``fields`` of every non-empty line but a file's first. Only LF or CRLF ends a line."""
-    if isinstance(files, DataFrame):
-        numbered = F.posexplode(F.split(_decoded(F.col("file_bytes"), encoding), "\n")).alias("line_no", "line")
-        lines = redistribute(files.select("file_path", numbered).where(F.col("line_no") > 0), "file_path", "line_no")
+def _records(
+    spark: SparkSession, files: Files, encoding: str, multi_line: bool, locate: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """``file_path`` and the ``fields`` of every non-empty record but a file's first. Only LF or CRLF ends a record.
+
+    ``locate`` turns the names in a file's header into the ``places`` that its records then carry.
+    """
+    is_table = isinstance(files, DataFrame)
+    is_cut_natively = is_table and not multi_line
+    if locate:
+        parts = _with_names(spark, files, encoding, multi_line).withColumn("places", locate(F.col("names"))).drop("names")
     else:
-        place = F.row_number().over(Window.partitionBy("file_path", "split").orderBy("order"))
-        lines = _folder_lines(spark, files).withColumn("place", place).where("split > 0 OR place > 1")
-        lines = lines.withColumn("line", _decoded(F.col("value"), encoding))
-    line = F.regexp_replace("line", r"\r\z", "")
+        parts = files.select("file_path", "file_bytes") if is_cut_natively else split_files(spark, files, multi_line)
+    if is_cut_natively:
+        numbered = F.posexplode(F.split(_decoded(F.col("file_bytes"), encoding), "\n")).alias("line_no", "record")
+        records = parts.select(*parts.drop("file_bytes").columns, numbered).where("line_no > 0").drop("line_no")
+    else:
+        records = cut_records(parts, multi_line).withColumn("record", _decoded(F.col("record"), encoding))
+    filled = records.where(~F.col("record").isin("", "\r"))
     # The generator keeps the split from being repeated for every column.
-    fields = F.explode(F.array(_split_fields(line))).alias("fields")
-    return lines.where(~F.col("line").isin("", "\r")).select("file_path", F.xxhash64("line").alias("line_hash"), fields)
+    fields = F.explode(F.array(_split_fields(F.regexp_replace("record", r"\r\z", ""))))
+    return (redistribute(filled) if is_table else filled).withColumn("fields", fields).drop("record")
 
 
-def _typed(text: Column, data_type: DataType, missing: Sequence[str]) -> Column:
+def typed(text: Column, data_type: DataType, missing: Sequence[str]) -> Column:
+    """A field as a value of the type; null if it is one of the ``missing`` spellings or does not fit."""
     present = F.when(~text.isin(*missing), text)
     return real_number(present, data_type) if isinstance(data_type, FractionalType) else present.try_cast(data_type)
 
@@ -96,15 +106,20 @@ def infer_schema(text: DataFrame, columns: Sequence[str], missing: Sequence[str]
 
 
 def read_by_position(
-    spark: SparkSession, files: Files, schema: str, encoding: str = "UTF-8", missing: Sequence[str] = ("",)
+    spark: SparkSession,
+    files: Files,
+    schema: str,
+    encoding: str = "UTF-8",
+    missing: Sequence[str] = ("",),
+    multi_line: bool = False,
 ) -> DataFrame:
     """``file_path`` and the leading fields of every record under declared names and types; the header is ignored.
 
     Further fields are dropped. Lacking fields and values that do not fit their type are null.
     """
     declared = enumerate(StructType.fromDDL(schema))
-    typed = (_typed(F.get("fields", n), field.dataType, missing).alias(field.name) for n, field in declared)
-    return _records(spark, files, encoding).select("file_path", *typed)
+    values = (typed(F.get("fields", n), field.dataType, missing).alias(field.name) for n, field in declared)
+    return _records(spark, files, encoding, multi_line).select("file_path", *values)
 
 
 def _all_names(headers: DataFrame) -> list[str]:
@@ -115,34 +130,58 @@ def _all_names(headers: DataFrame) -> list[str]:
     return [row.name for row in sorted(found, key=lambda row: (row.first, row.name))]
 
 
+def read_text_by_header(
+    spark: SparkSession,
+    files: Files,
+    names: Sequence[str],
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
+    require_all: bool = False,
+) -> DataFrame:
+    """``file_path`` and the named fields of every record as written, wherever its own file's header has them.
+
+    Case does not matter. A name that a header lacks gives nulls or, with ``require_all``, fails the job.
+    """
+
+    def place(header: Column, name: Column) -> Column:
+        found = F.array_position(header, name).cast("int") - 1
+        complaint = F.raise_error(F.format_string("the header of %s lacks the column %s", F.col("file_path"), name))
+        return F.when(found < 0, complaint).otherwise(found) if require_all else found
+
+    def locate(header: Column) -> Column:
+        wanted = constant([name.lower() for name in names], "array<string>")
+        return evaluate_once(header, lambda known: F.transform(wanted, lambda name: place(known, name)))
+
+    fields = (F.get("fields", F.col("places")[number]).alias(name) for number, name in enumerate(names))
+    return _records(spark, files, encoding, multi_line, locate).select("file_path", *fields)
+
+
 def read_by_header(
     spark: SparkSession,
     files: Files,
     schema: str | None = None,
     encoding: str = "UTF-8",
     missing: Sequence[str] = MISSING,
+    multi_line: bool = False,
 ) -> DataFrame:
     """``file_path`` and the fields of every record, named by its own file's header in lower case.
 
     Files may order their columns differently or lack some. Without a schema, all columns are read
     and typed by ``infer_schema``, at the price of another pass.
     """
-    headers = materialize(_headers(spark, files, encoding))
     struct = StructType.fromDDL(schema) if schema else None
-    names = struct.names if struct else _all_names(headers)
-    places = F.transform(constant(names, "array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers.select("file_path", places.alias("places"))
-    records = join_evenly(_records(spark, files, encoding), layouts, ["file_path"])
-    text = records.select("file_path", *(F.get("fields", F.col("places")[n]).alias(x) for n, x in enumerate(names)))
+    names = struct.names if struct else _all_names(_with_names(spark, files, encoding, multi_line))
+    text = read_text_by_header(spark, files, names, encoding, multi_line)
     struct = struct or infer_schema(text, names, missing)
-    return text.select("file_path", *(_typed(named(f.name), f.dataType, missing).alias(f.name) for f in struct))
+    return text.select("file_path", *(typed(named(f.name), f.dataType, missing).alias(f.name) for f in struct))
 
 
 def read_train_test(
-    spark: SparkSession, train: Files, test: Files | None = None, schema: str | None = None
+    spark: SparkSession, train: Files, test: Files | None = None, schema: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Train and test files stacked into one table with an ``origin``. Test files are typed like the train files."""
-    parts = {"train": read_by_header(spark, train, schema).drop("file_path")}
+    parts = {"train": read_by_header(spark, train, schema, multi_line=multi_line).drop("file_path")}
     if test is not None:
-        parts["test"] = read_by_header(spark, test, parts["train"].schema.toDDL()).drop("file_path")
+        like_train = parts["train"].schema.toDDL()
+        parts["test"] = read_by_header(spark, test, like_train, multi_line=multi_line).drop("file_path")
     return stack_tables(parts)

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 import warnings
 import zipfile
 from contextlib import contextmanager
@@ -113,10 +114,10 @@ def stop_before_writing(table_name):
     """Expect the job inside to die just as it is about to write to the named table."""
     put = StoredTable.put
 
-    def put_or_die(table, *args):
+    def put_or_die(table, *args, **options):
         if table.path.endswith(f"/{table_name}"):
             raise RuntimeError("stopped")
-        return put(table, *args)
+        return put(table, *args, **options)
 
     with mock.patch.object(StoredTable, "put", put_or_die), pytest.raises(RuntimeError, match="stopped"):
         yield
@@ -127,3 +128,27 @@ def plan_of(df):
     spark = df.sparkSession
     spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(df):
+    """The names of all columns that pass an exchange in a frame's plan."""
+    plan = df._jdf.queryExecution().executedPlan()
+    waiting, names = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], set()
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+        names |= set(step.schema().fieldNames()) if step.nodeName() == "Exchange" else set()
+    return names
+
+
+@contextmanager
+def spark_jobs(spark):
+    """A list that afterwards holds the ids of the Spark jobs that ran inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
