@@ -2,7 +2,8 @@
 
 A ZIP cannot be split, but its members can. One task reads an archive's directory; the members are
 then matched against the wanted names, dealt out over the cluster, and only there inflated. So an
-unwanted member is never inflated, and a huge archive does not keep one task busy.
+unwanted member is never inflated, and a huge archive does not keep one task busy. Inflation stops
+as soon as a member outgrows the size that the directory declares for it.
 """
 
 import bz2
@@ -10,7 +11,7 @@ import io
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +20,28 @@ from pyspark.sql.types import StructType
 
 from almoner.functions.text import base_name, extract_token
 from almoner.operators.joins import fits_broadcast, join_side, mark_likely
-from almoner.operators.partitions import expand_rows, redistribute
+from almoner.operators.partitions import expand_rows, redistribute, spread
 from almoner.session import materialize
-from almoner.sources.tables import file_system_of, read_folder
+from almoner.sources.tables import open_location, read_folder
 
-Decompressors = Mapping[int, Callable[[bytes], bytes]]
+# Each makes, for one member, a function from its next packed bytes and a limit to at most that many inflated ones.
+Decompressors = Mapping[int, Callable[[], Callable[[bytes, int], bytes]]]
 
 # By ZIP compression method. Pass a larger mapping to read others, such as Deflate64 (method 9).
 DECOMPRESSORS: Decompressors = {
-    zipfile.ZIP_STORED: bytes,
-    zipfile.ZIP_DEFLATED: lambda packed: zlib.decompress(packed, wbits=-zlib.MAX_WBITS),
-    zipfile.ZIP_BZIP2: bz2.decompress,
+    zipfile.ZIP_STORED: lambda: lambda packed, most: packed[:most],
+    zipfile.ZIP_DEFLATED: lambda: zlib.decompressobj(wbits=-zlib.MAX_WBITS).decompress,
+    zipfile.ZIP_BZIP2: lambda: bz2.BZ2Decompressor().decompress,
 }
+# A member becomes one table cell, which a task holds several times over on its way into the JVM.
+MAX_MEMBER_BYTES = 512 << 20
 
 # A member's local header: the signature, fields that the directory repeats, and two lengths to skip.
 _LOCAL_HEADER = "<4s22xHH"
 _LOCAL_HEADER_BYTES = struct.calcsize(_LOCAL_HEADER)
 _LOCAL_SIGNATURE = b"PK\x03\x04"
 _ENCRYPTED = 0x1
-_SMALL_FILE_BYTES = 128
+_CHUNK_BYTES = 1 << 20
 # Members are dealt out in runs, so that a task does not open their archive again for each.
 _RUN_MEMBERS = 16
 
@@ -63,30 +67,21 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _open_location(location: str) -> BinaryIO:
-    file_system, path = file_system_of(location)
-    file = file_system.open_input_file(path)
-    if file.size() > _SMALL_FILE_BYTES:
-        return file
-    # In a tiny archive zipfile looks before the start, which only Python's own files tolerate.
-    with file:
-        return io.BytesIO(file.read())
-
-
-def _read_packed(archive: BinaryIO, offset: int, size: int) -> bytes | None:
-    """A member's bytes as stored; None if the directory points at something else."""
+def _packed_chunks(archive: BinaryIO, offset: int, size: int) -> Iterator[bytes] | None:
+    """A member's bytes as stored, read a chunk at a time; None if the directory points at something else."""
     end = archive.seek(0, io.SEEK_END)
     if not 0 <= offset <= end - _LOCAL_HEADER_BYTES - size:
         return None
     archive.seek(offset)
     signature, name_length, extra_length = struct.unpack(_LOCAL_HEADER, archive.read(_LOCAL_HEADER_BYTES))
-    skipped = name_length + extra_length
-    return archive.read(skipped + size)[skipped:] if signature == _LOCAL_SIGNATURE else None
+    archive.read(name_length + extra_length)
+    chunks = (archive.read(min(_CHUNK_BYTES, size - done)) for done in range(0, size, _CHUNK_BYTES))
+    return chunks if signature == _LOCAL_SIGNATURE else None
 
 
 def _list_members(row: dict) -> Iterator[dict]:
     content = row.pop("file_bytes", None)
-    with _open_location(row["file_path"]) if content is None else io.BytesIO(content) as archive:
+    with open_location(row["file_path"]) if content is None else io.BytesIO(content) as archive:
         try:
             members = {member.filename: member for member in zipfile.ZipFile(archive).infolist()}
         except (zipfile.BadZipFile, NotImplementedError, ValueError, OverflowError) as error:
@@ -96,30 +91,34 @@ def _list_members(row: dict) -> Iterator[dict]:
             yield row
         for number, (name, member) in enumerate(members.items()):
             offset, size = member.header_offset, member.compress_size
+            chunks = None if content is None else _packed_chunks(archive, offset, size)
             yield row | {
                 "member_name": name,
                 "error": "unreadable member: encrypted" if member.flag_bits & _ENCRYPTED else None,
                 "size_bytes": member.file_size,
                 "method": member.compress_type,
                 "checksum": member.CRC,
-                "packed": None if content is None else _read_packed(archive, offset, size),
+                "packed": chunks and b"".join(chunks),
                 "offset": offset,
                 "packed_bytes": size,
                 "run": number // _RUN_MEMBERS,
             }
 
 
-def _inflate(member: dict, decompressors: Decompressors, with_text: bool) -> dict:
+def _inflate(member: dict, chunks: Iterable[bytes] | None, decompressors: Decompressors, with_text: bool) -> dict:
     """The member's ``text`` and size, or the ``error`` that says why it has none."""
-    packed = member["packed"]
-    if packed is None:
+    if chunks is None:
         return {"error": "unreadable member: not where the directory says"}
     if member["method"] not in decompressors:
         return {"error": f"unreadable member: compression method {member['method']}"}
-    try:
-        content = decompressors[member["method"]](packed)
-    except (zlib.error, OSError, ValueError) as error:
-        return {"error": f"unreadable member: {error}"}
+    decompress, declared, content = decompressors[member["method"]](), member["size_bytes"], bytearray()
+    for chunk in chunks:
+        try:
+            content += decompress(chunk, declared + 1 - len(content))
+        except (zlib.error, OSError, ValueError, EOFError) as error:
+            return {"error": f"unreadable member: {error}"}
+        if len(content) > declared:
+            return {"error": f"unreadable member: larger than the {declared} bytes that it declares"}
     if zlib.crc32(content) != member["checksum"]:
         return {"error": "unreadable member: wrong checksum"}
     return {"text": content.decode("utf-8", "replace") if with_text else None, "size_bytes": len(content)}
@@ -131,8 +130,11 @@ def list_members(archives: DataFrame) -> DataFrame:
     ``archives`` has ``archive_name``, ``filing_year`` and either ``file_bytes`` or ``file_path``. An
     empty or unreadable archive gives one row without a ``member_name``, the latter with an ``error``.
     """
-    content = "file_bytes" if "file_bytes" in archives.columns else "file_path"
-    located = archives.select("archive_name", "filing_year", content)
+    if "file_bytes" in archives.columns:
+        located = archives.select("archive_name", "filing_year", "file_bytes")
+    else:
+        # A list of paths is tiny however large the archives, and would otherwise be one task's work.
+        located = spread(archives.select("archive_name", "filing_year", "file_path"))
     return expand_rows(located, _list_members, StructType.fromDDL(_LISTED))
 
 
@@ -146,11 +148,17 @@ def mark_wanted(members: DataFrame, names: DataFrame) -> DataFrame:
     return members.join(join_side(marks, is_small), "member_name", "left")
 
 
-def unpack(members: DataFrame, decompressors: Decompressors = DECOMPRESSORS, with_text: bool = True) -> DataFrame:
+def unpack(
+    members: DataFrame,
+    decompressors: Decompressors = DECOMPRESSORS,
+    with_text: bool = True,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
+) -> DataFrame:
     """Give each listed member that is ``wanted`` its ``text``, decoded as UTF-8, or an ``error``.
 
     All other rows stay, without content, so that one pass also yields the reports. Where only
-    those matter, ``with_text=False`` checks the members just the same and returns no text.
+    those matter, ``with_text=False`` checks the members just the same and returns no text. A
+    member that is larger than it declares, or declares more than ``max_member_bytes``, is an error.
     """
     schema = StructType.fromDDL(_UNPACKED)
     wanted = F.col("wanted").eqNullSafe(True)
@@ -161,15 +169,18 @@ def unpack(members: DataFrame, decompressors: Decompressors = DECOMPRESSORS, wit
         if location not in opened:
             while opened:
                 opened.popitem()[1].close()
-            opened[location] = _open_location(location)
+            opened[location] = open_location(location)
         return opened[location]
 
     def inflate(member: dict) -> list[dict]:
-        if member["wanted"] and member["error"] is None:
-            if (location := member["file_path"]) is not None:
-                member["packed"] = _read_packed(archive_at(location), member["offset"], member["packed_bytes"])
-            member |= _inflate(member, decompressors, with_text)
-        return [member]
+        if not member["wanted"] or member["error"] is not None:
+            return [member]
+        if member["size_bytes"] > max_member_bytes:
+            return [member | {"error": f"unreadable member: declares more than {max_member_bytes} bytes"}]
+        chunks = None if member["packed"] is None else [member["packed"]]
+        if (location := member["file_path"]) is not None:
+            chunks = _packed_chunks(archive_at(location), member["offset"], member["packed_bytes"])
+        return [member | _inflate(member, chunks, decompressors, with_text)]
 
     return expand_rows(redistribute(slim, "archive_name", "run"), inflate, schema)
 

@@ -1,6 +1,8 @@
 """Input tables and delivered files."""
 
+import io
 import os
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -12,6 +14,8 @@ from almoner.operators.columns import nan_to_null
 # Delivered files: a folder or glob, or a table of ``file_path`` and ``file_bytes``.
 Files = str | DataFrame
 
+_TINY_FILE_BYTES = 128
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of Parquet tables."""
@@ -49,3 +53,14 @@ def file_system_of(location: str) -> tuple[FileSystem, str]:
     if ":/" not in location:
         return LocalFileSystem(), os.path.abspath(location)
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@"))
+
+
+def open_location(location: str) -> BinaryIO:
+    """A file for reading at any offset, as ``zipfile`` needs it."""
+    file_system, path = file_system_of(location)
+    file = file_system.open_input_file(path)
+    if file.size() > _TINY_FILE_BYTES:
+        return file
+    # In a tiny archive zipfile looks before the start, which only Python's own files tolerate.
+    with file:
+        return io.BytesIO(file.read())

@@ -1,31 +1,43 @@
 """Excel workbooks (``.xlsx``) as rows of text.
 
-One task only unzips a workbook and cuts its first sheet into blocks of rows. The blocks are dealt
-out over the cluster and parsed there, so a huge report does not keep one task busy.
+One task only streams a workbook's sheets and cuts them into blocks of rows. The blocks are dealt
+out over the cluster and parsed there, so a huge report neither keeps one task busy nor fills its
+memory. Most cells only number a shared string. A block takes the ones it needs along if the
+workbook has few; a long list of them becomes a table, which is joined to the blocks.
 """
 
 import io
-import json
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from almoner.functions.lookups import constant
+from almoner.functions.text import has_text
 from almoner.operators.partitions import expand_rows, redistribute, spread
-from almoner.sources.tables import Files, read_folder
+from almoner.session import store_measuring
+from almoner.sources.tables import Files, open_location, read_folder
+
+# For each sheet's name, or None for the first sheet, the positions from 1 of the wanted columns.
+Sheets = Mapping[str | None, Sequence[int]]
 
 BLOCK_ROWS = 128
+HELD_STRING_BYTES = 16 << 20
 
+_CHUNK_CHARACTERS = 1 << 20
 _ROOT_TAG = re.compile(r"<!--.*?-->|<([\w:]+)[^>]*>", re.DOTALL)
 _ROW_EDGE = re.compile(
-    r"<(?:!--.*?-->|!\[CDATA\[.*?]]>|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL
+    r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL
 )
 _ROW_NUMBER = re.compile(r"""\sr\s*=\s*["'](\d+)""")
 _STORED_DIGITS = re.compile(r"v>(\d+)<")
@@ -40,8 +52,13 @@ _UNREADABLE = (
     EOFError,
 )
 
-_BLOCKS = "file_path string, error string, row_numbers array<int>, xml string, strings string"
-_ROWS = "file_path string, sheet_row int, cells array<string>, error string"
+_BLOCK_KEY = ["file_path", "block_no"]
+_BLOCKS = (
+    "file_path string, block_no int, sheet_name string, error string, "
+    "row_numbers array<int>, xml string, strings map<string,string>"
+)
+_STRINGS = "file_path string, number string, text string, block_no int"
+_ROWS = "file_path string, sheet_name string, sheet_row int, cells array<string>, error string"
 
 
 def column_number(letters: str) -> int:
@@ -49,6 +66,11 @@ def column_number(letters: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
+def column_letters(number: int) -> str:
+    """The capital letters of a column's position."""
+    return column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number else ""
+
+
 def column_numbers(selection: str) -> list[int]:
     """The positions of a selection such as ``G,L,AM:DR``."""
     spans = (span.strip().split(":") for span in selection.split(","))
@@ -59,60 +81,140 @@ def _joined_text(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
-def _first_sheet(content: bytes) -> tuple[str, list[str]]:
-    """The well-formed XML of the first sheet in workbook order, and the workbook's shared strings."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
+def _numbered_rows(chunks: Iterable[str]) -> Iterator[tuple[re.Match, int, str]]:
+    """The sheet's root tag with each row's number and XML. Only the row that a chunk ends in is carried over."""
+    root, number, text = None, 0, ""
+    for chunk in chunks:
+        text, opening = text + chunk, None
+        for edge in _ROW_EDGE.finditer(text):
+            attributes, is_end = edge.groups()
+            if attributes is None and not is_end:
+                continue
+            root = root or next(tag for tag in _ROOT_TAG.finditer(text) if tag[1])
+            if opening:
+                stated = _ROW_NUMBER.search(opening[1])
+                number = int(stated[1]) if stated else number + 1
+                yield root, number, text[opening.start() : edge.start()]
+            if is_end:
+                return
+            opening = edge
+        text = text[opening.start() :] if opening else text
 
-        def part(link: ElementTree.Element) -> bytes:
-            return book.read(posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/"))
 
-        links = {link.attrib["Id"]: link for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
-        first = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
-        sheet = part(links[{name.rpartition("}")[2]: value for name, value in first.items()}["id"]])
-        tables = [part(link) for link in links.values() if link.attrib["Type"].endswith("/sharedStrings")]
-    expat.ParserCreate(namespace_separator=" ").Parse(sheet, True)
-    strings = [_joined_text(item) for table in tables for item in ElementTree.fromstring(table).findall("{*}si")]
-    return sheet.decode("utf-16" if sheet.startswith((b"\xff\xfe", b"\xfe\xff")) else "utf-8-sig"), strings
+class _Workbook:
+    """The parts of an open workbook, each read as a stream."""
 
+    def __init__(self, archive: zipfile.ZipFile):
+        self._archive, self.sheets, self._string_tables = archive, {}, []
+        parts = {}
+        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+            parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
+            if link.attrib["Type"].endswith("/sharedStrings"):
+                self._string_tables.append(archive.getinfo(parts[link.attrib["Id"]]))
+        for tab in ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet"):
+            attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
+            self.sheets = dict.fromkeys((None, attributes.get("name")), parts.get(attributes["id"])) | self.sheets
+        self.string_bytes = sum(table.file_size for table in self._string_tables)
+
+    def _chunks(self, sheet: str | None) -> Iterator[str]:
+        with self._archive.open(self.sheets[sheet]) as part:
+            encoding = "utf-16" if part.peek(2).startswith((b"\xff\xfe", b"\xfe\xff")) else "utf-8-sig"
+            yield from iter(partial(io.TextIOWrapper(part, encoding, newline="").read, _CHUNK_CHARACTERS), "")
+
+    def check(self, sheet: str | None) -> None:
+        """Raise unless the whole sheet is well-formed, so that a damaged one gives no rows at all."""
+        parser = expat.ParserCreate(namespace_separator=" ")
+        for chunk in self._chunks(sheet):
+            parser.Parse(chunk)
+        parser.Parse("", True)
+
+    def strings(self) -> Iterator[tuple[str, str]]:
+        """Every shared string with its number, as a cell stores that."""
+        number = 0
+        for table in self._string_tables:
+            events = ElementTree.iterparse(self._archive.open(table), ("start", "end"))
+            _, root = next(events)
+            for event, item in events:
+                if event == "end" and item.tag.rpartition("}")[2] == "si":
+                    yield str(number), _joined_text(item)
+                    number += 1
+                    root.clear()
+
+    def blocks(self, sheets: Collection[str | None]) -> Iterator[dict]:
+        """Blocks of rows, each a document of its own with the numbers that it ``needs``; or a sheet's ``error``."""
+        for sheet in sheets:
+            if sheet not in self.sheets:
+                yield {"sheet_name": sheet, "error": "absent sheet", "needs": ()}
+                continue
+            try:
+                self.check(sheet)
+            except _UNREADABLE as error:
+                yield {"sheet_name": sheet, "error": f"unreadable sheet: {error}", "needs": ()}
+                continue
+            for block in batched(_numbered_rows(self._chunks(sheet)), BLOCK_ROWS):
+                (root, *_), numbers, rows = zip(*block)
+                xml = "".join((root[0], *rows, f"</{root[1]}>"))
+                needs = set(_STORED_DIGITS.findall(xml))
+                yield {"sheet_name": sheet, "row_numbers": numbers, "xml": xml, "needs": needs}
 
-def _numbered_rows(sheet: str) -> Iterator[tuple[int, str]]:
-    number, start = 0, None
-    for edge in _ROW_EDGE.finditer(sheet):
-        attributes, is_end = edge.groups()
-        if attributes is None and not is_end:
-            continue
-        if start is not None:
-            yield number, sheet[start : edge.start()]
-        if is_end:
-            return
-        stated = _ROW_NUMBER.search(attributes)
-        number, start = int(stated[1]) if stated else number + 1, edge.start()
 
+@contextmanager
+def _opened(file: dict) -> Iterator[_Workbook]:
+    with io.BytesIO(file["file_bytes"]) if "file_bytes" in file else open_location(file["file_path"]) as content:
+        yield _Workbook(zipfile.ZipFile(content))
 
-def _cut_into_blocks(file: dict) -> Iterator[dict]:
-    """Blocks of rows, each a document of its own that carries the shared strings it may need."""
+
+def _cut_into_blocks(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]:
+    """A workbook's numbered blocks, with the shared strings that they need if all of those can be held."""
+    named = {"file_path": file["file_path"]}
     try:
-        sheet, strings = _first_sheet(file.pop("file_bytes"))
+        with _opened(file) as book:
+            held = {number: text for number, text in book.strings() if book.string_bytes <= held_bytes}
+            for block_no, block in enumerate(book.blocks(sheets)):
+                strings = [(number, held[number]) for number in block["needs"] if number in held]
+                yield named | block | {"block_no": block_no, "strings": strings}
     except _UNREADABLE as error:
-        yield file | {"error": f"unreadable workbook: {error}"}
-        return
-    root = next(tag for tag in _ROOT_TAG.finditer(sheet) if tag[1])
-    for block in batched(_numbered_rows(sheet), BLOCK_ROWS):
-        numbers, rows = zip(*block)
-        xml = "".join((root[0], *rows, f"</{root[1]}>"))
-        needed = {key: strings[int(key)] for key in set(_STORED_DIGITS.findall(xml)) if int(key) < len(strings)}
-        yield file | {"row_numbers": numbers, "xml": xml, "strings": json.dumps(needed)}
+        yield named | {"error": f"unreadable workbook: {error}"}
+
+
+def _list_strings(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]:
+    """If a workbook has too many shared strings to hold: each one's ``text``, and each ``block_no`` that needs it."""
+    named = {"file_path": file["file_path"]}
+    # Cutting the workbook meets the same damage, and reports it.
+    with suppress(*_UNREADABLE), _opened(file) as book:
+        if book.string_bytes > held_bytes:
+            yield from (named | {"number": number, "text": text} for number, text in book.strings())
+            for block_no, block in enumerate(book.blocks(sheets)):
+                yield from (named | {"number": number, "block_no": block_no} for number in block["needs"])
+
+
+def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int) -> DataFrame:
+    """The blocks with their strings. A block asks once for a string, however many cells use it, so none is hot."""
+    settings = {"sheets": sheets, "held_bytes": held_bytes}
+    blocks = expand_rows(books, partial(_cut_into_blocks, **settings), StructType.fromDDL(_BLOCKS))
+    listed = expand_rows(books, partial(_list_strings, **settings), StructType.fromDDL(_STRINGS))
+    listed, counts = store_measuring(listed, "shared-strings", needs=F.count("block_no"))
+    if not counts["needs"]:
+        return blocks
+    texts, needs = listed.dropna(subset="text").drop("block_no"), listed.dropna(subset="block_no").drop("text")
+    joined = F.map_from_entries(F.collect_set(F.struct("number", "text"))).alias("joined")
+    per_block = needs.join(texts.hint("merge"), ["file_path", "number"]).groupBy(*_BLOCK_KEY).agg(joined)
+    with_strings = blocks.join(per_block.hint("merge"), _BLOCK_KEY, "left")
+    return with_strings.withColumn("strings", F.coalesce("joined", "strings")).drop("joined")
 
 
-def read_workbooks(spark: SparkSession, files: Files, columns: Sequence[int], header_rows: int = 1) -> DataFrame:
-    """One row per sheet row below the header: ``file_path``, ``sheet_row`` and the numbered columns' ``cells``.
+def read_sheets(
+    spark: SparkSession, files: Files, sheets: Sheets, header_rows: int = 0, held_string_bytes: int = HELD_STRING_BYTES
+) -> DataFrame:
+    """One row per row of the wanted sheets: ``file_path``, ``sheet_name``, ``sheet_row`` and its wanted ``cells``.
 
-    Every cell is text, numbers as their stored digits, and an absent cell is null. A file that is no
-    readable workbook gives a single row with an ``error``.
+    A name must equal the tab's exactly. Every cell is text, numbers as their stored digits, and an
+    absent cell is null. A file that is no workbook, and a sheet that is absent or damaged, each give
+    a single row with an ``error``. ``held_string_bytes`` changes only the way, never the result.
     """
     numbers_by_letters = {}
 
-    def read_row(row: ElementTree.Element, strings: dict[str, str]) -> list[str | None]:
+    def read_row(row: ElementTree.Element, strings: dict[str, str], columns: Sequence[int]) -> list[str | None]:
         namespace = row.tag.removesuffix("row")
         values, column = {}, 0
         for cell in row.findall(f"{namespace}c"):
@@ -128,15 +230,31 @@ def read_workbooks(spark: SparkSession, files: Files, columns: Sequence[int], he
         return [values.get(column) for column in columns]
 
     def read_block(block: dict) -> Iterator[dict]:
+        named = {name: block[name] for name in ("file_path", "sheet_name", "error")}
         if block["error"] is not None:
-            yield block
+            yield named
             return
-        strings = json.loads(block["strings"])
+        strings, columns = dict(block["strings"]), sheets[block["sheet_name"]]
         for number, row in zip(block["row_numbers"], ElementTree.fromstring(block["xml"]).findall("{*}row")):
             if number > header_rows:
-                yield {"file_path": block["file_path"], "sheet_row": number, "cells": read_row(row, strings)}
+                yield named | {"sheet_row": number, "cells": read_row(row, strings, columns)}
+
+    is_table = isinstance(files, DataFrame)
+    books = files.select("file_path", "file_bytes") if is_table else read_folder(spark, files, "*.xlsx")[["file_path"]]
+    blocks = _blocks(spread(books, "file_path"), sheets, held_string_bytes)
+    return expand_rows(redistribute(blocks, *_BLOCK_KEY), read_block, StructType.fromDDL(_ROWS))
+
+
+def read_workbooks(
+    spark: SparkSession, files: Files, columns: Sequence[int], header_rows: int = 1, sheet: str | None = None
+) -> DataFrame:
+    """``read_sheets`` for one sheet below its header, by default the first in each workbook."""
+    return read_sheets(spark, files, {sheet: columns}, header_rows).drop("sheet_name")
+
 
-    table = files if isinstance(files, DataFrame) else read_folder(spark, files, "*.xlsx")
-    books = spread(table.select("file_path", "file_bytes"), "file_path")
-    blocks = expand_rows(books, _cut_into_blocks, StructType.fromDDL(_BLOCKS))
-    return expand_rows(redistribute(blocks, "file_path", "row_numbers"), read_block, StructType.fromDDL(_ROWS))
+def filled_cells(rows: DataFrame, sheets: Mapping[str, Sequence[int]]) -> DataFrame:
+    """What ``read_sheets`` gave, as one row per cell that is not blank, with its ``sheet_column`` and ``value``."""
+    letters = {name: list(map(column_letters, columns)) for name, columns in sheets.items()}
+    by_column = F.map_from_arrays(constant(letters, "map<string,array<string>>")[F.col("sheet_name")], "cells")
+    cells = rows.select("file_path", "sheet_name", "sheet_row", F.explode(by_column).alias("sheet_column", "value"))
+    return cells.where(has_text(F.col("value")))

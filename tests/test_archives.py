@@ -1,5 +1,7 @@
 """ZIP archives, read alike from a table of bytes and from a folder. The damaged ones are made up for the test."""
 
+import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.filings.documents import ArchiveStore
 from almoner.operators.bounded import small_frame
+from almoner.sources import archives as zip_files
 from almoner.sources.archives import DECOMPRESSORS, archive_summary, list_members, read_archive_folder, unpack
 from tests.support import file_folder, zipped
 
@@ -67,7 +70,42 @@ def test_damage_is_reported_and_spoils_nothing_else(spark, deliver):
 
 def test_further_compression_methods_can_be_supplied(spark, deliver):
     archives = deliver({"a.zip": zipped([("member", "content")], zipfile.ZIP_LZMA)})
-    assert unpack_all(archives, {zipfile.ZIP_LZMA: lambda packed: b"content"}).first().text == "content"
+    assert unpack_all(archives, {zipfile.ZIP_LZMA: lambda: lambda packed, most: b"content"}).first().text == "content"
+
+
+def understated(method):
+    """An archive whose directory says 10 bytes of a member that inflates to 30 MB."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        archive.writestr("bomb", bytes(30_000_000))
+        archive.writestr("good", "content")
+        archive.getinfo("bomb").file_size = 10
+    return buffer.getvalue()
+
+
+@pytest.mark.parametrize("method", DECOMPRESSORS)
+def test_inflation_stops_at_the_declared_size(method):
+    content = understated(method)
+    member = next(zip_files._list_members({"file_bytes": content}))
+    chunks = zip_files._packed_chunks(io.BytesIO(content), member["offset"], member["packed_bytes"])
+    tracemalloc.start()
+    outcome = zip_files._inflate(member, chunks, DECOMPRESSORS, with_text=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "larger than the 10 bytes" in outcome["error"] and peak < 6_000_000
+
+
+def test_understated_and_oversize_members_give_error_rows(spark, deliver):
+    many_chunks = "".join(map(str, range(700_000)))
+    members = [("long", many_chunks), ("too long", many_chunks + "!")]
+    listed = list_members(deliver({"a.zip": understated(zipfile.ZIP_DEFLATED), "b.zip": zipped(members)}))
+    found = unpack(listed.withColumn("wanted", F.lit(True)), max_member_bytes=len(many_chunks)).collect()
+    assert {row.member_name: row.text or row.error for row in found} == {
+        "bomb": "unreadable member: larger than the 10 bytes that it declares",
+        "good": "content",
+        "long": many_chunks,
+        "too long": f"unreadable member: declares more than {len(many_chunks)} bytes",
+    }
 
 
 def test_one_huge_archive_is_unpacked_by_many_tasks(spark, deliver):
