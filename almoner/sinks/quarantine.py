@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
 from almoner.functions.lookups import named
-from almoner.session import materialize
+from almoner.session import store_measuring
 from almoner.sinks.stored import StoredTable
 
 Limits = Mapping[str, VarcharType | DecimalType]
@@ -68,8 +68,9 @@ def append_with_quarantine(
     rows: DataFrame, limits: Limits, target: StoredTable, quarantine: StoredTable, label: str
 ) -> LoadCounts:
     """Add the rows that fit to the target, by column name and all at once, and the others to the quarantine."""
-    marked = materialize(mark_oversize(rows, limits))
-    counts = LoadCounts(*marked.agg(F.count_if(F.col("reason").isNull()), F.count("*")).first())
+    totals = {"loaded": F.count_if(F.col("reason").isNull()), "total": F.count("*")}
+    marked, measured = store_measuring(mark_oversize(rows, limits), "marked-rows", **totals)
+    counts = LoadCounts(**measured)
     commit_marked(marked, target, quarantine, label)
     log.info("loaded %d of %d rows into %s; the rest are in %s", *counts, target.path, quarantine.path)
     return counts

@@ -5,10 +5,12 @@ marker there. Nothing is renamed or deleted, so this also holds on object stores
 disturbed by a writer, and a job may rewrite the very table it reads. One writer at a time is assumed.
 """
 
+import json
 import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from almoner.operators.bounded import small_frame
-from almoner.operators.ranking import latest_per_key
+from almoner.session import concurrently
 
 SNAPSHOT = "snapshot"
-# Readers of a part pass over a folder whose name begins with an underscore.
-_ATTACHED = "_attached"
+# Readers of a part pass over an entry whose name begins with an underscore.
+_ATTACHED, _NOTE = "_attached", "_note.json"
 _LABEL = r"[\w.-]+"
 # The label of a part that holds the rows of all parts from some number on, and how often they have been folded.
 _FOLD = re.compile(r"fold\.(?P<first>\d+)\.(?P<tier>\d+)")
@@ -46,6 +48,13 @@ class Part(NamedTuple):
         return int(fold["tier"]) if fold else 0
 
 
+def bind_by_name(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """The rows in the column order and types of a table, all of whose columns they must have."""
+    if sorted(rows.columns) != sorted(schema.names):
+        raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
+    return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table made of labelled parts, such as one per year or per micro-batch."""
@@ -100,18 +109,42 @@ class StoredTable:
             raise FileNotFoundError(f"no {name} has been stored in {self.path}")
         return self.spark.read.parquet(*folders)
 
-    def put(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame] | None = None) -> str:
+    def _note_file(self, folder: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_NOTE}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def note(self, part: Part) -> dict:
+        """The note that a part was stored with."""
+        file_system, path = self._note_file(part.path)
+        with closing(file_system.open(path)) as file:
+            return json.loads(file.readAllBytes())
+
+    def put(
+        self,
+        rows: DataFrame,
+        label: str,
+        attachments: Mapping[str, DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+        note: Mapping | None = None,
+    ) -> str:
         """Store rows under a label, in place of any that it had, and return their folder.
 
-        ``attachments``, such as a quarantine, share that folder, so they appear with the rows or not at all.
+        ``attachments``, such as a quarantine, and a small ``note`` share that folder, so they appear
+        with the rows or not at all.
         """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, dots, hyphens and underscores: {label!r}")
         number = max((part.number for part in self._listed()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:12]}"
-        for name, attached in (attachments or {}).items():
-            attached.write.parquet(f"{folder}/{_ATTACHED}/{name}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="append")
+        if attachments:
+            writers = {f"{folder}/{_ATTACHED}/{name}": attached.write for name, attached in attachments.items()}
+            concurrently(self.spark, lambda path: writers[path].parquet(path), list(writers))
+        if note is not None:
+            file_system, path = self._note_file(folder)
+            with closing(file_system.create(path)) as file:
+                file.write(json.dumps(note).encode())
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(folder, mode="append")
         return folder
 
     def limits(self) -> None:
@@ -140,12 +173,7 @@ class StoredTable:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind rows to the table's columns by name and cast them to its types; a new table takes them as they are."""
         newest = self._finished()[:1]
-        if not newest:
-            return rows
-        schema = self._load(newest).schema
-        if sorted(rows.columns) != sorted(schema.names):
-            raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-        return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))
+        return bind_by_name(rows, self._load(newest).schema, self.path) if newest else rows
 
 
 @dataclass(frozen=True)
@@ -172,33 +200,3 @@ class BatchTable:
             folded = self.table.spark.read.parquet(*(part.path for part in due))
             self.table.put(folded.hint("rebalance"), f"fold.{due[0].first}.{due[0].tier + 1}")
         return self.table.append(rows, label)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A stored table that shows one row per key: the one that ranks highest among all ever merged.
-
-    A merge writes only its own rows, so its cost does not grow with the table; readers pick the
-    winners. Once ``max_parts`` merges have piled up they are folded into a snapshot. The result
-    depends neither on the order of merges nor on how often one is repeated.
-    """
-
-    table: StoredTable
-    keys: Sequence[str]
-    rank: Sequence[str]
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return latest_per_key(self.table.read(), self.keys, self.rank)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Insert new keys and replace the rows that ``rows`` outrank, all or nothing."""
-        winners = latest_per_key(self.table.conform(rows), self.keys, self.rank)
-        self.table.put(winners, f"merge-{uuid.uuid4().hex[:12]}")
-        if len(self.table.parts()) > self.max_parts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, so that readers skip the superseded ones."""
-        self.table.replace(self.read())

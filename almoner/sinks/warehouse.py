@@ -1,4 +1,4 @@
-"""Where the jobs of one environment keep their tables, exports and reports."""
+"""Where the jobs of one environment keep their tables, downloads, exports and reports."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +11,7 @@ from almoner.session import work_folder
 from almoner.sinks.database import Database, DatabaseTable
 from almoner.sinks.exports import Export
 from almoner.sinks.stored import SNAPSHOT, StoredTable
+from almoner.sources.tables import qualified
 
 ENVIRONMENTS = ("test", "prod")
 _LOGGED_EXAMPLES = 3
@@ -56,6 +57,10 @@ class Warehouse:
         reports = StoredTable(self.spark, f"{stored.path}_reports")
         return DatabaseTable(self.database, self.database_tables[name], reports)
 
+    def files(self, name: str) -> str:
+        """The folder for downloads of one kind."""
+        return qualified(self.spark, f"{self.path}/files/{name}")
+
     def exported(self, name: str, run_time: datetime | None = None) -> Export:
         """A CSV export. With a ``run_time``, its minute is part of the name, as befits an audit copy."""
         stamped = name if run_time is None else f"{name}_{minute_stamp(run_time)}"

@@ -15,7 +15,8 @@ from almoner.filings.service import OK, PERIOD_KEYS, ein_of, parse_answers, rece
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import split_by
 from almoner.session import cached
-from almoner.sinks.stored import BatchTable, KeyedTable
+from almoner.sinks.keyed import KeyedTable
+from almoner.sinks.stored import BatchTable
 from almoner.sinks.warehouse import Warehouse
 from almoner.streaming.runner import store_batches
 
