@@ -13,7 +13,7 @@ from almoner.operators.partitions import spread
 from almoner.operators.ranking import latest_per_key
 from almoner.operators.rows import union_all
 from almoner.session import materialize
-from almoner.sources.archives import DECOMPRESSORS, Decompressors, list_members, mark_wanted, unpack
+from almoner.sources.archives import DECOMPRESSORS, MAX_MEMBER_BYTES, Decompressors, list_members, mark_wanted, unpack
 
 SUFFIX = "_public.xml"
 CURRENT, PREVIOUS, MISSING = "current", "previous", "missing"
@@ -61,18 +61,19 @@ class ArchiveStore:
 
     archives: DataFrame
     decompressors: Decompressors = field(default_factory=lambda: DECOMPRESSORS)
+    max_member_bytes: int = MAX_MEMBER_BYTES
 
     def _marked(self, wanted: DataFrame, years: Collection[int] | None) -> DataFrame:
         return mark_wanted(list_members(_of_years(self.archives, years)), _document_names(wanted))
 
     def members(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """All members of the years' archives, of which only the wanted documents are unpacked."""
-        return unpack(self._marked(wanted, years), self.decompressors, with_text)
+        return unpack(self._marked(wanted, years), self.decompressors, with_text, self.max_member_bytes)
 
     def read(self, wanted: DataFrame, years: Collection[int] | None = None, with_text: bool = True) -> DataFrame:
         """See ``DocumentStore.read``."""
         relevant = self._marked(wanted, years).where(F.col("wanted") | F.col("error").isNotNull())
-        return unpack(relevant, self.decompressors, with_text).select(
+        return unpack(relevant, self.decompressors, with_text, self.max_member_bytes).select(
             F.col("archive_name").alias("source"),
             "filing_year",
             F.when(F.col("wanted"), object_id_of(F.col("member_name"))).alias("object_id"),
@@ -106,28 +107,28 @@ def delivery_years(years: Collection[int]) -> set[int]:
 
 
 def choose_documents(copies: DataFrame, years: Collection[int]) -> DataFrame:
-    """The one copy that serves each filing year and object id, and where it was ``found_in``.
+    """The one copy that serves each filing year and object id, the year it was ``delivered``, and ``found_in``.
 
     A year's own deliveries come before the previous year's, and then the greatest source wins.
-    Copies are best parsed first, so that their XML need not be shuffled.
+    Copies are best parsed first, so that their XML need not be shuffled. Rows with an ``error``
+    serve no year and pass through with a null one, so that a single pass yields the report too.
     """
+    is_sound, delivered, filing_year = F.col("error").isNull(), F.col("delivered"), F.col("filing_year")
     offered = (
-        copies.where(F.col("error").isNull())
-        .drop("error")
-        .withColumnRenamed("filing_year", "delivered")
-        .withColumn("filing_year", F.explode(F.array("delivered", F.col("delivered") + 1)))
-        .where(F.col("filing_year").isin(*years))
+        copies.withColumnRenamed("filing_year", "delivered")
+        .withColumn("filing_year", F.explode_outer(F.when(is_sound, F.array(delivered, delivered + 1))))
+        .where(filing_year.isin(*years) | ~is_sound)
+        .withColumn("damaged", F.when(~is_sound, F.concat_ws("/", delivered, "source", "error")))
     )
-    chosen = latest_per_key(offered, ["filing_year", "object_id"], ["delivered", "source"])
-    found_in = F.when(F.col("delivered") == F.col("filing_year"), CURRENT).otherwise(PREVIOUS)
-    return chosen.withColumn("found_in", found_in).drop("delivered")
+    chosen = latest_per_key(offered, ["filing_year", "object_id", "damaged"], ["delivered", "source"])
+    return chosen.withColumn("found_in", F.when(delivered == filing_year, CURRENT).otherwise(PREVIOUS)).drop("damaged")
 
 
 def resolve_documents(matched: DataFrame, store: DocumentStore, year: int) -> DataFrame:
     """For each object id that the year's index rows want: ``found_in`` and the ``source``, if there is one."""
     wanted = _of_years(matched, [year]).select("object_id").dropna().distinct()
     chosen = choose_documents(store.read(wanted, delivery_years([year]), with_text=False).drop("xml_text"), [year])
-    resolved = wanted.join(chosen, "object_id", "left").fillna({"found_in": MISSING})
+    resolved = wanted.join(_of_years(chosen, [year]), "object_id", "left").fillna({"found_in": MISSING})
     return resolved.select("object_id", "found_in", "source")
 
 

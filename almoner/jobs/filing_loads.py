@@ -26,9 +26,9 @@ from almoner.filings.service import (
 from almoner.filings.staging import FieldWidths, StagedReturns, stage_api_filings
 from almoner.operators.joins import drop_listed
 from almoner.operators.rows import split_by
-from almoner.session import materialize
+from almoner.session import materialize, store_measuring
+from almoner.sinks.keyed import KeyedTable
 from almoner.sinks.quarantine import fitting
-from almoner.sinks.stored import KeyedTable
 from almoner.sinks.warehouse import Table, Warehouse, log_examples
 from almoner.sources.archives import read_archive_folder
 from almoner.sources.tables import Files, read_table
@@ -95,7 +95,8 @@ def _label(year: int) -> str:
     return f"filing_year-{year}"
 
 
-def _check_years(years: Sequence[int]) -> None:
+def check_years(years: Sequence[int]) -> None:
+    """Refuse years for which no returns were published."""
     if any(year < FIRST_FILING_YEAR for year in years):
         raise ValueError(f"filing years start at {FIRST_FILING_YEAR}, not {min(years)}")
 
@@ -122,25 +123,30 @@ def load_xml_years(
     years: Sequence[int],
     run_time: datetime,
     refresh: bool = False,
+    table: str = XML_FILINGS,
+    source_as: str | None = None,
 ) -> dict[int, Counts]:
-    """Add the years that ``xml_filings`` lacks, each all or nothing, and return their counts per stage.
+    """Add the years that the table lacks, each all or nothing, and return their counts per stage.
 
     With ``refresh``, a year that is there is replaced by what a first load would now give, except that
     unchanged rows keep their ``create_dt``. Oversize rows, skipped returns and unreadable archives fail
     nothing; they are attached to the year as ``quarantine``, ``skipped`` and ``unreadable``.
+    ``source_as`` names a further column for the archive or file that supplied each document.
     """
-    _check_years(years)
-    target = warehouse.table(XML_FILINGS)
+    check_years(years)
+    if refresh and table in warehouse.database_tables:
+        raise ValueError(f"{table} cannot be refreshed, because a database table is only appended to")
+    target = warehouse.table(table)
     loaded = {year for year in years if target.has(_label(year))}
     if loaded:
-        log.info("%s already has the filing years %s", XML_FILINGS, sorted(loaded))
+        log.info("%s already has the filing years %s", table, sorted(loaded))
     pending = sorted(set(years) if refresh else set(years) - loaded)
     if not pending:
         return {}
     staged, counts = StagedReturns.build(roster, index, store, pending, run_time, target.limits()), {}
     for year in pending:
         returns = staged.of_year(year)
-        counts[year], offered = dict(returns.counts().collect()), returns.offered()
+        counts[year], offered = returns.totals(), returns.offered(source_as)
         if year in loaded:
             offered = materialize(_with_first_dates(offered, target.read().where(F.col("filing_year") == year)))
         _commit(target, offered, _label(year), skipped=returns.unloaded(), unreadable=returns.unreadable)
@@ -165,7 +171,7 @@ def load_api_year(
     next run asks again. So an outage blocks nothing and a repeated run adds nothing. A run's rows are
     stored all or nothing with its ``answers`` and ``quarantine`` attached, and copied to an audit CSV.
     """
-    _check_years([year])
+    check_years([year])
     target, layout, settles = warehouse.table(API_FILINGS), inputs.layout(), F.col("outcome").isin(OK, NO_FILINGS)
     run_no, settled = next(number for number in count(1) if not target.has(f"{_label(year)}.{number}")), None
     if fields is None and (unused := [name for name in layout_fields(layout) if name not in TARGET_TYPES]):
@@ -174,10 +180,10 @@ def load_api_year(
         settled = target.attached("answers", lambda label: label.startswith(f"{_label(year)}.")).where(settles)
 
     documents = materialize(inputs.service_documents(settled))
-    marked = materialize(stage_api_filings(inputs.roster, documents, layout, year, run_time, fields, target.limits()))
+    staged = stage_api_filings(inputs.roster, documents, layout, year, run_time, fields, target.limits())
+    marked, rows = store_measuring(staged, "staged-filings", found=F.count("*"), oversize=F.count("reason"))
     asked, failed = documents.agg(F.count("*"), F.count_if(~settles)).first()
-    found, loaded = marked.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
-    if found or run_no == 1:
+    if rows["found"] or run_no == 1:
         warehouse.export(marked.drop("reason", "oversize_column"), f"{API_FILINGS}_{year}", run_time)
     answers = documents.select("ein", "http_status", "outcome").withColumns(
         {"filing_year": F.lit(year), "run_no": F.lit(run_no)}
@@ -185,7 +191,7 @@ def load_api_year(
     _commit(target, marked, f"{_label(year)}.{run_no}", answers=answers)
 
     counts = {"roster": inputs.roster.size, "asked": asked, "failed": failed}
-    counts |= {"found": found, "oversize": found - loaded, "loaded": loaded}
+    counts |= rows | {"loaded": rows["found"] - rows["oversize"]}
     log_examples(lambda: answers.where(F.col("outcome") != OK), "the list of answers without filings")
     log.info("filing year %d from the service, run %d: %s", year, run_no, counts)
     return counts

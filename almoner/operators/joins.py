@@ -78,7 +78,9 @@ def join_evenly(
     """An inner or left join with stored rows, on keys of the same types, that no hot key can clog.
 
     The stored rows are broadcast if they measure small. Otherwise the keys of ``df`` are counted
-    first and the hot ones salted, whatever the session's adaptive settings are.
+    first and the hot ones salted, whatever the session's adaptive settings are. Told that they are
+    not small, the join reads them only once, so they need not be stored. It may then be a full
+    join too, in which a row with a hot key may also appear unmatched.
     """
     is_small = fits_broadcast(stored) if is_small is None else is_small
     if is_small or df.isStreaming:
