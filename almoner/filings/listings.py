@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import base_name
@@ -13,13 +13,19 @@ LISTING_URL = "https://www.filings.example/downloads"
 ARCHIVE_URL = "https://files.filings.example/xml/"
 
 
+def is_served() -> Column:
+    """Whether an answer holds a page."""
+    return F.col("http_status").eqNullSafe(200) & F.col("body").isNotNull()
+
+
 def archive_links(responses: DataFrame, listing_url: str = LISTING_URL, archive_url: str = ARCHIVE_URL) -> DataFrame:
-    """The links to ``<archive_url><year>/...zip`` on the latest version of every listing page."""
-    pages = (
-        latest_answers(responses.where(F.col("url").startswith(listing_url)))
-        .where((F.col("http_status") == 200) & F.col("body").isNotNull())
-        .select(F.col("url").alias("page_url"), "body")
-    )
+    """The ``page_links`` on the latest saved version of every listing page."""
+    return page_links(latest_answers(responses.where(F.col("url").startswith(listing_url))), archive_url)
+
+
+def page_links(answers: DataFrame, archive_url: str = ARCHIVE_URL) -> DataFrame:
+    """The links to ``<archive_url><year>/...zip`` on the pages that were served."""
+    pages = answers.where(is_served()).select(F.col("url").alias("page_url"), "body")
     pattern = rf"(?s)^{re.escape(archive_url)}([0-9]{{4}})/.*zip\z"
     return extract_links(pages, "body", pattern).withColumns(
         {"filing_year": F.regexp_extract("href", pattern, 1).cast("int"), "archive_name": base_name(F.col("href"))}
@@ -36,3 +42,9 @@ def published_archives(links: DataFrame) -> DataFrame:
 def unheld_archives(links: DataFrame, held: DataFrame) -> DataFrame:
     """The ``published_archives`` that ``held`` lacks."""
     return drop_listed(published_archives(links), held, ["archive_name"])
+
+
+def archive_files(archives: DataFrame, archive_url: str = ARCHIVE_URL) -> DataFrame:
+    """A table of archives with the ``url`` under which each is published and its bytes as ``body``."""
+    url = F.concat(F.lit(archive_url), "filing_year", F.lit("/"), "archive_name")
+    return archives.withColumn("url", url).withColumnRenamed("file_bytes", "body")

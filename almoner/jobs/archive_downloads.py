@@ -1,6 +1,7 @@
 """Fetching the archives that the publisher lists and the warehouse does not hold yet."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,54 +9,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almoner.filings.documents import delivery_years
 from almoner.filings.listings import published_archives
 from almoner.functions.dates import wall_clock
-from almoner.operators.joins import drop_listed, lookup_side
-from almoner.session import materialize
+from almoner.operators.bounded import small_frame
+from almoner.operators.joins import drop_listed, keep_listed
+from almoner.operators.rows import split_by, union_all
+from almoner.session import materialize, store_measuring
 from almoner.sinks.warehouse import Warehouse, log_examples
-from almoner.sources.web import AnswerSource
+from almoner.sources.downloads import FileSource
 
 ARCHIVES = "filing_archives"
-ARCHIVE_SCHEMA = "archive_name string, filing_year int, landed_at timestamp_ntz, file_bytes binary"
+MANIFEST_SCHEMA = (
+    "archive_name string, filing_year int, landed_at timestamp_ntz, "
+    "href string, file_path string, size_bytes bigint, digest string"
+)
 HELD, DOWNLOADED, FAILED = "held", "downloaded", "failed"
 
 log = logging.getLogger(__name__)
 
 
 class Downloads(NamedTuple):
-    """Each published archive with its ``outcome``, and whether none failed."""
+    """Each published archive with its ``outcome``, its ``size_bytes`` and ``digest`` or ``error``; and if none failed."""
 
     archives: DataFrame
     is_complete: bool
 
 
+def held_archives(warehouse: Warehouse) -> DataFrame:
+    """The manifest of the downloaded files, through which an ``ArchiveStore`` reads just the members it wants."""
+    manifest = warehouse.table(ARCHIVES)
+    return manifest.read() if manifest.parts() else small_frame(warehouse.spark, [], MANIFEST_SCHEMA)
+
+
+def _fetch(links: DataFrame, source: FileSource, folder: str, every_link: bool) -> DataFrame:
+    """One row per name: the file from its smallest link or, with ``every_link``, from the smallest that is served."""
+    asked = materialize(published_archives(links))
+    fetched = asked.join(source(asked.select(F.col("href").alias("url")), folder), F.col("href") == F.col("url"))
+    hopeful, settled = split_by(fetched, F.col("error").isNotNull() & (F.col("links") > 1))
+    if not every_link or hopeful.isEmpty():
+        return fetched
+    untried = drop_listed(keep_listed(links, hopeful, ["archive_name"]), hopeful, ["href"])
+    return union_all([settled, _fetch(materialize(untried), source, folder, every_link)])
+
+
 def download_archives(
-    warehouse: Warehouse, links: DataFrame, source: AnswerSource, year: int, run_time: datetime
+    warehouse: Warehouse,
+    links: DataFrame,
+    source: FileSource,
+    years: Collection[int] | None,
+    run_time: datetime,
+    every_link: bool = False,
 ) -> Downloads:
-    """Add the linked archives that may serve a filing year to ``filing_archives``, which an ``ArchiveStore`` reads.
+    """Keep each archive that is linked for the years, or for any, as a file, and enter it in ``filing_archives``.
 
-    A held name is never asked for. A run's downloads are stored all at once, unchanged, with its
-    ``outcomes`` attached; what failed, or was fetched by a run that stopped, is tried again next time.
+    A held name is never asked for. A run's files are entered all at once, with its ``outcomes``
+    attached; what failed, or was fetched by a run that stopped, is tried again next time.
     """
-    store = warehouse.table(ARCHIVES)
-    store.create(StructType.fromDDL(ARCHIVE_SCHEMA))
-    published = published_archives(links.where(F.col("filing_year").isin(*delivery_years([year])))).drop("links")
-    published = materialize(published)
-    unheld = drop_listed(published, store.read(), ["archive_name"])
-    answers = materialize(source(unheld.withColumnRenamed("href", "url")))
-
-    is_served = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    asked = answers.select("archive_name", F.when(is_served, DOWNLOADED).otherwise(FAILED).alias("outcome"))
-    outcomes = materialize(published.join(lookup_side(asked), "archive_name", "left").fillna({"outcome": HELD}))
-    failed = outcomes.where(F.col("outcome") == FAILED)
-    is_complete = failed.isEmpty()
-
-    files = answers.where(is_served).select("archive_name", "filing_year", F.col("body").alias("file_bytes"))
-    report = outcomes.withColumns({"run_time": wall_clock(run_time), "run_complete": F.lit(is_complete)})
-    landed = store.conform(files.withColumn("landed_at", wall_clock(run_time)))
-    store.put(landed, f"download-{store.parts()[-1].number + 1}", {"outcomes": report})
-    if not is_complete:
-        log.warning("the download for filing year %d is incomplete", year)
-        log_examples(lambda: failed, "the list of failed downloads")
-    return Downloads(outcomes, is_complete)
+    manifest, held = warehouse.table(ARCHIVES), held_archives(warehouse).select("archive_name", "size_bytes", "digest")
+    linked = links if years is None else links.where(F.col("filing_year").isin(*years))
+    linked = materialize(linked.select("archive_name", "href", "filing_year").distinct())
+    fetched = _fetch(linked.join(held, "archive_name", "left_anti"), source, warehouse.files(ARCHIVES), every_link)
+
+    has_failed = F.col("error").isNotNull()
+    kept = published_archives(linked).join(held, "archive_name").withColumn("outcome", F.lit(HELD))
+    published = union_all([kept, fetched.withColumn("outcome", F.when(has_failed, FAILED).otherwise(DOWNLOADED))])
+    stored, counts = store_measuring(published, "downloads", failed=F.count_if(has_failed))
+    outcomes = stored.select("archive_name", "href", "filing_year", "outcome", "size_bytes", "digest", "error")
+
+    landed = stored.where(F.col("outcome") == DOWNLOADED).withColumn("landed_at", wall_clock(run_time))
+    report = outcomes.withColumns({"run_time": wall_clock(run_time), "run_complete": F.lit(not counts["failed"])})
+    entries = landed.to(StructType.fromDDL(MANIFEST_SCHEMA))
+    manifest.put(entries, f"download-{len(manifest.parts()) + 1}", {"outcomes": report})
+    if counts["failed"]:
+        log.warning("the run is incomplete: %d downloads failed", counts["failed"])
+        log_examples(lambda: outcomes.where(has_failed), "the list of failed downloads")
+    return Downloads(outcomes, not counts["failed"])

@@ -8,12 +8,12 @@ from pyspark.sql.types import StringType
 
 from almoner.filings.current import current_returns, risk_summary, supplement
 from almoner.filings.documents import ArchiveStore, delivery_years, object_id_of, resolve_documents, unheld_returns
-from almoner.filings.listings import ARCHIVE_URL, archive_links, unheld_archives
+from almoner.filings.listings import archive_files, archive_links, unheld_archives
 from almoner.filings.roster import applicant_tax_ids, filing_coverage, latest_per_period, read_index_files
 from almoner.filings.service import OK, PERIOD_KEYS, recent_entries, record_value
 from almoner.filings.staging import StagedReturns, stage_api_filings
 from almoner.functions.dates import wall_clock
-from almoner.jobs.archive_downloads import ARCHIVES, download_archives
+from almoner.jobs.archive_downloads import download_archives
 from almoner.jobs.archive_ingest import MANIFEST, ingest_archives
 from almoner.jobs.filing_loads import (
     API_FILINGS,
@@ -27,13 +27,13 @@ from almoner.jobs.filing_loads import (
     merge_amendments,
     report_failed_answers,
 )
-from almoner.operators.joins import keep_listed
 from almoner.session import materialize
 from almoner.sinks.quarantine import fitting
 from almoner.sinks.warehouse import Warehouse
 from almoner.sources.archives import archive_summary
+from almoner.sources.downloads import recorded_files
 from almoner.sources.tables import read_inbox, read_table
-from almoner.sources.web import recorded_answers, recorded_files
+from almoner.sources.web import recorded_answers
 
 FILING_YEAR = 2021
 SINGLE_FILE_YEARS = (2017, 2018, 2019)
@@ -103,14 +103,11 @@ def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_published_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the year's published archives into a store of those held in mid-2021, and say what became of each."""
-    archives, warehouse = read_table(spark, data_dir, "filing_archives"), Warehouse.scratch(spark)
-    warehouse.table(ARCHIVES).replace(archives.where(F.col("landed_at") < wall_clock(MID_2021)))
-    url = F.concat(F.lit(ARCHIVE_URL), "filing_year", F.lit("/"), "archive_name")
-    source = recorded_files(archives.select(url.alias("url"), F.col("file_bytes").alias("body")))
-    outcomes, _ = download_archives(warehouse, extract_archive_links(spark, data_dir), source, FILING_YEAR, RUN_TIME)
-    files = keep_listed(warehouse.table(ARCHIVES).read(), outcomes, ["archive_name"])
-    size, digest = F.length("file_bytes").cast("long").alias("size_bytes"), F.sha2("file_bytes", 256).alias("digest")
-    return outcomes.join(files.select("archive_name", size, digest), "archive_name", "left")
+    files, warehouse = archive_files(read_table(spark, data_dir, "filing_archives")), Warehouse.scratch(spark)
+    earlier = files.where(F.col("landed_at") < wall_clock(MID_2021)).withColumnRenamed("url", "href")
+    download_archives(warehouse, earlier, recorded_files(files), None, MID_2021)
+    links, years = extract_archive_links(spark, data_dir), delivery_years([FILING_YEAR])
+    return download_archives(warehouse, links, recorded_files(files), years, RUN_TIME).archives.drop("error")
 
 
 def extract_wanted_members(spark: SparkSession, data_dir: str) -> DataFrame:

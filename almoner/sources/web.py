@@ -20,11 +20,11 @@ from almoner.session import materialize
 # Takes a table with a distinct ``url`` per row and adds ``http_status`` and ``body``, both null without an answer.
 AnswerSource = Callable[[DataFrame], DataFrame]
 # Asks for one URL and returns the status and the body.
-Transport = Callable[[str], tuple[int | None, str | bytes | None]]
+Transport = Callable[[str], tuple[int | None, str | None]]
 
 RETRY_PAUSES = (1.0, 4.0)
 # No answer, too many requests, and service unavailable.
-_TRY_LATER = (None, 429, 503)
+TRY_LATER = (None, 429, 503)
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -52,26 +52,17 @@ def recorded_answers(responses: DataFrame) -> AnswerSource:
     return answer
 
 
-def http_download(url: str, timeout: float = 30.0) -> tuple[int, bytes | None]:
-    """One plain GET, for a file."""
+def http_get(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
+    """One plain GET, for a text."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read()
+            return response.status, response.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
 
 
-def http_get(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
-    """One plain GET, for a text."""
-    status, body = http_download(url, timeout)
-    return status, None if body is None else body.decode("utf-8", "replace")
-
-
 def live_answers(
-    transport: Transport = http_get,
-    connections: int = 8,
-    pauses: Sequence[float] = RETRY_PAUSES,
-    body_type: str = "string",
+    transport: Transport = http_get, connections: int = 8, pauses: Sequence[float] = RETRY_PAUSES
 ) -> AnswerSource:
     """Ask the service itself, from at most ``connections`` tasks at a time.
 
@@ -86,27 +77,17 @@ def live_answers(
                 status, body = transport(request["url"])
             except (OSError, HTTPException):
                 status, body = None, None
-            if status not in _TRY_LATER:
+            if status not in TRY_LATER:
                 break
         return [request | {"http_status": status, "body": body}]
 
     def answer(requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(f"http_status int, body {body_type}")])
+        schema = StructType([*requests.schema, *StructType.fromDDL("http_status int, body string")])
         return materialize(expand_rows(requests.repartition(connections, "url"), ask, schema))
 
     return answer
 
 
-def recorded_files(files: DataFrame) -> AnswerSource:
-    """Serve a table with one row per ``url`` and its bytes as ``body``; any other URL gets no answer."""
-
-    def answer(requests: DataFrame) -> DataFrame:
-        served = keep_listed(files.select("url", F.lit(200).alias("http_status"), "body"), requests, ["url"])
-        return requests.join(served, "url", "left")
-
-    return answer
-
-
 def extract_links(pages: DataFrame, page: str, pattern: str) -> DataFrame:
     """Replace the HTML column ``page`` by one row per anchor whose decoded ``href`` matches the pattern.
 
