@@ -1,4 +1,8 @@
-"""The ``features`` column: an array of doubles that may hold nulls and knows its entries' names.
+"""The ``features`` column, which knows its entries' names.
+
+Dense features are an array of doubles that may hold nulls. Sparse ones are a struct of that array for
+the ``numbers`` alone, and the ascending numbers of the indicators that are ``active``; the indicators'
+names then stay in a table, so there may be any number of them.
 
 Levels become names of entries rather than of columns, so they may differ only in case or hold any character.
 """
@@ -9,31 +13,70 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.features.encoders import distinct_levels
+from almoner.features.encoders import SparseIndicatorModel, distinct_levels, number_indicators
 from almoner.features.stage import Setting, Stage
 from almoner.functions.arrays import one_hot
 from almoner.functions.lookups import constant, named
-from almoner.operators.bounded import collect_bounded
+from almoner.operators.bounded import small_frame
+from almoner.operators.rows import union_all
 
 FEATURES = "features"
 
-# A model holds every input's name, and a dense row of this many takes 8 MB. The sparse encoders have no limit.
-MAX_INDICATORS = 1_000_000
+# A dense row of this many indicators takes 400 KB, so more of them are always encoded sparsely.
+MAX_DENSE_INDICATORS = 50_000
 
 
 def with_features(df: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
-    """Set the ``features`` column and record the names of its entries."""
+    """Set dense ``features`` and record the names of their entries."""
     return df.withColumn(FEATURES, values).withMetadata(FEATURES, {"names": list(names)})
 
 
-def feature_names(df: DataFrame) -> list[str]:
-    """The names of the entries of ``features``."""
+def is_sparse(df: DataFrame) -> bool:
+    """Whether ``features`` lists its active indicators instead of holding all."""
+    return "indicators" in df.schema[FEATURES].metadata
+
+
+def number_names(df: DataFrame) -> list[str]:
+    """The names of the entries that every row holds."""
     return df.schema[FEATURES].metadata["names"]
 
 
-def is_complete() -> Column:
+def feature_names(df: DataFrame) -> list[str]:
+    """The names of all entries, for whatever needs dense features."""
+    if is_sparse(df):
+        raise ValueError("this step needs dense features; boosted trees, forests and the standardizer take sparse ones")
+    return number_names(df)
+
+
+def indicator_count(df: DataFrame) -> int:
+    """How many sparse indicators there are."""
+    return df.schema[FEATURES].metadata.get("indicators", 0)
+
+
+def stored_width(df: DataFrame) -> int:
+    """The most entries that a row holds."""
+    return len(number_names(df)) + df.schema[FEATURES].metadata.get("most_active", 0)
+
+
+def numbers_of(df: DataFrame) -> Column:
+    """The entries that every row holds."""
+    return F.col(FEATURES)["numbers"] if is_sparse(df) else F.col(FEATURES)
+
+
+def active_of(df: DataFrame) -> Column:
+    """The sparse indicators that are 1."""
+    return F.col(FEATURES)["active"] if is_sparse(df) else F.array().cast("array<int>")
+
+
+def with_numbers(df: DataFrame, values: Column) -> DataFrame:
+    """Replace the entries that every row holds, keeping their names and any sparse indicators."""
+    features = F.struct(values.alias("numbers"), active_of(df).alias("active")) if is_sparse(df) else values
+    return df.withColumn(FEATURES, features).withMetadata(FEATURES, df.schema[FEATURES].metadata)
+
+
+def is_complete(df: DataFrame) -> Column:
     """Whether a row has no null feature."""
-    return F.forall(FEATURES, lambda value: value.isNotNull())
+    return F.forall(numbers_of(df), lambda value: value.isNotNull())
 
 
 def features_as_columns(df: DataFrame) -> DataFrame:
@@ -61,6 +104,18 @@ class FeatureModel(Stage, Model):
         return with_features(df, F.concat(numbers, *indicators), [*self["numeric"], *names])
 
 
+class SparseFeatureModel(SparseIndicatorModel):
+    """Adds sparse ``features``, whose indicators are numbered in the order that dense ones would have."""
+
+    numeric = Setting("the columns that are features as they are")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        numbers = F.array(*(named(name).cast("double") for name in self["numeric"])).cast("array<double>")
+        features = F.struct(numbers.alias("numbers"), F.col(FEATURES).alias("active"))
+        layout = {"names": list(self["numeric"]), "indicators": self["width"], "most_active": len(self["columns"])}
+        return self.with_active(df, FEATURES).withColumn(FEATURES, features).withMetadata(FEATURES, layout)
+
+
 class FeatureAssembler(Stage, Estimator):
     """Learns the levels of the categorical columns, all in one pass."""
 
@@ -68,13 +123,24 @@ class FeatureAssembler(Stage, Estimator):
     categorical = Setting("the columns that become one 0/1 indicator per level", [])
     levels = Setting("the ordered levels of categorical columns that need no learning", {})
     dropFirst = Setting("whether each column's first level goes without an indicator", True)
-
-    def _fit(self, df: DataFrame) -> FeatureModel:
-        levels = {name: list(self["levels"].get(name, ())) for name in self["categorical"]}
-        unknown = [name for name in levels if name not in self["levels"]]
-        if unknown:
-            found = collect_bounded(distinct_levels(df, unknown), MAX_INDICATORS, "levels to encode densely")
-            for row in sorted(found, key=lambda row: (row.number or 0.0, row.level)):
-                levels[row.column_name].append(row.level)
-        indicators = {name: known[1:] if self["dropFirst"] else known for name, known in levels.items()}
-        return FeatureModel(numeric=self["numeric"], indicators=indicators)
+    sparse = Setting("whether the features are sparse even if there are few levels", False)
+
+    def _levels(self, df: DataFrame) -> DataFrame:
+        """The given and the learned levels, in the columns of ``distinct_levels``."""
+        columns, known = list(self["categorical"]), self["levels"]
+        given = ((name, level, float(n)) for name in columns for n, level in enumerate(known.get(name, ())))
+        found = [small_frame(df.sparkSession, given, "column_name string, level string, number double")]
+        if unknown := [name for name in columns if name not in known]:
+            found.append(distinct_levels(df, unknown))
+        column_no = F.array_position(constant(columns, "array<string>"), F.col("column_name"))
+        return union_all(found).withColumn("column_no", column_no)
+
+    def _fit(self, df: DataFrame) -> FeatureModel | SparseFeatureModel:
+        levels, numeric, columns = self._levels(df), self["numeric"], self["categorical"]
+        if self["sparse"] or len(few := levels.take(MAX_DENSE_INDICATORS + 1)) > MAX_DENSE_INDICATORS:
+            table, width = number_indicators(levels, self["dropFirst"])
+            return SparseFeatureModel.of(table, numeric=numeric, columns=columns, width=width)
+        ordered = {name: [] for name in columns}
+        for row in sorted(few, key=lambda row: (row.number or 0.0, row.level)):
+            ordered[row.column_name].append(row.level)
+        return FeatureModel(numeric=numeric, indicators={name: own[self["dropFirst"] :] for name, own in ordered.items()})

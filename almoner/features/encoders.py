@@ -59,6 +59,16 @@ class LabelEncoder(Stage, Estimator):
         return LabelModel.of(table, columns=self["columns"], nullAs=self["nullAs"])
 
 
+def number_indicators(levels: DataFrame, drop_first: bool = False) -> tuple[DataFrame, int]:
+    """Each level's indicator number as ``value``, by column and then by level, and how many there are."""
+    numbered, count = number_rows(levels, LEVEL_ORDER, "position")
+    firsts = [first for _, first in numbered.groupBy("column_no").min("position").collect()] if drop_first else []
+    position = F.col("position")
+    number = position - F.size(F.filter(constant(firsts, "array<bigint>"), lambda first: first < position))
+    table = numbered.where(~position.isin(firsts)).select("column_name", "level", number.cast("int").alias("value"))
+    return table, count - len(firsts)
+
+
 class SparseIndicatorModel(LookupModel):
     """Adds ``active``, the ascending numbers of a row's indicators that are 1; null and unseen levels set none."""
 
@@ -71,9 +81,14 @@ class SparseIndicatorModel(LookupModel):
             F.col("value").alias("indicator"), F.concat_ws("_", "column_name", "level").alias("name")
         )
 
-    def _transform(self, df: DataFrame) -> DataFrame:
+    def with_active(self, df: DataFrame, output: str) -> DataFrame:
+        """Put each row's active indicators into a column."""
         numbers = {f"_indicator_{n}": name for n, name in enumerate(self["columns"])}
-        return self.look_up(df, numbers).withColumn("active", F.array_compact(F.array(*numbers))).drop(*numbers)
+        active = F.array_compact(F.array(*numbers).cast("array<int>"))
+        return self.look_up(df, numbers).withColumn(output, active).drop(*numbers)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return self.with_active(df, "active")
 
 
 class SparseIndicatorEncoder(Stage, Estimator):
@@ -87,8 +102,7 @@ class SparseIndicatorEncoder(Stage, Estimator):
         if self["skipBlank"]:
             # Storing the levels first keeps the test from being pushed down to every cell.
             levels = materialize(levels).where(has_text(F.col("level")))
-        numbered, width = number_rows(levels, LEVEL_ORDER, "position")
-        table = numbered.select("column_name", "level", F.col("position").cast("int").alias("value"))
+        table, width = number_indicators(levels)
         return SparseIndicatorModel.of(table, columns=self["columns"], width=width)
 
 

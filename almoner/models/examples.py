@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.features.assembly import FEATURES, feature_names
+from almoner.features.assembly import FEATURES, stored_width
+from almoner.functions.lookups import named
 from almoner.session import materialize
 
 # A hash of the key, which puts the rows in a repeatable random order.
 DRAW = "draw"
+# The fold of a model that learns from all rows.
+NO_FOLD = -1
 MAX_SHARD_ROWS = 250_000
 MAX_SHARD_BYTES = 16 << 20
 # About as many rows as a task could work through in the time that it takes to launch one.
@@ -34,8 +37,20 @@ def training_set(df: DataFrame, key: Sequence[str], label: Column, keep: Sequenc
         raise ValueError("there are no labelled rows to learn from")
     shuffled = (
         df.select(F.struct(*key).alias("_key"), FEATURES, label.cast("double").alias("label"), *keep)
-        .repartition(shard_count(rows, len(feature_names(df))), "_key")
+        .repartition(shard_count(rows, stored_width(df)), "_key")
         .withColumn(DRAW, F.xxhash64("_key"))
         .sortWithinPartitions(DRAW, "_key")
     )
     return materialize(shuffled.drop("_key"))
+
+
+def draw_of(examples: DataFrame) -> Column:
+    """The ``draw`` of a training set; rows that are not from one are hashed whole."""
+    return F.col(DRAW) if DRAW in examples.columns else F.xxhash64(*map(named, examples.columns))
+
+
+def lowest_draws(examples: DataFrame, count: int) -> DataFrame:
+    """The rows with the lowest draws, in that order and stored. Draws are uniform, so few others need be sorted."""
+    drawn, rows = examples.withColumn(DRAW, draw_of(examples)), examples.count()
+    generous_share = (count + 10 * math.sqrt(count) + 100) / max(rows, 1)
+    return materialize(drawn.where(F.col(DRAW) / 2.0**64 + 0.5 <= generous_share).orderBy(DRAW).limit(count))

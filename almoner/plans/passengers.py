@@ -5,7 +5,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.features.assembly import FEATURES, features_as_columns, features_as_rows, is_complete
+from almoner.features.assembly import FEATURES, features_as_columns, features_as_rows, indicator_count, is_complete
 from almoner.features.encoders import QuantileBinner
 from almoner.features.kernel import KernelPCA
 from almoner.features.projection import LinearDiscriminant, WhitenedPCA
@@ -51,7 +51,7 @@ def _network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _complete_tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _train(spark, data_dir)
     inputs = survival.fit_on_train(train, recipe.tree_feature_stages()).transform(spread(train, *recipe.KEY))
-    return materialize(inputs.select("passengerid", "survived", FEATURES)).where(is_complete())
+    return materialize(inputs.select("passengerid", "survived", FEATURES)).where(is_complete(inputs))
 
 
 def read_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,13 @@ def survival_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_as_rows(scaled.withColumn("scaled", F.col(FEATURES)), recipe.KEY, ["value", "scaled"])
 
 
+def sparse_passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger's ``numbers`` and ``active`` indicators, among which are all train surnames, tickets and cabins."""
+    passengers = _passengers(spark, data_dir)
+    inputs = survival.fit_on_train(passengers, recipe.party_feature_stages()).transform(passengers)
+    return inputs.select("passengerid", f"{FEATURES}.*", F.lit(indicator_count(inputs)).cast("long").alias("indicators"))
+
+
 def survival_network_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen unscaled network inputs of every train passenger."""
     return features_as_columns(_network_inputs(spark, data_dir))
@@ -191,6 +198,14 @@ def survival_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("passengerid", "survived", "role", "margin", F.col("prediction").alias("predicted"))
 
 
+def survival_by_travel_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival as boosted trees learn it from the sparse features; a tenth of the labelled passengers is held out."""
+    inputs = survival.labelled_inputs(_passengers(spark, data_dir), recipe.party_feature_stages())
+    scored = survival.score_with_holdout(inputs, recipe.party_model())
+    predicted = F.col("probabilities")[1].alias("probability"), F.col("prediction").alias("predicted")
+    return scored.select("passengerid", "survived", "role", *predicted)
+
+
 def cross_validate_survival_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's accuracy in each of ten folds."""
     return survival.validate_trees(_passengers(spark, data_dir), recipe.boosted_model())

@@ -68,6 +68,28 @@ PREPARED_PASSENGERS = f"""
     )
 """
 
+SPARSE_FEATURES = f"""
+    WITH cells AS (
+        SELECT passengerid, origin, unnest(range(7)) AS column_no, unnest([NULL, pclass]) AS number, unnest(
+            [sex, pclass::VARCHAR, {_FOLDED_TITLE}, embarked, string_split(name, ',')[1], ticket, cabin]
+        ) AS level
+        FROM passengers
+    ),
+    indicators AS (
+        SELECT column_no, level, (row_number() OVER (ORDER BY column_no, number, level) - 1)::INT AS indicator
+        FROM (
+            FROM (SELECT DISTINCT column_no, number, level FROM cells WHERE origin = 'train' AND level IS NOT NULL)
+            QUALIFY row_number() OVER (PARTITION BY column_no ORDER BY number, level) > 1
+        )
+    )
+    SELECT passengerid, [age, fare, sibsp + parch] AS numbers, coalesce(active, []) AS active,
+        (SELECT count(*) FROM indicators) AS indicators
+    FROM passengers LEFT JOIN (
+        SELECT passengerid, list(indicator ORDER BY indicator) AS active
+        FROM cells JOIN indicators USING (column_no, level) GROUP BY passengerid
+    ) USING (passengerid)
+"""
+
 BOOSTING_FEATURES = f"""
     WITH prepared AS ({PREPARED_PASSENGERS}),
     categories AS (

@@ -1,13 +1,12 @@
 """From raw house records to the inputs of the price model."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.features.imputers import MedianImputer
 from almoner.functions.lookups import coarsen, code_label, ordinal
 from almoner.functions.numbers import flag, log_if_positive, log_transform
-from almoner.models.trees import boosted_regressor
+from almoner.models.boosting import BoostedTrees
 from almoner.operators.columns import fill_constants, numeric_columns
 
 KEY = ("id",)
@@ -111,20 +110,11 @@ def prepare(houses: DataFrame) -> DataFrame:
     return MedianImputer(columns=numeric_columns(derived, NOT_FEATURES), fallback=0.0).fit(derived).transform(derived)
 
 
-def price_model() -> Pipeline:
+def price_model() -> BoostedTrees:
     """The boosted trees that predict log prices."""
-    return boosted_regressor(
-        lossType="squared",
-        maxIter=1250,
-        stepSize=0.05,
-        maxDepth=3,
-        minInstancesPerNode=9,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="sqrt",
-        seed=0,
-    )
+    return BoostedTrees(rounds=1250, learningRate=0.05, maxDepth=3, minRows=9, rowShare=0.8, featuresPerNode="sqrt", l2=0)
 
 
-def light_price_model() -> Pipeline:
+def light_price_model() -> BoostedTrees:
     """A cheaper model, for cross-validation."""
-    return boosted_regressor(lossType="squared", maxIter=360, stepSize=0.1, maxDepth=2, seed=0)
+    return BoostedTrees(rounds=360, learningRate=0.1, maxDepth=2)

@@ -1,6 +1,6 @@
 """From raw passenger records to the inputs of the survival models."""
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +11,9 @@ from almoner.features.stage import SideBySide, Stage
 from almoner.functions.lookups import recode
 from almoner.functions.numbers import flag, sum_columns
 from almoner.functions.text import contains_flag, extract_token
+from almoner.models.boosting import BoostedTrees
+from almoner.models.forest import RandomForest
 from almoner.models.network import NeuralNetwork
-from almoner.models.trees import boosted_classifier, random_forest
 from almoner.operators.columns import fill_constants, overwrite_where
 
 KEY = ("passengerid",)
@@ -104,6 +105,13 @@ class TreeAttributes(Stage, Transformer):
         return df.withColumns(name_flags() | {"has_family": family_size(), "title": fold_title(title())})
 
 
+class Surnames(Stage, Transformer):
+    """Adds ``surname``, what a name has before its first comma."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("surname", F.substring_index("name", ",", 1))
+
+
 class NetworkAttributes(Stage, Transformer):
     """Swaps the classes, adds the flags, fills boys' gaps and raises infants' ages.
 
@@ -158,14 +166,26 @@ def network_feature_stages(features: list[str] = NETWORK_FEATURES) -> list[Estim
     return [NetworkAttributes(), learned, PortFlags(), FeatureModel(numeric=features)]
 
 
-def boosted_model() -> Pipeline:
+def party_feature_stages() -> list[Estimator | Transformer]:
+    """Sparse ``features`` with an indicator for every surname, ticket and cabin, which tell who travelled together."""
+    categorical = ["sex", "pclass", "title", "embarked", "surname", "ticket", "cabin"]
+    assembler = FeatureAssembler(numeric=["age", "fare", "has_family"], categorical=categorical, sparse=True)
+    return [TreeAttributes(), Surnames(), assembler]
+
+
+def boosted_model() -> BoostedTrees:
     """The boosted trees that predict survival."""
-    return boosted_classifier(maxIter=100, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.3", seed=0)
+    return BoostedTrees(loss="logistic", rounds=100, maxDepth=5, learningRate=0.1, minGain=0.4, featuresPerTree=0.3)
+
+
+def party_model() -> BoostedTrees:
+    """The boosted trees for the sparse features; with so many rare indicators, every tree sees all features."""
+    return BoostedTrees(loss="logistic", rounds=20, maxDepth=3, learningRate=0.3, minGain=0.4)
 
 
-def forest_model() -> Pipeline:
+def forest_model() -> RandomForest:
     """The forest that the boosted trees are compared with."""
-    return random_forest(numTrees=500, impurity="entropy", seed=0)
+    return RandomForest(numTrees=500, impurity="entropy", seed=0)
 
 
 def network_model(optimizer: str = "adam", epochs: int = 10, batch_size: int = 5) -> NeuralNetwork:

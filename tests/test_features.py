@@ -13,7 +13,7 @@ from almoner.features.kernel import KernelPCA, KernelProjection
 from almoner.features.projection import LinearDiscriminant, WhitenedPCA
 from almoner.features.scaling import RowNormalizer, Standardizer
 from almoner.jobs.house_prices import model_inputs
-from almoner.operators.bounded import TooManyRows, small_frame
+from almoner.operators.bounded import small_frame
 from almoner.plans import houses, houses_sql, passengers, passengers_sql
 from almoner.sources.tables import read_table
 from tests.support import assert_same_rows, feature_frame, in_id_order, plan_of, records, run_sql, table_records
@@ -85,9 +85,21 @@ def test_dense_indicators_drop_the_first_level_and_ignore_unseen_ones(spark, mon
     assert feature_names(encoded) == ["age", "pclass_10", "port_c", "port_c.", "band_High"]
     assert in_id_order(encoded, "features") == [[None, 1, 1, 0, 1], [5, 0, 0, 0, 0]]
     assert FeatureAssembler(categorical=["pclass"], dropFirst=False).fit(train)["indicators"] == {"pclass": ["9", "10"]}
-    monkeypatch.setattr(assembly, "MAX_INDICATORS", 4)
-    with pytest.raises(TooManyRows):
-        assembler.fit(train)
+
+    monkeypatch.setattr(assembly, "MAX_DENSE_INDICATORS", 4)
+    too_wide = assembler.fit(train)
+    sparse = too_wide.transform(encoded.drop("features"))
+    assert [name for _, name in sorted(too_wide.names().collect())] == feature_names(encoded)[1:]
+    assert in_id_order(sparse, "features") == [([None], [0, 1, 3]), ([5], [])]
+    with pytest.raises(ValueError, match="needs dense features"):
+        feature_names(sparse)
+
+
+def test_more_than_a_million_levels_stay_on_the_cluster(spark):
+    codes = spark.range(1_100_000).withColumn("code", F.col("id"))
+    model = FeatureAssembler(categorical=["code"], sparse=True).fit(codes)
+    assert (model["width"], model["inline"]) == (1_099_999, {})
+    assert in_id_order(model.transform(codes.where("id IN (0, 1099999)")), "features") == [([], []), ([], [1_099_998])]
 
 
 def test_tens_of_thousands_of_levels_are_encoded(spark):

@@ -59,6 +59,7 @@ QUERIES = {
     passengers.bin_fare_quartiles: passengers_sql.FARE_QUARTILES,
     passengers.prepare_passengers: passengers_sql.PREPARED_PASSENGERS,
     passengers.survival_boosting_features: passengers_sql.BOOSTING_FEATURES,
+    passengers.sparse_passenger_features: passengers_sql.SPARSE_FEATURES,
     passengers.survival_network_features: passengers_sql.NETWORK_FEATURES,
     passengers.normalize_feature_rows: passengers_sql.UNIT_LENGTH_FEATURES,
     grants.weight_risk_answers: grants_sql.WEIGHTED_ANSWERS,
