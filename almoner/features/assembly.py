@@ -143,4 +143,5 @@ class FeatureAssembler(Stage, Estimator):
         ordered = {name: [] for name in columns}
         for row in sorted(few, key=lambda row: (row.number or 0.0, row.level)):
             ordered[row.column_name].append(row.level)
-        return FeatureModel(numeric=numeric, indicators={name: own[self["dropFirst"] :] for name, own in ordered.items()})
+        indicators = {name: own[1:] if self["dropFirst"] else own for name, own in ordered.items()}
+        return FeatureModel(numeric=numeric, indicators=indicators)

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 class Downloads(NamedTuple):
-    """Each published archive with its ``outcome``, its ``size_bytes`` and ``digest`` or ``error``; and if none failed."""
+    """Each published archive with its ``outcome``, size and digest or ``error``, and whether none failed."""
 
     archives: DataFrame
     is_complete: bool

@@ -53,7 +53,7 @@ class PublishedLoad(NamedTuple):
 
 
 def fetch_index(warehouse: Warehouse, publisher: Publisher, year: int, run_time: datetime) -> str:
-    """Download the index to ``index_<year>.csv`` and return its path. An earlier one gets the run minute in its name."""
+    """Download the index to ``index_<year>.csv`` and return that path; an earlier one is renamed by the run minute."""
     folder = warehouse.files(INDEX_FILES)
     saved = publisher.files(small_frame(warehouse.spark, [[publisher.index_url]], "url string"), folder).first()
     if saved.error is not None:
@@ -88,7 +88,7 @@ def load_published_year(
 
     answers = materialize(publisher.pages(publisher.page_urls.select("url").distinct()))
     links = materialize(page_links(answers, publisher.archive_url))
-    status = F.concat(F.lit("page answered with status "), F.coalesce(F.col("http_status").cast("string"), F.lit("none")))
+    status = F.format_string("no page was served; the status is %s", "http_status")
     failures = [answers.where(~is_served()).select("url", status.alias("error"))]
 
     def fetch_archives(linked_for: int) -> None:
@@ -100,8 +100,9 @@ def load_published_year(
     if not resolve_documents(index, own, year).where(F.col("found_in") == MISSING).isEmpty():
         fetch_archives(year - 1)
 
-    archives, options = ArchiveStore(held_archives(warehouse)), {"table": PUBLISHED_FILINGS, "source_as": "archive_name"}
-    counts = load_xml_years(warehouse, roster, index, archives, [year], run_time, refresh=True, **options)[year]
+    archives = ArchiveStore(held_archives(warehouse))
+    options = {"refresh": True, "table": PUBLISHED_FILINGS, "source_as": "archive_name"}
+    counts = load_xml_years(warehouse, roster, index, archives, [year], run_time, **options)[year]
     failed = union_all(failures)
     is_complete = failed.isEmpty()
     figures = [year, is_complete, *(counts[stage] for stage in ("matched", MISSING, "loaded"))]

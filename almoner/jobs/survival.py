@@ -14,6 +14,7 @@ from almoner.models.examples import training_set
 from almoner.models.metrics import ACCURACY, CORRECT
 from almoner.models.validation import Search, cross_validate, grid_search
 from almoner.operators.columns import apply_layout
+from almoner.operators.partitions import spread
 from almoner.operators.rows import split_by_origin
 from almoner.operators.splits import FIT, HOLDOUT, assign_folds, holdout_split, with_role
 from almoner.recipes.passengers import (
@@ -64,7 +65,7 @@ def score(model: Transformer, passengers: DataFrame, keep: Sequence[str]) -> Dat
 
 def predict_test_passengers(warehouse: Warehouse, model: Transformer, passengers: DataFrame) -> DataFrame:
     """Score all passengers, so that the fit can be judged too, and export the predictions for the test rows."""
-    scored = score(model, passengers, keep=[*KEY, "origin", "survived"])
+    scored = score(model, spread(passengers, *KEY), keep=[*KEY, "origin", "survived"])
     _, test = split_by_origin(scored)
     warehouse.export(apply_layout(test, _EXPORT_LAYOUT), PREDICTIONS)
     return scored

@@ -13,7 +13,7 @@ from almoner.sources.tables import read_table
 
 
 def export_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node of the boosted survival and risk models. The inputs stay unscaled, so thresholds are in their units."""
+    """Every node of the boosted survival and risk models. Inputs stay unscaled, so thresholds are in their units."""
     unscaled = labelled_inputs(read_table(spark, data_dir, "passengers"), passengers.tree_feature_stages())
     reviews = grants.table_reviews(read_table(spark, data_dir, "risk_answers"))
     weighted = grants.model_inputs(reviews, grants.read_weights(read_table(spark, data_dir, "config_sheets")))

@@ -126,10 +126,11 @@ def survival_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passenger's ``numbers`` and ``active`` indicators, among which are all train surnames, tickets and cabins."""
+    """Every passenger's ``numbers`` and ``active`` indicators, which include surnames, tickets and cabins."""
     passengers = _passengers(spark, data_dir)
     inputs = survival.fit_on_train(passengers, recipe.party_feature_stages()).transform(passengers)
-    return inputs.select("passengerid", f"{FEATURES}.*", F.lit(indicator_count(inputs)).cast("long").alias("indicators"))
+    width = F.lit(indicator_count(inputs)).cast("long")
+    return inputs.select("passengerid", f"{FEATURES}.*", width.alias("indicators"))
 
 
 def survival_network_features(spark: SparkSession, data_dir: str) -> DataFrame:

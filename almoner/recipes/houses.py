@@ -112,7 +112,8 @@ def prepare(houses: DataFrame) -> DataFrame:
 
 def price_model() -> BoostedTrees:
     """The boosted trees that predict log prices."""
-    return BoostedTrees(rounds=1250, learningRate=0.05, maxDepth=3, minRows=9, rowShare=0.8, featuresPerNode="sqrt", l2=0)
+    draws = {"rowShare": 0.8, "featuresPerNode": "sqrt"}
+    return BoostedTrees(rounds=1250, learningRate=0.05, maxDepth=3, minRows=9, l2=0.0, **draws)
 
 
 def light_price_model() -> BoostedTrees:

@@ -51,7 +51,7 @@ class KeyedTable:
         return self.table.spark.read.schema(schema).parquet(*folders)
 
     def folders(self) -> list[str]:
-        """The folder of each bucket that has rows. Parts that hold none of these, but for the newest, may be expired."""
+        """The folder of each bucket that has rows. Earlier parts that hold none of these may be expired."""
         _, holders = self._layout() or (None, [])
         return self._folders(holders, range(len(holders)))
 

@@ -67,7 +67,8 @@ def _records(
     is_table = isinstance(files, DataFrame)
     is_cut_natively = is_table and not multi_line
     if locate:
-        parts = _with_names(spark, files, encoding, multi_line).withColumn("places", locate(F.col("names"))).drop("names")
+        parts = _with_names(spark, files, encoding, multi_line)
+        parts = parts.withColumn("places", locate(F.col("names"))).drop("names")
     else:
         parts = files.select("file_path", "file_bytes") if is_cut_natively else split_files(spark, files, multi_line)
     if is_cut_natively:

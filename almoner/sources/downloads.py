@@ -87,7 +87,9 @@ def _save_each(rows: DataFrame, save: Callable[[str, Iterator[dict]], dict]) ->
     return rows.mapInArrow(run, schema)
 
 
-def live_files(stream: Stream = http_stream, connections: int = 8, pauses: Sequence[float] = RETRY_PAUSES) -> FileSource:
+def live_files(
+    stream: Stream = http_stream, connections: int = 8, pauses: Sequence[float] = RETRY_PAUSES
+) -> FileSource:
     """Download from at most ``connections`` tasks at a time, each of which holds one chunk in memory.
 
     A download that breaks off, or is told to come back later, starts again once per pause in seconds.
@@ -113,14 +115,15 @@ def live_files(stream: Stream = http_stream, connections: int = 8, pauses: Seque
 
 
 def recorded_files(files: DataFrame) -> FileSource:
-    """Serve a table of ``url`` and ``body`` without any network. A large file may be many rows, in ``part_no`` order."""
+    """Serve a table of ``url`` and ``body`` without any network. A file may be many rows, ordered by ``part_no``."""
     order = ["url", "part_no"] if "part_no" in files.columns else ["url"]
 
     def download(requests: DataFrame, folder: str) -> DataFrame:
-        folder, parts = qualified(requests.sparkSession, folder), keep_listed(files, requests, ["url"])
+        folder = qualified(requests.sparkSession, folder)
+        parts = keep_listed(files.select(*order, "body"), requests, ["url"])
         if len(order) > 1:
             parts = parts.repartition("url").sortWithinPartitions(*order)
-        saved = _save_each(parts.select("url", "body"), lambda url, own: _save(url, map(itemgetter("body"), own), folder))
+        saved = _save_each(parts, lambda url, own: _save(url, map(itemgetter("body"), own), folder))
         error = F.when(F.col("file_path").isNull(), "nothing is recorded for this URL")
         return materialize(requests.select("url").join(saved, "url", "left").withColumn("error", error))
 

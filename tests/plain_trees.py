@@ -43,7 +43,8 @@ def plain_boosting(matrix, labels, settings):
     classes = range(settings["classes"]) if settings["loss"] == "softmax" else [1]
     scores = np.full((len(labels), len(classes)), labels.mean() if is_regression else 0.0)
     for _ in range(settings["rounds"]):
-        slopes = [(scores[:, 0] - labels, 1.0 * every_row) if is_regression else _slopes(scores, labels, n) for n in classes]
+        residuals = scores[:, 0] - labels, np.ones(len(labels))
+        slopes = [residuals if is_regression else _slopes(scores, labels, label) for label in classes]
         scores = scores + np.transpose([_leaf_values(matrix, *own, every_row, 0, settings) for own in slopes])
     return scores[:, 0] if is_regression else chances(scores)
 

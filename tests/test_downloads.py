@@ -1,4 +1,4 @@
-"""Downloads kept as files, and the load that starts from addresses. The publisher is made up, and no network is used."""
+"""Downloads kept as files, and the load that starts from addresses. The publisher is made up for the test."""
 
 import csv
 import hashlib
@@ -75,7 +75,8 @@ def test_only_broken_downloads_are_tried_again_and_they_leave_no_file(spark, tmp
 
 
 def test_a_recorded_file_is_put_together_from_its_parts(spark, tmp_path):
-    parts = small_frame(spark, [("a", 2, b"c"), ("b", 0, b"-"), ("a", 1, b"ab")], "url string, part_no int, body binary")
+    rows = [("a", 2, b"c"), ("b", 0, b"-"), ("a", 1, b"ab")]
+    parts = small_frame(spark, rows, "url string, part_no int, body binary")
     absent, saved = recorded_files(parts)(urls(spark, "a", "A"), str(tmp_path)).orderBy("url").collect()
     assert absent.error and local(saved.file_path).read_bytes() == b"abc"
 
@@ -112,7 +113,8 @@ def test_a_published_year_is_completed_by_a_second_run_that_asks_only_for_what_f
     spark, small_data_dir, warehouse, tmp_path
 ):
     index = [row for row in table_records(small_data_dir, "filing_index") if row["filing_year"] == 2021]
-    archives = {f"{ARCHIVE_URL}{a['filing_year']}/{a['archive_name']}": a["file_bytes"] for a in plain.archives(small_data_dir)}
+    held = table_records(small_data_dir, "filing_archives")
+    archives = {f"{ARCHIVE_URL}{row['filing_year']}/{row['archive_name']}": row["file_bytes"] for row in held}
     largest = max((url for url in archives if "/2021/" in url), key=lambda url: len(archives[url]))
     dead_mirror = largest.replace("/2021/", "/2021/0-gone/")
     links, files = [*archives, *archives, dead_mirror], archives | {"index": index_file(index)}

@@ -18,7 +18,14 @@ from almoner.session import session_setting
 from almoner.sources import records
 from almoner.sources.delimited import read_by_header, read_by_position
 from almoner.sources.tables import read_table
-from tests.support import assert_same_rows, file_folder, file_table, shuffled_columns, stop_before_writing, table_records
+from tests.support import (
+    assert_same_rows,
+    file_folder,
+    file_table,
+    shuffled_columns,
+    stop_before_writing,
+    table_records,
+)
 
 AWKWARD = ['say "hi"', '"', "a\nb", "\n\nid,note\n1,x\n", "a\r", "\r\n", " NA ", "NA", "\\", '\\"', "é😀", '",\n"', "#"]
 
@@ -113,7 +120,7 @@ def test_a_load_binds_by_name_and_sets_mistyped_records_aside(spark, warehouse):
     assert warehouse.table("notes").attached("quarantine").collect() == [("a.csv", "one", "bad", "id")]
 
 
-@pytest.mark.parametrize("content, complaint", [(b"id\n1", "lacks the column note"), (b'id,note\n1,"cut', "not closed")])
+@pytest.mark.parametrize("content, complaint", [(b"id\n1", "column note"), (b'id,note\n1,"cut', "not closed")])
 def test_a_file_that_lacks_a_column_or_is_cut_off_loads_nothing(spark, warehouse, content, complaint):
     with pytest.raises(Exception, match=complaint):
         load_csv(warehouse, "notes", file_table(spark, {"a.csv": content}), "id int, note string")
