@@ -209,7 +209,10 @@ class Encoder(WordEncoder):
             return starts
         content, before = data.tobytes(), data[:-1]
         starts[1:-1] = _is_in(_ALPHANUMERIC, content)[:-1] & _is_in(_PUNCTUATION, content)[1:]
-        visible = _is_in(_VISIBLE, content)[1:]
+        # White space at the end of a text is not followed by the next text's first word.
+        is_inner = np.ones(len(starts), bool)
+        is_inner[text_bounds] = False
+        visible = _is_in(_VISIBLE, content)[1:] & is_inner[1:-1]
         line_break = (before == ord("\n")) & visible
         starts[:-2] |= line_break | (before == ord(" ")) & visible
         starts[1:-1] |= line_break
@@ -275,7 +278,8 @@ class PieceEncoder(WordEncoder):
     def _encode_words(self, words: Sequence[bytes]) -> Iterable[bytes]:
         texts = (word.decode(errors="replace") for word in words)
         # A line break keeps the model's own leading space, one more piece, away from a word.
-        texts, skipped = ([f"\n{text}" for text in texts], 2) if self._is_wordwise else ([text[1:] for text in texts], 0)
+        texts = [f"\n{text}" if self._is_wordwise else text[1:] for text in texts]
+        skipped = 2 if self._is_wordwise else 0
         return [np.array(ids[skipped:], ID_TYPE).tobytes() for ids in self._model.encode(texts, num_threads=1)]
 
 
