@@ -1,8 +1,9 @@
 """Packing pieces of documents into as few training sequences as possible.
 
-Pieces are dealt evenly into pools of bounded size. Several islands search each pool with a genetic
-algorithm, one Spark stage per epoch; the shuffle between two epochs carries each island's best
-packing to the next island of its ring. Only lengths take part in the search.
+The pieces of each length are dealt in turn into pools of bounded size, so every pool has the mix
+of the whole. Several islands search each pool with a genetic algorithm, one Spark stage per epoch;
+the shuffle between two epochs carries each island's best packing to the next island of its ring.
+Only lengths take part in the search.
 """
 
 import math
@@ -13,19 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from almoner.functions.lookups import constant
 from almoner.llm.frames import shuffle_partitions
 from almoner.llm.genetic import Island
 from almoner.llm.tokens import SEQUENCE_TOKENS, tokenize_pieces
+from almoner.operators.ranking import number_rows
 from almoner.session import store
 
 _MEMBER = "pool long, island int, lengths array<int>, packing array<int>, n_bins int"
+_PLACE = "serial long, sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to search. A task holds one pool at a time, and each pool may leave one sequence part empty."""
+    """How hard to search. A task holds one pool at a time, and pools share no sequence."""
 
     pool_pieces: int = 16_384
     islands: int = 3
@@ -34,6 +37,19 @@ class Search:
     seed: int = 0
 
 
+def _deal(short: DataFrame, max_tokens: int, pool_pieces: int) -> tuple[DataFrame, int]:
+    """Give each ``serial`` and ``length`` its ``pool``, and say how many pools there are.
+
+    Two lengths that fill a sequence together start at the same pool, so their odd pieces meet too.
+    """
+    ranked, count = number_rows(short, ["length", "serial"], "rank")
+    pools, length = max(math.ceil(count / pool_pieces), 1), F.col("length")
+    firsts = dict(ranked.groupBy("length").min("rank").collect())
+    first_rank = constant([firsts.get(size, 0) for size in range(max_tokens)], "array<long>")[length]
+    first_pool = F.hash(F.least(length, max_tokens - length))
+    return ranked.withColumn("pool", F.pmod(F.col("rank") - first_rank + first_pool, F.lit(pools))).drop("rank"), pools
+
+
 def _epoch(members: DataFrame, number: int, tasks: int, max_tokens: int, search: Search) -> DataFrame:
     """Evolve every island, and address a copy of its fittest member to the next one."""
 
@@ -79,7 +95,7 @@ def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
     lengths = pieces["length"].to_numpy()
     before = np.cumsum(lengths) - lengths
     sequence_ids = pieces["serial"].take(first_of_bin)
-    return pa.table({"row": pieces["row"], "sequence_id": sequence_ids, "offset": before - before[first_of_bin]})
+    return pa.table({"serial": pieces["serial"], "sequence_id": sequence_ids, "offset": before - before[first_of_bin]})
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, search: Search = Search()) -> DataFrame:
@@ -97,18 +113,13 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, search: Se
         F.struct("*").alias("row"), length.cast("long"), F.monotonically_increasing_id().alias("serial")
     )
     stored = store(numbered, "pieces")
-    needs_company = length.between(1, max_tokens - 1).eqNullSafe(True)
-    short = stored.where(needs_company)
-    pools = max(math.ceil(short.count() / search.pool_pieces), 1)
+    short = stored.where(length.between(1, max_tokens - 1)).select("serial", "length")
+    pooled, pools = _deal(short, max_tokens, search.pool_pieces)
     tasks = min(pools * search.islands, shuffle_partitions(pieces.sparkSession))
-    pooled = short.withColumn("pool", F.pmod(F.xxhash64(serial), F.lit(pools)))
-
-    schema = StructType([stored.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
     best = _best_packings(pooled, tasks, max_tokens, search)
-    packed = pooled.groupBy("pool").cogroup(best.groupBy("pool")).applyInArrow(_place, schema)
-    is_full = length == max_tokens
-    alone = stored.where(~needs_company).select("row", F.when(is_full, serial), F.when(is_full, F.lit(0).cast("long")))
-    return packed.union(alone).select("row.*", "sequence_id", "offset")
+    places = pooled.groupBy("pool").cogroup(best.groupBy("pool")).applyInArrow(_place, _PLACE)
+    alone = stored.where(length == max_tokens).select(serial, serial, F.lit(0))
+    return stored.join(places.union(alone).hint("merge"), "serial", "left").select("row.*", "sequence_id", "offset")
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
