@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from almoner.llm.expressions import ascii_lower, bind, gram_hashes, indices, record, run_at, unpack, words_of
 from almoner.llm.frames import join_documents, text_hash
-from almoner.operators.joins import join_evenly
+from almoner.operators.joins import fits_broadcast, join_evenly, mark_likely
+from almoner.operators.rows import union_all
 from almoner.session import materialize, store
 
 WINDOW_WORDS = 10
@@ -78,18 +79,25 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
 
 
 def _scan(docs: DataFrame, fingerprints: DataFrame, widths: Sequence[int], gram_words: int) -> DataFrame:
-    """Per document, ``n_words`` and the ``hits``: its runs whose fingerprint the benchmark has too."""
+    """Per document, ``n_words`` and the ``hits``: its runs whose fingerprint the benchmark has too.
+
+    If those are too many to broadcast, only the runs that pass a Bloom filter of them are stored and shuffled.
+    """
 
     def fingerprinted(words: Column) -> Column:
         runs = F.concat(*(winnow(words, width, gram_words) for width in widths))
         return record(n_words=F.size(words).cast("long"), runs=runs)
 
-    keys = ["doc_id", "text_hash", "n_words"]
-    runs = docs.select("doc_id", text_hash(), unpack(bind(_words(), fingerprinted)))
+    keys, run_key = ["doc_id", "text_hash", "n_words"], ["fingerprint", "width"]
+    winnowed = docs.select("doc_id", text_hash(), unpack(bind(_words(), fingerprinted)))
+    runs = winnowed.select(*keys, F.inline_outer("runs"))
     known = materialize(fingerprints.withColumn("is_hit", F.lit(True)))
-    joined = join_evenly(runs.select(*keys, F.inline_outer("runs")), known, ["fingerprint", "width"], "left")
-    hit = F.when(F.col("is_hit"), F.struct("fingerprint", "width", "first", "last"))
     stands_for_document = F.coalesce("first", F.lit(0)) == 0
+    if not (is_small := fits_broadcast(known)):
+        likely = mark_likely(runs, known, run_key, "likely").where(F.col("likely") | stands_for_document)
+        runs = store(likely.drop("likely"), "likely-runs")
+    joined = join_evenly(runs, known, run_key, "left", is_small)
+    hit = F.when(F.col("is_hit"), F.struct(*run_key, "first", "last"))
     return joined.where(F.col("is_hit") | stands_for_document).groupBy(*keys).agg(F.collect_set(hit).alias("hits"))
 
 
@@ -116,7 +124,7 @@ def find_contamination(
     Returns ``doc_id``, ``text_hash``, ``n_words``, the ``spans`` of words inside any occurrence, and the
     sorted ``item_ids`` that occur. Rows equal in id and text give one row. Null and empty texts have
     no words, an empty benchmark hits nothing, an item without an id hits words but is not listed, and
-    other columns are ignored.
+    other columns are ignored. A text of any length is searched whole, and no documents give no rows.
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
@@ -128,9 +136,13 @@ def find_contamination(
     extended = bind(_words(), lambda words: _extend(words, F.col("hits"), max(widths)))
     windows = join_documents(docs.select("doc_id", "text"), suspects, "inner")
     windows = windows.select("doc_id", text_hash(), "text", "hits").select("doc_id", "text_hash", F.inline(extended))
-    matches = join_evenly(windows, items.select("passage", "item_id"), ["passage"])
-    confirmed = matches.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
-        _merged_spans(F.collect_set(F.struct("start", "width"))).alias("spans"),
+    # Occurrences meet each passage once, and only a document's distinct passages meet the items that share them.
+    passages = materialize(items.select("passage").distinct())
+    occurrences = store(join_evenly(windows, passages, ["passage"]).drop("fingerprint"), "occurrences")
+    held = occurrences.select("doc_id", "text_hash", "passage").distinct()
+    sources = join_evenly(held, items.select("passage", "item_id"), ["passage"])
+    confirmed = union_all([occurrences, sources]).groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+        _merged_spans(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "width")))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     found = scanned.withColumn("document", F.struct("doc_id", "text_hash")).join(confirmed, "document", "left")

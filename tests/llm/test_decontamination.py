@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.llm import plans
+from almoner.llm import decontamination, plans
 from almoner.llm.decontamination import drop_contaminated, find_contamination, winnow
 from almoner.llm.expressions import bind
 from almoner.operators.bounded import small_frame
+from almoner.session import store
 from tests.llm import plain
 from tests.llm.support import ODD_TEXTS, documents, prose, unordered, with_clashing_columns, without_broadcasts
 from tests.support import apply_to, table_records
@@ -56,6 +57,22 @@ def test_short_items_edges_and_odd_rows_without_broadcasts(spark):
         assert_finds_every_window(spark, texts, items)
 
 
+def test_a_shared_instruction_costs_occurrences_plus_items_not_their_product(spark, monkeypatch):
+    instruction, joined, join = prose(1, 10), [], decontamination.join_evenly
+    monkeypatch.setattr(decontamination, "join_evenly", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    items = [(number, f"{instruction} item{number}") for number in range(500)]
+    assert_finds_every_window(spark, [f"{instruction} and " * 400, "clean"], items)
+    assert max(rows.count() for rows in joined) < 5000
+
+
+def test_with_a_large_benchmark_only_likely_fingerprints_are_kept_for_the_shuffle(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(decontamination, "store", lambda df, purpose: stored.setdefault(purpose, store(df, purpose)))
+    with without_broadcasts(spark):
+        assert_finds_every_window(spark, [prose(2, 20_000), f"{prose(3, 5000)} {prose(1, 12)}"], [(1, prose(1, 12))])
+    assert stored["likely-runs"].count() < 10
+
+
 def test_dropping_goes_by_text_as_well_as_id(spark):
     leak, clean = prose(1, 12), prose(2, 12)
     rows = [(1, clean), (1, clean), (None, clean), (2, None), (1, leak), (None, leak), (None, leak)]
