@@ -121,7 +121,8 @@ def write_warc(
     Of equal payloads of at least ``min_revisit_bytes``, the largest id's is a response and the
     others revisit it. A null html is empty, a null url or id is left out of the record, and a null id
     counts as the smallest. Repeated rows are each written, under the same record id. Blanks and
-    control characters in a url are percent-encoded. Other columns are ignored; no rows give no files.
+    control characters in a url are percent-encoded. A page of any length is one record. Other columns
+    are ignored; no rows give no files.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = qualified(pages.sparkSession, folder)

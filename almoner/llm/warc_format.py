@@ -4,6 +4,7 @@ import io
 import re
 import zlib
 from collections.abc import Mapping
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -13,6 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 4096
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+# A real header has one, and a few more only if addresses end like it. So few candidates ever scan the same bytes.
+_MOST_VERSION_LINES = 8
 _CONTENT_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n")
 
 
@@ -46,7 +49,10 @@ def _extent(start: bytearray) -> tuple[int, int] | None:
     """Where the block starts and ends, once the bytes hold a whole header. ValueError if they begin no record."""
     if len(start) > len(PLAIN_MAGIC) + 2 and not _VERSION_LINE.match(start):
         raise ValueError("no version line")
-    blank = start.find(BLANK_LINE)
+    one_too_many = next(islice(_VERSION_LINE.finditer(start), _MOST_VERSION_LINES, None), None)
+    blank = start.find(BLANK_LINE, 0, one_too_many and one_too_many.start())
+    if blank < 0 and one_too_many:
+        raise ValueError("a run of version lines")
     if blank < 0:
         return None
     block_start = blank + len(BLANK_LINE)
@@ -56,8 +62,8 @@ def _extent(start: bytearray) -> tuple[int, int] | None:
     return block_start, block_start + int(declared[1])
 
 
-def _more(file: BinaryIO) -> bytes:
-    if chunk := file.read(_READ_BYTES):
+def _more(file: BinaryIO, at_least: int = 0) -> bytes:
+    if chunk := file.read(max(_READ_BYTES, at_least)):
         return chunk
     raise ValueError("cut off")
 
@@ -65,7 +71,7 @@ def _more(file: BinaryIO) -> bytes:
 def _read_plain(file: BinaryIO, offset: int, file_bytes: int, with_block: bool) -> Record:
     start = bytearray()
     while not (extent := _extent(start)):
-        start += _more(file)
+        start += _more(file, len(start))
     block_start, block_end = extent
     file.seek(min(offset + block_end, file_bytes))
     if file.read(len(BLANK_LINE)) != BLANK_LINE:

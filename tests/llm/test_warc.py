@@ -3,13 +3,15 @@
 import base64
 import gzip
 import hashlib
+import io
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from almoner.llm import plans, warc
-from almoner.llm.warc_format import encode_record
+from almoner.llm.warc_format import PLAIN_MAGIC, encode_record, record_at
 from almoner.operators.bounded import small_frame
 from tests.llm.support import prose, unordered, with_clashing_columns, without_broadcasts
 from tests.support import file_folder, table_records
@@ -123,3 +125,13 @@ def test_whole_table(spark, data_dir):
         for page_id, html in rows
     ]
     assert sorted(row[:5] for row in plans.archive_round_trip(spark, data_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"X: WARC/1.1\r\n"])
+def test_a_payload_full_of_magic_is_scanned_in_linear_time(line):
+    fields = {"WARC-Target-URI": "http://a.example/WARC/1.1"}
+    file = io.BytesIO(content := encode_record(fields, line * 100_000, None))
+    assert record_at(file, 0, len(content), False, False).successor == len(content)
+    for found in list(re.finditer(PLAIN_MAGIC, content))[2::997]:
+        assert record_at(file, found.start(), len(content), False, False) is None
+        assert file.tell() - found.start() <= 4096
