@@ -13,7 +13,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption legend li p pre summary".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _CONTAINERS = _FURNITURE_TAGS | frozenset(
     "address article center details div dl fieldset figure form hgroup main ol section table td th tr ul".split()
@@ -33,6 +34,13 @@ _FURNITURE_WORDS = frozenset(
 _FURNITURE_STEM = re.compile(
     "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav(bar|$)|newsletter|related|sidebar|sponsor|widget"
 )
+# Words that only say where or what shape an element is, and so leave a name such as ``share-buttons`` its meaning.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container content entry form global icons inner item
+    items left link links list main outer page panel post posts primary right secondary section site slot stories text
+    thread title top unit wrap wrapper""".split()
+)
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?comments( \(\d+\))?|\d+ (comment|replies)|leave a (comment|reply)")
 # Names that describe the page or its topic rather than the element, and those of an article's own header.
 _HARMLESS_NAME = re.compile("(category|has|no|tag|with|without)-|(article|entry|post|story)-header$")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
@@ -48,9 +56,11 @@ class Mark(IntEnum):
     ARTICLE = 1
     MAIN = 2
     HEADER = 3
-    FURNITURE = 4
+    # Only part of a name is like furniture, as in ``side-effects``; the site's tree has to tell.
+    DOUBTFUL = 4
+    FURNITURE = 5
     # Named like furniture, as some pages also name the wrapper of everything.
-    SUSPECT = 5
+    SUSPECT = 6
 
 
 @dataclass
@@ -65,10 +75,24 @@ class Container:
     style: list[str] = field(default_factory=list)
 
 
-def _label_and_mark(tag: str, names: str, role: str) -> tuple[str, Mark]:
-    spelled = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split())
-    words = {word for parts in spelled if not _HARMLESS_NAME.match("-".join(parts)) for word in parts}
-    words = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
+def _furniture_words(names: str) -> tuple[set[str], set[str]]:
+    """The words for furniture in those names that say nothing else, and in all names."""
+    sure, every = set(), set()
+    for name in names.split():
+        words = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
+        if not _HARMLESS_NAME.match("-".join(words)):
+            found = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
+            every |= found
+            sure |= found if found | _LAYOUT_WORDS >= set(words) else set()
+    return sure, every
+
+
+def _label_and_mark(tag: str, element_id: str, classes: str, role: str) -> tuple[str, Mark]:
+    names = f"{element_id} {classes}"
+    words, doubts = _furniture_words(names)
+    # The id of a section or heading is an anchor made from its title.
+    if (tag == "section" or tag in _HEADINGS) and "comments" not in words:
+        words, _ = _furniture_words(classes)
     # Long numbers in a name identify the page rather than its template.
     label = ".".join([tag, *sorted(re.sub("[0-9]{3,}", "", names).split())])
     if role in _FURNITURE_ROLES or tag in _FURNITURE_TAGS - {"header"}:
@@ -79,7 +103,9 @@ def _label_and_mark(tag: str, names: str, role: str) -> tuple[str, Mark]:
         return label, Mark.SUSPECT
     if "article" in (tag, role):
         return label, Mark.ARTICLE
-    return label, Mark.MAIN if "main" in (tag, role) else Mark.NONE
+    if "main" in (tag, role):
+        return label, Mark.MAIN
+    return label, Mark.DOUBTFUL if doubts else Mark.NONE
 
 
 class Outline(HTMLParser):
@@ -89,7 +115,7 @@ class Outline(HTMLParser):
     stray end tags are ignored. Nothing here recurses, however deep the page.
     """
 
-    def __init__(self, html: str, describe: Callable[[str, str, str], tuple[str, Mark]]):
+    def __init__(self, html: str, describe: Callable[[str, str, str, str], tuple[str, Mark]]):
         super().__init__()
         self.containers = [Container(-1, "page", Mark.NONE)]
         self.blocks: list[tuple[int, str, float]] = []
@@ -99,6 +125,8 @@ class Outline(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._holder = self._link_depth = self._link_chars = 0
+        # The inline element with a name like furniture that is open, and whether the block has text outside such.
+        self._suspect_tag, self._has_prose = "", False
         # The last tag flushes the last text. What is still unfinished then, such as a cut-off comment, is no text.
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "<br>")
         self._end_block()
@@ -107,12 +135,17 @@ class Outline(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def _end_block(self) -> None:
-        if self._pending:
+        if self._has_prose:
             words = "".join(self._pending).split()
-            if words:
-                text = " ".join(words)
-                self.blocks.append((self._holder, text, self._link_chars / (len(text) - len(words) + 1)))
-            self._pending, self._link_chars = [], 0
+            text = " ".join(words)
+            self.blocks.append((self._holder, text, self._link_chars / (len(text) - len(words) + 1)))
+        self._pending, self._link_chars, self._suspect_tag, self._has_prose = [], 0, "", False
+
+    def _end_subheading(self, holder: Container) -> None:
+        """A division that opens with a heading such as "3 comments" is no part of the article."""
+        if len(holder.style) == 1 and holder.label.startswith(("div", "section")):
+            if _COMMENTS_HEADING.fullmatch(" ".join("".join(self._pending).split())):
+                holder.mark = Mark.FURNITURE
 
     def _push(self, tag: str, container: int | None) -> None:
         self._open.append((tag, container))
@@ -122,6 +155,8 @@ class Outline(HTMLParser):
         tag, container = self._open.pop()
         self._open_tags[tag] -= 1
         if container is not None:
+            if tag in _HEADINGS and tag != "h1":
+                self._end_subheading(self.containers[container])
             self._end_block()
         if self._link_depth > len(self._open):
             self._link_depth = 0
@@ -140,19 +175,20 @@ class Outline(HTMLParser):
         hidden = "hidden" in given or "style" in given and _HIDING_STYLE.search(given["style"])
         if parent is None or hidden or tag in _UNREAD:
             return self._push(tag, None)
-        label, mark = self._describe(tag, f"{given.get('id', '')} {given.get('class', '')}", given.get("role", ""))
+        label, mark = self._describe(tag, given.get("id", ""), given.get("class", ""), given.get("role", ""))
         if is_block:
             self._open_block(tag, label, mark, parent)
-        elif mark >= Mark.FURNITURE and not self._open_tags["pre"]:
-            self._push(tag, None)
-        elif tag == "a" and "href" in given:
+            return
+        if mark >= Mark.FURNITURE and not self._open_tags["pre"]:
+            self._suspect_tag = self._suspect_tag or tag
+        if tag == "a" and "href" in given:
             self._link_depth = len(self._open)
 
     def _open_block(self, tag: str, label: str, mark: Mark, parent: int) -> None:
-        """A bare paragraph or heading is text of its container; anything else is a container itself."""
+        """A heading or a bare paragraph is text of its container; anything else is a container itself."""
         self.containers[parent].style.append(label)
         self.containers[parent].has_title |= tag == "h1"
-        if tag == "h1" and mark < Mark.FURNITURE or label in _PROSE and mark == Mark.NONE:
+        if tag in _HEADINGS and mark < Mark.FURNITURE or label in _PROSE and mark == Mark.NONE:
             return self._push(tag, parent)
         self._push(tag, len(self.containers))
         self.containers.append(Container(parent, label, mark))
@@ -160,6 +196,8 @@ class Outline(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
+        if tag == self._suspect_tag:
+            self._suspect_tag = ""
         if self._open_tags.get(tag):
             while self._pop() != tag:
                 pass
@@ -168,6 +206,7 @@ class Outline(HTMLParser):
         if self._open[-1][1] is not None:
             self._holder = self._open[-1][1]
             self._pending.append(data)
+            self._has_prose = self._has_prose or not self._suspect_tag and bool(data.strip())
             if self._link_depth:
                 self._link_chars += len("".join(data.split()))
 

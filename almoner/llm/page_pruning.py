@@ -8,6 +8,9 @@ from almoner.llm.page_outline import Mark
 # Weights of a container's importance, by where it stands.
 IN_ARTICLE, UNDECIDED, BESIDE_ARTICLE, FURNITURE = 3.0, 1.0, 0.2, 0.0
 
+_DIVISIONS, _CELLS = {"div", "section"}, {"td", "th", "tr"}
+_EXHIBITS = {"blockquote", "dl", "figure", "ol", "pre", "table", "ul"}
+
 
 @dataclass
 class Page:
@@ -45,6 +48,9 @@ class Page:
     def _marked(self, mark: Mark) -> set[int]:
         return {node for node, own in enumerate(self.marks) if own == mark}
 
+    def _tagged(self, tags: set[str]) -> set[int]:
+        return {node for node, label in enumerate(self.labels) if label.partition(".")[0] in tags}
+
     def _furniture(self, worth: list[float]) -> set[int]:
         """What markup sets apart from the article. An article's own header is not, and one within it is a comment."""
         articles, mains, below = self._marked(Mark.ARTICLE), self._marked(Mark.MAIN), self._branch_sums(worth)
@@ -58,19 +64,24 @@ class Page:
         return self._branches(self._marked(Mark.FURNITURE) | suspects | nested | page_headers)
 
     def _afterthoughts(self, spine: list[int], chars: list[float]) -> set[int]:
-        """Divisions that follow one with the running text and neither are named nor read like it, such as comments."""
+        """Divisions after the last one that carries the running text on, such as unmarked comments."""
         blocks, below = self._own_sums(1 for _ in self.holders), self._branch_sums(chars)
         usual_block = chars[spine[0]] / max(blocks[spine[0]], 1)
         holding_text = spine if blocks[spine[0]] > 1 else spine[1:]
         bodies = {self.parents[node]: node for node in holding_text if self.labels[node].startswith("div")}
+        later = sorted(node for node in self._tagged(_DIVISIONS) if node > bodies.get(self.parents[node], node))
+        in_articles, exhibits = self._branches(self._marked(Mark.ARTICLE)), self._branches(self._tagged(_EXHIBITS))
+        exhibited = self._branch_sums(size * (node in exhibits) for node, size in enumerate(chars))
 
-        def continues(node: int) -> bool:
+        def is_running_text(node: int) -> bool:
             reads_alike = 2 * chars[node] > max(below[node], usual_block * blocks[node])
             return reads_alike or self.labels[node] == self.labels[bodies[self.parents[node]]] != "div"
 
-        later = (node for node, parent in enumerate(self.parents) if node > bodies.get(parent, node))
-        divisions = (node for node in later if self.labels[node].startswith(("div", "section")))
-        return self._branches(node for node in divisions if not continues(node))
+        def belongs(node: int) -> bool:
+            return 2 * exhibited[node] > below[node] or node in in_articles and self.labels[node] != "div"
+
+        last = {self.parents[node]: node for node in later if self.marks[node] == Mark.NONE and is_running_text(node)}
+        return self._branches(node for node in later if node > last.get(self.parents[node], 0) and not belongs(node))
 
     def _weights(self, worth: list[float], chars: list[float]) -> tuple[list[float], list[int]]:
         """Each container's weight, and the spine: the way up from the richest container to the page.
@@ -82,9 +93,13 @@ class Page:
         articles = self._marked(Mark.ARTICLE) - furniture
         titled_articles = {node for node in articles if titles[node]}
         declared = self._branches(titled_articles or articles or self._marked(Mark.MAIN) - furniture)
+        holds_article = self._branch_sums(bool(titles[node]) or node in articles for node in nodes)
+        doubtful = self._branches(node for node in self._marked(Mark.DOUBTFUL) if not holds_article[node])
 
         def weigh(inside: set[int], undecided: set[int]) -> list[float]:
-            weights = dict.fromkeys(undecided, UNDECIDED) | dict.fromkeys(inside, IN_ARTICLE)
+            """A doubtful name costs a container one step, which enough importance makes up for."""
+            weights = dict.fromkeys(undecided - doubtful | inside, UNDECIDED)
+            weights |= dict.fromkeys(inside - doubtful, IN_ARTICLE)
             return [FURNITURE if node in furniture else weights.get(node, BESIDE_ARTICLE) for node in nodes]
 
         at_first = weigh(declared, set())
@@ -108,7 +123,9 @@ class Page:
         cut = threshold * worth[spine[0]] / max(chars[spine[0]], 1)
         # What each container has above the cut; a branch whose sum is negative is unimportant as a whole.
         surplus = [weight and weight * value - cut * size for weight, value, size in zip(weights, worth, chars)]
-        low = {node for node, total in enumerate(self._branch_sums(surplus)) if total < 0} - set(spine)
+        # An article's table stays or goes whole, though its headings may be the same on every page.
+        cells = self._tagged(_CELLS) & self._branches(self._marked(Mark.ARTICLE))
+        low = {node for node, total in enumerate(self._branch_sums(surplus)) if total < 0} - set(spine) - cells
         removed = self._branches(low | {node for node, weight in enumerate(weights) if weight == FURNITURE})
-        stays = [node not in removed and own >= 0 for node, own in enumerate(surplus)]
+        stays = [node not in removed and (own >= 0 or node in cells) for node, own in enumerate(surplus)]
         return "\n".join(text for holder, text in zip(self.holders, self.texts) if stays[holder])

@@ -182,6 +182,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     single. A null or empty html, or one without an article, gives an empty text. A page without a
     host is judged alone, repeated rows each give a row, and other columns are ignored. Importance is
     relative to the page's own article, so an article survives however often its site repeats it.
+    A page of any length or depth is read whole, and no rows give no rows.
     """
     outlines = store(outline_pages(pages), "outlines")
     layouts = store(_layout_importances(outlines, site_style_trees(outlines)), "layouts")
