@@ -109,42 +109,54 @@ LICENSES: dict[str, tuple[str, list[str], list[str]]] = {
     },
 }
 
-# Long licences by the canonical digest of their published text. Further rows are for the same text without its
-# appendix, and for Apache also without the line that ends the terms.
+# Long licences by their published text in canonical form: its letters and digits counted, the first and the last 32
+# of them, and its digest. Further rows are for the same text without its appendix, and for Apache also without the
+# line that ends the terms.
 LONG_LICENSE_DIGESTS = (
-    ("CC0-1.0", "public_domain", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
-    ("Apache-2.0", "permissive", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
-    ("Apache-2.0", "permissive", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
-    ("Apache-2.0", "permissive", "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6"),
-    ("Artistic-1.0-Perl", "permissive", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
-    ("GFDL-1.2", "copyleft", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
-    ("GFDL-1.3", "copyleft", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
-    ("GPL-1.0", "copyleft", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
-    ("GPL-1.0", "copyleft", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
-    ("GPL-2.0", "copyleft", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
-    ("GPL-2.0", "copyleft", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
-    ("GPL-3.0", "copyleft", "1ac3e6b315304baa166e6824e0ce52eeca1749f36206b129394808ed079bacaf"),
-    ("GPL-3.0", "copyleft", "9d6a1d4f588891a69fb5d65055334267618d887183c71cdba493ed8abedab091"),
-    ("LGPL-2.0", "copyleft", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
-    ("LGPL-2.0", "copyleft", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
-    ("LGPL-2.1", "copyleft", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
-    ("LGPL-2.1", "copyleft", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
-    ("LGPL-3.0", "copyleft", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
-    ("MPL-1.1", "copyleft", "a5329a8933e8cfa9a06f582e9c67d8ffbe5aa40cf1e017733deb4319fcc50985"),
-    ("MPL-2.0", "copyleft", "eb037dccc3a6926edc07b041312a0dc41f4972c529eab2632a7eabf4d896f548"),
+    ("CC0-1.0", "public_domain", 5606, "creativecommonslegalcodecc010uni", "threspecttothiscc0oruseofthework",
+     "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("Apache-2.0", "permissive", 8275, "apachelicenseversion20january200", "onsandlimitationsunderthelicense",
+     "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "permissive", 7430, "apachelicenseversion20january200", "liabilityendoftermsandconditions",
+     "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Apache-2.0", "permissive", 7407, "apachelicenseversion20january200", "uchwarrantyoradditionalliability",
+     "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6"),
+    ("Artistic-1.0-Perl", "permissive", 4832, "theartisticlicensepreambletheint", "tnessforaparticularpurposetheend",
+     "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("GFDL-1.2", "copyleft", 16252, "gnufreedocumentationlicenseversi", "setopermittheiruseinfreesoftware",
+     "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "copyleft", 18267, "gnufreedocumentationlicenseversi", "setopermittheiruseinfreesoftware",
+     "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
+    ("GPL-1.0", "copyleft", 9677, "gnugeneralpubliclicenseversion1f", "esidentofvicethatsallthereistoit",
+     "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", "copyleft", 7755, "gnugeneralpubliclicenseversion1f", "chdamagesendoftermsandconditions",
+     "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "copyleft", 14118, "gnugeneralpubliclicenseversion2j", "ubliclicenseinsteadofthislicense",
+     "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "copyleft", 11957, "gnugeneralpubliclicenseversion2j", "chdamagesendoftermsandconditions",
+     "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "copyleft", 27623, "gnugeneralpubliclicenseversion32", "pwwwgnuorglicenseswhynotlgplhtml",
+     "1ac3e6b315304baa166e6824e0ce52eeca1749f36206b129394808ed079bacaf"),
+    ("GPL-3.0", "copyleft", 25630, "gnugeneralpubliclicenseversion32", "rnforafeeendoftermsandconditions",
+     "9d6a1d4f588891a69fb5d65055334267618d887183c71cdba493ed8abedab091"),
+    ("LGPL-2.0", "copyleft", 19895, "gnulibrarygeneralpubliclicenseve", "esidentofvicethatsallthereistoit",
+     "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "copyleft", 18379, "gnulibrarygeneralpubliclicenseve", "chdamagesendoftermsandconditions",
+     "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "copyleft", 20780, "gnulessergeneralpubliclicensever", "esidentofvicethatsallthereistoit",
+     "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "copyleft", 19266, "gnulessergeneralpubliclicensever", "chdamagesendoftermsandconditions",
+     "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "copyleft", 5854, "gnulessergeneralpubliclicensever", "tochoosethatversionforthelibrary",
+     "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "copyleft", 18643, "mozillapubliclicenseversion11def", "desourcecodeforyourmodifications",
+     "a5329a8933e8cfa9a06f582e9c67d8ffbe5aa40cf1e017733deb4319fcc50985"),
+    ("MPL-2.0", "copyleft", 11899, "mozillapubliclicenseversion20def", "inedbythemozillapubliclicensev20",
+     "eb037dccc3a6926edc07b041312a0dc41f4972c529eab2632a7eabf4d896f548"),
 )
 
-# How the texts of several paragraphs begin and end, by which they are cut out of a longer document.
-FIRST_AND_LAST_WORDS = (
-    ("Permission is hereby granted, free of charge", "other dealings in the Software"),
-    ("Permission to use, copy, modify, and/or distribute", "use or performance of this software"),
-    ("Redistribution and use in source and binary forms", "the possibility of such damage"),
-    ('Licensed under the Apache License, Version 2.0 (the "License")', "limitations under the License"),
-    ("Apache License, Version 2.0, January 2004", "any such warranty or additional liability"),
-    ("GNU General Public License, Version 2, June 1991", "End of terms and conditions"),
-    ("GNU General Public License, Version 3, 29 June 2007", "End of terms and conditions"),
-    ("GNU Lesser General Public License, Version 2.1, February 1999", "End of terms and conditions"),
-)
+# How SPDX tags name a licence by its identifier.
+TAGS = [f"SPDX-License-Identifier: %s{scope}" for scope in ("", "-only", "-or-later")]
 
 # A notice is an opening followed by a licence's name.
 NOTICE_OPENINGS = [

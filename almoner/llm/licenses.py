@@ -5,52 +5,61 @@ from what ``canonical_lines`` removes and from the holder's name. A text that me
 licence, or alters it, is not one.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.expressions import bind, or_empty
+from almoner.functions.lookups import constant
+from almoner.llm.expressions import bind, or_empty, record, unpack
 from almoner.llm.frames import literal_frame, text_hash
 from almoner.llm.license_catalog import (
     ALL_RIGHTS_RESERVED,
     CATEGORIES,
     EQUIVALENT_SPELLINGS,
-    FIRST_AND_LAST_WORDS,
     LICENSES,
     LONG_LICENSE_DIGESTS,
     NOTICE_OPENINGS,
+    TAGS,
 )
+from almoner.operators.bounded import collect_bounded
 from almoner.operators.joins import join_evenly
+from almoner.operators.rows import union_all
 from almoner.session import materialize
 
-# A line may begin with comment marks. A wrapped sentence that resumes with "copyright notice" is no copyright line.
-_COPYRIGHT_LINE = (
+AMENDED, UNKNOWN = "amended", "unknown"
+# Texts of this many letters and digits are sought inside documents too, and each costs every document a search.
+LONG_TEXT_LETTERS, MAX_LONG_TEXTS = 300, 10_000
+
+# A line may begin with comment marks. A wrapped sentence that resumes with "copyright notice" is no statement.
+# A statement ends with its sentence, but not at an initial or where an address or further holders follow.
+_COPYRIGHT_STATEMENT = (
     r"\n[^\p{L}\p{N}\n]{0,40}?(?:©|\(c\)[ \t]*[0-9]"
     r"|copyright[ \t:]*+(?<=[ \t:]|(?=[(©]))"
     r"(?![\r\n]|(?:notice|holder|owner|law|licen[cs]e|interest|and|or|in|of)s?\b))"
-    r"[^\n]*?(?=all rights reserved|\n|\z)"
+    r"[^\n]*?(?=all rights reserved|licen[cs]ed under|permission is|spdx-|\n|\z"
+    r"|(?:;|(?<![ .]\p{L})\.)[ \t]++(?![<(]|https?:|and\b|or\b))"
 )
 _LIST_MARKER = r"\n[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}[.)]|[a-z]\))(?=[ \t])"
 _RESERVATION = "allrightsreserved"
 # The short licences that disclaim liability in these words let each holder put a name into three places.
 _DISCLAIMER = "innoeventshall"
+# In letters and digits. Anything longer in such a place is taken for added terms, and the text then matches nothing.
+_LONGEST_NAME = 160
+_NAME = f".{{1,{_LONGEST_NAME}}}?"
 _NAMED_HOLDERS = {
-    "(?:neitherthenames?of.{1,160}?may|thenames?of.{1,120}?maynot)beusedtoendorse": "nonamemaybeusedtoendorse",
-    "softwareisprovidedby.{1,120}?asisandany": "softwareisprovidedasisandany",
-    f"{_DISCLAIMER}.{{1,120}}?beliable": f"{_DISCLAIMER}anyonebeliable",
+    f"(?:neitherthenames?of{_NAME}may|thenames?of{_NAME}maynot)beusedtoendorse": "nonamemaybeusedtoendorse",
+    f"softwareisprovidedby{_NAME}asisandany": "softwareisprovidedasisandany",
+    f"{_DISCLAIMER}{_NAME}beliable": f"{_DISCLAIMER}anyonebeliable",
 }
-# In letters and digits; no known licence is longer.
-_LONGEST_LICENSE = 30_000
+_END_LETTERS = 32
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in lower case and one spelling, without copyright lines, list markers, punctuation and blanks.
+    """The text in lower case and one spelling, without copyright statements, list markers, punctuation and blanks.
 
     Only line breaks remain between the letters and digits, so that parts of it can be looked up too.
     """
     text = F.concat(F.lit("\n"), F.lower(or_empty(text)))
-    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, "\n"), _LIST_MARKER, "\n")
+    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, "\n"), _LIST_MARKER, "\n")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(text, r"[^a-z0-9\n\p{L}]+", "")
@@ -74,23 +83,40 @@ def canonical_digest(text: Column) -> Column:
     return _digest(canonical_lines(text))
 
 
-def _excerpts(lines: Column) -> Column:
-    """Every stretch from a licence's first words to its last ones, where those end a paragraph."""
+def _letters(lines: Column) -> Column:
+    return F.replace(F.replace(lines, F.lit("\n")), F.lit(_RESERVATION))
 
-    def cut(paragraphs: Column) -> Column:
-        def between(*ends: str) -> Column:
-            first, last = (re.sub("[^a-z0-9]", "", words.lower()) for words in ends)
-            pattern = F.lit(rf"{first}.{{1,{_LONGEST_LICENSE}}}?{last}(?= |\z)")
-            return F.when(paragraphs.contains(first), F.regexp_extract_all(paragraphs, pattern, 0)).otherwise(F.array())
 
-        found = F.concat(*(between(*ends) for ends in FIRST_AND_LAST_WORDS))
+def _excerpt_patterns(known: DataFrame) -> Column:
+    """For each long text of a catalogue, its ``opening`` and a ``pattern`` for a stretch of about its length."""
+    leeway, shapes = len(_NAMED_HOLDERS) * _LONGEST_NAME, known.select("opening", "ending", "letters").dropna()
+
+    def pattern(opening: str, ending: str, letters: int) -> str:
+        # Paragraphs are parted by spaces, which may fall anywhere.
+        between = f".{{{max(letters - leeway, 0)},{2 * letters + leeway}}}?"
+        return " *".join(opening) + between + " *".join(ending) + r"(?= |\z)"
+
+    long_texts = collect_bounded(shapes.distinct(), MAX_LONG_TEXTS, "long licence texts")
+    patterns = [{"opening": shape.opening, "pattern": pattern(*shape)} for shape in long_texts]
+    return constant(patterns, "array<struct<opening: string, pattern: string>>")
+
+
+def _excerpts(lines: Column, patterns: Column) -> Column:
+    """Every stretch from a long text's opening to its ending, where that ends a paragraph."""
+
+    def opened_in(letters: Column) -> Column:
+        return F.filter(patterns, lambda known: letters.contains(known["opening"]))
+
+    def cut(paragraphs: Column) -> Column:
+        opened = bind(F.replace(lines, F.lit("\n")), opened_in)
+        found = F.flatten(F.transform(opened, lambda known: F.regexp_extract_all(paragraphs, known["pattern"], 0)))
         return F.transform(found, lambda excerpt: F.replace(excerpt, F.lit(" ")))
 
     return bind(F.replace(F.replace(lines, F.lit("\n\n"), F.lit(" ")), F.lit("\n")), cut)
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id``, ``category`` and ``text``: each standard text with and without its title, and each notice."""
+    """``license_id``, ``category`` and ``text``: each standard text, which may be ``titled``, and each notice."""
     rows = (
         {"license_id": name, "category": category, "texts": texts, "names": [name, *names]}
         for name, (category, texts, names) in LICENSES.items()
@@ -103,53 +129,94 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
 
     names = combined(F.col("names"), F.lit(["", "License"]), " ")
     titled = combined(combined(F.lit(["", "The"]), names, " "), F.col("texts"), "\n")
-    texts = F.concat("texts", titled, combined(F.lit(NOTICE_OPENINGS), names, " "))
-    return literal_frame(spark, rows, fields).select("license_id", "category", F.explode(texts).alias("text"))
+    untitled = F.concat("texts", combined(F.lit(NOTICE_OPENINGS), names, " "))
+    kinds = F.explode(F.create_map(F.lit(True), titled, F.lit(False), untitled)).alias("titled", "texts")
+    listed = literal_frame(spark, rows, fields).select("license_id", "category", kinds)
+    return listed.select("license_id", "category", "titled", F.explode("texts").alias("text"))
 
 
 def _digested(known: DataFrame) -> DataFrame:
-    digest = F.col("digest") if "digest" in known.columns else canonical_digest(F.col("text")).alias("digest")
-    return known.select("license_id", "category", digest)
+    """A catalogue's ``digest``s, and the ``opening``, ``ending`` and ``letters`` by which long texts are cut out."""
+    if "digest" in known.columns:
+        return known
+    # A titled text holds the untitled one, which will be found in its place.
+    is_sought = ~F.col("titled") if "titled" in known.columns else F.lit(True)
+
+    def describe(lines: Column) -> Column:
+        letters = F.when(is_sought & (F.length(lines) >= LONG_TEXT_LETTERS), _letters(lines))
+        ends = {"opening": F.left(letters, F.lit(_END_LETTERS)), "ending": F.right(letters, F.lit(_END_LETTERS))}
+        return record(digest=_digest(lines), letters=F.length(letters), **ends)
+
+    return known.select("license_id", "category", unpack(bind(canonical_lines(F.col("text")), describe)))
 
 
 def standard_digests(spark: SparkSession) -> DataFrame:
     """``license_id``, ``category`` and ``digest`` of the standard texts and notices, and of the long licences."""
-    rows = (dict(zip(("license_id", "category", "digest"), entry)) for entry in LONG_LICENSE_DIGESTS)
-    listed = literal_frame(spark, rows, "license_id: string, category: string, digest: string")
+    fields = "license_id: string, category: string, letters: int, opening: string, ending: string, digest: string"
+    names = [field.split(":")[0].strip() for field in fields.split(",")]
+    listed = literal_frame(spark, (dict(zip(names, entry)) for entry in LONG_LICENSE_DIGESTS), fields)
     return _digested(standard_licenses(spark)).unionByName(listed)
 
 
+def _with_tags(digests: DataFrame) -> DataFrame:
+    """A catalogue together with the machine-readable tags that name its licences."""
+    tags = F.array(*(F.format_string(tag, "license_id") for tag in TAGS))
+    named = digests.select("license_id", "category").distinct().withColumn("text", F.explode(tags))
+    return union_all([digests, _digested(named)])
+
+
+def _has_rider(matches: Column, letters: Column) -> Column:
+    """Whether a document is a long licence text and something else that is shorter than it."""
+
+    def is_longest(own: Column) -> Column:
+        return ~F.exists(matches, lambda other: (other["id"] == own["id"]) & (other["letters"] > own["letters"]))
+
+    rest = letters - F.aggregate(F.filter(matches, is_longest), F.lit(0), lambda total, own: total + own["letters"])
+    longest = F.array_max(matches["letters"])
+    return ((longest >= LONG_TEXT_LETTERS) & rest.between(1, longest)).eqNullSafe(True)
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The ``known`` licences (``license_id``, ``category``, ``digest`` or ``text``) that each document is or states.
 
     Returns ``doc_id``, the whole text's ``canonical_digest``, ``is_license_text`` if that is a known
     one, the sorted ``licenses``, and the most restrictive ``category``, or ``unknown``. "All rights
-    reserved" decides the category only where nothing grants any. Null and empty texts match nothing,
-    rows equal in id and text give one row, and other columns are ignored.
+    reserved" decides the category only where nothing grants any. A long licence with a shorter
+    unknown text beside it ``has_rider``; as that may change its terms, the category is ``amended``.
+
+    Null and empty texts match nothing, a text of any length is scanned whole, rows equal in id and
+    text give one row, other columns are ignored, and no rows give no rows.
     """
-    digests = standard_digests(docs.sparkSession) if known is None else _digested(known)
-    digests = digests.where(F.col("digest") != _digest(F.lit(""))).dropna(subset="license_id").distinct()
+    digests = _with_tags(standard_digests(docs.sparkSession) if known is None else _digested(known))
+    digests = materialize(digests.where(F.col("digest") != _digest(F.lit(""))).dropna(subset="license_id").distinct())
+    patterns = _excerpt_patterns(digests)
 
     def parts(lines: Column) -> Column:
         # The whole text comes first, and is not hashed again where it is a single paragraph.
-        smaller = _excerpts(lines), F.split(lines, "\n\n"), F.split(lines, "\n")
+        smaller = _excerpts(lines, patterns), F.split(lines, "\n\n"), F.split(lines, "\n")
         return F.array_distinct(F.concat(F.array(lines), *smaller))
 
-    hashed = F.transform(bind(canonical_lines(F.col("text")), parts), _digest)
+    def measure(part: Column) -> Column:
+        return record(digest=_digest(part), letters=F.length(_letters(part)))
+
+    hashed = F.transform(bind(canonical_lines(F.col("text")), parts), measure)
     is_whole, matched = F.col("part") == 0, F.col("license_id").isNotNull()
     strictness = F.coalesce(F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0)), F.lit(99))
     verdict = F.struct(F.col("license_id") != ALL_RIGHTS_RESERVED, strictness, "category")
     keyed = docs.select("doc_id", text_hash(), "text")
-    hashed_parts = keyed.select("doc_id", "text_hash", F.posexplode(hashed).alias("part", "digest"))
+    hashed_parts = keyed.select("doc_id", "text_hash", F.posexplode(hashed).alias("part", "own")).select("*", "own.*")
+    matches = F.collect_set(F.when(matched, record(id=F.col("license_id"), letters=F.col("letters"))))
     return (
-        join_evenly(hashed_parts, materialize(digests), ["digest"], "left")
+        join_evenly(hashed_parts.drop("own"), digests.select("license_id", "category", "digest"), ["digest"], "left")
         .where(is_whole | matched)
         .groupBy("doc_id", "text_hash")
         .agg(
             F.max(F.when(is_whole, F.col("digest"))).alias("canonical_digest"),
             F.bool_or(is_whole & matched).alias("is_license_text"),
             F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.coalesce(F.max(F.when(matched, verdict))["category"], F.lit("unknown")).alias("category"),
+            F.coalesce(F.max(F.when(matched, verdict))["category"], F.lit(UNKNOWN)).alias("category"),
+            _has_rider(matches, F.max("letters")).alias("has_rider"),
         )
+        .withColumn("category", F.when(F.col("has_rider"), AMENDED).otherwise(F.col("category")))
         .drop("text_hash")
     )

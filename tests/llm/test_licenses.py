@@ -1,10 +1,13 @@
 """Licence scans. The copyright holders named here are made up."""
 
+import hashlib
 import textwrap
 from pathlib import Path
 
 import pytest
+import regex
 
+from almoner.llm import licenses as scanning
 from almoner.llm import plans
 from almoner.llm.license_catalog import ALL_RIGHTS_RESERVED, LICENSES, LONG_LICENSE_DIGESTS, MIT_TEXT
 from almoner.llm.licenses import canonical_digest, scan_licenses, standard_digests
@@ -30,6 +33,24 @@ SYSTEM_LICENSES = {
 }
 
 
+def plain_letters(text):
+    """The canonical letters and digits, worked out line by line."""
+    kept = ""
+    for line in (text or "").lower().split("\n"):
+        line = regex.sub(scanning._LIST_MARKER, "\n", regex.sub(scanning._COPYRIGHT_STATEMENT, "\n", f"\n{line}\n"))
+        for variant, spelling in scanning.EQUIVALENT_SPELLINGS.items():
+            line = line.replace(variant, spelling)
+        kept += "".join(character for character in line if character.isalpha() or character in "0123456789")
+    return kept
+
+
+def plain_digest(text):
+    letters = plain_letters(text)
+    for place, wording in scanning._NAMED_HOLDERS.items() if "innoeventshall" in letters else ():
+        letters = regex.sub(place, wording, letters)
+    return hashlib.sha256((letters.replace("allrightsreserved", "") or letters).encode()).hexdigest()
+
+
 def scan(spark, texts, known=None):
     return sorted(scan_licenses(documents(spark, enumerate(texts)), known).collect())
 
@@ -83,6 +104,13 @@ def test_published_long_licences_are_known_however_wrapped_and_without_their_app
         assert row.is_license_text and license_id in row.licenses and row.category != "proprietary"
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system keeps no licence texts")
+def test_every_published_long_licence_is_found_inside_a_document(spark):
+    texts = (f"{prose(1, 50)}\n\n{(SYSTEM_FOLDER / name).read_text()}\n\n{prose(2, 50)}" for name in SYSTEM_LICENSES)
+    for row, license_id in zip(scan(spark, texts), SYSTEM_LICENSES.values(), strict=True):
+        assert license_id in row.licenses and not row.is_license_text
+
+
 def test_a_holder_may_fill_in_a_name_but_not_change_the_terms(spark):
     bsd = "Copyright 2001 Example Ltd. All rights reserved.\n" + LICENSES["BSD-3-Clause"][1][0]
     named = bsd.replace("the copyright holder nor", "Example Ltd nor").replace("THE COPYRIGHT HOLDERS", "EXAMPLE LTD")
@@ -110,7 +138,27 @@ def test_a_callers_catalogue_with_odd_rows(spark):
     rows = [("Own", "internal", "Use it\nin-house only."), ("Own", "internal", "USE IT IN HOUSE ONLY")]
     known = small_frame(spark, [*rows, ("X", "x", None)], "license_id string, category string, text string")
     scanned = scan(spark, ["use it inhouse, only", ""], known)
-    assert [row[3:] for row in scanned] == [(["Own"], "internal"), ([], "unknown")]
+    assert [row[3:5] for row in scanned] == [(["Own"], "internal"), ([], "unknown")]
+
+
+def test_a_callers_long_texts_and_tags_are_found_inside_documents(spark):
+    terms = "\n\n".join(prose(number, 60) for number in range(100))
+    known = small_frame(spark, [("Own", "internal", terms)], "license_id string, category string, text string")
+    texts = [f"{prose(-1, 7000)}\n\n{terms}\n\nmore", "# SPDX-License-Identifier: Own\ncode"]
+    assert [row[2:] for row in scan(spark, texts, known)] == [(False, ["Own"], "internal", False)] * 2
+
+
+def test_only_the_copyright_statement_is_dropped_and_riders_are_flagged(spark):
+    cases = {
+        f"Copyright 2020 Ann. Commercial use is forbidden.\n{MIT_TEXT}": (False, ["MIT"], "amended"),
+        f"{MIT_TEXT}\nThe Software may not be sold or used commercially.": (False, ["MIT"], "amended"),
+        "Copyright 2020 Ann Example. Licensed under CC BY-NC 4.0.": (True, ["CC-BY-NC-4.0"], "restricted"),
+        f"Copyright 2020 Ann B. Example. {' '.join(MIT_TEXT.split())}": (True, ["MIT"], "permissive"),
+        f"© Example, Inc. and others. <https://example.test>\n{MIT_TEXT}": (True, ["MIT"], "permissive"),
+        f"{prose(1, 500)}\n\n{MIT_TEXT}": (False, ["MIT"], "permissive"),
+        "// SPDX-License-Identifier: GPL-3.0-only\nint x;": (False, ["GPL-3.0"], "copyleft"),
+    }
+    assert [row[2:5] for row in scan(spark, cases)] == list(cases.values())
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
@@ -125,5 +173,8 @@ def test_whole_table(spark, data_dir):
         row["doc_id"]: ",".join(sorted({NOTICES[line] for line in (row["text"] or "").split("\n") if line in NOTICES}))
         for row in table_records(data_dir, "documents")
     }
-    assert dict(plans.document_licenses(spark, data_dir).select("doc_id", "licenses").collect()) == expected
+    scanned = plans.document_licenses(spark, data_dir).collect()
+    assert {row.doc_id: row.licenses for row in scanned} == expected
+    digests = {row["doc_id"]: plain_digest(row["text"]) for row in table_records(data_dir, "documents")}
+    assert {row.doc_id: row.canonical_digest for row in scanned} == digests
     assert set(expected.values()) >= set(NOTICES.values())
