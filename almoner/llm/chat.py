@@ -48,6 +48,10 @@ def _in_part() -> WindowSpec:
     return Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _position(turns_per_part: int) -> Column:
+    return F.col("part").cast("long") * turns_per_part + F.row_number().over(_in_part())
+
+
 def _parted_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The turns with a ``digest`` and a ``part``. All but a conversation's last have ``turns_per_part`` distinct turns.
 
@@ -68,22 +72,23 @@ def _parted_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
-    """For every turn, the hash of the conversation up to it, its ``position``, its ``part`` and ``n_turns``.
+    """For every turn, the hash of the conversation up to it, its ``position`` and what its part needs for rendering.
 
     The hash rolls by XOR over the turns' hashes, each mixed with its position. So it runs within
-    parts, and only one row per part is carried along a conversation.
+    parts, and only one row per part is carried along a conversation, with the ``chars`` before it.
     """
     turns = store(parted.drop("text").distinct(), "turn-digests")
-    position = F.col("part").cast("long") * turns_per_part + F.row_number().over(_in_part())
-    numbered = turns.withColumn("position", position)
+    numbered = turns.withColumn("position", _position(turns_per_part))
     terms = numbered.withColumns({half: F.xxhash64(F.lit(half), "position", "digest") for half in _HASH})
-    totals = terms.groupBy(*_PART).agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HASH))
+    sizes = F.count("*").alias("size"), F.sum("chars").alias("chars")
+    totals = terms.groupBy(*_PART).agg(*sizes, *(F.bit_xor(half).alias(half) for half in _HASH))
     conversation = Window.partitionBy("conv_id")
     along = conversation.orderBy("part")
     carried = (F.bit_xor(half).over(along).bitwiseXOR(F.col(half)).alias(f"{half}_before") for half in _HASH)
-    parts = totals.select(*_PART, F.sum("size").over(conversation).alias("n_turns"), *carried)
+    chars_before = (F.sum("chars").over(along) - F.col("chars")).alias("chars_before")
+    parts = totals.select(*_PART, F.sum("size").over(conversation).alias("n_turns"), chars_before, *carried)
     rolled = (F.bit_xor(half).over(_in_part()).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HASH)
-    return terms.join(parts, _PART).select(*_PART, "position", "n_turns", *rolled)
+    return terms.join(parts, _PART).select(*_PART, "position", "n_turns", "chars_before", *rolled)
 
 
 def _maximal_parts(prefixes: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     copies = prefixes.where(is_last).groupBy(*_HASH)
     whole = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     maximal = whole.join(prefixes.where(~is_last).select(*_HASH).distinct(), _HASH, "left_anti")
-    return prefixes.select(*_PART, "n_turns").distinct().join(maximal.drop(*_HASH), "conv_id")
+    return prefixes.select(*_PART, "n_turns", "chars_before").distinct().join(maximal.drop(*_HASH), "conv_id")
 
 
 def format_chats(
@@ -104,27 +109,33 @@ def format_chats(
     """Render the maximal conversations among ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Conversations are compared by their roles and texts in order, however their turns are numbered.
-    Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, the ``text``, and
-    ``loss_spans``: the code points, from ``start`` up to but excluding ``end``, of each text and closing
-    of ``trained_role``. Only a conversation of more than ``turns_per_part`` turns has parts beyond 0.
+    Returns a row per turn, so that no task need hold a whole conversation: ``conv_id``, its ``n_turns``
+    and ``n_copies``, the turn's ``position`` from 1, its ``role``, its rendered ``text``, and the
+    code points of the conversation at which that has its ``start`` and its ``end``. For ``trained_role``,
+    the loss runs from ``loss_start`` to the end. ``turns_per_part`` affects only how the work is shared.
 
     Repeated rows count once. A null role is ``unknown``, a null text is empty, null turn numbers come
     first, and ties are ordered by role and then by digest. Rows without ``conv_id`` belong to no
-    conversation, other columns are ignored, and no rows give no rows.
+    conversation, a text of any length stays whole, other columns are ignored, and no rows give no rows.
     """
-    parted = _parted_turns(turns, turns_per_part)
+    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
+    head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
+    parted = _parted_turns(turns, turns_per_part).withColumn("chars", F.length(head) + F.length(body))
     kept = _maximal_parts(store(_prefix_hashes(parted, turns_per_part), "prefixes"))
     # Unless their conversation is overlong, texts are shuffled by this join and nowhere else.
     wanted = parted.join(kept.hint("merge"), _PART).distinct()
 
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
-    end = F.sum(F.length("head") + F.length("body")).over(_in_part())
-    span = F.when(F.col("role") == trained_role, record(start=F.col("end") - F.length("body"), end=F.col("end")))
-    in_order = F.sort_array(F.collect_list(record(end=F.col("end"), text=F.concat("head", "body"))))
-    return (
-        wanted.withColumns({"head": head, "body": body})
-        .withColumn("end", end)
-        .groupBy(*_PART, "n_turns", "n_copies")
-        .agg(F.array_join(in_order["text"], "").alias("text"), F.sort_array(F.collect_list(span)).alias("loss_spans"))
+    end = F.col("chars_before") + F.sum("chars").over(_in_part())
+    placed = wanted.withColumns({"position": _position(turns_per_part), "start": end - F.col("chars"), "end": end})
+    loss_start = F.when(F.col("role") == trained_role, F.col("start") + F.length(head)).alias("loss_start")
+    rendered = F.concat(head, body).alias("text")
+    return placed.select("conv_id", "n_turns", "n_copies", "position", "role", rendered, "start", "end", loss_start)
+
+
+def whole_conversations(rendered: DataFrame) -> DataFrame:
+    """One row per conversation of ``format_chats``, with its ``text`` and ``loss_spans``; each must fit a cell."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    span = F.when(F.col("loss_start").isNotNull(), record(start=F.col("loss_start"), end=F.col("end")))
+    return rendered.groupBy("conv_id", "n_turns", "n_copies").agg(
+        F.array_join(in_order["text"], "").alias("text"), F.sort_array(F.collect_list(span)).alias("loss_spans")
     )

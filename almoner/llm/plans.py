@@ -72,15 +72,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no other extends, in ChatML, with the assistant's spans as JSON."""
-    rendered = chat.format_chats(read_table(spark, data_dir, "conversations"))
-    return rendered.withColumn("loss_spans", F.to_json("loss_spans"))
+    """Every turn of the conversations that no other extends, in ChatML, with its place and where its loss starts."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the rules or else by how many pages of its host and domain hold spam terms."""
-    pages = read_table(spark, data_dir, "pages")
-    return url_filter.judge_urls(pages, url_filter.fit_reputation(url_filter.spam_outcomes(pages)), URL_RULES)
+    """Allow or block every page, by the rules or else by how many pages of its host and domain are junk or spam."""
+    reputation = url_filter.fit_reputation(url_filter.content_outcomes(read_texts(spark, data_dir, "pages")))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), reputation, URL_RULES)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +102,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, how many documents fail it and how many the current policy would keep without it."""
+    return quality.rule_ablations(quality.build_ledger(read_texts(spark, data_dir, "documents")))
+
+
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in each document, how usual that is, and a digest of the groups."""
     aligned = alignment.align_tokens(read_texts(spark, data_dir, "documents"))

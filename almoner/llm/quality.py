@@ -166,7 +166,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, insults: Sequen
     """``doc_id``, the measurements and ``failure_bits``, without a shuffle.
 
     Every row of ``docs`` gives one, repeated rows and null ids included; columns other than
-    ``doc_id`` and ``text`` are ignored. A null or empty text fails as too short.
+    ``doc_id`` and ``text`` are ignored. A null or empty text fails as too short, one of any length is
+    measured whole, and no rows give no rows.
     """
     return mark_failures(docs.select("doc_id", unpack(measurements(F.col("text"), insults))), rules)
 

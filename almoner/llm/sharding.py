@@ -74,7 +74,8 @@ class ShardTable:
 def assign_shards(df: DataFrame, table: ShardTable, key: str = "doc_id") -> DataFrame:
     """Add ``slot`` and ``shard`` to every row without a shuffle, replacing any columns of those names.
 
-    Equal keys, and so repeated rows, share a shard; so do all null keys.
+    Equal keys, and so repeated rows, share a shard; so do all null keys. Only the key is read, so
+    null, empty and very long texts fare like any other, and no rows give no rows.
     """
     slotted = df.withColumn("slot", table.slot_of(named(key))).drop("shard")
     placed = slotted.join(F.broadcast(table.frame(df.sparkSession)), "slot")

@@ -76,7 +76,8 @@ def near_duplicate_groups(
     Documents link when their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id reachable; it is null only if no member has one. Null and
     empty texts link like any other, repeated rows are each returned, and other columns are ignored.
-    Equal fingerprints are searched once, so copies add no pairs.
+    Equal fingerprints are searched once, so copies add no pairs. A text of any length counts whole,
+    and no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

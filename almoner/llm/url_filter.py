@@ -7,25 +7,27 @@ condemn it, while a new host in a bad domain starts with that domain's record.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.llm import quality
 from almoner.llm.expressions import bind, or_empty, record, unpack, url_host, url_path
 from almoner.llm.frames import salted_lookup
-from almoner.session import store
+from almoner.operators.bounded import small_frame
+from almoner.operators.joins import join_evenly
+from almoner.session import materialize, store
 
 LEVELS = ("site", "domain", "suffix")
 
-# Common public suffixes of more than one label; any last label is a suffix too.
-PUBLIC_SUFFIXES = (
-    "ac.uk co.uk gov.uk org.uk com.au net.au org.au com.ar com.br com.cn com.mx com.tr co.in co.jp co.kr co.nz co.za "
-    "blogspot.com github.io wordpress.com"
-).split()
+# Public suffixes under which anyone gets a site. Any last label is a suffix too, as are these below a country's.
+PUBLIC_SUFFIXES = ("blogspot.com", "github.io", "wordpress.com")
+_COUNTRY_SUFFIX = r"(^|\.)(ac|co|com|edu|gov|net|org)\.[a-z]{2}\z"
 # Words typical of pages that exist to sell, bait or track.
 SPAM_TERMS = "adult bets betting casino cialis jackpot payday pills porn spam viagra xxx".split()
+_PARAGRAPH = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)|<p\b[^>]*+>(.*?)(?=</?(?:p|div|body)\b|\z)"
 
 # The share of the variance that lies between the members of a level is kept within these limits.
 _CORRELATION_LIMITS = (0.001, 0.5)
@@ -72,7 +74,7 @@ def host_levels(host: Column, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES)
 
         address = F.when(site.rlike(r"^\[|^[0-9.]+\z"), record(site=site, domain=site, suffix=F.lit("")))
         listed = (F.when(F.substring_index(site, ".", -depth).isin(*public_suffixes), cut(depth)) for depth in depths)
-        return F.coalesce(address, *listed, cut(1))
+        return F.coalesce(address, *listed, F.when(site.rlike(_COUNTRY_SUFFIX), cut(2)), cut(1))
 
     return bind(F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", ""), levels)
 
@@ -174,19 +176,23 @@ def rate_hosts(hosts: DataFrame, reputation: Reputation, confidence: float = 0.9
     return posterior.select("host", (alpha / (alpha + beta)).alias("bad_rate"), floor, "rated_by")
 
 
-def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
-    def when_it_fits(rule: UrlRule) -> Column:
-        fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        return F.when(fits, record(rule=F.lit(rule.name), verdict=F.lit(rule.verdict)))
-
-    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-    return F.coalesce(*map(when_it_fits, ordered), F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _fitting_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding ``rule`` and its ``verdict`` for each ``host`` and ``path`` that one fits; joined by suffix."""
+    rules = materialize(rules.selectExpr("verdict", "host AS suffix", "coalesce(path, '') AS prefix").dropna())
+    deepest = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1))))
+    candidates = join_evenly(parts.select("host", "path", F.explode(suffixes).alias("suffix")), rules, ["suffix"])
+    name = F.concat("suffix", "prefix")
+    precedence = F.struct(-F.length(name), F.col("verdict") != "block", name.alias("rule"), "verdict")
+    fitting = candidates.where(F.col("path").startswith(F.col("prefix")))
+    deciding = fitting.groupBy("host", "path").agg(F.min(precedence).alias("first"))
+    return deciding.select("host", "path", "first.rule", "first.verdict")
 
 
 def judge_urls(
     pages: DataFrame,
     reputation: Reputation,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
 ) -> DataFrame:
@@ -194,24 +200,37 @@ def judge_urls(
 
     The longest fitting rule decides, a block before an allow of equal length. Otherwise a page is
     blocked if its host's floor is above ``max_bad_rate``. A url that is null or lacks ``://`` has an
-    empty host and path, and is rated like an unknown host. Repeated rows are each judged, and other
-    columns are ignored.
+    empty host and path, and is rated like an unknown host. Repeated rows are each judged, urls of any
+    length are read whole, other columns are ignored, and no rows give no rows. A long list of rules
+    may be a table with the fields of ``UrlRule``.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rated = salted_lookup(parts, rate_hosts(parts, reputation, confidence), ["host"], ["page_id", "path"])
-    fitting = _fitting_rule(rules)
-    verdict = F.coalesce(fitting["verdict"], F.when(F.col("bad_rate_floor") > max_bad_rate, "block").otherwise("allow"))
-    decided = fitting["rule"].alias("rule"), verdict.alias("verdict")
-    return rated.select("page_id", "host", "path", *decided, "bad_rate", "bad_rate_floor", "rated_by")
+    if not isinstance(rules, DataFrame):
+        rules = small_frame(pages.sparkSession, map(astuple, rules), "verdict string, host string, path string")
+    ruled = join_evenly(rated, store(_fitting_rules(parts, rules), "fitting-rules"), ["host", "path"], "left")
+    verdict = F.coalesce("verdict", F.when(F.col("bad_rate_floor") > max_bad_rate, "block").otherwise("allow"))
+    decided = ruled.withColumn("verdict", verdict)
+    return decided.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_floor", "rated_by")
+
 
+def content_outcomes(
+    pages: DataFrame, policy: quality.Policy = quality.CURRENT_POLICY, terms: Sequence[str] = SPAM_TERMS
+) -> DataFrame:
+    """Labels for pages (``url``, ``html``) that nobody has reviewed, from the text of their paragraphs alone.
 
-def spam_outcomes(pages: DataFrame, terms: Sequence[str] = SPAM_TERMS) -> DataFrame:
-    """Weak labels for pages that nobody has reviewed: ``is_bad`` if the html holds a spam term, null if it is empty."""
-    html = or_empty(F.col("html"))
+    A page ``is_bad`` if the quality policy rejects that text or it holds one of the terms as a word;
+    the host's own name does not count. Without any such text the label is null.
+    """
+    paragraphs = F.array_remove(F.regexp_extract_all(or_empty(F.col("html")), F.lit(_PARAGRAPH), 2), "")
+    prose = F.regexp_replace(F.array_join(paragraphs, "\n"), r"<[^<>]*+>|&#?\w++;", " ")
+    texts = pages.select("url", unpack(record(text=F.replace(prose, url_host(F.col("url"))))))
+    measured = quality.mark_failures(texts.select("*", unpack(quality.measurements(F.col("text")))), policy.rules)
 
     def holds_term(lowered: Column) -> Column:
         # The plain search is much faster than the pattern, and clears most pages.
         found = (F.when(lowered.contains(term) & lowered.rlike(rf"\b\Q{term}\E\b"), True) for term in terms)
         return F.coalesce(*found, F.lit(False))
 
-    return pages.select("url", unpack(record(is_bad=F.when(html != "", bind(F.lower(html), holds_term)))))
+    is_bad = ~policy.keeps(F.col("failure_bits")) | bind(F.lower("text"), holds_term)
+    return measured.select("url", unpack(record(is_bad=F.when(F.col("n_words") > 0, is_bad))))

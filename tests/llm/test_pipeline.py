@@ -33,12 +33,12 @@ def test_every_stages_decisions_reach_the_packing(spark, data_dir):
 
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir):
     good, leak = prose(1, 40), table_records(data_dir, "benchmark")[0]["text"]
-    rows = [(1, good), (1, good), (None, prose(2, 40)), (3, None), (4, ""), (5, leak)]
+    rows = [(1, good), (1, good), (None, prose(2, 40)), (3, None), (4, ""), (5, leak), (6, prose(3, 100_000))]
     docs = with_clashing_columns(documents(spark, rows), "kept", "fingerprint", "spans", "length")
     expected_ids = [[1, 1, None, 5], [1, None, 3, 5], [1, 1, None, 3, 4], [1, 1, None, 3, 4, 5]]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, expected_ids, strict=True):
         result = store(stage(spark, docs, data_dir), name)
-        assert unordered(result.select("doc_id").collect()) == unordered(zip(ids))
+        assert unordered(result.select("doc_id").collect()) == unordered(zip([*ids, 6]))
         assert result.dtypes == docs.dtypes or stage is corpus_pipeline.pack_sequences
         assert store(stage(spark, store(docs.limit(0), "empty"), data_dir), name).count() == 0
 

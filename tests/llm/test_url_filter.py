@@ -36,6 +36,8 @@ def test_hosts_are_cut_at_their_public_suffix(spark):
     expected = {
         "a.b.example.com": ("a.b.example.com", "example.com", "com"),
         "user:pw@shop.example.co.uk.:8080": ("shop.example.co.uk", "example.co.uk", "co.uk"),
+        "a.example.com.sg": ("a.example.com.sg", "example.com.sg", "com.sg"),
+        "ann.github.io": ("ann.github.io", "ann.github.io", "github.io"),
         "192.0.2.7:80": ("192.0.2.7", "192.0.2.7", ""),
         "[2001:db8::1]": ("[2001:db8::1]", "[2001:db8::1]", ""),
         "localhost": ("localhost",) * 3,
@@ -102,10 +104,29 @@ def test_odd_urls_without_any_labels(spark):
     assert judge_urls(pages(spark, []), reputation).count() == 0
 
 
-def test_weak_labels_need_a_whole_word(spark):
-    texts = ["<b>Online CASINO</b>", f"{prose(0, 50_000)} cheap-pills", "oil spills and alphabets", "", None]
-    table = small_frame(spark, enumerate(texts), "url int, html string").withColumn("url", F.col("url").cast("string"))
-    assert [row.is_bad for row in sorted(url_filter.spam_outcomes(table).collect())] == [True, True, False, None, None]
+def test_a_hundred_thousand_rules_work_through_a_join(spark):
+    rules = spark.range(100_000).selectExpr("'block' AS verdict", "concat('h', id, '.test') AS host", "'/' AS path")
+    exceptions = small_frame(spark, [("allow", "h7.test", "/"), ("allow", "a.h7.test", "/ok")], rules.schema.toDDL())
+    urls = pages(spark, enumerate(["x://a.h7.test/", "x://b.a.h7.test/okay", "x://h99999.test/", "x://h100000.test/"]))
+    judged = sorted(judge_urls(urls, fit_reputation(outcomes(spark, {})), rules.union(exceptions)).collect())
+    assert [row.verdict for row in judged] == ["block", "allow", "block", "allow"]
+    assert [row.rule for row in judged] == ["h7.test/", "a.h7.test/ok", "h99999.test/", None]
+
+
+def test_labels_come_from_a_pages_paragraphs_and_not_from_its_hosts_name(spark):
+    expected = {
+        f"<p>{prose(1, 30)} <b>Online CASINO</b>": True,
+        f"<p>{prose(0, 50_000)} cheap-pills": True,
+        f"<p>{'buy it now ' * 30}</p>": True,
+        f"<P class=a>{prose(1, 30)}<p>oil spills and alphabets at casino.test</p><footer>casino</footer>": False,
+        f"<script>'<p>casino'</script><p>{prose(1, 30)}": False,
+        "<div>no paragraph</div>": None,
+        "": None,
+        None: None,
+    }
+    rows = ((f"http://casino.test/{number}", html) for number, html in enumerate(expected))
+    labelled = url_filter.content_outcomes(small_frame(spark, rows, "url string, html string"))
+    assert [row.is_bad for row in sorted(labelled.collect())] == list(expected.values())
 
 
 def test_whole_table(spark, data_dir):
