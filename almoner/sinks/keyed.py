@@ -18,6 +18,11 @@ _BUCKET = "key_bucket"
 _FRESH_FILL = 0.25
 
 
+def _file_bytes(scan: DataFrame) -> int:
+    """The size of the files that a plain scan reads, which Spark knows from listing them."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Shows, for each key, the row that ranks highest among all ever merged, whatever their order and repeats.
@@ -25,14 +30,14 @@ class KeyedTable:
     Rows are partitioned by a hash of the key. A merge writes the whole new content of the buckets
     that it touches as one part of the ``table``, with a note of where every other bucket lies. So
     it is all or nothing, and reading is a plain scan. Once touched buckets average more than
-    ``bucket_rows``, that merge deals the table into more of them.
+    ``bucket_bytes``, that merge deals the table into more of them.
     """
 
     table: StoredTable
     keys: Sequence[str]
     rank: Sequence[str]
     first_buckets: int = 8
-    bucket_rows: int = 2_000_000
+    bucket_bytes: int = 128 << 20
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
@@ -69,9 +74,10 @@ class KeyedTable:
         offered, measured = store_measuring(winners, "merge", touched=F.collect_set(self._bucket(len(holders))))
         touched = set(measured["touched"])
         affected = offered.union(self._scan(schema, self._folders(holders, touched)))
-        if affected.count() > self.bucket_rows * len(touched):
+        if touched and _file_bytes(affected) > self.bucket_bytes * len(touched):
             affected = offered.union(self._scan(schema, self.folders()))
-            holders = [None] * max(math.ceil(affected.count() / (_FRESH_FILL * self.bucket_rows)), 2 * len(holders))
+            needed = math.ceil(_file_bytes(affected) / (_FRESH_FILL * self.bucket_bytes))
+            holders = [None] * max(needed, 2 * len(holders))
             touched = set(affected.agg(F.collect_set(self._bucket(len(holders)))).first()[0])
 
         # Each side holds a key once, so no bucket is hot and one shuffle serves both the choice and the files.
