@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, data_dir)``, works on all that the stage before it kept, and is
-written as Parquet to the shared folder. All but the last return the columns they were given.
+written as Parquet to the shared folder. All but the last return the columns they were given,
+whatever those are called; the last ignores all but ``doc_id`` and ``text``. Every stage reads a text
+of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
