@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.lookups import named
 from almoner.session import concurrently, materialize
@@ -34,6 +34,11 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(name)
 
 
+def load_model(spark: SparkSession, path: str) -> Transformer:
+    """The model that was saved in a folder, whether it is a single stage or a pipeline."""
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
 class SideBySide(Estimator):
     """Stages none of which learns from another's output. They are fitted at once, and then applied in order.
 

@@ -54,6 +54,7 @@ class FilingInputs:
     service: AnswerSource | None = None
     service_url: str = SERVICE_URL
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    multi_line_index: bool = False
 
     def table(self, name: str) -> DataFrame:
         """One input table."""
@@ -68,7 +69,8 @@ class FilingInputs:
         """The index rows of one filing year."""
         if self.index_files is None:
             return self.table("filing_index").where(F.col("filing_year") == year)
-        return read_index_files(self.spark, self.index_files).drop("file_path").withColumn("filing_year", F.lit(year))
+        rows = read_index_files(self.spark, self.index_files, self.multi_line_index)
+        return rows.drop("file_path").withColumn("filing_year", F.lit(year))
 
     def archives(self) -> ArchiveStore:
         """The documents that were delivered in ZIP archives."""

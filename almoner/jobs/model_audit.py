@@ -6,10 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.jobs.grant_risk import risk_examples
+from almoner.jobs.survival import labelled_inputs
 from almoner.models.boosting import BoostedTrees
+from almoner.models.examples import training_set
 from almoner.models.metrics import ACCURACY, evaluate
 from almoner.operators.bounded import small_frame
 from almoner.operators.rows import union_all
+from almoner.recipes import grants, passengers
 from almoner.session import concurrently
 from almoner.sinks.stored import SNAPSHOT
 from almoner.sinks.warehouse import Warehouse
@@ -37,3 +41,14 @@ def export_models(warehouse: Warehouse, fits: Mapping[str, tuple[BoostedTrees, D
     target = warehouse.table(MODEL_NODES)
     target.put(union_all(nodes), SNAPSHOT, {"accuracy": report})
     return target.read()
+
+
+def export_shipped_models(warehouse: Warehouse, people: DataFrame, answers: DataFrame, config: DataFrame) -> DataFrame:
+    """``export_models`` for ``survival`` and ``risk``. The inputs stay unscaled, so thresholds are in their units."""
+    unscaled = labelled_inputs(people, passengers.tree_feature_stages())
+    weighted = grants.model_inputs(grants.table_reviews(answers), grants.read_weights(config))
+    fits = {
+        "survival": (passengers.boosted_model(), training_set(unscaled, passengers.KEY, F.col("survived"))),
+        "risk": (grants.boosted_model(), risk_examples(weighted)),
+    }
+    return export_models(warehouse, fits)

@@ -1,5 +1,6 @@
 """Spreading work over tasks, and adding up what the tasks compute."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -62,6 +63,12 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def expect_short_tasks() -> None:
+    """Spare this worker's modules the garbage collection after every task, which can take longer than a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def sum_over_partitions(
     df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -72,6 +79,7 @@ def sum_over_partitions(
     schema = "task int, total binary"
 
     def pack(total: np.ndarray) -> list[pa.RecordBatch]:
+        expect_short_tasks()
         task = pa.array([TaskContext.get().partitionId()], pa.int32())
         return [pa.record_batch({"task": task, "total": [np.broadcast_to(total, shape).astype(np.float64).tobytes()]})]
 

@@ -1,24 +1,13 @@
 """Queries that lay fitted models open."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from almoner.jobs.grant_risk import risk_examples
-from almoner.jobs.model_audit import export_models
-from almoner.jobs.survival import labelled_inputs
-from almoner.models.examples import training_set
-from almoner.recipes import grants, passengers
+from almoner.jobs.model_audit import export_shipped_models
 from almoner.sinks.warehouse import Warehouse
 from almoner.sources.tables import read_table
 
 
 def export_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node of the boosted survival and risk models. Inputs stay unscaled, so thresholds are in their units."""
-    unscaled = labelled_inputs(read_table(spark, data_dir, "passengers"), passengers.tree_feature_stages())
-    reviews = grants.table_reviews(read_table(spark, data_dir, "risk_answers"))
-    weighted = grants.model_inputs(reviews, grants.read_weights(read_table(spark, data_dir, "config_sheets")))
-    fits = {
-        "survival": (passengers.boosted_model(), training_set(unscaled, passengers.KEY, F.col("survived"))),
-        "risk": (grants.boosted_model(), risk_examples(weighted)),
-    }
-    return export_models(Warehouse.scratch(spark), fits)
+    """Fit the boosted survival and risk models, and return the stored table of all their nodes."""
+    tables = (read_table(spark, data_dir, name) for name in ("passengers", "risk_answers", "config_sheets"))
+    return export_shipped_models(Warehouse.scratch(spark), *tables)

@@ -1,13 +1,27 @@
-"""Layouts and priorities that people keep by hand in the ``config_sheets`` table."""
+"""Layouts and priorities that people keep by hand in the ``config_sheets`` table or in a workbook."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.functions.text import blank_to_null
 from almoner.operators.bounded import collect_bounded
+from almoner.operators.rows import union_all
+from almoner.session import materialize
+from almoner.sources.workbooks import ABSENT_SHEET, read_sheets
 
 # Every line becomes a column expression, so a sheet cannot usefully be longer than a table is wide.
 MAX_LINES = 10_000
 
+_SOURCES = ("columns990", "columns990ez", "columns990pf")
+# What the columns of each sheet hold in a workbook, from column A on.
+WORKBOOK_COLUMNS = {
+    "api_filings": ("field_name", *_SOURCES),
+    "xml_extra": ("field_name", *_SOURCES),
+    "risk_answers": ("field_name", "priority"),
+}
+
 
 class MissingSheet(LookupError):
     """A job needs a sheet that the configuration lacks."""
@@ -19,3 +33,22 @@ def read_sheet(config: DataFrame, sheet: str, required: bool = True) -> list[Row
     if required and not lines:
         raise MissingSheet(f"the configuration has no sheet {sheet!r}")
     return sorted(lines, key=lambda line: (line.line_no, line.field_name))
+
+
+def read_config_workbook(spark: SparkSession, path: str, tabs: Mapping[str, str] | None = None) -> DataFrame:
+    """A workbook of sheets without headers, in the shape of ``config_sheets``; a line's number is its row's.
+
+    ``tabs`` names the tab of each sheet that is not called like it. Rows without a field name are
+    passed over and an absent tab gives no lines, but a damaged workbook is refused.
+    """
+    tab_of = {sheet: (tabs or {}).get(sheet, sheet) for sheet in WORKBOOK_COLUMNS}
+    rows = materialize(read_sheets(spark, path, dict.fromkeys(tab_of.values(), range(1, len(_SOURCES) + 2))))
+    if damage := rows.where(F.col("error") != ABSENT_SHEET).first():
+        raise ValueError(f"the configuration in {path} cannot be used: {damage.error}")
+
+    def lines(sheet: str) -> DataFrame:
+        cells = (blank_to_null(F.col("cells")[n]).alias(name) for n, name in enumerate(WORKBOOK_COLUMNS[sheet]))
+        own = rows.where(F.col("sheet_name") == tab_of[sheet])
+        return own.select(F.lit(sheet).alias("sheet"), F.col("sheet_row").alias("line_no"), *cells)
+
+    return union_all(map(lines, WORKBOOK_COLUMNS)).dropna(subset="field_name")

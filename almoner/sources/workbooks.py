@@ -31,6 +31,7 @@ from almoner.sources.tables import Files, open_location, read_folder
 # For each sheet's name, or None for the first sheet, the positions from 1 of the wanted columns.
 Sheets = Mapping[str | None, Sequence[int]]
 
+ABSENT_SHEET = "absent sheet"
 BLOCK_ROWS = 128
 HELD_STRING_BYTES = 16 << 20
 
@@ -144,7 +145,7 @@ class _Workbook:
         """Blocks of rows, each a document of its own with the numbers that it ``needs``; or a sheet's ``error``."""
         for sheet in sheets:
             if sheet not in self.sheets:
-                yield {"sheet_name": sheet, "error": "absent sheet", "needs": ()}
+                yield {"sheet_name": sheet, "error": ABSENT_SHEET, "needs": ()}
                 continue
             try:
                 self.check(sheet)

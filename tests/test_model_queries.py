@@ -204,7 +204,7 @@ def test_exported_nodes_replay_on_the_training_rows(spark, data_dir, ensembles,
     fates = read_table(spark, data_dir, "passengers").where(passenger_recipe.is_labelled()).toPandas()
     unscaled = inputs.pivot(index="passengerid", columns="feature", values="value").loc[fates.passengerid]
     reviews = grants.weight_risk_answers(spark, data_dir).where("split = 'train' AND risk_level IS NOT NULL").toPandas()
-    factors = np.nan_to_num(np.stack(reviews.factors))
+    factors = np.nan_to_num(np.array(reviews.factors.tolist(), float))
     training = {
         "survival": (dict(zip(unscaled, unscaled.to_numpy().T)), fates.survived.to_numpy(), 0.1),
         "risk": (dict(zip(grant_recipe.FACTORS, factors.T)), reviews.risk_level.to_numpy(), 0.15),
