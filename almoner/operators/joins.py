@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, StructField
 
@@ -75,7 +75,7 @@ def _salted_join(df: DataFrame, stored: DataFrame, keys: Sequence[str], how: str
 def join_evenly(
     df: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", is_small: bool | None = None
 ) -> DataFrame:
-    """An inner or left join with stored rows, on keys of the same types, that no hot key can clog.
+    """An inner, left, semi or anti join with stored rows, on keys of the same types, that no hot key can clog.
 
     The stored rows are broadcast if they measure small. Otherwise the keys of ``df`` are counted
     first and the hot ones salted, whatever the session's adaptive settings are. Told that they are
@@ -110,14 +110,17 @@ def keep_listed(df: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFr
     return likely.join(join_side(stored, is_small), list(keys), "left_semi")
 
 
+def _typed_like(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [named(key).try_cast(df.schema[key].dataType).alias(key) for key in keys]
+
+
 def drop_listed(df: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``listed``; a null key never does."""
-    return df.join(lookup_side(listed.select(*keys).distinct()), list(keys), "left_anti")
+    return join_evenly(df, materialize(listed.select(*_typed_like(df, keys)).distinct()), keys, "left_anti")
 
 
 def attach_columns(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the columns of ``other`` beside every row of ``df`` by key. A null key matches a null key."""
-    renamed = {key: f"_attached_{key}" for key in keys}
-    side = lookup_side(other.withColumnsRenamed(renamed))
-    same_key = [named(key).eqNullSafe(named(alias)) for key, alias in renamed.items()]
-    return df.join(side, same_key, "left").drop(*renamed.values())
+    packed = other.withColumn("_attached", F.struct(*_typed_like(df, keys))).drop(*keys)
+    keyed = df.withColumn("_attached", F.struct(*map(named, keys)))
+    return join_evenly(keyed, materialize(packed), ["_attached"], "left").drop("_attached")

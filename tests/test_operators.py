@@ -114,6 +114,16 @@ def test_hot_and_null_keys_are_salted_without_adaptive_execution(spark, monkeypa
     assert joined.columns == ["key", "id"] and sum(per_task) == matched and max(per_task) < 7000
 
 
+@pytest.mark.parametrize("join, rows", [(joins.drop_listed, 29_999), (joins.attach_columns, 30_000)])
+def test_anti_and_null_safe_joins_spread_hot_and_null_keys_too(spark, monkeypatch, join, rows):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    df = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = join(df, small_frame(spark, [(1, "x")], "key int, note string"), ["key"])
+        per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == rows and max(per_task) < 7000
+
+
 def test_the_federations_tax_id_is_spread_in_the_roster_match_without_skew_settings(spark, data_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with (
