@@ -1,7 +1,7 @@
 """Fill-in-the-middle training texts: a document is cut in three, and its middle moved to the end.
 
 The parts are emitted as short pieces keyed by document and by position in the output. A secondary
-sort (repartition by document, sort within partitions by both keys) then streams each document's
+sort, the DataFrame form of ``repartitionAndSortWithinPartitions``, then streams each document's
 pieces in order past an incremental digest. The same pass reads the sentinels off the output to
 give every piece its original place, and sorting again restores the text, which proves the round
 trip. That second sort needs no shuffle.

@@ -26,7 +26,7 @@ from almoner.operators.rows import union_all
 from almoner.session import materialize
 
 AMENDED, UNKNOWN = "amended", "unknown"
-# Texts of this many letters and digits are sought inside documents too, and each costs every document a search.
+# Texts of this many letters and digits are sought inside documents too, and each costs every paragraph a test.
 LONG_TEXT_LETTERS, MAX_LONG_TEXTS = 300, 10_000
 
 # A line may begin with comment marks. A wrapped sentence that resumes with "copyright notice" is no statement.
@@ -88,7 +88,7 @@ def _letters(lines: Column) -> Column:
 
 
 def _excerpt_patterns(known: DataFrame) -> Column:
-    """For each long text of a catalogue, its ``opening`` and a ``pattern`` for a stretch of about its length."""
+    """For each long text of a catalogue, its ``ending`` and a ``pattern`` for a stretch of about its length."""
     leeway, shapes = len(_NAMED_HOLDERS) * _LONGEST_NAME, known.select("opening", "ending", "letters").dropna()
 
     def pattern(opening: str, ending: str, letters: int) -> str:
@@ -97,19 +97,20 @@ def _excerpt_patterns(known: DataFrame) -> Column:
         return " *".join(opening) + between + " *".join(ending) + r"(?= |\z)"
 
     long_texts = collect_bounded(shapes.distinct(), MAX_LONG_TEXTS, "long licence texts")
-    patterns = [{"opening": shape.opening, "pattern": pattern(*shape)} for shape in long_texts]
-    return constant(patterns, "array<struct<opening: string, pattern: string>>")
+    patterns = [{"ending": shape.ending, "pattern": pattern(*shape)} for shape in long_texts]
+    return constant(patterns, "array<struct<ending: string, pattern: string>>")
 
 
 def _excerpts(lines: Column, patterns: Column) -> Column:
     """Every stretch from a long text's opening to its ending, where that ends a paragraph."""
 
-    def opened_in(letters: Column) -> Column:
-        return F.filter(patterns, lambda known: letters.contains(known["opening"]))
+    def ended(tails: Column) -> Column:
+        return F.filter(patterns, lambda known: F.exists(tails, lambda tail: known["ending"].endswith(tail)))
 
     def cut(paragraphs: Column) -> Column:
-        opened = bind(F.replace(lines, F.lit("\n")), opened_in)
-        found = F.flatten(F.transform(opened, lambda known: F.regexp_extract_all(paragraphs, known["pattern"], 0)))
+        tails = F.transform(F.array_remove(F.split(paragraphs, " "), ""), lambda own: F.right(own, F.lit(_END_LETTERS)))
+        sought = bind(tails, ended)
+        found = F.flatten(F.transform(sought, lambda known: F.regexp_extract_all(paragraphs, known["pattern"], 0)))
         return F.transform(found, lambda excerpt: F.replace(excerpt, F.lit(" ")))
 
     return bind(F.replace(F.replace(lines, F.lit("\n\n"), F.lit(" ")), F.lit("\n")), cut)
