@@ -192,7 +192,7 @@ def _list_strings(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]
 def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int) -> DataFrame:
     """The blocks with their strings. A block asks once for a string, however many cells use it, so none is hot."""
     settings = {"sheets": sheets, "held_bytes": held_bytes}
-    blocks = expand_rows(books, partial(_cut_into_blocks, **settings), StructType.fromDDL(_BLOCKS))
+    blocks = expand_rows(spread(books, "file_path"), partial(_cut_into_blocks, **settings), StructType.fromDDL(_BLOCKS))
     listed = expand_rows(books, partial(_list_strings, **settings), StructType.fromDDL(_STRINGS))
     listed, counts = store_measuring(listed, "shared-strings", needs=F.count("block_no"))
     if not counts["needs"]:
@@ -242,7 +242,7 @@ def read_sheets(
 
     is_table = isinstance(files, DataFrame)
     books = files.select("file_path", "file_bytes") if is_table else read_folder(spark, files, "*.xlsx")[["file_path"]]
-    blocks = _blocks(spread(books, "file_path"), sheets, held_string_bytes)
+    blocks = _blocks(books, sheets, held_string_bytes)
     return expand_rows(redistribute(blocks, *_BLOCK_KEY), read_block, StructType.fromDDL(_ROWS))
 
 
