@@ -29,8 +29,8 @@ PAIRS_PER_PASS = 3_000_000
 
 # An A id in the low half and a B id in the high one, so two little-endian 32-bit numbers in that order.
 _LINK_TYPE = np.dtype("<u8")
-_PORTION_BYTES = 1 << 20
-_LINKS_AT_ONCE = 1 << 21
+_PORTION_BYTES = 1 << 18
+_LINKS_AT_ONCE = 1 << 20
 # What follows an id: another of its side, the group's B side, the next group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
 # Each score, and what it adds up over a document's links.

@@ -3,9 +3,10 @@
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 48 << 20
 _SLOT_BITS = 22
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_CALL = 500
@@ -92,6 +93,28 @@ def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (mixed * _GOLDEN_RATIO >> (64 - _SLOT_BITS)).view(np.int64)
 
 
+class _Entries:
+    """Byte strings end to end, beginning with an empty one, in buffers that grow in place."""
+
+    def __init__(self):
+        self._content, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, values: Sequence[bytes]) -> None:
+        self._bounds.extend(accumulate(map(len, values), initial=self._bounds.pop()))
+        self._content += b"".join(values)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(numbers)
+
+
 class WordEncoder:
     """Cuts texts only where that cannot change their ids, and remembers the ids of the words in between.
 
@@ -107,13 +130,13 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = self._word_ids = pa.array([b""], pa.large_binary())
+        self._words, self._word_ids = _Entries(), _Entries()
 
     def _word_starts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether the texts may be cut before it."""
         raise NotImplementedError
 
-    def _encode_words(self, words: Sequence[bytes]) -> Iterable[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each word."""
         raise NotImplementedError
 
@@ -124,9 +147,9 @@ class WordEncoder:
         missed = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
         fresh = words.take(missed).dictionary_encode()
         self._entry_of_slot[slots[missed]] = entries[missed] = len(self._words) + fresh.indices.to_numpy()
-        calls = map(self._encode_words, batched(fresh.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, pa.array([*chain(*calls)], pa.large_binary())])
-        self._words = pa.concat_arrays([self._words, fresh.dictionary])
+        for some in batched(fresh.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            self._word_ids.extend(self._encode_words(some))
+            self._words.extend(some)
         return self._word_ids.take(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +264,7 @@ class Encoder(WordEncoder):
         ids = self._ids(b" ".join(plain))
         return _by_word(plain, ids, np.flatnonzero(self._ends_word[ids]) + 1)
 
-    def _encode_words(self, words: Sequence[bytes]) -> Iterable[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         together = {}
         if self._is_wordwise:
             together = self._encode_spaced(words) if self._is_byte_level else self._encode_letters(words)
@@ -275,7 +298,7 @@ class PieceEncoder(WordEncoder):
             starts[1:-1] = self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return starts
 
-    def _encode_words(self, words: Sequence[bytes]) -> Iterable[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         texts = (word.decode(errors="replace") for word in words)
         # A line break keeps the model's own leading space, one more piece, away from a word.
         texts = [f"\n{text}" if self._is_wordwise else text[1:] for text in texts]
