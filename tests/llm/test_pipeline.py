@@ -38,7 +38,8 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir):
     expected_ids = [[1, 1, None, 5], [1, None, 3, 5], [1, 1, None, 3, 4], [1, 1, None, 3, 4, 5]]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, expected_ids, strict=True):
         result = store(stage(spark, docs, data_dir), name)
-        assert unordered(result.select("doc_id").collect()) == unordered(zip([*ids, 6]))
+        firsts = result.where("piece = 0") if stage is corpus_pipeline.pack_sequences else result
+        assert unordered(firsts.select("doc_id").collect()) == unordered(zip([*ids, 6]))
         assert result.dtypes == docs.dtypes or stage is corpus_pipeline.pack_sequences
         assert store(stage(spark, store(docs.limit(0), "empty"), data_dir), name).count() == 0
 
