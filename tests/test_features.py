@@ -204,8 +204,11 @@ def test_passengers_kernel_component_is_the_exact_one(spark, data_dir, train_mat
 
 
 def test_price_model_inputs_are_the_house_features(spark, data_dir):
-    inputs, _ = model_inputs(read_table(spark, data_dir, "houses"))
-    entries = features_as_rows(inputs, ["id"], ["features"]).toDF("id", "feature", "value").where("value != 0")
+    inputs, names = model_inputs(read_table(spark, data_dir, "houses"))
+    numbers = assembly.with_features(inputs, assembly.numbers_of(inputs), assembly.number_names(inputs))
+    active = inputs.select("id", F.explode("features.active").alias("indicator")).join(names, "indicator")
+    entries = features_as_rows(numbers, ["id"], ["features"]).toDF("id", "feature", "value").where("value != 0")
+    entries = entries.union(active.select("id", "name", F.lit(1.0)))
     assert_same_rows(entries, run_sql(data_dir, houses_sql.NONZERO_FEATURES).to_pylist())
 
 
