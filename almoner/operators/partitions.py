@@ -1,12 +1,14 @@
 """Spreading work over tasks, and adding up what the tasks compute."""
 
 import gc
+import io
 import math
-from collections.abc import Callable, Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +71,31 @@ def expect_short_tasks() -> None:
         gc.freeze()
 
 
+class SharedCode:
+    """Functions and classes that thousands of short jobs use, broadcast once instead of being pickled into each."""
+
+    def __init__(self, context: SparkContext, definitions: Sequence[Callable]):
+        by_name = {(definition.__module__, definition.__qualname__): definition for definition in definitions}
+        self._shared = context.broadcast({"pickled": cloudpickle.dumps(by_name)})
+
+    def task(self, function: Callable) -> Callable:
+        """A light stand-in for a function of one argument that is put together from the definitions and plain data."""
+        shared, by_reference = self._shared, pickle.dumps(function)
+
+        def call(argument: object) -> object:
+            if "definitions" not in (held := shared.value):
+                held["definitions"] = pickle.loads(held["pickled"])
+                expect_short_tasks()
+
+            class Resolver(pickle.Unpickler):
+                def find_class(self, module: str, name: str) -> object:
+                    return held["definitions"].get((module, name)) or super().find_class(module, name)
+
+            return Resolver(io.BytesIO(by_reference)).load()(argument)
+
+        return call
+
+
 def sum_over_partitions(
     df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

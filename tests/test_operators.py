@@ -7,12 +7,14 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from almoner.operators import columns, correlation, joins, partitions, profile, quantiles, ranking, rows, splits
 from almoner.operators.bounded import TooManyRows, collect_bounded, small_frame
 from almoner.plans import loads, loads_sql
 from almoner.session import session_setting
+from almoner.sources.workbooks import column_numbers
 from tests.support import assert_same_rows, plan_of, records, run_sql
 
 
@@ -298,3 +300,9 @@ def test_splits_refuse_senseless_parameters(spark):
         splits.holdout_split(spark.range(3), ["id"], 1.5)
     with pytest.raises(ValueError, match="2 folds"):
         splits.assign_folds(spark.range(3), ["id"], 1)
+
+
+def test_shared_code_runs_in_tasks_without_travelling_in_them(spark):
+    task = partitions.SharedCode(spark.sparkContext, [column_numbers]).task(column_numbers)
+    assert spark.sparkContext.parallelize(["A:C", "AA"], 2).map(task).collect() == [[1, 2, 3], [27]]
+    assert column_numbers.__doc__.encode() not in cloudpickle.dumps(task)
