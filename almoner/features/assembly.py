@@ -44,7 +44,7 @@ def number_names(df: DataFrame) -> list[str]:
 def feature_names(df: DataFrame) -> list[str]:
     """The names of all entries, for whatever needs dense features."""
     if is_sparse(df):
-        raise ValueError("this step needs dense features; boosted trees, forests and the standardizer take sparse ones")
+        raise ValueError("this step needs dense features; the learners and the standardizer take sparse ones too")
     return number_names(df)
 
 
@@ -53,9 +53,14 @@ def indicator_count(df: DataFrame) -> int:
     return df.schema[FEATURES].metadata.get("indicators", 0)
 
 
+def most_active(df: DataFrame) -> int:
+    """The most sparse indicators that are 1 in a row."""
+    return df.schema[FEATURES].metadata.get("most_active", 0)
+
+
 def stored_width(df: DataFrame) -> int:
     """The most entries that a row holds."""
-    return len(number_names(df)) + df.schema[FEATURES].metadata.get("most_active", 0)
+    return len(number_names(df)) + most_active(df)
 
 
 def numbers_of(df: DataFrame) -> Column:

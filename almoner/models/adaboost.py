@@ -3,6 +3,8 @@
 A feature's values are divided into ranges, only to share the work: the weights are summed up within
 each range, on top of the totals of the ranges before it, and just the winning cut is fetched. A row's
 weight is a function of the votes so far, so it is recomputed by expression and no lineage builds up.
+
+A sparse indicator has one cut, for which only the rows that hold it are summed; the other side is the rest.
 """
 
 import math
@@ -13,7 +15,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from almoner.features.assembly import FEATURES, feature_names
+from almoner.features.assembly import active_of, is_sparse, number_names, numbers_of
 from almoner.features.stage import Setting, Stage
 from almoner.functions.arrays import array_sum, evaluate_once
 from almoner.functions.lookups import constant
@@ -29,14 +31,17 @@ _LABELS = (0, 1)
 _NEGLIGIBLE = 1e-12
 
 
-def _vote(stumps: list[dict]) -> Column:
-    """The trees' weighted votes for class 1, less those against it."""
+def _vote(stumps: list[dict], numbers: Column, active: Column) -> Column:
+    """The trees' weighted votes for class 1, less those against it. Indicators are the features after the numbers."""
     listed = constant(stumps, "array<struct<feature:int,threshold:double,low:double,high:double>>")
 
-    def vote(features: Column, stump: Column) -> Column:
-        return F.when(features[stump["feature"]] > stump["threshold"], stump["high"]).otherwise(stump["low"])
+    def vote(row: Column, stump: Column) -> Column:
+        is_above = F.get(row["numbers"], stump["feature"]) > stump["threshold"]
+        is_active = F.array_contains(row["active"], stump["feature"] - F.array_size(row["numbers"]))
+        return F.when(is_above | is_active, stump["high"]).otherwise(stump["low"])
 
-    return array_sum(evaluate_once(F.col(FEATURES), lambda row: F.transform(listed, lambda stump: vote(row, stump))))
+    features = F.struct(numbers.alias("numbers"), active.alias("active"))
+    return array_sum(evaluate_once(features, lambda row: F.transform(listed, lambda stump: vote(row, stump))))
 
 
 class AdaBoostModel(Stage, Model):
@@ -45,29 +50,32 @@ class AdaBoostModel(Stage, Model):
     stumps = Setting("each tree's feature, threshold, and weighted votes for low and high values", [])
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        margin = _vote(self["stumps"]) / (sum(abs(stump["low"]) for stump in self["stumps"]) or 1.0)
+        all_votes = sum(abs(stump["low"]) for stump in self["stumps"]) or 1.0
+        margin = _vote(self["stumps"], numbers_of(df), active_of(df)) / all_votes
         clamped = F.least(F.greatest(margin, F.lit(-1.0)), F.lit(1.0))
         return df.withColumn("margin", clamped).withColumn("prediction", flag(F.col("margin") > 0))
 
 
 def _patterns(df: DataFrame, ranges: int) -> DataFrame:
-    """The distinct rows with their ``count``, and for each feature the number of the range that holds its value."""
-    values = df.select(F.posexplode(FEATURES).alias("feature", "value"))
-    edges: list[list[float]] = [[] for _ in feature_names(df)]
+    """The distinct rows with their ``count``, and for each of their ``numbers`` the range that holds it."""
+    values = df.select(F.posexplode(numbers_of(df)).alias("feature", "value"))
+    edges: list[list[float]] = [[] for _ in number_names(df)]
     for row in exact_quantiles(values, "value", [n / ranges for n in range(1, ranges)], ["feature"]).collect():
         edges[row.feature].append(row.quantile)
-    numbers = F.zip_with(
-        FEATURES,
+    places = F.zip_with(
+        "numbers",
         constant(edges, "array<array<double>>"),
         lambda value, own_edges: F.array_size(F.filter(own_edges, lambda edge: value > edge)),
     )
-    return materialize(df.groupBy(FEATURES, "label").count().withColumn("ranges", numbers))
+    distinct = df.groupBy(numbers_of(df).alias("numbers"), active_of(df).alias("active"), "label").count()
+    return materialize(distinct.withColumn("ranges", places))
 
 
-def _best_cut(patterns: DataFrame, stumps: list[dict], shape: tuple[int, int]) -> Row | None:
+def _best_cut(patterns: DataFrame, stumps: list[dict], shape: tuple[int, int], has_indicators: bool) -> Row | None:
     """The ``feature`` and ``threshold`` of least Gini impurity, with each label's ``low`` and ``high`` weight."""
-    weight = F.col("count") * F.exp((0.5 - F.col("label")) * _vote(stumps))
-    entries = patterns.withColumn("weight", weight).select("*", F.posexplode("ranges").alias("feature", "range"))
+    weight = F.col("count") * F.exp((0.5 - F.col("label")) * _vote(stumps, F.col("numbers"), F.col("active")))
+    weighted = patterns.withColumn("weight", weight)
+    entries = weighted.select("*", F.posexplode("ranges").alias("feature", "range"))
     sums = [F.sum(F.when(F.col("label") == n, F.col("weight")).otherwise(0.0)).alias(f"weight_{n}") for n in _LABELS]
     totals = np.zeros((*shape, len(_LABELS)))
     for feature, number, *weights in entries.groupBy("feature", "range").agg(*sums).collect():
@@ -75,12 +83,21 @@ def _best_cut(patterns: DataFrame, stumps: list[dict], shape: tuple[int, int]) -
 
     feature, number = F.col("feature"), F.col("range")
     earlier = constant((totals.cumsum(axis=1) - totals).tolist(), "array<array<array<double>>>")[feature][number]
-    overall = constant(totals[0].sum(axis=0).tolist(), "array<double>")
-    threshold = F.coalesce(F.col(FEATURES)[feature], F.lit(_GAP)).alias("threshold")
+    by_label = totals[0].sum(axis=0).tolist() if len(totals) else list(weighted.agg(*sums).first())
+    overall = constant(by_label, "array<double>")
+
+    def rest(side: str) -> Column:
+        return F.array(*(F.greatest(overall[n] - F.col(side)[n], F.lit(0.0)) for n in _LABELS))
+
+    threshold = F.coalesce(F.col("numbers")[feature], F.lit(_GAP)).alias("threshold")
     so_far = Window.partitionBy(feature, number).orderBy("threshold")
     cuts = entries.groupBy(feature, number, threshold).agg(*sums)
     cuts = cuts.withColumn("low", F.array(*(earlier[n] + F.sum(f"weight_{n}").over(so_far) for n in _LABELS)))
-    cuts = cuts.withColumn("high", F.array(*(F.greatest(overall[n] - F.col("low")[n], F.lit(0.0)) for n in _LABELS)))
+    cuts = cuts.select(feature, "threshold", "low", rest("low").alias("high"))
+    if has_indicators:
+        held = weighted.select("*", F.explode("active").alias("indicator")).groupBy("indicator").agg(*sums)
+        held = held.withColumn("high", F.array(*(f"weight_{n}" for n in _LABELS)))
+        cuts = cuts.union(held.select(F.col("indicator") + len(totals), F.lit(0.0), rest("high"), "high"))
 
     def impurity(side: Column) -> Column:
         return F.coalesce(F.try_divide(side[0] * side[1], (side[0] + side[1]) * (overall[0] + overall[1])), F.lit(0.0))
@@ -91,15 +108,18 @@ def _best_cut(patterns: DataFrame, stumps: list[dict], shape: tuple[int, int]) -
 
 
 class AdaBoost(Stage, Estimator):
-    """A classifier for labels 0 and 1. It stops early at a tree that is perfect or no better than chance."""
+    """A classifier for labels 0 and 1, which learns the same from dense and from sparse features.
+
+    It stops early at a tree that is perfect or no better than chance.
+    """
 
     maxTrees = Setting("the largest number of trees", 50)
     learningRate = Setting("the factor on each tree's vote", 1.0)
 
     def _fit(self, df: DataFrame) -> AdaBoostModel:
         ranges = max(_MIN_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        patterns, stumps = _patterns(df, ranges), []
-        while len(stumps) < self["maxTrees"] and (cut := _best_cut(patterns, stumps, (len(feature_names(df)), ranges))):
+        patterns, stumps, shape = _patterns(df, ranges), [], (len(number_names(df)), ranges)
+        while len(stumps) < self["maxTrees"] and (cut := _best_cut(patterns, stumps, shape, is_sparse(df))):
             error = (min(cut.low) + min(cut.high)) / (sum(cut.low) + sum(cut.high))
             if error >= 0.5 - _NEGLIGIBLE:
                 break

@@ -2,7 +2,8 @@
 
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Pipeline
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.features.assembly import FEATURES, features_as_columns, features_as_rows, indicator_count, is_complete
@@ -199,12 +200,27 @@ def survival_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("passengerid", "survived", "role", "margin", F.col("prediction").alias("predicted"))
 
 
+def _party_scores(passengers: DataFrame, learner: Estimator, score: Column) -> DataFrame:
+    inputs = survival.labelled_inputs(passengers, recipe.party_feature_stages())
+    scored = survival.score_with_holdout(inputs, learner)
+    return scored.select("passengerid", "survived", "role", score, F.col("prediction").alias("predicted"))
+
+
 def survival_by_travel_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival as boosted trees learn it from the sparse features; a tenth of the labelled passengers is held out."""
-    inputs = survival.labelled_inputs(_passengers(spark, data_dir), recipe.party_feature_stages())
-    scored = survival.score_with_holdout(inputs, recipe.party_model())
-    predicted = F.col("probabilities")[1].alias("probability"), F.col("prediction").alias("predicted")
-    return scored.select("passengerid", "survived", "role", *predicted)
+    probability = F.col("probabilities")[1].alias("probability")
+    return _party_scores(_passengers(spark, data_dir), recipe.party_model(), probability)
+
+
+def survival_network_by_travel_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival as a network learns it with weights for every surname, ticket and cabin; the same tenth is held out."""
+    learner = Pipeline(stages=[Standardizer(), recipe.party_network()])
+    return _party_scores(_passengers(spark, data_dir), learner, F.col("probabilities")[1].alias("probability"))
+
+
+def survival_adaboost_by_travel_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote of up to twenty one-split trees chosen among all sparse features; the same tenth is held out."""
+    return _party_scores(_passengers(spark, data_dir), AdaBoost(maxTrees=20), F.col("margin"))
 
 
 def cross_validate_survival_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,11 @@ def party_model() -> BoostedTrees:
     return BoostedTrees(loss="logistic", rounds=20, maxDepth=3, learningRate=0.3, minGain=0.4)
 
 
+def party_network() -> NeuralNetwork:
+    """The network for the sparse features; few epochs keep it from learning each rare ticket by heart."""
+    return NeuralNetwork(hidden=[6, 6], classes=2, epochs=4, batchSize=5, learningRate=0.003)
+
+
 def forest_model() -> RandomForest:
     """The forest that the boosted trees are compared with."""
     return RandomForest(numTrees=500, impurity="entropy", seed=0)

@@ -216,8 +216,16 @@ def test_exported_nodes_replay_on_the_training_rows(spark, data_dir, ensembles,
         assert accuracy >= commonest_share(labels) + margin
 
 
-def test_survival_from_sparse_features(spark, data_dir):
-    found = records(passengers.survival_by_travel_party(spark, data_dir))
+@pytest.mark.parametrize(
+    "query",
+    [
+        passengers.survival_by_travel_party,
+        passengers.survival_network_by_travel_party,
+        passengers.survival_adaboost_by_travel_party,
+    ],
+)
+def test_survival_from_sparse_features(spark, data_dir, query):
+    found = records(query(spark, data_dir))
     assert_same_rows(passengers.holdout_split(spark, data_dir), only(found, "passengerid", "survived", "role"))
     assert gain_over_guessing([row for row in found if row["role"] == "holdout"], "survived", "predicted") >= 0.1
 
