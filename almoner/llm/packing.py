@@ -3,7 +3,8 @@
 The pieces of each length are dealt in turn into pools of bounded size, so every pool has the mix
 of the whole. Several islands search each pool with a genetic algorithm, one Spark stage per epoch;
 the shuffle between two epochs carries each island's best packing to the next island of its ring.
-Only lengths take part in the search.
+Only lengths take part in the search. The emptiest bins of all pools are then packed again together,
+in ever fewer pools, so that the room they leave does not add up with the size of the corpus.
 """
 
 import math
@@ -20,15 +21,17 @@ from almoner.llm.frames import shuffle_partitions
 from almoner.llm.genetic import Island
 from almoner.llm.tokens import SEQUENCE_TOKENS, tokenize_pieces
 from almoner.operators.ranking import number_rows
-from almoner.session import store
+from almoner.session import store, store_measuring
 
 _MEMBER = "pool long, island int, lengths array<int>, packing array<int>, n_bins int"
-_PLACE = "serial long, sequence_id long, offset long"
+_PLACE = "serial long, sequence_id long, offset long, length long, is_loose boolean"
+# A pool offers at most one in so many of its pieces for packing again.
+_POOLS_PER_REPACK = 4
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to search. A task holds one pool at a time, and pools share no sequence."""
+    """How hard to search. A task holds one pool at a time."""
 
     pool_pieces: int = 16_384
     islands: int = 3
@@ -86,7 +89,15 @@ def _best_packings(pooled: DataFrame, tasks: int, max_tokens: int, search: Searc
     return members.groupBy("pool").agg(F.min(F.struct("n_bins", "packing"))["packing"].alias("packing"))
 
 
-def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
+def _loose_bins(packing: np.ndarray, lengths: np.ndarray, max_tokens: int) -> np.ndarray:
+    """The emptiest bins, as many as the pool may offer; a full one is never among them."""
+    loads = np.bincount(packing, lengths)
+    emptiest = np.argsort(loads, kind="stable")
+    is_offered = np.cumsum(np.bincount(packing)[emptiest]) * _POOLS_PER_REPACK <= len(packing)
+    return emptiest[is_offered & (loads[emptiest] < max_tokens)]
+
+
+def _place(pieces: pa.Table, best: pa.Table, max_tokens: int) -> pa.Table:
     """Lay a pool's pieces out bin by bin; a sequence is named after the serial number of its first piece."""
     packing = best["packing"][0].values.to_numpy()
     by_bin = np.argsort(packing, kind="stable")
@@ -94,8 +105,34 @@ def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
     first_of_bin = np.searchsorted(packing[by_bin], packing[by_bin])
     lengths = pieces["length"].to_numpy()
     before = np.cumsum(lengths) - lengths
-    sequence_ids = pieces["serial"].take(first_of_bin)
-    return pa.table({"serial": pieces["serial"], "sequence_id": sequence_ids, "offset": before - before[first_of_bin]})
+    return pa.table(
+        {
+            "serial": pieces["serial"],
+            "sequence_id": pieces["serial"].take(first_of_bin),
+            "offset": before - before[first_of_bin],
+            "length": lengths,
+            "is_loose": np.isin(packing[by_bin], _loose_bins(packing[by_bin], lengths, max_tokens)),
+        }
+    )
+
+
+def _pack_short(short: DataFrame, max_tokens: int, search: Search) -> DataFrame:
+    """The place of each ``serial`` and ``length``. Loose bins are replaced only if that saves a sequence."""
+    pooled, pools = _deal(short, max_tokens, search.pool_pieces)
+    tasks = min(pools * search.islands, shuffle_partitions(short.sparkSession))
+    best = _best_packings(pooled, tasks, max_tokens, search)
+    by_pool = pooled.groupBy("pool").cogroup(best.groupBy("pool"))
+    places = by_pool.applyInArrow(lambda pieces, packing: _place(pieces, packing, max_tokens), _PLACE)
+    if pools == 1:
+        return places
+    is_loose, opens_bin = F.col("is_loose"), F.col("offset") == 0
+    totals = {"bins": F.count_if(is_loose & opens_bin), "tokens": F.sum(F.when(is_loose, F.col("length")).otherwise(0))}
+    places, loose = store_measuring(places, "places", **totals)
+    if (loose["bins"] - 1) * max_tokens < loose["tokens"]:
+        return places
+    repacked = _pack_short(places.where(is_loose).select("serial", "length"), max_tokens, search)
+    repacked, needed = store_measuring(repacked, "repacked", bins=F.count_if(opens_bin))
+    return places.where(~is_loose).union(repacked) if needed["bins"] < loose["bins"] else places
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, search: Search = Search()) -> DataFrame:
@@ -114,10 +151,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, search: Se
     )
     stored = store(numbered, "pieces")
     short = stored.where(length.between(1, max_tokens - 1)).select("serial", "length")
-    pooled, pools = _deal(short, max_tokens, search.pool_pieces)
-    tasks = min(pools * search.islands, shuffle_partitions(pieces.sparkSession))
-    best = _best_packings(pooled, tasks, max_tokens, search)
-    places = pooled.groupBy("pool").cogroup(best.groupBy("pool")).applyInArrow(_place, _PLACE)
+    places = _pack_short(short, max_tokens, search).select(serial, "sequence_id", "offset")
     alone = stored.where(length == max_tokens).select(serial, serial, F.lit(0))
     return stored.join(places.union(alone).hint("merge"), "serial", "left").select("row.*", "sequence_id", "offset")
 

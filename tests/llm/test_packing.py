@@ -89,6 +89,13 @@ def test_lengths_that_fit_together_meet_however_many_pools_there_are(spark):
     assert plain.count_sequences(records(packed), 2048) == 32_768
 
 
+def test_the_room_that_each_pool_leaves_is_shared_out(spark):
+    lengths = np.random.default_rng(0).integers(1, 400, 6000).tolist()
+    packed = records(pack_pieces(small_frame(spark, zip(lengths), "length long"), 1000, Search(300, 1, 1)))
+    assert sorted(row["length"] for row in packed) == sorted(lengths)
+    assert plain.count_sequences(packed, 1000) <= math.ceil(sum(lengths) / 1000) + 1
+
+
 def test_repeated_rows_are_dealt_over_pools_and_odd_lengths_stay_unplaced(spark):
     rows = [(None, 3)] * 300 + [(1, 7)] * 300 + [(2, 10), (2, 10), (3, 0), (4, 11), (5, None)]
     pieces = with_clashing_columns(small_frame(spark, rows, "doc_id long, length int"), "pool", "row", "offset")
