@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.lookups import constant
 from almoner.llm.expressions import SPACED_WORD, bind, gram_hashes, or_empty, record, run_at, unpack, words_of
-from almoner.llm.frames import spare_name
+from almoner.llm.frames import join_documents, spare_name, text_hash
 
 PHRASE_WORDS = 5
 
@@ -172,6 +172,24 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, insults: Sequen
     return mark_failures(docs.select("doc_id", unpack(measurements(F.col("text"), insults))), rules)
 
 
+def write_ledger(
+    docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES, insults: Sequence[str] = INSULTS
+) -> DataFrame:
+    """``build_ledger`` into a new folder, with a ``text_hash`` that tells apart rows whose ids are null or equal."""
+    ledger = mark_failures(docs.select("doc_id", text_hash(), unpack(measurements(F.col("text"), insults))), rules)
+    ledger.write.parquet(folder, compression="zstd")
+    return docs.sparkSession.read.schema(ledger.schema).parquet(folder)
+
+
+def keep_by_ledger(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """Drop the rows that a policy rejects according to a written ledger, without measuring any text again.
+
+    Repeated rows fare alike, a row that the ledger lacks stays, and all columns are kept as they are.
+    """
+    rejected = ledger.where(~policy.keeps(F.col("failure_bits"))).select("doc_id", "text_hash").distinct()
+    return join_documents(docs, rejected, "left_anti")
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """Add ``kept``, ``policy_version`` and ``rejected_by``, the policy's failed rules joined by commas."""
     bits = F.col("failure_bits")
@@ -182,7 +200,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Sequence[str] = INSULTS) -> DataFrame:
-    """The rows that the policy keeps, with all their columns unchanged, whatever those are called."""
+    """The rows that the policy keeps, in one pass that stores no ledger. Columns of any name stay unchanged."""
     row = spare_name(docs, "document")
     measured = docs.select(F.struct("*").alias(row), unpack(measurements(F.col("text"), insults)))
     return mark_failures(measured, policy.rules).where(policy.keeps(F.col("failure_bits"))).select(f"{row}.*")

@@ -79,6 +79,19 @@ def test_filter_keeps_rows_whole_and_reads_each_text_once(spark):
     assert plan_of(quality.keep_passing(docs.repartition(2))).count("regexp_extract_all") == 1
 
 
+def test_one_written_ledger_serves_every_policy_without_measuring_again(spark, tmp_path):
+    texts = [prose(1, 30), prose(1, 30), None, "", *FAILING.values()]
+    rows = [(doc_id, text) for doc_id in (1, None) for text in texts]
+    docs = with_clashing_columns(documents(spark, rows), "failure_bits", "text_hash")
+    ledger, sizes = quality.write_ledger(docs, str(tmp_path / "ledger")), []
+    for policy in (quality.BASE_POLICY, quality.CURRENT_POLICY):
+        kept = quality.keep_by_ledger(docs, ledger, policy)
+        assert kept.dtypes == docs.dtypes and "regexp_extract_all" not in plan_of(kept)
+        assert unordered(found := kept.collect()) == unordered(quality.keep_passing(docs, policy).collect())
+        sizes.append(len(found))
+    assert ledger.count() == len(rows) > sizes[0] > sizes[1] > 0
+
+
 def test_empty_table(spark):
     empty = quality.build_ledger(documents(spark, []))
     assert empty.count() == quality.rule_ablations(empty).count() == 0
