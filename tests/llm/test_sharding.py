@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+import xxhash
 
 from almoner.llm import plans
 from almoner.llm.sharding import ShardTable, assign_shards, planned_moves, write_shards
@@ -57,7 +58,14 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     assert write_shards(docs.limit(0), str(tmp_path / "none"), table).count() == 0
 
 
+def plain_slot(table, key):
+    """Spark chains XXH64 from seed 42: over the table's seed as four bytes, then over the key as text."""
+    seeded = xxhash.xxh64_intdigest(table.seed.to_bytes(4, "little"), 42)
+    return int.from_bytes(xxhash.xxh64_digest(str(key).encode(), seeded), signed=True) % table.slots
+
+
 def test_whole_table(spark, data_dir):
     rows, owners = plans.sharded_documents(spark, data_dir).collect(), ShardTable.even(plans.SHARDS).owners()
     assert sorted(row.doc_id for row in rows) == sorted(row["doc_id"] for row in table_records(data_dir, "documents"))
+    assert all(row.slot == plain_slot(ShardTable.even(plans.SHARDS), row.doc_id) for row in rows)
     assert all(owners[row.slot] == row.shard for row in rows) and len({row.shard for row in rows}) == plans.SHARDS

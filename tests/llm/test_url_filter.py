@@ -135,3 +135,37 @@ def test_whole_table(spark, data_dir):
         assert row[1 : 1 + len(expected)] == expected
         assert row.rule or (row.verdict == "block") == (row.bad_rate_floor > 0.5)
     assert not judged
+
+
+def plain_rates(counts, strengths):
+    """Each three-label host's posterior mean, by walking up and down the tree of suffixes, domains and sites."""
+    leaves = {tuple(reversed(host.split("."))): np.array([bad, total - bad]) for host, (bad, total) in counts.items()}
+
+    def strength(node):
+        return strengths[url_filter.LEVELS[-len(node)]]
+
+    def evidence(node):
+        children = {leaf[: len(node) + 1] for leaf in leaves if leaf[: len(node)] == node}
+        return leaves[node] if node in leaves else sum(map(passed_up, children))
+
+    def passed_up(node):
+        return evidence(node) * (strength(node) + 1) / (strength(node) + evidence(node).sum())
+
+    def posterior(node):
+        if not node:
+            return evidence(node) + 0.5
+        others = posterior(node[:-1]) - passed_up(node)
+        return others * strength(node) / (others.sum() + strength(node) + 1) + evidence(node)
+
+    return {".".join(reversed(leaf)): posterior(leaf)[0] / posterior(leaf).sum() for leaf in leaves}
+
+
+def test_posteriors_equal_a_walk_through_the_tree_of_hosts(spark):
+    rng, counts = np.random.default_rng(0), {}
+    for number in range(40):
+        total, domain = int(rng.integers(1, 30)), number % 7
+        host = f"site{number}.domain{domain}.{('test', 'example', 'invalid')[domain % 3]}"
+        counts[host] = int(rng.binomial(total, rng.beta(1 + domain, 6))), total
+    reputation = fit_reputation(outcomes(spark, counts))
+    rated = rate_hosts(small_frame(spark, zip(counts), "host string"), reputation)
+    assert dict(rated.select("host", "bad_rate").collect()) == pytest.approx(plain_rates(counts, reputation.strengths))
