@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.llm.decontamination import drop_contaminated
 from almoner.llm.frames import read_texts
 from almoner.llm.packing import packing_plan
-from almoner.llm.quality import keep_passing
+from almoner.llm.quality import keep_by_ledger, write_ledger
 from almoner.llm.simhash import drop_near_duplicates
-from almoner.session import store
+from almoner.session import store, work_folder
 from almoner.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, null and empty texts included; repeated rows fare alike."""
-    return keep_passing(docs)
+    """Drop what the current quality policy rejects, null and empty texts included; repeated rows fare alike.
+
+    The ledger of all documents stays in the shared folder, so that other policies can be tried on it alone.
+    """
+    return keep_by_ledger(docs, write_ledger(docs, work_folder(spark, "quality-ledger")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
