@@ -19,24 +19,51 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Export:
-    """``path`` holds the latest finished write and nothing else. Earlier ones are kept whole in ``history``."""
+    """``path`` holds the latest finished write and nothing else. Earlier ones are kept whole in ``history``.
+
+    A write is committed by a single rename within the history, and then moved into place. If the job
+    stops in between, ``read`` gives the committed rows, and ``publish`` or the next write finishes the move.
+    """
 
     spark: SparkSession
     path: str
     history: str
 
+    @property
+    def _committed(self) -> str:
+        return f"{self.history}/committed"
+
+    def _locate(self, folder: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _exists(self, folder: str) -> bool:
+        file_system, path = self._locate(folder)
+        return file_system.exists(path)
+
+    def _move(self, source: str, target: str) -> None:
+        (file_system, old), (_, new) = self._locate(source), self._locate(target)
+        file_system.mkdirs(new.getParent())
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"the export in {source} could not be moved to {target}")
+
     def read(self) -> DataFrame:
-        """What the files hold, as text."""
-        return self.spark.read.options(**CSV_OPTIONS).csv(self.path)
+        """What the latest finished write holds, as text."""
+        folder = self._committed if self._exists(self._committed) else self.path
+        return self.spark.read.options(**CSV_OPTIONS).csv(folder)
+
+    def publish(self) -> None:
+        """Move a committed write, if there is one, to ``path``. It is safe to repeat."""
+        if not self._exists(self._committed):
+            return
+        if self._exists(self.path):
+            self._move(self.path, f"{self.history}/superseded-{uuid.uuid4().hex[:12]}")
+        self._move(self._committed, self.path)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write UTF-8 CSV with a header. It takes the place of the earlier export only once it is complete."""
-        version, path_of = uuid.uuid4().hex[:12], self.spark._jvm.org.apache.hadoop.fs.Path
-        draft, current = f"{self.history}/draft-{version}", path_of(self.path)
+        self.publish()
+        draft = f"{self.history}/draft-{uuid.uuid4().hex[:12]}"
         rows.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(draft)
-        file_system = current.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        file_system.mkdirs(current.getParent())
-        kept_as = path_of(f"{self.history}/superseded-{version}")
-        is_free = not file_system.exists(current) or file_system.rename(current, kept_as)
-        if not (is_free and file_system.rename(path_of(draft), current)):
-            raise OSError(f"the export in {draft} could not be published as {self.path}")
+        self._move(draft, self._committed)
+        self.publish()

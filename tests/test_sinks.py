@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType, StructType, VarcharType
 
 from almoner.operators.bounded import small_frame
 from almoner.sinks.database import embedded_database
+from almoner.sinks.exports import Export
 from almoner.sinks.keyed import KeyedTable
 from almoner.sinks.quarantine import append_with_quarantine
 from almoner.sinks.stored import BatchTable
@@ -177,6 +178,23 @@ def test_a_failed_export_leaves_the_earlier_one(spark, warehouse):
     assert ids(spark.read.csv(export.path, header=True, recursiveFileLookup=True)) == ["0"]
 
 
+@pytest.mark.parametrize(("renames", "current"), [(0, "0"), (1, "1"), (2, "1")])
+def test_an_export_stopped_at_any_rename_stays_readable_and_is_finished_later(spark, warehouse, renames, current):
+    export, move, done = warehouse.export(spark.range(1), "numbers"), Export._move, count()
+
+    def move_or_stop(*args):
+        if next(done) == renames:
+            raise RuntimeError("stopped")
+        move(*args)
+
+    with mock.patch.object(Export, "_move", move_or_stop), pytest.raises(RuntimeError, match="stopped"):
+        export.write(spark.range(1, 2))
+    assert ids(export.read()) == [current]
+    export.write(spark.range(2, 3))
+    assert ids(spark.read.csv(export.path, header=True)) == ["2"]
+    assert ids(spark.read.csv(f"{export.history}/superseded-*", header=True)) == sorted({"0", current})
+
+
 def test_attachments_change_only_together_with_their_rows(spark, warehouse):
     table = warehouse.table("numbers")
     table.put(spark.range(1), "year", {"aside": spark.range(10, 11)})
