@@ -306,3 +306,16 @@ def test_shared_code_runs_in_tasks_without_travelling_in_them(spark):
     task = partitions.SharedCode(spark.sparkContext, [column_numbers]).task(column_numbers)
     assert spark.sparkContext.parallelize(["A:C", "AA"], 2).map(task).collect() == [[1, 2, 3], [27]]
     assert column_numbers.__doc__.encode() not in cloudpickle.dumps(task)
+
+
+def test_large_partial_sums_reach_the_driver_as_one_array(spark, monkeypatch):
+    df, size, received = spark.range(5, numPartitions=7), 50_000, []
+    to_arrow = type(df).toArrow
+
+    def recorded(totals):
+        received.append(to_arrow(totals))
+        return received[-1]
+
+    monkeypatch.setattr(type(df), "toArrow", recorded)
+    total = partitions.sum_over_partitions(df, lambda batches: np.arange(size) * sum(map(len, batches)), (size,))
+    assert (total == 5 * np.arange(size)).all() and list(map(len, received)) == [1]
