@@ -3,12 +3,15 @@
 Beyond a certain distance the kernel is below rounding error. So distinct rows are put in the cells
 of a grid that wide, full cells are cut into blocks of bounded size, and a product with the kernel
 matrix is a sum of products between blocks of neighbouring cells. No pair of rows leaves a task.
-The work grows with the square of the number of distinct rows per cell.
+The arithmetic grows with the square of the number of distinct rows per cell, but the shuffle does not:
+a task holds a *lane* of neighbouring blocks, and gets every block near them once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,14 @@ from almoner.features.lookup import TableModel
 from almoner.features.stage import Setting, Stage
 from almoner.functions.arrays import dot
 from almoner.functions.lookups import constant
-from almoner.operators.joins import join_evenly
+from almoner.operators.joins import fits_broadcast, join_evenly, join_side
 from almoner.operators.partitions import as_arrays, as_matrix, sum_over_partitions
+from almoner.operators.ranking import running_total
 from almoner.session import materialize, store
 
 BLOCK_ROWS = 1024
+# About the most rows that a task holds while the blocks near them stream past.
+LANE_ROWS = 1 << 17
 _NEGLIGIBLE = 1e-12
 _GRID_AXES = 2
 # Iterating several vectors at once finds the first in few passes, even if the second is nearly as strong.
@@ -45,34 +51,78 @@ def _blocks(df: DataFrame, axes: Sequence[int], gamma: float) -> DataFrame:
     return dealt.groupBy(*_BLOCK).agg(members[FEATURES].alias("rows"), members["count"].alias("counts"))
 
 
-def _kernel_product(targets: DataFrame, sources: DataFrame, mix: np.ndarray, gamma: float, axes: int) -> DataFrame:
+class _Lanes(NamedTuple):
+    """``blocks`` with their ``lane``, the ``routes`` from each ``cell`` to the lanes near it, and the lanes' count."""
+
+    blocks: DataFrame
+    routes: DataFrame
+    count: int
+
+
+def _steps(axes: int) -> list[tuple[int, ...]]:
+    return list(product((-1, 0, 1), repeat=axes))
+
+
+def _in_lanes(blocks: DataFrame, axes: int, sources: DataFrame | None = None) -> _Lanes:
+    """Cut the blocks, in grid order, into runs of bounded size that have about equally many pairs of rows to weigh."""
+    blocks, steps, rows = materialize(blocks), constant(_steps(axes), "array<array<long>>"), F.size("counts")
+    around = F.explode(F.transform(steps, lambda step: F.zip_with("cell", step, lambda at, by: at + by))).alias("cell")
+    offered = (blocks if sources is None else sources).select(around, rows.alias("size"))
+    near = offered.groupBy("cell").agg(F.sum("size").alias("near"))
+    sized = blocks.select(*_BLOCK, rows.alias("size")).join(near, "cell", "left")
+    sized = materialize(sized.withColumn("pairs", F.col("size") * F.coalesce("near", F.lit(1)).cast("double")))
+    per_lane = (sized.agg(F.sum("pairs")).first()[0] or 1) / blocks.sparkSession.sparkContext.defaultParallelism
+    load = F.col("pairs") / per_lane + F.col("size") / LANE_ROWS
+    loads = sized.select(F.lit(0).alias("all"), F.struct(*_BLOCK).alias("block"), load.alias("load"))
+    lane = F.floor(F.col("running") - F.col("load") / 2).cast("int").alias("lane")
+    lanes = materialize(running_total(loads, "all", "block", "load").select("block.*", lane))
+    routes, last = materialize(lanes.select(around, "lane").distinct()), lanes.agg(F.max("lane")).first()[0]
+    lanes, routes = (join_side(side, fits_broadcast(side)) for side in (lanes, routes))
+    return _Lanes(blocks.join(lanes, _BLOCK), routes, (last or 0) + 1)
+
+
+def _kernel_product(targets: _Lanes, sources: DataFrame, mix: np.ndarray, gamma: float, axes: int) -> DataFrame:
     """The target blocks with ``images``: the kernel times the sources' ``vectors``, mixed and weighed by counts."""
-    steps = constant(list(product((-1, 0, 1), repeat=axes)), "array<array<long>>")
-    around = F.explode(F.transform(steps, lambda step: F.zip_with("cell", step, lambda at, by: at + by)))
-    others = sources.select("cell", F.col("rows").alias("others"), "counts", "vectors")
-    pairs = targets.select(F.struct(*_BLOCK).alias("target"), around.alias("cell"), "rows").join(others, "cell")
-
-    def multiply(pair: pa.StructScalar) -> np.ndarray:
-        rows, others, vectors = (
-            as_matrix(pair[name].values, len(pair[name][0])) for name in ("rows", "others", "vectors")
-        )
+    steps = np.array(_steps(axes))
+
+    def matrix(rows: pa.ListScalar) -> np.ndarray:
+        return as_matrix(rows.values, len(rows[0]))
+
+    def similarities(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         rows, others = rows - rows[0], others - rows[0]
-        distances = np.square(rows).sum(axis=1)[:, None] - 2 * rows @ others.T + np.square(others).sum(axis=1)
+        exponents = rows @ (2 * gamma * others.T)
+        exponents -= gamma * np.square(rows).sum(axis=1)[:, None]
+        exponents -= gamma * np.square(others).sum(axis=1)
         # The floor, far below rounding error, keeps products clear of slow subnormal numbers.
-        kernel = np.exp(np.clip(-gamma * distances, -100.0, 0.0))
-        return (kernel * pair["counts"].values.to_numpy()) @ (vectors @ mix)
+        return np.exp(np.clip(exponents, -100.0, 0.0, out=exponents), out=exponents)
+
+    def multiply(lane: Iterable[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(list)
+        for block in lane:
+            cell, rows = tuple(block["cell"].as_py()), matrix(block["rows"])
+            if block["chunk"].is_valid:
+                held[cell].append((block["chunk"].as_py(), rows.copy(), np.zeros((len(rows), mix.shape[1]))))
+                continue
+            weighed = matrix(block["vectors"]) @ mix * block["counts"].values.to_numpy()[:, None]
+            for near in (steps + cell).tolist():
+                for _, own, images in held.get(tuple(near), ()):
+                    images += similarities(own, rows) @ weighed
+        for cell, blocks in held.items():
+            for chunk, _, images in blocks:
+                nested = pa.ListArray.from_arrays([0, len(images)], as_arrays(images))
+                yield pa.record_batch({"cell": [cell], "chunk": [chunk], "images": nested})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each_pair = chain.from_iterable(batch.to_struct_array() for batch in batches)
-        for target, own in groupby(each_pair, lambda pair: pair["target"].as_py()):
-            images = as_arrays(sum(map(multiply, own)))
-            nested = pa.ListArray.from_arrays([0, len(images)], images)
-            yield pa.record_batch({"cell": [target["cell"]], "chunk": [target["chunk"]], "images": nested})
+        each_block = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        for _, lane in groupby(each_block, lambda block: block["lane"].as_py()):
+            yield from multiply(lane)
 
-    tasks = targets.sparkSession.sparkContext.defaultParallelism
-    by_target = pairs.repartition(tasks, "target").sortWithinPartitions("target")
-    images = by_target.mapInArrow(add_up, "cell array<long>, chunk long, images array<array<double>>")
-    return targets.join(images, _BLOCK, "left")
+    # The sources have no chunk here, so they follow their lane's targets.
+    routed = sources.select("cell", "rows", "counts", "vectors").join(targets.routes, "cell")
+    both = targets.blocks.select("lane", *_BLOCK, "rows").unionByName(routed, allowMissingColumns=True)
+    by_lane = both.repartitionById(targets.count, "lane").sortWithinPartitions("lane", F.asc_nulls_last("chunk"))
+    images = by_lane.mapInArrow(add_up, "cell array<long>, chunk long, images array<array<double>>")
+    return targets.blocks.join(images, _BLOCK)
 
 
 def _second_moments(blocks: DataFrame, size: int) -> np.ndarray:
@@ -111,8 +161,9 @@ class KernelProjection(TableModel):
         gamma, axes = self["gamma"], self["axes"]
         if not axes:
             return df.withColumn("scores", constant([], "array<double>"))
-        blocks = _kernel_product(_blocks(df, axes, gamma), self.table, np.array(self["mix"])[:, None], gamma, len(axes))
-        score = F.coalesce(F.col("images")[F.col("place")][0], F.lit(0.0)) - self["offset"]
+        lanes = _in_lanes(_blocks(df, axes, gamma), len(axes), self.table)
+        blocks = _kernel_product(lanes, self.table, np.array(self["mix"])[:, None], gamma, len(axes))
+        score = F.col("images")[F.col("place")][0] - self["offset"]
         unfolded = blocks.select("images", F.posexplode("rows").alias("place", FEATURES))
         scores = materialize(unfolded.select(FEATURES, F.array(score).alias("scores")))
         return join_evenly(df, scores, [FEATURES]).select(*df.columns, "scores")
@@ -137,12 +188,14 @@ class KernelPCA(Stage, Estimator):
         def noise(row: Column) -> Column:
             return F.array(*(F.xxhash64(F.lit(self["seed"]), F.lit(n), row) / 2.0**63 for n in range(_VECTORS)))
 
-        blocks = materialize(_blocks(df, axes, self["gamma"]).withColumn("images", F.transform("rows", noise)))
+        lanes = _in_lanes(_blocks(df, axes, self["gamma"]), len(axes))
+        blocks = materialize(lanes.blocks.withColumn("images", F.transform("rows", noise)))
         mix = np.eye(_VECTORS + 1)[:, 1:]
         for number in range(_MAX_PASSES):
             vectors = F.transform("images", lambda images: F.array_prepend(images, 1.0))
             blocks, split = blocks.withColumn("vectors", vectors).drop("images"), len(mix)
-            blocks = store(_kernel_product(blocks, blocks, mix, self["gamma"], len(axes)), "kernel-blocks")
+            targets = lanes._replace(blocks=blocks)
+            blocks = store(_kernel_product(targets, blocks, mix, self["gamma"], len(axes)), "kernel-blocks")
             moments = _second_moments(blocks, sum(mix.shape))
             mean, products = moments[0, split:], moments[split:, split:]
             values, rotations = np.linalg.eigh(mix.T @ moments[:split, split:])

@@ -197,6 +197,18 @@ def test_kernel_component_is_exact_across_cells_and_blocks_and_after_saving(spar
     assert in_id_order(model.transform(feature_frame(spark, [[1e6, 0, 0]])), "scores") == [[-model["offset"]]]
 
 
+def test_a_block_is_sent_once_per_lane_however_many_blocks_lie_near_it(spark, monkeypatch):
+    monkeypatch.setattr(kernel, "BLOCK_ROWS", 4)
+    cores = spark.sparkContext.defaultParallelism
+    blocks = kernel._blocks(feature_frame(spark, np.random.default_rng(0).random((100 * cores, 2))), [0, 1], 1.0)
+    lanes = kernel._in_lanes(blocks, 2)
+    assert lanes.blocks.count() > 20 * cores and cores <= lanes.routes.where("cell = array(0, 0)").count() <= cores + 1
+
+    monkeypatch.setattr(kernel, "LANE_ROWS", 40)
+    held = kernel._in_lanes(blocks, 2).blocks.groupBy("lane").agg(F.sum(F.size("rows"))).collect()
+    assert sum(rows for _, rows in held) == 100 * cores and max(rows for _, rows in held) <= 40
+
+
 def test_passengers_kernel_component_is_the_exact_one(spark, data_dir, train_matrix):
     found = passengers.kernel_pca(spark, data_dir).toPandas().sort_values("passengerid")
     exact = exact_kernel_scores(train_matrix[0].to_numpy(), 5.0)
