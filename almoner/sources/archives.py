@@ -22,6 +22,7 @@ from almoner.functions.text import base_name, extract_token
 from almoner.operators.joins import fits_broadcast, join_side, mark_likely
 from almoner.operators.partitions import expand_rows, redistribute, spread
 from almoner.session import materialize
+from almoner.sources.cells import expand_files, open_file
 from almoner.sources.tables import open_location, read_folder
 
 # Each makes, for one member, a function from its next packed bytes and a limit to at most that many inflated ones.
@@ -79,9 +80,9 @@ def _packed_chunks(archive: BinaryIO, offset: int, size: int) -> Iterator[bytes]
     return chunks if signature == _LOCAL_SIGNATURE else None
 
 
-def _list_members(row: dict) -> Iterator[dict]:
-    content = row.pop("file_bytes", None)
-    with open_location(row["file_path"]) if content is None else io.BytesIO(content) as archive:
+def _list_members(file: dict) -> Iterator[dict]:
+    row = {name: value for name, value in file.items() if name != "file_bytes"}
+    with open_file(file) as archive:
         try:
             members = {member.filename: member for member in zipfile.ZipFile(archive).infolist()}
         except (zipfile.BadZipFile, NotImplementedError, ValueError, OverflowError) as error:
@@ -91,7 +92,7 @@ def _list_members(row: dict) -> Iterator[dict]:
             yield row
         for number, (name, member) in enumerate(members.items()):
             offset, size = member.header_offset, member.compress_size
-            chunks = None if content is None else _packed_chunks(archive, offset, size)
+            chunks = _packed_chunks(archive, offset, size) if "file_bytes" in file else None
             yield row | {
                 "member_name": name,
                 "error": "unreadable member: encrypted" if member.flag_bits & _ENCRYPTED else None,
@@ -135,7 +136,7 @@ def list_members(archives: DataFrame) -> DataFrame:
     else:
         # A list of paths is tiny however large the archives, and would otherwise be one task's work.
         located = spread(archives.select("archive_name", "filing_year", "file_path"))
-    return expand_rows(located, _list_members, StructType.fromDDL(_LISTED))
+    return expand_files(located, _list_members, StructType.fromDDL(_LISTED))
 
 
 def mark_wanted(members: DataFrame, names: DataFrame) -> DataFrame:
