@@ -26,7 +26,8 @@ from almoner.functions.lookups import constant
 from almoner.functions.text import has_text
 from almoner.operators.partitions import expand_rows, redistribute, spread
 from almoner.session import store_measuring
-from almoner.sources.tables import Files, open_location, read_folder
+from almoner.sources.cells import expand_files, open_file
+from almoner.sources.tables import Files, read_folder
 
 # For each sheet's name, or None for the first sheet, the positions from 1 of the wanted columns.
 Sheets = Mapping[str | None, Sequence[int]]
@@ -161,7 +162,7 @@ class _Workbook:
 
 @contextmanager
 def _opened(file: dict) -> Iterator[_Workbook]:
-    with io.BytesIO(file["file_bytes"]) if "file_bytes" in file else open_location(file["file_path"]) as content:
+    with open_file(file) as content:
         yield _Workbook(zipfile.ZipFile(content))
 
 
@@ -192,8 +193,9 @@ def _list_strings(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]
 def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int) -> DataFrame:
     """The blocks with their strings. A block asks once for a string, however many cells use it, so none is hot."""
     settings = {"sheets": sheets, "held_bytes": held_bytes}
-    blocks = expand_rows(spread(books, "file_path"), partial(_cut_into_blocks, **settings), StructType.fromDDL(_BLOCKS))
-    listed = expand_rows(books, partial(_list_strings, **settings), StructType.fromDDL(_STRINGS))
+    cut = partial(_cut_into_blocks, **settings)
+    blocks = expand_files(spread(books, "file_path"), cut, StructType.fromDDL(_BLOCKS))
+    listed = expand_files(books, partial(_list_strings, **settings), StructType.fromDDL(_STRINGS))
     listed, counts = store_measuring(listed, "shared-strings", needs=F.count("block_no"))
     if not counts["needs"]:
         return blocks
