read_named_sheets: drop unwanted columns before the shuffle

Symptom: Reading a few columns of a wide sheet cost as much as reading all of them, because every cell was shuffled and parsed before the columns were picked.
Evidence: On 1,020 workbooks the query took 38.9 CPU s (Python 33.6, JVM 5.0, GC 0.3); the parsing stage read 52 MB of row XML and took 22 task seconds.
Fix: Cells of other columns, and their shared strings, are left behind as a sheet is cut into blocks. A block with unusual markup goes whole, as before. A block's strings now count towards the batch size, so narrow blocks cannot pile up in a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 327 s, shuffle 0.52 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3334 -> 1147 s, shuffle 3.13 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 99 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 711 -> 328 s, shuffle 0.52 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,10 +3,12 @@
 One task only streams a workbook's sheets and cuts them into blocks of rows. The blocks are dealt
 out over the cluster and parsed there, so a huge report neither keeps one task busy nor fills its
 memory. Most cells only number a shared string. A block takes the ones it needs along if the
-workbook has few; a long list of them becomes a table, which is joined to the blocks.
+workbook has few; a long list of them becomes a table, which is joined to the blocks. Where few
+of a sheet's columns are wanted, the others are left behind as the blocks are cut.
 """
 
 import io
+import json
 import posixpath
 import re
 import zipfile
@@ -27,10 +29,12 @@ from almoner.functions.text import has_text
 from almoner.operators.partitions import expand_rows, redistribute, spread
 from almoner.session import store_measuring
 from almoner.sources.cells import expand_files, open_file
+from almoner.sources.plain_rows import PlainColumns
 from almoner.sources.tables import Files, read_folder
 
 # For each sheet's name, or None for the first sheet, the positions from 1 of the wanted columns.
 Sheets = Mapping[str | None, Sequence[int]]
+_Wanted = Mapping[str | None, PlainColumns]
 
 ABSENT_SHEET = "absent sheet"
 BLOCK_ROWS = 128
@@ -55,9 +59,10 @@ _UNREADABLE = (
 )
 
 _BLOCK_KEY = ["file_path", "block_no"]
+# The strings are a JSON object: as text they count towards the size of a batch, however many narrow blocks it holds.
 _BLOCKS = (
     "file_path string, block_no int, sheet_name string, error string, "
-    "row_numbers array<int>, xml string, strings map<string,string>"
+    "row_numbers array<int>, xml string, strings string"
 )
 _STRINGS = "file_path string, number string, text string, block_no int"
 _ROWS = "file_path string, sheet_name string, sheet_row int, cells array<string>, error string"
@@ -142,7 +147,7 @@ class _Workbook:
                     number += 1
                     root.clear()
 
-    def blocks(self, sheets: Collection[str | None]) -> Iterator[dict]:
+    def blocks(self, sheets: Collection[str | None], wanted: _Wanted | None = None) -> Iterator[dict]:
         """Blocks of rows, each a document of its own with the numbers that it ``needs``; or a sheet's ``error``."""
         for sheet in sheets:
             if sheet not in self.sheets:
@@ -155,6 +160,7 @@ class _Workbook:
                 continue
             for block in batched(_numbered_rows(self._chunks(sheet)), BLOCK_ROWS):
                 (root, *_), numbers, rows = zip(*block)
+                rows = wanted[sheet].narrow(rows) if wanted else rows
                 xml = "".join((root[0], *rows, f"</{root[1]}>"))
                 needs = set(_STORED_DIGITS.findall(xml))
                 yield {"sheet_name": sheet, "row_numbers": numbers, "xml": xml, "needs": needs}
@@ -166,33 +172,33 @@ def _opened(file: dict) -> Iterator[_Workbook]:
         yield _Workbook(zipfile.ZipFile(content))
 
 
-def _cut_into_blocks(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]:
+def _cut_into_blocks(file: dict, sheets: Sheets, held_bytes: int, wanted: _Wanted | None = None) -> Iterator[dict]:
     """A workbook's numbered blocks, with the shared strings that they need if all of those can be held."""
     named = {"file_path": file["file_path"]}
     try:
         with _opened(file) as book:
             held = {number: text for number, text in book.strings() if book.string_bytes <= held_bytes}
-            for block_no, block in enumerate(book.blocks(sheets)):
-                strings = [(number, held[number]) for number in block["needs"] if number in held]
-                yield named | block | {"block_no": block_no, "strings": strings}
+            for block_no, block in enumerate(book.blocks(sheets, wanted)):
+                strings = {number: held[number] for number in block.pop("needs") if number in held}
+                yield named | block | {"block_no": block_no, "strings": json.dumps(strings, ensure_ascii=False)}
     except _UNREADABLE as error:
         yield named | {"error": f"unreadable workbook: {error}"}
 
 
-def _list_strings(file: dict, sheets: Sheets, held_bytes: int) -> Iterator[dict]:
+def _list_strings(file: dict, sheets: Sheets, held_bytes: int, wanted: _Wanted | None = None) -> Iterator[dict]:
     """If a workbook has too many shared strings to hold: each one's ``text``, and each ``block_no`` that needs it."""
     named = {"file_path": file["file_path"]}
     # Cutting the workbook meets the same damage, and reports it.
     with suppress(*_UNREADABLE), _opened(file) as book:
         if book.string_bytes > held_bytes:
             yield from (named | {"number": number, "text": text} for number, text in book.strings())
-            for block_no, block in enumerate(book.blocks(sheets)):
+            for block_no, block in enumerate(book.blocks(sheets, wanted)):
                 yield from (named | {"number": number, "block_no": block_no} for number in block["needs"])
 
 
-def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int) -> DataFrame:
+def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int, wanted: _Wanted) -> DataFrame:
     """The blocks with their strings. A block asks once for a string, however many cells use it, so none is hot."""
-    settings = {"sheets": sheets, "held_bytes": held_bytes}
+    settings = {"sheets": sheets, "held_bytes": held_bytes, "wanted": wanted}
     cut = partial(_cut_into_blocks, **settings)
     blocks = expand_files(spread(books, "file_path"), cut, StructType.fromDDL(_BLOCKS))
     listed = expand_files(books, partial(_list_strings, **settings), StructType.fromDDL(_STRINGS))
@@ -200,7 +206,7 @@ def _blocks(books: DataFrame, sheets: Sheets, held_bytes: int) -> DataFrame:
     if not counts["needs"]:
         return blocks
     texts, needs = listed.dropna(subset="text").drop("block_no"), listed.dropna(subset="block_no").drop("text")
-    joined = F.map_from_entries(F.collect_set(F.struct("number", "text"))).alias("joined")
+    joined = F.to_json(F.map_from_entries(F.collect_set(F.struct("number", "text")))).alias("joined")
     per_block = needs.join(texts.hint("merge"), ["file_path", "number"]).groupBy(*_BLOCK_KEY).agg(joined)
     with_strings = blocks.join(per_block.hint("merge"), _BLOCK_KEY, "left")
     return with_strings.withColumn("strings", F.coalesce("joined", "strings")).drop("joined")
@@ -215,6 +221,7 @@ def read_sheets(
     absent cell is null. A file that is no workbook, and a sheet that is absent or damaged, each give
     a single row with an ``error``. ``held_string_bytes`` changes only the way, never the result.
     """
+    wanted = {sheet: PlainColumns(list(map(column_letters, columns))) for sheet, columns in sheets.items()}
     numbers_by_letters = {}
 
     def read_row(row: ElementTree.Element, strings: dict[str, str], columns: Sequence[int]) -> list[str | None]:
@@ -237,14 +244,14 @@ def read_sheets(
         if block["error"] is not None:
             yield named
             return
-        strings, columns = dict(block["strings"]), sheets[block["sheet_name"]]
+        strings, columns = json.loads(block["strings"]), sheets[block["sheet_name"]]
         for number, row in zip(block["row_numbers"], ElementTree.fromstring(block["xml"]).findall("{*}row")):
             if number > header_rows:
                 yield named | {"sheet_row": number, "cells": read_row(row, strings, columns)}
 
     is_table = isinstance(files, DataFrame)
     books = files.select("file_path", "file_bytes") if is_table else read_folder(spark, files, "*.xlsx")[["file_path"]]
-    blocks = _blocks(books, sheets, held_string_bytes)
+    blocks = _blocks(books, sheets, held_string_bytes, wanted)
     return expand_rows(redistribute(blocks, *_BLOCK_KEY), read_block, StructType.fromDDL(_ROWS))
 
 
