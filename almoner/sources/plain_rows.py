read_answer_workbooks: read ordinary rows without building a tree

Symptom: Reading most columns of a sheet spent the bulk of its CPU in Python, however simple the cells were.
Evidence: On 1,020 workbooks the query took 43.4 CPU s (Python 33.8, JVM 8.9, GC 0.7); 22 task seconds went to the stage that builds an element tree per block and walks it cell by cell.
Fix: Rows in the form that spreadsheet programs usually write are split into cells by one pattern. From a block's first unusual row on, the XML parser reads it as before, and every sheet is still validated in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 454 s, shuffle 0.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3692 -> 1801 s, shuffle 3.12 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 104 -> 77 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 764 -> 449 s, shuffle 0.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,8 @@ simple text or no value. Any other row is left to the parser. The sheet must be
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from xml.sax.saxutils import unescape
 
 _STYLE = r'(?: s="[0-9]++")?+'
 _FORMULA = r'(?:<f(?: \w++="[^"]*+")*+ ?(?:/>|>[^<]*+</f>))?+'
@@ -17,13 +18,16 @@ _TEXT = r"[^<&\r]*+(?:&(?:amp|lt|gt|quot|apos);[^<&\r]*+)*+"
 _SHARED = rf' t="s"{_STYLE}><v>([0-9]++)</v></c>'
 _WRITTEN = rf"(?:{_BEFORE_INLINE_TEXT}|{_BEFORE_VALUE})({_TEXT})(?:</t></is>|</v>)</c>"
 _EMPTY = r'(?: t="n")?+ ?/>'
+_QUOTES = {"&quot;": '"', "&apos;": "'"}
 
 
 def _cell(letters: str) -> str:
     return rf'<c r="({letters})[0-9]++"{_STYLE}(?:{_SHARED}|{_WRITTEN}|{_EMPTY})'
 
 
-_ROW = re.compile(rf"<row[^>]*(?:/>|>\s*(?:{_cell('[A-Z]++')})*\s*</row>)\s*")
+_CELL = re.compile(_cell("[A-Z]++"))
+_ROW = re.compile(rf"<row[^>]*(?:/>|>\s*(?:{_CELL.pattern})*\s*</row>)\s*")
+_ROW_CONTENT = re.compile(r"<row[^>]*(?:/>|>(.*)</row>)\s*", re.DOTALL)
 
 
 class PlainColumns:
@@ -44,3 +48,18 @@ class PlainColumns:
             if not _ROW.fullmatch(narrowed[-1]):
                 return rows
         return narrowed
+
+    def read(self, rows: Iterable[str], strings: Mapping[str, str]) -> Iterator[list[str | None]]:
+        """Each row's wanted cells, up to the first row that is not plain."""
+        for row in rows:
+            if not (content := _ROW_CONTENT.fullmatch(row)):
+                return
+            parts = _CELL.split(content[1] or "")
+            between, letters, shared, written = (parts[start::4] for start in range(4))
+            if "".join(between).strip():
+                return
+            if "&" in row:
+                written = [text and unescape(text, _QUOTES) for text in written]
+            # A cell without a shared string's number falls back on its own text.
+            values = dict(zip(letters, map(strings.get, shared, written)))
+            yield list(map(values.get, self._letters))

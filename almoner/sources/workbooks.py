@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -41,6 +41,8 @@ BLOCK_ROWS = 128
 HELD_STRING_BYTES = 16 << 20
 
 _CHUNK_CHARACTERS = 1 << 20
+# Stands between the rows of a block; XML cannot contain it.
+_SEPARATOR = "\0"
 _ROOT_TAG = re.compile(r"<!--.*?-->|<([\w:]+)[^>]*>", re.DOTALL)
 _ROW_EDGE = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL
@@ -148,7 +150,7 @@ class _Workbook:
                     root.clear()
 
     def blocks(self, sheets: Collection[str | None], wanted: _Wanted | None = None) -> Iterator[dict]:
-        """Blocks of rows, each a document of its own with the numbers that it ``needs``; or a sheet's ``error``."""
+        """Blocks of rows, each within the root's tags and with the numbers it ``needs``; or a sheet's ``error``."""
         for sheet in sheets:
             if sheet not in self.sheets:
                 yield {"sheet_name": sheet, "error": ABSENT_SHEET, "needs": ()}
@@ -161,7 +163,7 @@ class _Workbook:
             for block in batched(_numbered_rows(self._chunks(sheet)), BLOCK_ROWS):
                 (root, *_), numbers, rows = zip(*block)
                 rows = wanted[sheet].narrow(rows) if wanted else rows
-                xml = "".join((root[0], *rows, f"</{root[1]}>"))
+                xml = _SEPARATOR.join((root[0], *rows, f"</{root[1]}>"))
                 needs = set(_STORED_DIGITS.findall(xml))
                 yield {"sheet_name": sheet, "row_numbers": numbers, "xml": xml, "needs": needs}
 
@@ -244,10 +246,14 @@ def read_sheets(
         if block["error"] is not None:
             yield named
             return
-        strings, columns = json.loads(block["strings"]), sheets[block["sheet_name"]]
-        for number, row in zip(block["row_numbers"], ElementTree.fromstring(block["xml"]).findall("{*}row")):
+        strings, sheet = json.loads(block["strings"]), block["sheet_name"]
+        opening, *rows, closing = block["xml"].split(_SEPARATOR)
+        plain = list(wanted[sheet].read(rows, strings))
+        rest = ElementTree.fromstring("".join((opening, *rows[len(plain) :], closing))).findall("{*}row")
+        parsed = (read_row(row, strings, sheets[sheet]) for row in rest)
+        for number, cells in zip(block["row_numbers"], chain(plain, parsed)):
             if number > header_rows:
-                yield named | {"sheet_row": number, "cells": read_row(row, strings, columns)}
+                yield named | {"sheet_row": number, "cells": cells}
 
     is_table = isinstance(files, DataFrame)
     books = files.select("file_path", "file_bytes") if is_table else read_folder(spark, files, "*.xlsx")[["file_path"]]
