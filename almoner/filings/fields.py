flatten_officer_rows: skip returns without officers before parsing

Symptom: Every return was validated and parsed in full, although most have no pay schedule and give no row.
Evidence: On 162,867 returns the query took 40.9 CPU s (JVM 39.7, GC 0.7, no Python), nearly all in the one parsing stage; only 22,281 of those texts name the officer element.
Fix: officer_rows keeps only texts that contain the element's name, a filter that Spark moves down to the scan. XML cannot escape a name, so no officer is lost. officer_compensation takes the same path.
Effect: at 1 GB of input CPU 592 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2514 -> 924 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 82 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 572 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -123,8 +123,8 @@ AUDIT = [
 ]
 
 # The pay schedule holds one element per officer.
-PAY_SCHEDULE = "IRS990ScheduleJ"
-OFFICER = f"{PAY_SCHEDULE}/SkdJRltdOrgOffcrTrstKyEmpl"
+PAY_SCHEDULE, OFFICER_ELEMENT = "IRS990ScheduleJ", "SkdJRltdOrgOffcrTrstKyEmpl"
+OFFICER = f"{PAY_SCHEDULE}/{OFFICER_ELEMENT}"
 PERSON_NAME, BUSINESS_NAME, OFFICER_TITLE = "PrsnNm", "BsnssNmLn1Txt", "TtlTxt"
 
 # An officer's pay from the filer (_org) and from related bodies (_rel).

@@ -15,6 +15,7 @@ from almoner.filings.fields import (
     HEADER,
     NEEDED_SECTIONS,
     OFFICER,
+    OFFICER_ELEMENT,
     OFFICER_TITLE,
     PAY_KEYS,
     PAY_SCHEDULE,
@@ -102,7 +103,9 @@ def parse_returns(documents: DataFrame, fields: Sequence[Field] = (), officers:
 
 def officer_rows(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """One row per officer on the pay schedule of every usable return, beside the return's own ``fields``."""
-    returns = parse_returns(documents, fields, officers=True).where(has_status(*USABLE))
+    # An element's name cannot be escaped, so a text without it has no officers and need not be parsed.
+    candidates = documents.where(F.col("xml_text").contains(OFFICER_ELEMENT))
+    returns = parse_returns(candidates, fields, officers=True).where(has_status(*USABLE))
     person = F.coalesce(empty_to_null(element(PERSON_NAME, "officer")), element(BUSINESS_NAME, "officer"))
     return returns.select("*", F.posexplode("officers").alias("officer_no", "officer")).select(
         *(name for name in documents.columns if name != "xml_text"),
