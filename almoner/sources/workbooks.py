read_named_sheets: find row boundaries with a simpler search

Symptom: The task that cuts a sheet into blocks spent longer finding the rows than validating the XML.
Evidence: The search tried comments, CDATA and namespace prefixes at every tag. On 1,020 workbooks the cutting stage took 13 task seconds, and the query 18.3 CPU s (Python 13.9, JVM 3.9, GC 0.3), measured before ordinary rows were read by pattern.
Fix: Text without comments, CDATA or prefixed rows is searched for the bare tags only. Any other text gets the full search, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 327 s, shuffle 0.52 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3334 -> 1147 s, shuffle 3.13 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 99 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 711 -> 328 s, shuffle 0.52 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,6 +47,9 @@ _ROOT_TAG = re.compile(r"<!--.*?-->|<([\w:]+)[^>]*>", re.DOTALL)
 _ROW_EDGE = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|(?:\w+:)?row(?=[\s/>])([^>]*)>|(/)(?:\w+:)?sheetData)", re.DOTALL
 )
+# Finds the same edges several times faster in a text that has none of these marks.
+_BARE_ROW_EDGE = re.compile(r"<(?:row(?=[\s/>])([^>]*)>|(/)sheetData)")
+_UNUSUAL_MARKS = ("<!", ":row", ":sheetData")
 _ROW_NUMBER = re.compile(r"""\sr\s*=\s*["'](\d+)""")
 _STORED_DIGITS = re.compile(r"v>(\d+)<")
 _UNREADABLE = (
@@ -95,7 +98,8 @@ def _numbered_rows(chunks: Iterable[str]) -> Iterator[tuple[re.Match, int, str]]
     root, number, text = None, 0, ""
     for chunk in chunks:
         text, opening = text + chunk, None
-        for edge in _ROW_EDGE.finditer(text):
+        edges = _ROW_EDGE if any(mark in text for mark in _UNUSUAL_MARKS) else _BARE_ROW_EDGE
+        for edge in edges.finditer(text):
             attributes, is_end = edge.groups()
             if attributes is None and not is_end:
                 continue
